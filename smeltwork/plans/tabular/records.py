@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.operators import cleaning
-from smeltwork.sources.csv_files import CsvField, CsvLayout
+from smeltwork.sources.csv_files import EXPORTED_PATHS, CsvField, CsvLayout
 
 LAYOUT = CsvLayout(
     (
@@ -26,6 +26,7 @@ LAYOUT = CsvLayout(
         CsvField("Y", "y", numeric=True),
     )
 )
+EXPORTED_LAYOUT = CsvLayout(LAYOUT.fields, EXPORTED_PATHS)
 FIELDS = tuple(field.column for field in LAYOUT.fields)
 TEXTS = tuple(field.column for field in LAYOUT.fields if not field.numeric)
 

@@ -15,6 +15,8 @@ from smeltwork.operators.regression import INTERCEPT
 from smeltwork.plans.tabular import records
 from smeltwork.session import ROWS_PER_TASK
 
+PERIODS = 20
+ROWS_PER_PERIOD = (500, 1000)
 ROW_KEY = ("t", "row_no")
 ROWS_PER_BLOCK = 10_000
 # The heights that stand for outliers: those below 220 that the usual bounds refuse.
@@ -22,7 +24,7 @@ OUTLYING_HEIGHTS = (*range(10), *range(91, 220))
 
 
 def random_sizes(
-    spark: SparkSession, periods: int = 20, rows: tuple[int, int] = (500, 1000), seed: int = DEFAULT_SEED
+    spark: SparkSession, periods: int = PERIODS, rows: tuple[int, int] = ROWS_PER_PERIOD, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Datasets `t` from 1 to `periods`, each with a size `n_rows` drawn from an inclusive range."""
     datasets = spark.range(1, periods + 1).select(F.col("id").cast("int").alias("t"))

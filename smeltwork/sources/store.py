@@ -120,6 +120,10 @@ class Store:
             self.register(table, StructType.fromJson(note["schema"]))
         return bool(note)
 
+    def quality(self, table: Table) -> str:
+        """The quality tag that the catalog holds for a table."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table.name)} (quality)").first().value
+
     def written_in_this_run(self, table: Table) -> bool:
         """Whether the run `run_id` has already finished writing the table."""
         return self.run_id is not None and self._note(table).get("run_id") == self.run_id

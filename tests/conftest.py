@@ -5,6 +5,7 @@ import pytest
 
 from smeltwork.session import BROADCAST_BYTES, ROWS_PER_TASK, TILE_ROWS, WHOLE_FILE_BYTES, build_session
 from smeltwork.sources.store import Store
+from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -39,6 +40,16 @@ def tiny_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return samples.write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return samples.write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def store(spark):
     return Store.scratch(spark)

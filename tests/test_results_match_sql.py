@@ -8,6 +8,8 @@ from smeltwork.plans.regression import queries as regression
 from smeltwork.plans.regression import sql as regression_sql
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.retrieval import sql as retrieval_sql
+from smeltwork.plans.steps import queries as steps
+from smeltwork.plans.steps import sql as steps_sql
 from smeltwork.plans.tabular import queries as tabular
 from smeltwork.plans.tabular import sql as tabular_sql
 from smeltwork.streaming import queries as streaming
@@ -74,7 +76,51 @@ JOBS = {
     streaming.stream_standing_questions: streaming_sql.STANDING_HITS,
 }
 
+STEPS = {
+    steps.file_manifest: steps_sql.DATASET_LISTING,
+    steps.csv_scan: tabular_sql.BRONZE_FROM_FILES,
+    steps.csv_sink: tabular_sql.EXPORTED_RECORDS,
+    steps.document_scan: steps_sql.PAPER_CHECKSUMS,
+    steps.page_extract: steps_sql.ALL_PAGES,
+    steps.table_family_scan: steps_sql.GOLD_COUNTS,
+    steps.tabular_layers: steps_sql.ROWS_BY_QUALITY,
+    steps.ingest_metadata: steps_sql.STAMP_COUNTS,
+    steps.drop_missing: steps_sql.COMPLETE_RECORDS,
+    steps.range_filter: steps_sql.USUAL_HEIGHTS,
+    steps.one_hot: steps_sql.EDUCATION_FLAGS,
+    steps.binary_flag: steps_sql.SEX_FLAGS,
+    steps.date_parts: steps_sql.DATE_PARTS,
+    steps.drop_columns: steps_sql.SILVER_WITHOUT_METADATA,
+    steps.cast_double: steps_sql.GOLD_DOUBLES,
+    steps.layer_counts: steps_sql.LAYER_COUNTS,
+    steps.retention_pct: steps_sql.RETENTION,
+    steps.assemble_features: steps_sql.FEATURE_ARRAYS,
+    steps.grouped_ols: steps_sql.FIT_SIZES,
+    steps.training_mse: steps_sql.FIT_ERRORS,
+    steps.residual_variance: steps_sql.UNBIASED_VARIANCES,
+    steps.ordered_report: steps_sql.FIRST_STATISTICS,
+    steps.page_clean: steps_sql.CLEAN_PAGES,
+    steps.word_tokenize: steps_sql.PAGE_WORDS,
+    steps.chunk_windows: steps_sql.WINDOW_BOUNDS,
+    steps.explode_chunks: steps_sql.WINDOW_ROWS,
+    steps.chunk_id: steps_sql.CHUNK_KEYS,
+    steps.preview: steps_sql.FIRST_CHUNKS,
+    steps.embed_text: steps_sql.HASHED_CHUNKS,
+    steps.l2_normalize: steps_sql.UNIT_DOUBLES,
+    steps.vector_cast: steps_sql.UNIT_FLOATS,
+}
+
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
 def test_job_matches_sql(spark, data_dir, query):
     assert_matches_sql(spark, query, JOBS[query], data_dir)
+
+
+@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
+def test_job_matches_sql_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, beyond_limits, query):
+    assert_matches_sql(spark, query, JOBS[query], odd_dir)
+
+
+@pytest.mark.parametrize("query", STEPS, ids=lambda query: query.__name__)
+def test_step_matches_sql(spark, data_dir, query):
+    assert_matches_sql(spark, query, STEPS[query], data_dir)

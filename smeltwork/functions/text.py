@@ -1,4 +1,4 @@
-"""Words, search terms and overlapping word windows."""
+"""Words and overlapping windows of words."""
 
 from __future__ import annotations
 
@@ -18,7 +18,6 @@ INLINE_SPACE_CLASS = r"\t\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 SPACE_CLASS = r"\n" + INLINE_SPACE_CLASS
 
 WORD_PATTERN = f"[^{SPACE_CLASS}]+"
-TERM_PATTERN = r"[\p{L}\p{Nd}]+"
 
 
 @dataclass(frozen=True)
@@ -48,38 +47,21 @@ def word_tokenize(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
-def search_terms(text: Column | str) -> Column:
-    """The runs of letters and digits, in lower case. Null text has none."""
-    # Lower-casing can add combining marks, so it comes after the runs have been found.
-    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM_PATTERN), 0), F.lower)
-
-
 def chunk_count(n_words: Column, shape: ChunkShape) -> Column:
     """How many windows cover `n_words` words. The first window that reaches the end is the last."""
     further = F.ceil(F.greatest(n_words - shape.size, F.lit(0)) / shape.stride)
     return F.when(n_words > 0, further + 1).otherwise(0)
 
 
-def chunk_windows(words: Column, shape: ChunkShape = ChunkShape()) -> Column:
-    """The windows over an array of words, as structs; null when there are no words.
-
-    Positions count from 0 and `end_word` is inclusive. Pass a stored column rather than an
-    expression, since `words` is evaluated for every window.
-    """
-    n_words = F.size(words)
+def chunk_windows(n_words: Column, shape: ChunkShape = ChunkShape()) -> Column:
+    """The positions, from 0, at which the windows over `n_words` words start; null when there are no words."""
+    last_start = F.greatest(n_words - shape.overlap - 1, F.lit(0))
+    return F.when(n_words > 0, F.sequence(F.lit(0), last_start, F.lit(shape.stride)))
 
-    def window(start: Column, index: Column) -> Column:
-        length = F.least(n_words - start, F.lit(shape.size))
-        return F.struct(
-            index.alias("chunk_index"),
-            F.concat_ws(" ", F.slice(words, start + 1, length)).alias("chunk_text"),
-            length.alias("word_count"),
-            start.alias("start_word"),
-            (start + length - 1).alias("end_word"),
-        )
 
-    last_start = F.greatest(n_words - shape.overlap - 1, F.lit(0))
-    return F.when(n_words > 0, F.transform(F.sequence(F.lit(0), last_start, F.lit(shape.stride)), window))
+def join_words(words: Column | str, start: Column, count: Column) -> Column:
+    """Up to `count` words from the zero-based position `start`, with single spaces between them."""
+    return F.concat_ws(" ", F.slice(words, (start + 1).cast("int"), count.cast("int")))
 
 
 def chunk_id(filename: Column | str, page_number: Column | str, chunk_index: Column | str) -> Column:

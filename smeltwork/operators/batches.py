@@ -14,9 +14,11 @@ Batch = pa.RecordBatch
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix of doubles."""
+    """A non-empty column of equally long arrays, or of `packed` rows, as a matrix of doubles."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if not pa.types.is_nested(vectors.type):
+        return np.frombuffer(b"".join(np.asarray(vectors)), dtype=np.float64).reshape(len(vectors), -1)
     return np.asarray(vectors.flatten(), dtype=np.float64).reshape(len(vectors), -1)
 
 
@@ -26,6 +28,11 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def packed(rows: Iterable[np.ndarray]) -> pa.Array:
+    """Rows of doubles as a binary column, which Spark copies whole instead of number by number."""
+    return pa.array([np.asarray(row, dtype=np.float64).tobytes() for row in rows], pa.binary())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The matrix with every row at length 1. Zero rows stay zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))

@@ -4,26 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.functions.text import ChunkShape, chunk_id, chunk_windows, word_tokenize
+from smeltwork.functions.text import ChunkShape, chunk_id, chunk_windows, join_words, word_tokenize
 from smeltwork.operators.cleaning import INGESTION_TIME
 from smeltwork.operators.partitioning import running_totals
 
 PAGE_KEY = ["filename", "page_number"]
 
 
-def explode_chunks(df: DataFrame, chunks: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per element of `chunks`, with its fields after the columns in `keep`."""
-    return df.select(*keep, F.inline(chunks))
+def explode_chunks(df: DataFrame, text: str, keep: Sequence[str], shape: ChunkShape = ChunkShape()) -> DataFrame:
+    """One row per window of a text column, after the columns in `keep`. Positions are inclusive and count from 0."""
+    # Slicing after the generator, not in a lambda, keeps the work linear in the length of the text.
+    start = F.col("start_word")
+    count = F.least(F.size("_words") - start, F.lit(shape.size))
+    return (
+        df.select(*keep, word_tokenize(text).alias("_words"))
+        .select("*", F.posexplode(chunk_windows(F.size("_words"), shape)).alias("chunk_index", "start_word"))
+        .select(
+            *keep,
+            "chunk_index",
+            join_words("_words", start, count).alias("chunk_text"),
+            count.alias("word_count"),
+            start,
+            (start + count - 1).alias("end_word"),
+        )
+    )
 
 
 def chunk_pages(pages: DataFrame, shape: ChunkShape = ChunkShape()) -> DataFrame:
     """The chunks of every page, with the page's ingestion time if it has one. Nothing is shuffled."""
     stamp = [name for name in pages.columns if name == INGESTION_TIME]
-    with_words = pages.withColumn("words", word_tokenize("raw_text"))
-    chunks = explode_chunks(with_words, chunk_windows(F.col("words"), shape), [*PAGE_KEY, "total_pages", *stamp])
+    chunks = explode_chunks(pages, "raw_text", [*PAGE_KEY, "total_pages", *stamp], shape)
     return chunks.select(chunk_id(*PAGE_KEY, "chunk_index").alias("chunk_id"), *chunks.drop(*stamp).columns, *stamp)
 
 
@@ -40,14 +53,14 @@ def chunk_documents(pages: DataFrame, shape: ChunkShape = ChunkShape()) -> DataF
     first_chunk = F.greatest(F.floor((page_start - shape.size) / shape.stride) + 1, F.lit(0))
     share_start = F.greatest(chunk_start, page_start)
     share_length = F.least(chunk_start + shape.size, page_end) - share_start
-    share_words = F.slice("words", (share_start - page_start + 1).cast("int"), share_length.cast("int"))
-    share = F.struct("page_number", F.concat_ws(" ", share_words).alias("text"))
+    share = F.struct("page_number", join_words("words", share_start - page_start, share_length).alias("text"))
     return (
         pages.join(spans.where(F.col("n_words") > 0), PAGE_KEY)
         .withColumn("words", word_tokenize("raw_text"))
         .withColumn("chunk_index", F.explode(F.sequence(first_chunk, F.floor((page_end - 1) / shape.stride))))
+        .select("filename", "chunk_index", share.alias("share"), share_length.alias("share_length"))
         .groupBy("filename", "chunk_index")
-        .agg(F.sort_array(F.collect_list(share)).alias("shares"), F.sum(share_length).alias("word_count"))
+        .agg(F.sort_array(F.collect_list("share")).alias("shares"), F.sum("share_length").alias("word_count"))
         # A later window with nothing beyond the overlap means that the one before it reached the end.
         .where((index == 0) | (F.col("word_count") > shape.overlap))
         .select(

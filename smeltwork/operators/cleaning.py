@@ -21,6 +21,11 @@ def ingest_metadata(df: DataFrame, now: datetime | None = None, as_text: bool =
     return df.withColumn(INGESTION_TIME, F.lit(text if as_text else moment))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, so that later filters use it instead of computing it again."""
+    return F.explode(F.array(value))
+
+
 def any_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Whether one of the columns, by default any, is null or NaN. Empty text is not missing."""
     types = dict(df.dtypes)

@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from smeltwork.operators.batches import Batch, from_matrix, row_groups, to_matrix
+from smeltwork.operators.batches import Batch, packed, row_groups, to_matrix
 
 # Turns the rows of a matrix into one summary vector.
 Reducer = Callable[[np.ndarray], np.ndarray]
@@ -35,7 +35,7 @@ def add_up(matrix: np.ndarray) -> np.ndarray:
 def fold_rows(
     rows: DataFrame, keys: Sequence[str], read: Callable[[Batch], np.ndarray], reduce: Reducer, merge: Reducer
 ) -> DataFrame:
-    """One row per key with its number of rows, `n`, and their `summary`.
+    """One row per key with its number of rows, `n`, and their packed `summary`.
 
     `read` makes a matrix of a batch, `reduce` summarises rows of such a matrix, and `merge`
     combines stacked summaries. Without keys the whole table is one group, merged as a tree.
@@ -86,7 +86,7 @@ def _fold_partitions(
     def hand_over(held: dict, schema: pa.Schema) -> Batch:
         columns = [pa.array(values, schema.field(key).type) for key, values in zip(keys, zip(*held))]
         counts, summaries = zip(*held.values())
-        columns += [pa.array(counts, pa.int64()), from_matrix(np.array(summaries))]
+        columns += [pa.array(counts, pa.int64()), packed(summaries)]
         return pa.record_batch(columns, names=[*keys, "n", "summary"])
 
     def fold(batches: Iterable[Batch]) -> Iterator[Batch]:
@@ -106,5 +106,5 @@ def _fold_partitions(
         if held:
             yield hand_over(held, batch.schema)
 
-    schema = StructType([df.schema[key] for key in keys]).add("n", "long").add("summary", ArrayType(DoubleType()))
+    schema = StructType([df.schema[key] for key in keys]).add("n", "long").add("summary", "binary")
     return df.mapInArrow(fold, schema)

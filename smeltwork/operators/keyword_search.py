@@ -11,34 +11,30 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.functions.text import search_terms
-from smeltwork.operators.batches import Batch
-from smeltwork.operators.partitioning import materialize
+from smeltwork.operators.batches import Batch, with_batch_columns
 from smeltwork.operators.search import Scorer, Search
+from smeltwork.operators.terms import postings, term_statistics
 
 # How quickly repeats of a term stop counting, and how much a chunk's length counts against it.
 K1, B = 1.2, 0.75
 
 
 def bm25(mean_length: float) -> Scorer:
-    """Score chunks with an array of `terms` for queries with arrays of different `terms` and their `weights`."""
+    """Score each `chunk_text` for queries that have arrays of different `terms` and of their `weights`."""
 
     def prepare(block: pa.Table) -> Callable[[Batch], np.ndarray]:
-        terms = block["terms"].combine_chunks()
-        lengths, coded = np.asarray(terms.value_lengths()), terms.flatten().dictionary_encode()
-        occurrences = np.asarray(coded.indices, dtype=np.int64) * len(block) + np.repeat(np.arange(len(block)), lengths)
-        postings, counts = np.unique(occurrences, return_counts=True)
-        codes, rows = np.divmod(postings, len(block))
-        gains = (K1 + 1) * counts / (counts + K1 * (1 - B + B * lengths[rows] / mean_length))
-        starts = np.searchsorted(codes, np.arange(len(coded.dictionary) + 1))
+        terms, codes, rows, counts = postings(block["chunk_text"].combine_chunks())
+        lengths = np.bincount(rows, counts)[rows]
+        gains = (K1 + 1) * counts / (counts + K1 * (1 - B + B * lengths / mean_length))
+        starts = np.searchsorted(codes, np.arange(len(terms) + 1))
 
         def score(queries: Batch) -> np.ndarray:
             scores = np.zeros((len(queries), len(block)))
             askers = np.repeat(np.arange(len(queries)), queries["terms"].value_lengths())
-            asked = pc.index_in(queries["terms"].flatten(), coded.dictionary).to_pylist()
+            asked = pc.index_in(queries["terms"].flatten(), terms).to_pylist()
             for asker, code, weight in zip(askers, asked, queries["weights"].flatten().to_pylist()):
                 if code is not None:
                     posting = slice(starts[code], starts[code + 1])
@@ -47,24 +43,30 @@ def bm25(mean_length: float) -> Scorer:
 
         return score
 
-    return Scorer(prepare, ("terms", "weights"), ("terms",))
+    return Scorer(prepare, ("terms", "weights"), ("chunk_text",))
 
 
-def _each_once(terms: Column) -> Column:
-    return F.explode(F.array_distinct(terms)).alias("term")
+def _asked_terms(batch: Batch) -> list[pa.Array]:
+    found = postings(batch["question_text"])
+    by_question = np.argsort(found.rows)
+    offsets = np.searchsorted(found.rows[by_question], np.arange(len(batch) + 1))
+    return [pa.ListArray.from_arrays(offsets, found.terms.take(found.codes[by_question]))]
 
 
 def keyword_top_k(questions: DataFrame, chunks: DataFrame, k: int) -> DataFrame:
-    """For each `question_id`, the `k` best chunks whose `chunk_text` shares a term with its `question_text`."""
-    corpus = materialize(chunks.select("chunk_id", search_terms("chunk_text").alias("terms")))
-    n_chunks, mean_length = corpus.agg(F.count("*"), F.avg(F.size("terms"))).first()
-    holding = corpus.select(_each_once(F.col("terms"))).groupBy("term").count()
-    weight = F.log1p((n_chunks - F.col("count") + 0.5) / (F.col("count") + 0.5))
+    """For each `question_id`, the `k` best chunks whose `chunk_text` shares a term with its `question_text`.
+
+    The chunks are read twice, so pass stored ones.
+    """
+    corpus = term_statistics(chunks, "chunk_text")
+    weight = F.log1p((corpus.n_texts - F.col("n_texts") + 0.5) / (F.col("n_texts") + 0.5))
     queries = (
-        questions.select("question_id", _each_once(search_terms("question_text")))
-        .join(holding, "term")
+        with_batch_columns(questions.select("question_id", "question_text"), _asked_terms, "terms array<string>")
+        .select("question_id", F.explode("terms").alias("term"))
+        .join(corpus.terms, "term")
         .groupBy("question_id")
         .agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight")))).alias("asked"))
         .select("question_id", F.col("asked.term").alias("terms"), F.col("asked.weight").alias("weights"))
     )
-    return Search("question_id", scorer=bm25(mean_length)).top_k(queries, corpus, k)
+    mean_length = corpus.n_occurrences / max(corpus.n_texts, 1)
+    return Search("question_id", scorer=bm25(mean_length)).top_k(queries, chunks, k)

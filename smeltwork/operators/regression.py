@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.numbers import round_half_even
 from smeltwork.operators import factors
-from smeltwork.operators.batches import Batch, with_batch_columns
+from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
 from smeltwork.operators.cleaning import drop_missing
 from smeltwork.operators.folding import fold_rows, merge_summaries
 
@@ -47,7 +47,7 @@ def with_factor_columns(factored: DataFrame, compute: Callable[[np.ndarray], tup
     """Replace each row's `summary` by `columns`, declared in DDL, which `compute` derives from the factor."""
 
     def per_batch(batch: Batch) -> list[tuple]:
-        return list(zip(*(compute(factors.unflatten(summary.values.to_numpy())) for summary in batch["summary"])))
+        return list(zip(*(compute(factors.unflatten(summary)) for summary in to_matrix(batch["summary"]))))
 
     return with_batch_columns(factored, per_batch, columns, drop=["summary"])
 
@@ -123,7 +123,8 @@ def leverage(features: Sequence[str]) -> Column:
     """How far a row's fitted value follows its own target, once it has been joined to its model's `whitener`."""
     row = ["1D", *(f"`{name}`" for name in features)]
     whitened = (" + ".join(f"{row[i]} * whitener[{i * len(row) + j}]" for i in range(j + 1)) for j in range(len(row)))
-    return F.expr(" + ".join(f"pow({coordinate}, 2)" for coordinate in whitened))
+    # As one long sum this would become a single generated method too large for the JVM to compile.
+    return F.aggregate(F.array(*map(F.expr, whitened)), F.lit(0.0), lambda total, value: total + value * value)
 
 
 def term_rows(features: Sequence[str], **structs: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.draws import Draws
 from smeltwork.functions.vectors import EMBEDDING_DIM, is_usable_vector, vector_status
-from smeltwork.operators.batches import Batch, to_matrix, unit_rows, with_batch_columns
+from smeltwork.operators.batches import Batch, from_matrix, to_matrix, unit_rows, with_batch_columns
 from smeltwork.operators.folding import add_up, fold_rows
 
 # Scores are compared and reported in millionths.
@@ -79,10 +79,15 @@ def pair_cosines(pairs: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def group_centres(df: DataFrame, key: str, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Per key, an `embedding` that points along the mean of its usable unit vectors, unless that mean is zero."""
+    """Per key, the mean of its usable unit vectors as `embedding`, unless that mean is zero."""
+
+    def average(batch: Batch) -> list:
+        means = to_matrix(batch["summary"]) / batch["n"].to_numpy()[:, None]
+        return [from_matrix(means), np.abs(means).max(axis=1) > ZERO_MEAN]
+
     sums = fold_rows(usable(df, dim).select(key, "embedding"), [key], unit_embeddings, add_up, add_up)
-    largest = F.greatest(F.array_max("summary"), -F.array_min("summary"))
-    return sums.where(largest > F.col("n") * ZERO_MEAN).select(key, F.col("summary").alias("embedding"))
+    means = with_batch_columns(sums, average, "embedding array<double>, has_direction boolean", drop=["summary"])
+    return means.where("has_direction").select(key, "embedding")
 
 
 def pick_rows(df: DataFrame, key: str, size: int, total: int) -> DataFrame:

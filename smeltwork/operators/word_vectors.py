@@ -7,10 +7,9 @@ every task multiplies its own passages, and only a vocabulary-sized sum is excha
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,29 +17,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltwork.functions.draws import DEFAULT_SEED
-from smeltwork.operators.batches import Batch, from_matrix, to_matrix, unit_rows
-from smeltwork.operators.encoders import BATCH_SIZE, Encode, Encoder, hashing_encoder
+from smeltwork.operators.batches import from_matrix, to_matrix, unit_rows
+from smeltwork.operators.encoders import Encode, Encoder, hashing_encoder
 from smeltwork.operators.folding import add_up, fold_table
+from smeltwork.operators.terms import postings, term_statistics
 
 # The model is this many words by this many dimensions at most, whatever the size of the corpus.
 VOCABULARY_SIZE = 50_000
 DIMENSIONS = 64
 ITERATIONS = 3
-_TERM = re.compile(r"[^\W_]+")
+# Iterating on some more directions than are kept makes the kept ones converge faster.
+SPARE_DIMENSIONS = 16
+# A word that stands in a single text links it to no other.
+MIN_TEXTS_PER_WORD = 2
+# So few texts share so few words that their part of the matrix is cheap to hold densely.
+TEXTS_PER_PART = 32
 
 
-def _terms(text: str) -> list[str]:
-    return _TERM.findall(text.lower())
+def _weighted_parts(texts: Sequence[str], index: Mapping[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, the numbers of their known words and each word's damped count in each text."""
+    found = postings(pa.array(texts, pa.string()))
+    words = np.fromiter(map(index.get, np.asarray(found.terms), repeat(-1)), dtype=np.int64)[found.codes]
+    known = np.flatnonzero(words >= 0)
+    known = known[np.argsort(found.rows[known])]
+    firsts = np.arange(0, len(texts), TEXTS_PER_PART)
+    for first, part in zip(firsts, np.split(known, np.searchsorted(found.rows[known], firsts[1:]))):
+        present, columns = np.unique(words[part], return_inverse=True)
+        weights = np.zeros((min(TEXTS_PER_PART, len(texts) - first), len(present)))
+        weights[found.rows[part] - first, columns] = np.sqrt(found.counts[part])
+        yield present, weights
 
 
-def _term_weights(texts: Sequence[str], index: Mapping[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The known terms of a few texts, and the damped count of each of them in each text."""
-    terms = list(map(_terms, texts))
-    ids = np.fromiter(map(index.get, chain.from_iterable(terms), repeat(-1)), dtype=np.int64)
-    rows = np.repeat(np.arange(len(texts)), list(map(len, terms)))[ids >= 0]
-    present, columns = np.unique(ids[ids >= 0], return_inverse=True)
-    counts = np.bincount(rows * len(present) + columns, minlength=len(texts) * len(present))
-    return present, np.sqrt(counts, dtype=np.float64).reshape(len(texts), len(present))
+def _numbered(terms: Sequence[str]) -> dict[str, int]:
+    return {term: number for number, term in enumerate(terms)}
 
 
 @dataclass(frozen=True)
@@ -65,12 +74,11 @@ class WordVectors:
         """Encode a text as the weighted sum of its words' vectors; one without a known word is hashed instead."""
 
         def load() -> Encode:
-            index = {term: position for position, term in enumerate(self.terms)}
-            hashed = hashing_encoder(self.vectors.shape[1])()
+            index, hashed = _numbered(self.terms), hashing_encoder(self.vectors.shape[1])()
 
             def encode(texts: Sequence[str]) -> np.ndarray:
-                present, weights = _term_weights(texts, index)
-                vectors = weights @ self.vectors[present]
+                parts = _weighted_parts(texts, index)
+                vectors = np.vstack([weights @ self.vectors[present] for present, weights in parts])
                 for row in np.flatnonzero(~vectors.any(axis=1)):
                     vectors[row] = hashed(["".join(texts[row].split())])
                 return vectors
@@ -80,36 +88,17 @@ class WordVectors:
         return load
 
 
-def _vocabulary(texts: DataFrame, size: int) -> pa.Table:
-    """The `size` terms that occur in the most texts, with that number as `n_texts`."""
-
-    def count_terms(batches: Iterable[Batch]) -> Iterator[Batch]:
-        for batch in batches:
-            terms = chain.from_iterable(set(_terms(text)) for text in batch["text"].to_pylist())
-            yield pa.record_batch(pa.array(terms, pa.string()).value_counts().flatten(), names=["term", "n_texts"])
-
-    return (
-        texts.mapInArrow(count_terms, "term string, n_texts bigint")
-        .groupBy("term")
-        .agg(F.sum("n_texts").alias("n_texts"))
-        .orderBy(F.desc("n_texts"), "term")
-        .limit(size)
-        .toArrow()
-    )
-
-
 def _multiply(texts: DataFrame, index: Mapping[str, int], rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """`A.T @ A @ basis`, where a row of A holds a text's weighted terms at length 1."""
+    """`A.T @ A @ basis`, where a row of A holds a text's weighted words at length 1."""
 
     def reduce(some_texts: np.ndarray) -> np.ndarray:
         product = np.zeros_like(basis)
-        for few in batched(some_texts, BATCH_SIZE):
-            present, weights = _term_weights(few, index)
+        for present, weights in _weighted_parts(some_texts, index):
             rows = unit_rows(weights * rarity[present])
             product[present] += rows.T @ (rows @ basis[present])
         return product.ravel()
 
-    return fold_table(texts, lambda batch: np.asarray(batch["text"]), reduce, add_up).reshape(basis.shape)
+    return fold_table(texts, lambda batch: np.asarray(batch[0]), reduce, add_up).reshape(basis.shape)
 
 
 def train_word_vectors(
@@ -119,16 +108,17 @@ def train_word_vectors(
     vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = DEFAULT_SEED,
 ) -> WordVectors:
-    """Learn word vectors from every text of a column. The texts are read several times, so pass stored ones."""
-    texts = df.select(F.coalesce(column, F.lit("")).alias("text"))
-    vocabulary = _vocabulary(texts, vocabulary_size)
+    """Learn vectors for the commonest words from every text of a column. Pass stored texts; they are read often."""
+    corpus = term_statistics(df, column)
+    shared = corpus.terms.where(F.col("n_texts") >= MIN_TEXTS_PER_WORD)
+    vocabulary = shared.orderBy(F.desc("n_texts"), "term").limit(vocabulary_size).toArrow()
     terms = vocabulary["term"].to_pylist()
     vectors = np.zeros((len(terms), dimensions))
     if terms:
-        index = {term: position for position, term in enumerate(terms)}
-        rarity = np.log((texts.count() + 1) / vocabulary["n_texts"].to_numpy())
-        basis = np.random.default_rng(seed).standard_normal(vectors.shape)
+        rarity = np.log((corpus.n_texts + 1) / vocabulary["n_texts"].to_numpy())
+        basis = np.random.default_rng(seed).standard_normal((len(terms), dimensions + SPARE_DIMENSIONS))
         for _ in range(ITERATIONS):
-            basis = np.linalg.qr(_multiply(texts, index, rarity, basis)).Q
-        vectors[:, : basis.shape[1]] = basis * rarity[:, None]
+            basis, triangle = np.linalg.qr(_multiply(df.select(column), _numbered(terms), rarity, basis))
+        leading = basis @ np.linalg.svd(triangle).U[:, :dimensions]
+        vectors[:, : leading.shape[1]] = leading * rarity[:, None]
     return WordVectors(terms, vectors)

@@ -16,7 +16,7 @@ from smeltwork.operators.partitioning import cached, spread
 from smeltwork.operators.reports import preview
 from smeltwork.operators.word_vectors import WordVectors, train_word_vectors
 from smeltwork.plans.stages import Stage, resume
-from smeltwork.sources.landing import Landing
+from smeltwork.sources.landing import Landing, many_small_files
 from smeltwork.sources.pdf_files import Decoder, decode_plain_pdf, document_scan, page_extract
 from smeltwork.sources.store import Store, Table, clustered
 
@@ -40,7 +40,7 @@ def load_pages(
     store: Store, landing: Landing, decoder: Decoder = decode_plain_pdf, keep_bibliographies: bool = True
 ) -> DataFrame:
     """Store the non-blank pages of a folder's PDFs with one ingestion time. Damaged files are recorded, not fatal."""
-    with cached(page_extract(document_scan(landing), decoder)) as extracted:
+    with many_small_files(store.spark), cached(page_extract(document_scan(landing), decoder)) as extracted:
         damaged = store.write(DAMAGED_FILES, clustered(damaged_files(extracted))).count()
         if damaged:
             log.warning("%d files are damaged; see %s.%s.", damaged, store.namespace, DAMAGED_FILES.name)

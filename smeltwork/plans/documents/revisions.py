@@ -36,8 +36,8 @@ class RevisableEmbeddings:
 
     def load(self, pages: DataFrame) -> None:
         """Replace the table by the chunks of these pages."""
-        rows = embed_text(self._chunks(spread(pages)), self.encoder).withColumn("change_kind", F.lit("kept"))
-        self.store.write(REVISABLE_EMBEDDINGS, clustered(rows, "bucket"))
+        rows = embed_text(clustered(self._chunks(spread(pages)), "bucket"), self.encoder)
+        self.store.write(REVISABLE_EMBEDDINGS, rows.withColumn("change_kind", F.lit("kept")))
 
     def revise(self, revisions: DataFrame) -> None:
         """Insert, update and delete chunks to match each page's latest revision. Doing it again changes nothing."""

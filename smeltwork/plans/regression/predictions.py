@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltwork.operators import factors
-from smeltwork.operators.batches import Batch, with_batch_columns
+from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
 from smeltwork.operators.cleaning import any_missing
 from smeltwork.operators.folding import fold_rows
 from smeltwork.operators.partitioning import lookup_join
@@ -54,7 +54,7 @@ def cross_validate_ridge(gold: DataFrame, exponents: Sequence[int] = RIDGE_PENAL
     )
     validated = with_batch_columns(
         datasets,
-        lambda batch: [[validate(np.array(folds)) for folds in batch["folds"].to_pylist()]],
+        lambda batch: [[validate(to_matrix(folds.values)) for folds in batch["folds"]]],
         "errors array<struct<penalty_exp: int, sse: double>>",
         drop=["folds"],
     )
@@ -110,12 +110,13 @@ def compare_with_quadratic(gold: DataFrame) -> DataFrame:
     def read(batch: Batch) -> np.ndarray:
         return np.column_stack([expand(batch), batch[TARGET]])
 
-    sides = fold_rows(rows.drop("record_id"), ["held_out"], read, factors.compress, factors.merge)
-    train, *tests = sorted(sides.collect(), key=lambda side: side.held_out)
-    linear = factors.least_squares(factors.unflatten(train.summary), range(len(features) + 1))
-    models = linear.coefficients, factors.ridge(factors.unflatten(train.summary), 1 / train.n)
-    for test in tests:
-        errors = (factors.squared_error(factors.unflatten(test.summary), model) / test.n for model in models)
+    folded = fold_rows(rows.drop("record_id"), ["held_out"], read, factors.compress, factors.merge)
+    sides = folded.toArrow().sort_by("held_out")
+    (train, n_train), *tests = zip(map(factors.unflatten, to_matrix(sides["summary"])), sides["n"].to_pylist())
+    linear = factors.least_squares(train, range(len(features) + 1))
+    models = linear.coefficients, factors.ridge(train, 1 / n_train)
+    for test, n_test in tests:
+        errors = (factors.squared_error(test, model) / n_test for model in models)
         log.info("Held-out mean squared error: linear %.4f, nonlinear %.4f.", *errors)
 
     predicted = with_batch_columns(

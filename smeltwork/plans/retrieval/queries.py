@@ -34,6 +34,10 @@ def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_pages(read_pages(spark, data_dir))
 
 
+def _stored_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_chunks(spark, data_dir).select("chunk_id", "chunk_text"))
+
+
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale raw encoder output to 32-bit unit vectors, and report each one's dimension and faults."""
     return normalize(_vectors(spark, data_dir).select("chunk_id", "embedding"))
@@ -91,13 +95,12 @@ def question_to_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each question's five best chunks by its words."""
-    return keyword_top_k(_questions(spark, data_dir), _chunks(spark, data_dir), passages.HITS)
+    return keyword_top_k(_questions(spark, data_dir), _stored_chunks(spark, data_dir), passages.HITS)
 
 
 def hybrid_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine vector search and keyword search into five passages per question."""
-    chunks = materialize(_chunks(spark, data_dir).select("chunk_id", "chunk_text"))
-    return text_search.hybrid_search(_questions(spark, data_dir), chunks)
+    return text_search.hybrid_search(_questions(spark, data_dir), _stored_chunks(spark, data_dir))
 
 
 def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:

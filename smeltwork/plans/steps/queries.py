@@ -177,15 +177,14 @@ def word_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first and last word of each window of every page; null for a page without words."""
-    windowed = word_tokenize(spark, data_dir).withColumn("windows", text.chunk_windows(F.col("words")))
-    return windowed.selectExpr(*chunking.PAGE_KEY, "windows.start_word AS starts", "windows.end_word AS ends")
+    """The word at which each window of every page starts; null for a page without words."""
+    starts = text.chunk_windows(F.size("words")).alias("starts")
+    return word_tokenize(spark, data_dir).select(*chunking.PAGE_KEY, starts)
 
 
 def explode_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per window, with its text."""
-    windows = text.chunk_windows(F.col("words"))
-    return chunking.explode_chunks(word_tokenize(spark, data_dir), windows, keep=chunking.PAGE_KEY)
+    return chunking.explode_chunks(read_pages(spark, data_dir), "raw_text", keep=chunking.PAGE_KEY)
 
 
 def chunk_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,12 +63,10 @@ CLEAN_PAGES = f"SELECT * FROM {cleaned('pdf_pages')}"
 
 PAGE_WORDS = f"SELECT filename, page_number, {words('raw_text')} AS words FROM pdf_pages"
 
-WINDOW_BOUNDS = f"""
-    SELECT filename, page_number, starts, ends FROM pdf_pages
-    LEFT JOIN (
-        SELECT filename, page_number, list(start_word ORDER BY start_word) AS starts,
-            list(end_word ORDER BY start_word) AS ends
-        FROM {CHUNKS} GROUP BY ALL) USING (filename, page_number)"""
+WINDOW_STARTS = f"""
+    SELECT filename, page_number, starts FROM pdf_pages
+    LEFT JOIN (SELECT filename, page_number, list(start_word ORDER BY start_word) AS starts FROM {CHUNKS} GROUP BY ALL)
+    USING (filename, page_number)"""
 
 WINDOW_ROWS = f"SELECT * EXCLUDE (chunk_id, total_pages) FROM {CHUNKS}"
 

@@ -12,6 +12,7 @@ from smeltwork.operators.cleaning import ingest_metadata
 from smeltwork.operators.reports import union_tagged
 from smeltwork.plans.tabular.records import USUAL_HEIGHTS, HeightBounds, to_gold, to_silver
 from smeltwork.sources.csv_files import CsvFiles
+from smeltwork.sources.landing import many_small_files
 from smeltwork.sources.store import Store, Table, clustered
 
 log = logging.getLogger(__name__)
@@ -30,10 +31,11 @@ def summary_store(store: Store) -> Store:
 
 def load_bronze(store: Store, files: CsvFiles) -> DataFrame:
     """Store the files' rows with the run's ingestion time, and record which files were refused for their header."""
-    refused = store.write(INTAKE, clustered(files.intake())).where(~F.col("accepted")).count()
-    if refused:
-        log.warning("%d files were refused for their header; see %s.%s.", refused, store.namespace, INTAKE.name)
-    return store.write(BRONZE, ingest_metadata(clustered(files.rows(), "t")))
+    with many_small_files(store.spark):
+        refused = store.write(INTAKE, files.intake()).where(~F.col("accepted")).count()
+        if refused:
+            log.warning("%d files were refused for their header; see %s.%s.", refused, store.namespace, INTAKE.name)
+        return store.write(BRONZE, ingest_metadata(clustered(files.rows(), "t")))
 
 
 def build_silver(store: Store, heights: HeightBounds = USUAL_HEIGHTS) -> DataFrame:

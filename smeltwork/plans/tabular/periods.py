@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltwork.operators import factors
-from smeltwork.operators.batches import Batch
+from smeltwork.operators.batches import Batch, packed, to_matrix
 
 
 def neighbouring_periods(datasets: DataFrame) -> DataFrame:
@@ -38,11 +38,9 @@ def earlier_periods(factored: DataFrame) -> DataFrame:
     def accumulate(batches: Iterable[Batch]) -> Iterator[Batch]:
         n, past = 0, []
         for batch in batches:
-            rows = []
-            for dataset in batch.to_pylist():
+            for t, n_rows, summary in zip(batch["t"], batch["n"].to_pylist(), to_matrix(batch["summary"])):
                 if past:
-                    rows.append({"t": dataset["t"], "n": n, "summary": past[0]})
-                n, past = n + dataset["n"], [factors.merge(np.array([*past, dataset["summary"]]))]
-            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+                    yield pa.record_batch([[t], [n], packed(past)], schema=batch.schema)
+                n, past = n + n_rows, [factors.merge(np.array([*past, summary]))]
 
     return factored.repartition(1).sortWithinPartitions("t").mapInArrow(accumulate, factored.schema)

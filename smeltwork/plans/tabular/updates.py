@@ -15,7 +15,8 @@ from smeltwork.sources.csv_files import CsvFiles
 from smeltwork.sources.store import Store, Table, clustered, partition_values
 
 LATEST_RECORDS = Table("silver_by_person", "Each person's latest record per dataset; read where is_live", "silver", ("t",))
-PERSON_KEY = ("t", "person_id")
+# Sorting looks at the first column first, so the more telling one leads.
+PERSON_KEY = ("person_id", "t")
 RECORD_VERSION = ("arrived_at", "record_id")
 
 
@@ -35,7 +36,7 @@ def merge_records(store: Store, batch: DataFrame, heights: HeightBounds = USUAL_
 
 def live_records(store: Store) -> DataFrame:
     """The silver rows that `merge_records` maintains, without the tombstones."""
-    return store.read(LATEST_RECORDS).where("is_live").select(*PERSON_KEY, "record_id", *records.GOLD_COLUMNS)
+    return store.read(LATEST_RECORDS).where("is_live").select("t", "person_id", "record_id", *records.GOLD_COLUMNS)
 
 
 def apply_uploads(store: Store, uploads: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> list[int]:

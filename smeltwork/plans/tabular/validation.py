@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltwork.functions.dates import parse_iso_date
-from smeltwork.operators.cleaning import any_missing
+from smeltwork.operators.cleaning import any_missing, computed_once
 from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.records import USUAL_HEIGHTS, HeightBounds
 from smeltwork.sources.store import Store, Table
@@ -33,8 +33,7 @@ def row_loss(bronze: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> DataFr
 def _domain_faults() -> dict[str, Column]:
     """For each field, the reason for which a value that is present is refused; null if it is sound."""
     money, person = F.col("total_money"), F.col("person_id")
-    day_of_period = F.date_diff(parse_iso_date(F.col("rec_date")), F.lit(records.FIRST_DAY)) - records.period_start()
-    in_period = day_of_period.between(0, records.PERIOD_DAYS - 1)
+    in_period = F.col("_day_of_period").between(0, records.PERIOD_DAYS - 1)
     return {
         **{name: F.when(~F.col(name).between(*valid), "out_of_range") for name, valid in records.VALID_RANGES.items()},
         "total_money": F.when((money < 0) | (money >= records.MONEY_LIMIT), "out_of_range"),
@@ -47,21 +46,25 @@ def _domain_faults() -> dict[str, Column]:
 
 
 def with_faults(bronze: DataFrame) -> DataFrame:
-    """Append `faults`: the `field_name` and `reason` of every failing field, and nothing for a sound record."""
+    """Append `faults`, a map from every failing field to its reason, which is null for a sound record."""
     domain_faults = _domain_faults()
 
     def fault(name: str) -> Column:
         missing = F.coalesce(name, F.lit("")) == "" if name in records.TEXTS else any_missing(bronze, [name])
-        reason = F.when(missing, "missing").otherwise(domain_faults[name])
-        return F.struct(F.lit(name).alias("field_name"), reason.alias("reason"))
+        return F.concat(F.lit(f"{name}:"), F.when(missing, "missing").otherwise(domain_faults[name]))
 
-    checked = F.array(*map(fault, records.FIELDS))
-    return bronze.withColumn("faults", F.filter(checked, lambda field: field["reason"].isNotNull()))
+    day = F.date_diff(parse_iso_date(F.col("rec_date")), F.lit(records.FIRST_DAY)) - records.period_start()
+    return (
+        bronze.withColumn("_day_of_period", day)
+        .withColumn("faults", computed_once(F.concat_ws(",", *map(fault, records.FIELDS))))
+        .select(*bronze.columns, F.str_to_map(F.nullif("faults", F.lit(""))).alias("faults"))
+    )
 
 
 def quarantine_records(store: Store, bronze: DataFrame) -> DataFrame:
     """Store sound records as accepted and the others in quarantine, and return one row per stored fault."""
-    checked, is_sound = with_faults(bronze), F.size("faults") == 0
+    checked, is_sound = with_faults(bronze), F.col("faults").isNull()
     store.write(ACCEPTED, checked.where(is_sound).drop("faults"))
     quarantined = store.write(QUARANTINE, checked.where(~is_sound))
-    return quarantined.select("record_id", "t", F.inline("faults")).select("record_id", "field_name", "t", "reason")
+    faults = quarantined.select("record_id", "t", F.explode("faults").alias("field_name", "reason"))
+    return faults.select("record_id", "field_name", "t", "reason")

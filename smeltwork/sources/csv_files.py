@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.csv_text import first_line, has_exactly, split_fields, without_line_ending
 from smeltwork.functions.numbers import nan_to_null, parse_number
+from smeltwork.operators.cleaning import computed_once
 from smeltwork.operators.partitioning import lookup_join, materialize, spread
 from smeltwork.session import WHOLE_FILE_BYTES
 from smeltwork.sources import filesystem
@@ -33,6 +34,11 @@ class CsvField:
     column: str
     numeric: bool
 
+    @property
+    def type(self) -> str:
+        """The column's SQL type."""
+        return "double" if self.numeric else "string"
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -41,6 +47,11 @@ class CsvLayout:
     fields: tuple[CsvField, ...]
     paths: str = LANDED_PATHS
 
+    @property
+    def schema(self) -> str:
+        """The fields' columns in DDL."""
+        return ", ".join(f"`{field.column}` {field.type}" for field in self.fields)
+
     def dataset_number(self, path: Column) -> Column:
         """The number of the dataset that a file belongs to; null for any other file."""
         return F.regexp_extract(path, self.paths, 1).try_cast("int")
@@ -131,18 +142,17 @@ class CsvFiles:
 
     def split_lines(self) -> DataFrame:
         """The `lines` with their fields as `values`."""
-        # A filter cannot be pushed through a generator, where it would split each line once more.
-        return self.lines().withColumn("values", F.explode(F.array(split_fields(F.col("line")))))
+        return self.lines().withColumn("values", computed_once(split_fields(F.col("line"))))
 
     def rows(self) -> DataFrame:
         """The lines as typed rows. Absent, empty and unparsable values are null; surplus fields are ignored."""
-
-        def value(index: int, field: CsvField) -> Column:
-            text = field_text(index)
-            return (parse_number(text) if field.numeric else F.when(text != "", text)).alias(field.column)
-
-        record = F.struct(*(value(index, field) for index, field in enumerate(self.layout.fields)))
-        return self.split_lines().select("file_path", "t", F.inline(F.array(record)))
+        texts = {field: field_text(index) for index, field in enumerate(self.layout.fields)}
+        numbers = F.struct(*(parse_number(text).alias(field.column) for field, text in texts.items() if field.numeric))
+        values = (
+            (F.col("numbers")[field.column] if field.numeric else F.when(text != "", text)).alias(field.column)
+            for field, text in texts.items()
+        )
+        return self.split_lines().withColumn("numbers", computed_once(numbers)).select("file_path", "t", *values)
 
 
 def field_text(index: int) -> Column:
@@ -189,7 +199,7 @@ def export_datasets(df: DataFrame, layout: CsvLayout, folder: str) -> None:
 
 def read_export(spark: SparkSession, layout: CsvLayout, folder: str) -> DataFrame:
     """The rows that `export_datasets` wrote. A file with another header or a broken line is an error."""
-    schema = ", ".join([*(f"`{f.header}` {'double' if f.numeric else 'string'}" for f in layout.fields), "t int"])
+    schema = ", ".join([*(f"`{field.header}` {field.type}" for field in layout.fields), "t int"])
     # Exported files are evenly sized, so reading each whole to allow line breaks in text costs no parallelism.
     rows = spark.read.csv(
         folder, schema, enforceSchema=False, mode="FAILFAST", multiLine=True, lineSep="\n", **_EXPORT_DIALECT

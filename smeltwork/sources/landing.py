@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -13,6 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltwork.session import preferring
 from smeltwork.sources import filesystem
 
 FILE_SCHEMAS = {
@@ -20,10 +22,21 @@ FILE_SCHEMAS = {
     "text": "value string",
 }
 FILES_PER_BATCH = 50_000
+MIN_LISTING_TASKS = 16
 # Streams forget files older than this, and would skip a late one; a century keeps every file in play.
 MAX_FILE_AGE = "36500d"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tasks list and read hundreds of tiny files each, instead of one and a few dozen."""
+    listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
+    settings = {
+        "spark.sql.files.openCostInBytes": 128 << 10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return preferring(spark, settings)
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder tree of raw files. As always in Spark, names that start with `.` or `_` are not data.
@@ -44,7 +57,8 @@ class Landing:
         reader = self.spark.read
         if streaming:
             reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
-        rows = reader.load(self.path, source, FILE_SCHEMAS[source], recursiveFileLookup="true", **options)
+        with many_small_files(self.spark):
+            rows = reader.load(self.path, source, FILE_SCHEMAS[source], recursiveFileLookup="true", **options)
         return rows.select(
             F.col("_metadata.file_path").alias("file_uri"),
             self.relative_path(F.col("_metadata.file_path")).alias("file_path"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from smeltwork.functions.dates import parse_iso_date, utc_date
-from smeltwork.operators.cleaning import any_missing, ingest_metadata
+from smeltwork.operators.cleaning import INGESTION_TIME, any_missing, ingest_metadata
 from smeltwork.operators.regression import factorize, fit_models, merge_factors
 from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.records import FEATURES, LAYOUT, TARGET, USUAL_HEIGHTS
@@ -15,7 +16,7 @@ from smeltwork.plans.tabular.statistics import count_fitted_rows, describe_fits
 from smeltwork.sources.csv_files import CsvFiles, scan_lines
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import Store, Table, clustered
-from smeltwork.streaming.sinks import Sink, append_batch, by_batch
+from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_INTAKE = by_batch(Table("live_intake", "Every dataset file that landed, and whether it was accepted", "bronze"))
 LIVE_BRONZE = by_batch(Table("live_bronze", "Measurements as they landed", "bronze", ("t",)))
@@ -33,14 +34,18 @@ def ingest_datasets(store: Store, landing: Landing, every: str | None = None) ->
         append_batch(store, LIVE_INTAKE, files.intake(), batch_id)
         append_batch(store, LIVE_BRONZE, ingest_metadata(clustered(files.rows(), "t")), batch_id)
 
+    schema = f"file_path string, t int, {LAYOUT.schema}, {INGESTION_TIME} timestamp"
+    create_for_batches(store, LIVE_BRONZE, StructType.fromDDL(schema))
     return Sink(store, LIVE_BRONZE, every).for_each_batch(scan_lines(landing, streaming=True), ingest)
 
 
 def refine_without_resends(store: Store, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append clean measurements to gold. Rows that differ only in their load number and arrival pass once."""
-    measurements = records.clean(arrivals).select("t", *records.FIELDS).dropDuplicates()
+    # State compares bytes, in which -0.0 differs from 0.0 until zero is added.
+    numbers = ((F.col(name) + 0.0).alias(name) for name in records.NUMBERS)
+    measurements = records.clean(arrivals).select("t", *records.TEXTS, *numbers).dropDuplicates()
     gold = records.to_gold(records.encode_categories(measurements), keep=["t", "person_id", "rec_date"])
-    return Sink(store, LIVE_GOLD, every).append(gold)
+    return Sink(store, LIVE_GOLD, every, growing_state=True).append(gold)
 
 
 def _update_totals(totals: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from smeltwork.plans.retrieval.passages import HITS, best_within_document
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.pdf_files import Decoder, decode_plain_pdf, document_scan, page_extract
 from smeltwork.sources.store import Store, Table, clustered
-from smeltwork.streaming.sinks import Sink, append_batch, by_batch
+from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_EMBEDDINGS = by_batch(Table("live_embeddings", "The chunks of every landed paper, with their vectors", "gold"))
 LIVE_DAMAGED_FILES = by_batch(Table("live_damaged_files", "Landed PDFs that could not be decoded", "bronze"))
@@ -35,15 +35,19 @@ def index_papers(
 ) -> StreamingQuery:
     """Extract, chunk and encode each PDF as it lands. Damaged files are recorded and do not stop the stream."""
 
+    def embeddings(extracted: DataFrame) -> DataFrame:
+        # Encoding costs the most, so the pages of a long paper are dealt out first.
+        pages = extracted.select(*PAGE_COLUMNS).repartition("filename", "page_number")
+        return embed_text(chunk_pages(ingest_metadata(pages, as_text=True)), encoder)
+
     def index(files: DataFrame, batch_id: int) -> None:
         with cached(page_extract(files, decoder)) as extracted:
             append_batch(store, LIVE_DAMAGED_FILES, clustered(damaged_files(extracted)), batch_id)
-            # Encoding costs the most, so the pages of a long paper are dealt out first.
-            pages = extracted.select(*PAGE_COLUMNS).repartition("filename", "page_number")
-            chunks = chunk_pages(ingest_metadata(pages, as_text=True))
-            append_batch(store, LIVE_EMBEDDINGS, embed_text(chunks, encoder), batch_id)
+            append_batch(store, LIVE_EMBEDDINGS, embeddings(extracted), batch_id)
 
-    return Sink(store, LIVE_EMBEDDINGS, every).for_each_batch(document_scan(landing, streaming=True), index)
+    landed = document_scan(landing, streaming=True)
+    create_for_batches(store, LIVE_EMBEDDINGS, embeddings(page_extract(landed, decoder)).schema)
+    return Sink(store, LIVE_EMBEDDINGS, every).for_each_batch(landed, index)
 
 
 def answer_readers(store: Store, asks: DataFrame, chunks: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -63,7 +67,7 @@ def answer_readers(store: Store, asks: DataFrame, chunks: DataFrame, every: str
         )
         append_batch(store, ANSWERS, answers, batch_id)
 
-    return Sink(store, ANSWERS, every).for_each_batch(asks.dropDuplicates(["ask_id"]), answer)
+    return Sink(store, ANSWERS, every, growing_state=True).for_each_batch(asks.dropDuplicates(["ask_id"]), answer)
 
 
 def watch_questions(store: Store, questions: DataFrame, chunks: DataFrame, every: str | None = None) -> StreamingQuery:

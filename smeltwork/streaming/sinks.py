@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from smeltwork.session import preferring
+from smeltwork.sources.landing import many_small_files
 from smeltwork.sources.store import Store, Table
 
 BATCH_COLUMN = "batch_id"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -19,11 +29,13 @@ class Sink:
     """The table that a stream maintains. Its checkpoint lies beside it in the store.
 
     With `every`, such as "1 minute", the stream keeps running. Without, it stops when it has caught up.
+    `growing_state` is for streams that remember every key, and moves that state off the executors' heaps.
     """
 
     store: Store
     table: Table
     every: str | None = None
+    growing_state: bool = False
 
     @property
     def checkpoint(self) -> str:
@@ -34,13 +46,15 @@ class Sink:
         """Append the stream's rows through Spark's file sink, whose log makes each appear once."""
         self.store.register(self.table, stream.schema)
         writer = self._writer(stream).format(self.store.format).partitionBy(*self.table.partition_by)
-        return writer.toTable(self.store.full_name(self.table.name))
+        with self._settings():
+            return writer.toTable(self.store.full_name(self.table.name))
 
     def for_each_batch(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch and its number to `handle`. After a failure the same batch is handed over again."""
-        return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
+        with self._settings():
+            return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
     def fold(
         self,
@@ -62,6 +76,13 @@ class Sink:
 
         return self.for_each_batch(stream, handle)
 
+    @contextmanager
+    def _settings(self) -> Iterator[None]:
+        """A stream keeps the settings that hold when it starts."""
+        spark = self.store.spark
+        with many_small_files(spark), preferring(spark, STATE_ON_DISK if self.growing_state else {}):
+            yield
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
@@ -72,6 +93,11 @@ def by_batch(table: Table) -> Table:
     return replace(table, partition_by=(*table.partition_by, BATCH_COLUMN))
 
 
+def create_for_batches(store: Store, table: Table, schema: StructType) -> None:
+    """Make a table from `by_batch` readable before its first batch arrives."""
+    store.register(table, StructType([*schema]).add(BATCH_COLUMN, "long"))
+
+
 def append_batch(store: Store, table: Table, rows: DataFrame, batch_id: int) -> None:
     """Add a batch's rows to a table from `by_batch`. A replayed batch replaces its own earlier rows."""
     store.overwrite_partitions(table, rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")))

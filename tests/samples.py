@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltwork.plans.tabular.records import NUMBERS, TEXTS, UNKNOWN_PERSON
+from smeltwork.sources.landing import Landing
 from smeltwork.sources.tables import SCHEMAS
 
 NOON = datetime(2023, 1, 1, 12, tzinfo=UTC)
@@ -32,6 +33,14 @@ def write_tables(folder, **records):
     return str(folder)
 
 
+def land(spark, folder, files):
+    """A landing folder with these texts or bytes under their relative paths."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return Landing(spark, str(folder))
+
+
 def measurement(record_id, t=1, **changes):
     """A sound record that reaches gold, unless `changes` spoil it."""
     random = np.random.default_rng(abs(record_id))

@@ -8,6 +8,7 @@ from smeltwork.plans.documents import queries as documents
 from smeltwork.plans.regression import queries as regression
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import queries as tabular
+from smeltwork.sources.store import MissingTableError
 from smeltwork.streaming import queries as streaming
 
 QUERIES = [
@@ -17,6 +18,7 @@ QUERIES = [
     if function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and function is not tabular.gold_main
 ]
 FIXED_ROWS = {regression.pooled_weighted_fit: 9, documents.chunk_size_sweep: 9}
 
@@ -24,3 +26,8 @@ FIXED_ROWS = {regression.pooled_weighted_fit: 9, documents.chunk_size_sweep: 9}
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_query_runs_on_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query, 0)
+
+
+def test_uniting_gold_tables_refuses_to_run_without_any(spark, empty_dir):
+    with pytest.raises(MissingTableError):
+        tabular.gold_main(spark, empty_dir)

@@ -101,7 +101,7 @@ STEPS = {
     steps.ordered_report: steps_sql.FIRST_STATISTICS,
     steps.page_clean: steps_sql.CLEAN_PAGES,
     steps.word_tokenize: steps_sql.PAGE_WORDS,
-    steps.chunk_windows: steps_sql.WINDOW_BOUNDS,
+    steps.chunk_windows: steps_sql.WINDOW_STARTS,
     steps.explode_chunks: steps_sql.WINDOW_ROWS,
     steps.chunk_id: steps_sql.CHUNK_KEYS,
     steps.preview: steps_sql.FIRST_CHUNKS,

@@ -86,17 +86,21 @@ def every_slice(slices: str) -> Column:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti shuffle join that deals the rows of a heavy key out to many tasks."""
     heavy = heavy_keys(rows, keys, ROWS_PER_TASK.of(rows.sparkSession), "_slices")
-    dealt = rows.join(heavy, list(keys), "left").select(*rows.columns, own_slice("_slices", rows.columns).alias("_salt"))
-    copied = lookup.join(heavy, list(keys), "left").select(*lookup.columns, every_slice("_slices").alias("_salt"))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.join(heavy, list(keys), "left").withColumn("_salt", own_slice("_slices", rows.columns))
+    copied = lookup.join(heavy, list(keys), "left").withColumn("_salt", every_slice("_slices"))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_slices", "_salt")
+
+
+def measured_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a stored table with few rows per key: by broadcast if it measures small, else salted."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with few rows per key: by broadcast if it measures small, else by `salted_join`."""
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    """A `measured_join` to a table that still has to be computed."""
+    return measured_join(rows, materialize(lookup), keys, how)
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -52,10 +52,12 @@ def ranked_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], sh
 
     def coarsened(name: str) -> Column:
         """A value inside a bracket as it is; any other as the nearest edge below it."""
-        value, edge = f"`{name}`", f"`_{name}`.estimates"
-        clamped = [f"if({value} >= {edge}[{i}], least({value}, {edge}[{i + 1}]), NULL)" for i in range(0, len(edges), 2)]
-        coarse = f"if(`_{name}`.n < {MIN_BRACKETED_ROWS} OR {value} IS NULL, {value}, greatest(array_min({edge}), {', '.join(clamped)}))"
-        return F.expr(f"struct('{name}' AS column_name, `_{name}`.n AS n_values, {coarse} AS value)")
+        value, n_values, edge = f"`{name}`", f"`_{name}`.n", f"`_{name}`.estimates"
+        lows = range(0, len(edges), 2)
+        clamped = ", ".join(f"if({value} >= {edge}[{low}], least({value}, {edge}[{low + 1}]), NULL)" for low in lows)
+        kept_as_is = f"{n_values} < {MIN_BRACKETED_ROWS} OR {value} IS NULL"
+        coarse = f"if({kept_as_is}, {value}, greatest(array_min({edge}), {clamped}))"
+        return F.expr(f"struct('{name}' AS column_name, {n_values} AS n_values, {coarse} AS value)")
 
     rows = df.select(*keys, *columns)
     counts = (

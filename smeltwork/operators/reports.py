@@ -28,7 +28,9 @@ def union_tagged(frames: Mapping[int, DataFrame], tag: str = "t") -> DataFrame:
     return union_all([frame.withColumn(tag, F.lit(number)) for number, frame in frames.items()])
 
 
-def layer_counts(layers: Mapping[str, DataFrame], by: Sequence[str] = ("t",), keys: DataFrame | None = None) -> DataFrame:
+def layer_counts(
+    layers: Mapping[str, DataFrame], by: Sequence[str] = ("t",), keys: DataFrame | None = None
+) -> DataFrame:
     """The rows of each layer per group, as columns `n_<layer>`; without `by`, the grand totals.
 
     Groups listed in `keys` are reported even if no layer has a row of theirs.

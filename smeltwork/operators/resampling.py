@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.draws import Draws
 from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
 from smeltwork.operators.folding import add_up, fold_rows
-from smeltwork.operators.partitioning import lookup_join
+from smeltwork.operators.partitioning import measured_join
 from smeltwork.operators.regression import design_matrix, prediction
 
 # The increment and the shift-multiply steps of the SplitMix64 generator.
@@ -64,7 +64,7 @@ def bootstrap_mse(
     resamples: int = 200,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Per group of `models`, the central interval `mse_low` to `mse_high` of the errors of refitted resamples."""
+    """Per group of the stored `models`, the interval `mse_low` to `mse_high` of refitted resamples' errors."""
     columns = [*features, target]
     width = len(columns) + 1
     upper, counts = np.triu_indices(width), _poisson_table()
@@ -81,7 +81,7 @@ def bootstrap_mse(
         return np.array([np.quantile(error, [(1 - confidence) / 2, (1 + confidence) / 2]) for error in errors]).T
 
     # Centred features and residuals give the same errors as the raw values, and sum without cancellation.
-    rows = lookup_join(df, models.select(*by, "coefficients", "means"), by).select(
+    rows = measured_join(df, models.select(*by, "coefficients", "means"), by).select(
         *by,
         *((F.col(name) - F.col("means")[name]).alias(name) for name in features),
         (F.col(target) - prediction(features)).alias(target),

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from smeltwork.operators import factors
 from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
 from smeltwork.operators.folding import fold_rows
-from smeltwork.operators.partitioning import cached, lookup_join, materialize
+from smeltwork.operators.partitioning import cached, materialize, measured_join
 from smeltwork.operators.regression import design_matrix, factorize, with_factor_columns
 from smeltwork.session import ROWS_PER_TASK
 
@@ -87,7 +87,8 @@ def _fit_each_in_a_task(rows: DataFrame, by: Sequence[str], features: Sequence[s
         targets, thresholds = group[target].to_numpy(), group["_threshold"].to_numpy()
         search = _start(factors.triangular(np.column_stack([design, targets])))
         for _ in range(MAX_STEPS):
-            search = _advance(search, _summarize(np.column_stack([design, targets - design @ search.trial, thresholds])))
+            residuals = targets - design @ search.trial
+            search = _advance(search, _summarize(np.column_stack([design, residuals, thresholds])))
             if not search.gain > RELATIVE_GAIN * search.loss:
                 break
         key = group.select(list(by)).slice(0, 1)
@@ -113,7 +114,7 @@ def _fit_in_passes(rows: DataFrame, by: Sequence[str], features: Sequence[str],
             active = searches.where(unfinished)
             if active.isEmpty():
                 break
-            tried = lookup_join(rows, active.select(*by, "trial"), by)
+            tried = measured_join(rows, active.select(*by, "trial"), by)
             residuals = tried.withColumn("_residual", F.col(target) - F.expr(fitted)).select(*by, *columns)
             summaries = fold_rows(residuals, by, lambda batch: design_matrix(batch, columns), _summarize, _merge)
             advanced = with_batch_columns(summaries.join(active, list(by)), advance, SEARCH_SCHEMA, ["n", "summary"])
@@ -132,7 +133,7 @@ def grouped_huber(
     """
     rows = df.select(*by, *features, target, threshold.alias("_threshold"))
     sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias("n")).where(F.col("n") >= min_rows))
-    rows = lookup_join(rows, sizes, by)
+    rows = measured_join(rows, sizes, by)
     is_large = F.col("n") > ROWS_PER_TASK.of(df.sparkSession)
     fits = _fit_each_in_a_task(rows.where(~is_large), [*by, "n"], features, target)
     if not sizes.where(is_large).isEmpty():

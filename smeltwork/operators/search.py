@@ -160,6 +160,9 @@ class Search:
         if len(few) > TILE_ROWS.of(spark) or few.nbytes > BROADCAST_BYTES.of(spark):
             return self._in_tiles(materialize(queries), corpus, shortlist, schema)
         shared = spark.sparkContext.broadcast(few.combine_chunks())
+        if self.within:
+            asked = spark.createDataFrame(few.group_by(self.within).aggregate([]))
+            corpus = corpus.join(F.broadcast(asked), self.within, "left_semi")
 
         def scan(batches: Iterable[Batch]) -> Iterator[Batch]:
             for batch in batches:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.text import ChunkShape
 from smeltwork.operators.chunking import PAGE_KEY, chunk_pages
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
-from smeltwork.operators.partitioning import latest_per_key, lookup_join, materialize, spread
+from smeltwork.operators.partitioning import latest_per_key, materialize, measured_join, spread
 from smeltwork.sources.store import Store, Table, clustered, partition_values
 
 REVISABLE_EMBEDDINGS = Table(
@@ -43,7 +43,7 @@ class RevisableEmbeddings:
         """Insert, update and delete chunks to match each page's latest revision. Doing it again changes nothing."""
         latest = materialize(latest_per_key(revisions, PAGE_KEY, ["revised_at", "revision_id"]))
         revised, fresh = latest.select(*PAGE_KEY, F.lit(True).alias("is_revised")), self._chunks(latest)
-        stored = lookup_join(self.read(), revised, PAGE_KEY, "left")
+        stored = measured_join(self.read(), revised, PAGE_KEY, "left")
         buckets = partition_values(stored.where("is_revised").select("bucket").union(fresh.select("bucket")), "bucket")
         stored = stored.where(F.col("bucket").isin(buckets))
 

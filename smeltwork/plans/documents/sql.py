@@ -42,7 +42,8 @@ def with_sums(rows: str, text: str) -> str:
 
 def embedded(chunks: str) -> str:
     """The chunks with their unit-length `embedding`."""
-    return f"""(SELECT * EXCLUDE (sums, norm), list_transform(sums, lambda x: x / greatest(norm, 1))::FLOAT[] AS embedding
+    return f"""(SELECT * EXCLUDE (sums, norm),
+            list_transform(sums, lambda x: x / greatest(norm, 1))::FLOAT[] AS embedding
         FROM (SELECT *, sqrt(list_dot_product(sums, sums)) AS norm FROM {with_sums(chunks, "chunk_text")}))"""
 
 

@@ -13,7 +13,7 @@ from smeltwork.operators import factors
 from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
 from smeltwork.operators.cleaning import any_missing
 from smeltwork.operators.folding import fold_rows
-from smeltwork.operators.partitioning import lookup_join
+from smeltwork.operators.partitioning import measured_join
 from smeltwork.operators.regression import design_matrix, factorize, grouped_ols, prediction
 from smeltwork.plans.tabular.records import FEATURES, IDENTIFIED_FEATURES, TARGET, clean, encode_categories
 from smeltwork.sources.store import Store, Table
@@ -75,7 +75,7 @@ def train_models(store: Store, gold: DataFrame) -> DataFrame:
 def predict_missing(store: Store, bronze: DataFrame) -> DataFrame:
     """From the stored models, the target of rows that lack nothing else; null without a unique model."""
     unlabelled = encode_categories(clean(bronze.where(any_missing(bronze, [TARGET])).drop(TARGET)))
-    return lookup_join(unlabelled, store.read(MODELS), ["t"], "left").select(
+    return measured_join(unlabelled, store.read(MODELS), ["t"], "left").select(
         "record_id",
         "t",
         F.coalesce("n_train", F.lit(0)).alias("n_train"),

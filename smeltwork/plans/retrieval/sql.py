@@ -18,7 +18,8 @@ def _score(left: str, right: str) -> str:
 
 
 def _ranked(rows: str, by: str) -> str:
-    return f"(SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY score DESC, chunk_id)::INT AS hit_rank FROM {rows})"
+    return f"""(SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY score DESC, chunk_id)::INT AS hit_rank
+        FROM {rows})"""
 
 
 RANKED_CHUNKS = _ranked(
@@ -50,16 +51,19 @@ _RANKED_BY_KEYWORDS = _ranked(
         SELECT *, count(*) AS f, count(*) OVER (PARTITION BY term) AS d
         FROM (SELECT chunk_id, n, relative_length, lower(unnest(terms)) AS term FROM texts)
         GROUP BY chunk_id, n, relative_length, term),
-    asked AS (SELECT DISTINCT question_id, lower(unnest(regexp_extract_all(question_text, {_TERM}))) AS term FROM questions)
+    asked AS (
+        SELECT DISTINCT question_id, lower(unnest(regexp_extract_all(question_text, {_TERM}))) AS term FROM questions)
     SELECT question_id, chunk_id,
-        round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))), 6) AS score
+        round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * relative_length))), 6)
+            AS score
     FROM asked JOIN postings USING (term) GROUP BY ALL)""",
     "question_id",
 )
 
 UNIT_VECTORS = """
     SELECT chunk_id, dim, status, norm,
-        CASE WHEN norm NOT NULL THEN list_transform(vector, lambda x: if(norm = 0, x, x / norm))::FLOAT[] END AS embedding
+        CASE WHEN norm NOT NULL
+            THEN list_transform(vector, lambda x: if(norm = 0, x, x / norm))::FLOAT[] END AS embedding
     FROM (SELECT chunk_id, embedding::DOUBLE[] AS vector, len(embedding)::INT AS dim,
             CASE WHEN embedding IS NULL THEN 'missing'
                 WHEN len(list_filter(embedding, lambda x: isfinite(x))) < dim THEN 'invalid'

@@ -19,10 +19,11 @@ def standardized_vectors(gold: DataFrame) -> DataFrame:
 
     A feature that is constant in the dataset scales to 0.
     """
-    scales = gold.groupBy("t").agg(
-        F.array(*map(F.avg, FEATURES)).alias("means"), F.array(*map(F.stddev_pop, FEATURES)).alias("deviations")
-    )
-    scaled = (F.expr(f"coalesce(try_divide(features[{j}] - means[{j}], deviations[{j}]), 0D)") for j in range(len(FEATURES)))
+    # Merging partial aggregates can leave a constant column with a tiny deviation, so its range decides.
+    deviations = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)
+    means = map(F.avg, FEATURES)
+    scales = gold.groupBy("t").agg(F.array(*means).alias("means"), F.array(*deviations).alias("deviations"))
+    scaled = (F.expr(f"coalesce((features[{j}] - means[{j}]) / deviations[{j}], 0D)") for j in range(len(FEATURES)))
     rows = assemble_features(gold.select("record_id", "t", TARGET, *FEATURES), TARGET, keep=["record_id", "t"])
     return lookup_join(rows, scales, ["t"]).select(*rows.columns, F.array(*scaled).alias("scaled"))
 

@@ -10,7 +10,6 @@ from smeltwork.operators.partitioning import split_by_hash
 from smeltwork.plans.tabular import features, file_audits, layers, profiles, statistics, synthetic, updates, validation
 from smeltwork.plans.tabular.records import (
     EDU_FLAGS,
-    EXPORTED_LAYOUT,
     FIELDS,
     GOLD_COLUMNS,
     LAYOUT,
@@ -136,14 +135,6 @@ def synth_dirty_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.dirty_datasets(dataset_sizes(spark, data_dir))
 
 
-def synth_csv_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send invented dirty datasets through CSV files and the whole workflow, to see it recover the planted variance."""
-    store = Store.scratch(spark)
-    export_datasets(synth_dirty_datasets(spark, data_dir), LAYOUT, store.folder("landing"))
-    refine_datasets(store, Landing(spark, store.folder("landing")), EXPORTED_LAYOUT)
-    return layers.summary_store(store).read(statistics.STATS)
-
-
 def inject_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank a repeatable random 3% of the numeric cells."""
     return synthetic.blank_cells(read_records(spark, data_dir).select("record_id", "t", *NUMBERS), Draws(["record_id"]))

@@ -177,7 +177,8 @@ MALFORMED_LINES = f"""{landed()}
             WHEN len(fields) < 10 THEN 'too_few_fields'
             WHEN len(fields) > 10 THEN 'too_many_fields'
             WHEN len(list_filter(fields, lambda field, i: header[i] NOT IN ('Edu', 'Sex', 'Person_ID', 'date')
-                AND field <> '' AND NOT regexp_full_match(field, {NUMBER_PATTERN}))) > 0 THEN 'bad_number' END AS reason,
+                AND field <> '' AND NOT regexp_full_match(field, {NUMBER_PATTERN}))) > 0 THEN 'bad_number'
+        END AS reason,
         line AS line_text
     FROM lines WHERE is_usual AND reason IS NOT NULL"""
 
@@ -271,7 +272,8 @@ COHORT_ROLLUP = f"""
     WITH cohorts AS (
         SELECT person_id, y, total_money,
             if({iso_date("rec_date")} IS NULL, ['unknown', 'all'], [rec_date[:7], rec_date[:4], 'all']) AS periods,
-            [if(edu IN ('MSc', 'Ba', 'PhD'), edu, 'other'), 'all'] AS edus, [if(sex = 'M', 'M', 'not_M'), 'all'] AS sexes
+            [if(edu IN ('MSc', 'Ba', 'PhD'), edu, 'other'), 'all'] AS edus,
+            [if(sex = 'M', 'M', 'not_M'), 'all'] AS sexes
         FROM {GOLD})
     SELECT period_label, edu_group, sex_group, count(*) AS n_rows, count(DISTINCT person_id) AS n_persons,
         avg(y) AS mean_y, avg(total_money) AS mean_money

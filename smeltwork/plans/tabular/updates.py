@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.operators.cleaning import any_missing, ingest_metadata
-from smeltwork.operators.partitioning import latest_per_key, lookup_join, materialize
+from smeltwork.operators.partitioning import latest_per_key, materialize, measured_join
 from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, summary_store
 from smeltwork.plans.tabular.records import LAYOUT, USUAL_HEIGHTS, HeightBounds
@@ -14,7 +14,7 @@ from smeltwork.plans.tabular.statistics import STATS, summarize_layers
 from smeltwork.sources.csv_files import CsvFiles
 from smeltwork.sources.store import Store, Table, clustered, partition_values
 
-LATEST_RECORDS = Table("silver_by_person", "Each person's latest record per dataset; read where is_live", "silver", ("t",))
+LATEST_RECORDS = Table("silver_by_person", "Each person's latest record per dataset, live or not", "silver", ("t",))
 # Sorting looks at the first column first, so the more telling one leads.
 PERSON_KEY = ("person_id", "t")
 RECORD_VERSION = ("arrived_at", "record_id")
@@ -26,8 +26,8 @@ def merge_records(store: Store, batch: DataFrame, heights: HeightBounds = USUAL_
     A latest record that fails cleaning removes the person from silver. It stays as a tombstone,
     so that an older record arriving afterwards cannot bring the person back.
     """
-    judged = batch.where(records.is_known_person()).withColumn("is_live", ~any_missing(batch) & heights.admit())
-    versions = records.encode_categories(judged).select(*PERSON_KEY, *RECORD_VERSION, "is_live", *records.GOLD_COLUMNS)
+    checked = batch.where(records.is_known_person()).withColumn("is_live", ~any_missing(batch) & heights.admit())
+    versions = records.encode_categories(checked).select(*PERSON_KEY, *RECORD_VERSION, "is_live", *records.GOLD_COLUMNS)
     if store.exists(LATEST_RECORDS):
         touched = F.col("t").isin(partition_values(versions, "t"))
         versions = versions.unionByName(store.read(LATEST_RECORDS).where(touched))
@@ -53,7 +53,7 @@ def apply_uploads(store: Store, uploads: DataFrame, heights: HeightBounds = USUA
     touched, delivered, summary = F.col("t").isin(datasets), CsvFiles.from_texts(latest, LAYOUT), summary_store(store)
 
     def redelivered(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return lookup_join(stored, latest.select("file_path"), ["file_path"], "left_anti").unionByName(fresh)
+        return measured_join(stored, latest.select("file_path"), ["file_path"], "left_anti").unionByName(fresh)
 
     def redo(target: Store, layer: Table, rows: DataFrame) -> DataFrame:
         target.replace_partitions(layer, rows, datasets)

@@ -20,6 +20,17 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Registering partitions would otherwise start a job just to count their files.
     "spark.sql.hive.gatherFastStats": "false",
+    # Workflows and restarted streams repeat their plans, and so get to reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Without its native library, Hadoop starts a process for every local checksum file and rename. These avoid both.
+LOCAL_DEFAULTS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -47,8 +58,15 @@ WHOLE_FILE_BYTES = Limit("spark.smeltwork.wholeFileBytes", 16 << 20)
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the cluster's own configuration decides."""
-    builder = SparkSession.builder.appName("smeltwork").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("smeltwork").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -73,7 +91,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="smeltwork-")
     if in_use is None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.csv_text import first_line, has_exactly, split_fields, without_line_ending
 from smeltwork.functions.numbers import nan_to_null, parse_number
 from smeltwork.operators.cleaning import computed_once
-from smeltwork.operators.partitioning import lookup_join, materialize, spread
+from smeltwork.operators.partitioning import materialize, measured_join, spread
 from smeltwork.session import WHOLE_FILE_BYTES
 from smeltwork.sources import filesystem
 from smeltwork.sources.landing import Landing
@@ -110,7 +110,7 @@ class CsvFiles:
             .withColumn("file_path", landing.relative_path(F.col("file_uri")))
         )
         headers = materialize(layout.bind(tops, F.col("top")).drop("top"))
-        below = lookup_join(lines, headers, ["file_uri"]).where(F.col("line_id") != F.col("top_id"))
+        below = measured_join(lines, headers, ["file_uri"]).where(F.col("line_id") != F.col("top_id"))
         columns = ["file_path", "t", "header", "positions"]
         return cls(layout, headers.select(*columns), below.select(*columns, F.array("value").alias("lines")))
 
@@ -177,7 +177,6 @@ def file_manifest(landing: Landing, layout: CsvLayout) -> DataFrame:
 
 # Quotes are doubled rather than escaped, and outer spaces belong to the value.
 _EXPORT_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_EXPORT_CONTENT = ("t=", "_SUCCESS", "._SUCCESS", "_temporary")
 
 
 def export_datasets(df: DataFrame, layout: CsvLayout, folder: str) -> None:
@@ -185,9 +184,7 @@ def export_datasets(df: DataFrame, layout: CsvLayout, folder: str) -> None:
 
     Null, NaN and empty text become empty fields. A folder that holds anything else is refused.
     """
-    foreign = [name for name in filesystem.child_names(df.sparkSession, folder) if not name.startswith(_EXPORT_CONTENT)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not an earlier export: it holds {foreign[0]}.")
+    filesystem.require_only_spark_output(df.sparkSession, folder)
 
     def cell(field: CsvField) -> Column:
         value = nan_to_null(field.column) if field.numeric else F.nullif(F.col(field.column).cast("string"), F.lit(""))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, partition folders, and the markers and staging folders of a write, with their checksums.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -34,12 +38,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is missing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def require_only_spark_output(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that is about to be overwritten if it holds anything that Spark did not write."""
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location) if file_system.exists(location) else []:
+        if not _SPARK_OUTPUT.match(name := status.getPath().getName()):
+            raise FileExistsError(f"{folder} is not the output of an earlier run: it holds {name}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -11,12 +11,13 @@ import json
 import re
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smeltwork.session import shared_folder
+from smeltwork.session import preferring, shared_folder
 from smeltwork.sources import filesystem
 
 NOTE_FILE = "_table.json"
@@ -41,6 +42,12 @@ def clustered(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
+def _parallel_writers(table: Table, df: DataFrame) -> AbstractContextManager[None]:
+    """Opening a file costs more than a small partition's rows, so small partitions are not left to one task."""
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"} if table.partition_by else {}
+    return preferring(df.sparkSession, settings)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -78,9 +85,12 @@ class Store:
 
     def write(self, table: Table, df: DataFrame) -> DataFrame:
         """Create the table or replace its rows, columns and partitions, and return what is stored."""
-        self._unregister(table)
+        if not self._note(table):
+            filesystem.require_only_spark_output(self.spark, self.folder(table.name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table.name)}")
         writer = df.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.save(self.folder(table.name), partitionBy=list(table.partition_by) or None)
+        with _parallel_writers(table, df):
+            writer.save(self.folder(table.name), partitionBy=list(table.partition_by) or None)
         note = {"schema": df.schema.jsonValue(), "run_id": self.run_id}
         filesystem.write_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}", json.dumps(note))
         self.register(table, df.schema)
@@ -92,7 +102,8 @@ class Store:
             self.write(table, df)
             return
         name = self.full_name(table.name)
-        df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
+        with _parallel_writers(table, df):
+            df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite=True)
 
     def replace_partitions(self, table: Table, df: DataFrame, values: Collection[int]) -> None:
         """Make `df` the whole content of the partitions `values`, emptying those for which it has no row."""
@@ -162,9 +173,6 @@ class Store:
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.folder(''))}")
 
-    def _unregister(self, table: Table) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table.name)}")
-
     def _note(self, table: Table) -> dict:
         return json.loads(filesystem.read_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}") or "{}")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltwork.session import preferring
+from smeltwork.session import is_local, preferring
 from smeltwork.sources.landing import many_small_files
 from smeltwork.sources.store import Store, Table
 
@@ -80,7 +80,11 @@ class Sink:
     def _settings(self) -> Iterator[None]:
         """A stream keeps the settings that hold when it starts."""
         spark = self.store.spark
-        with many_small_files(spark), preferring(spark, STATE_ON_DISK if self.growing_state else {}):
+        settings = dict(STATE_ON_DISK) if self.growing_state else {}
+        if is_local(spark):
+            # Every partition of the state is a store of its own, and one machine has no use for Spark's 200.
+            settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        with many_small_files(spark), preferring(spark, settings):
             yield
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

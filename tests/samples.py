@@ -205,7 +205,8 @@ def odd_uploads():
 
 
 def odd_pdf_files():
-    paper = pdf_bytes("Contents\nReferences\n" + prose(200), "", " \t", prose(40, 1) + "\n bibliography \n[1] X", "[2] Y")
+    opening, ending = "Contents\nReferences\n" + prose(200), prose(40, 1) + "\n bibliography \n[1] X"
+    paper = pdf_bytes(opening, "", " \t", ending, "[2] Y")
     contents = {
         "paper.pdf": paper,
         "_copy of paper (1)+é.pdf": paper,

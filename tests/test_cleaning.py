@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from smeltwork.functions.dates import utc_date
 from smeltwork.functions.vectors import l2_normalize, vector_status
 from smeltwork.operators import cleaning, reports
-from smeltwork.plans.tabular.records import FLAGS, GOLD_COLUMNS, to_gold, to_silver
+from smeltwork.plans.tabular.features import standardized_vectors
+from smeltwork.plans.tabular.records import FLAGS, GOLD_COLUMNS, gold_rows, to_gold, to_silver
 from tests import samples
 from tests.compare import rows
 
@@ -36,6 +37,12 @@ def test_gold_is_numeric_without_metadata(spark):
     assert gold.dtypes == [("t", "int"), *((name, "double") for name in GOLD_COLUMNS)]
 
 
+def test_a_constant_feature_scales_to_zero_however_the_rows_are_split(spark):
+    records = [samples.measurement(i, t=1 + i % 9, weight=70.1, sex="M") for i in range(900)]
+    gold = gold_rows(samples.frame(spark, "person_records", records)).repartition(7, "record_id")
+    assert set(rows(standardized_vectors(gold).selectExpr("scaled[2]", "scaled[8]"))) == {(0.0, 0.0)}
+
+
 def test_a_malformed_date_gives_nulls_unless_strict(spark):
     dates = spark.createDataFrame([("2024-02-29",), ("2023-13-40",), ("2023-1-5",), (None,)], "day string")
     assert rows(cleaning.date_parts(dates, "day", "month", "year")) == [(None, None)] * 3 + [(2, 2024)]

@@ -104,7 +104,10 @@ def test_no_tile_of_a_search_holds_a_heavy_document_whole(spark, odd_dir, beyond
 
 def test_exact_quantiles_order_only_a_sliver_of_a_large_group(spark, either_plan):
     values = spark.range(200_001).selectExpr(
-        "int(id < 7) AS key", "exp(hash(id) / 2e8) AS spread", "double(id % 3) AS tied", "if(id % 9 = 0, id / 7, NULL) AS rare"
+        "int(id < 7) AS key",
+        "exp(hash(id) / 2e8) AS spread",
+        "double(id % 3) AS tied",
+        "if(id % 9 = 0, id / 7, NULL) AS rare",
     )
     columns, shares = ["spread", "tied", "rare"], {"lowest": 0.0, "q1": 0.25, "odd": 0.777, "highest": 1.0}
     expected = values.toPandas().groupby("key").quantile(list(shares.values()))

@@ -4,6 +4,7 @@ import pytest
 
 from smeltwork.plans.tabular import layers
 from smeltwork.sources.store import MissingTableError, Store, Table
+from tests import samples
 from tests.compare import rows
 
 READINGS = Table("readings", "A sender's readings", "silver", ("t",))
@@ -54,6 +55,13 @@ def test_a_failed_write_leaves_no_table_that_looks_finished(spark, store):
         store.read(READINGS)
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    samples.land(spark, tmp_path, {"home/readings/thesis.txt": "mine"})
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        Store(spark, str(tmp_path), "home").write(READINGS, readings(spark))
+    assert (tmp_path / "home/readings/thesis.txt").read_text() == "mine"
+
+
 def write_gold(store, name, columns, *values):
     store.write(Table(name, "Gold rows"), store.spark.createDataFrame(list(values), columns))
 

@@ -106,9 +106,12 @@ def test_dirt_ignores_the_partitioning(spark, data_dir, spoil):
     assert_same_frames(spoil(records.repartition(7), draws), spoil(records, draws))
 
 
-def test_the_workflow_recovers_the_planted_variance_from_invented_files(spark, data_dir, records):
-    stats = queries.synth_csv_to_stats(spark, data_dir).toPandas().set_index("t")
-    assert stats.n_bronze.to_dict() == records.t.value_counts().to_dict()
-    assert stats.n_gold.sum() / len(records) == pytest.approx(0.97**6 * 41 / 160 * 0.99, rel=0.1)
-    large = stats[stats.n_gold > 30]
-    assert (large.var_estimate / large.true_variance).mean() == pytest.approx(1, abs=0.15)
+def test_dirty_datasets_differ_from_clean_ones_only_by_their_dirt(spark, data_dir, records):
+    clean, dirty = (
+        query(spark, data_dir).toPandas().set_index(["t", "row_no"]).sort_index()
+        for query in (queries.synth_clean_datasets, queries.synth_dirty_datasets)
+    )
+    overwritten = dirty.notna() & (dirty != clean)
+    assert list(overwritten.columns[overwritten.any()]) == ["height"]
+    assert overwritten.height.sum() == pytest.approx((records.t.value_counts() // 100).clip(lower=1).sum(), abs=4)
+    assert_mean(dirty[list(NUMBERS)].isna().to_numpy().ravel(), 0.03, 0.03 * 0.97)

@@ -18,11 +18,11 @@ def version(record_id, person, day, **changes):
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0, 0)])
 def test_an_older_record_never_replaces_or_revives_a_newer_one(spark, store, order):
-    older = [version(1, "corrected", 0), version(2, "removed", 0), version(3, "tied", 0), version(4, "mended", 0, y=None)]
-    newer = [version(5, "corrected", 1), version(6, "removed", 1, y=None), version(7, "tied", 0), version(8, "mended", 1)]
+    older = [version(1, "edited", 0), version(2, "gone", 0), version(3, "tied", 0), version(4, "mended", 0, y=None)]
+    newer = [version(5, "edited", 1), version(6, "gone", 1, y=None), version(7, "tied", 0), version(8, "mended", 1)]
     for batch in order:
         updates.merge_records(store, samples.frame(spark, "person_records", [older, newer][batch]))
-    assert rows(updates.live_records(store), "person_id", "record_id") == [("corrected", 5), ("mended", 8), ("tied", 7)]
+    assert rows(updates.live_records(store), "person_id", "record_id") == [("edited", 5), ("mended", 8), ("tied", 7)]
 
 
 def test_uploads_redo_only_the_datasets_they_touch(spark, store, tmp_path):

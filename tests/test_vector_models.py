@@ -162,4 +162,4 @@ def test_held_out_verdicts_influence_no_probability(spark, odd_dir, tmp_path):
 def test_one_sided_verdicts_give_their_smoothed_share(spark, store):
     examples = spark.createDataFrame([(0.1, 9, True), (0.9, 9, True)], "score double, word_count int, relevant boolean")
     feedback.train_relevance(store, examples)
-    assert [row.probability for row in feedback.predict_relevance(store, examples).collect()] == pytest.approx([0.75] * 2)
+    np.testing.assert_allclose(rows(feedback.predict_relevance(store, examples), "probability"), [[0.75], [0.75]])

@@ -62,7 +62,7 @@ def test_the_tabular_workflow_tags_stamps_and_reports(store, datasets, caplog, c
     stats = layers.summary_store(store).read(statistics.STATS)
     assert rows(stats, "t", "n_bronze", "n_gold", "pct_silver") == [(1, 40, 39, 97.5), (2, 0, 0, None), (10, 5, 5, 100)]
     assert rows(stats.where("t > 1"), "mse", "var_estimate") == [(None, None), (0.0, None)]
-    assert [store.quality(layer) for layer in (layers.BRONZE, layers.SILVER, layers.GOLD)] == ["bronze", "silver", "gold"]
+    assert list(map(store.quality, (layers.BRONZE, layers.SILVER, layers.GOLD))) == ["bronze", "silver", "gold"]
     assert store.read(layers.SILVER).select(INGESTION_TIME).distinct().count() == 1
     assert rows(store.read(layers.INTAKE).where("NOT accepted"), "file_path") == [("a/dataset3.csv",)]
     assert "1 files were refused" in caplog.text

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,7 @@ MAX_SCORES_HELD = 1 << 20
 # Small groups of a search within keys are scored together, in runs of about this many rows.
 ROWS_PER_RUN = 256
 BUDGET_FAN_IN = 64
+MAX_TILE_TASKS = 20_000
 
 
 class Scorer(NamedTuple):
@@ -186,30 +187,31 @@ class Search:
     def _in_tiles(self, queries: DataFrame, corpus: DataFrame, shortlist: Shortlist, schema: StructType) -> DataFrame:
         """Hash the keys into bins of half a tile, and cut both sides of an overfull bin into slices that all meet."""
         tile_rows, arrow_schema = TILE_ROWS.of(corpus.sparkSession), to_arrow_schema(schema)
-        key_bin = F.lit(0)
-        if self.within:
-            key_bin = F.pmod(F.xxhash64(self.within), math.ceil(2 * max(corpus.count(), queries.count()) / tile_rows))
+        half_tiles = math.ceil(2 * max(corpus.count(), queries.count(), 1) / tile_rows)
+        key_bin = F.pmod(F.xxhash64(self.within), half_tiles) if self.within else F.lit(0)
+        # A tile's work grows with the square of its size, so Spark must not merge these tasks by their bytes.
+        tile, tasks = ["_bin", "_query", "_corpus"], min(half_tiles, MAX_TILE_TASKS)
         queries, corpus = queries.withColumn("_bin", key_bin), corpus.withColumn("_bin", key_bin)
         heavy_queries = heavy_keys(queries, ["_bin"], tile_rows, "_query_slices")
         heavy_corpus = heavy_keys(corpus, ["_bin"], tile_rows, "_corpus_slices")
 
-        def tiled(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
             return (
                 side.join(heavy_queries, "_bin", "left")
                 .join(heavy_corpus, "_bin", "left")
                 .withColumn(own, own_slice(f"{own}_slices", [key]))
                 .withColumn(other, every_slice(f"{other}_slices"))
                 .drop("_query_slices", "_corpus_slices")
+                .repartition(tasks, *tile)
+                .groupBy(*tile)
             )
 
         def score_tile(some_queries: pa.Table, block: pa.Table) -> pa.Table:
             hits = self._hits(some_queries.combine_chunks(), block.combine_chunks(), shortlist)
             return pa.Table.from_batches([batch.cast(arrow_schema) for batch in hits], arrow_schema)
 
-        tile = ["_bin", "_query", "_corpus"]
-        left = tiled(queries, self.query_key, "_query", "_corpus").groupBy(*tile)
-        right = tiled(corpus, self.item_key, "_corpus", "_query").groupBy(*tile)
-        return left.cogroup(right).applyInArrow(score_tile, schema)
+        asking = tiled(queries, self.query_key, "_query", "_corpus")
+        return asking.cogroup(tiled(corpus, self.item_key, "_corpus", "_query")).applyInArrow(score_tile, schema)
 
     def _runs(self, queries: pa.Table, block: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
         """Matching parts of both sides that hold a few whole keys each, numbered alike in `_code`."""

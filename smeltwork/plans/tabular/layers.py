@@ -17,7 +17,7 @@ from smeltwork.sources.store import Store, Table, clustered
 
 log = logging.getLogger(__name__)
 
-INTAKE = Table("dataset_intake", "Every dataset file that was found, and whether its header was accepted", "bronze")
+INTAKE = Table("dataset_intake", "Every dataset file, and whether its header was accepted", "bronze", ("t",))
 BRONZE = Table("bronze", "Measurements as they were delivered", "bronze", ("t",))
 SILVER = Table("silver", "Complete measurements within the height bounds, with encoded categories", "silver", ("t",))
 GOLD = Table("gold", "The numeric columns of silver, ready for regression", "gold", ("t",))
@@ -32,7 +32,7 @@ def summary_store(store: Store) -> Store:
 def load_bronze(store: Store, files: CsvFiles) -> DataFrame:
     """Store the files' rows with the run's ingestion time, and record which files were refused for their header."""
     with many_small_files(store.spark):
-        refused = store.write(INTAKE, files.intake()).where(~F.col("accepted")).count()
+        refused = store.write(INTAKE, clustered(files.intake(), "t")).where(~F.col("accepted")).count()
         if refused:
             log.warning("%d files were refused for their header; see %s.%s.", refused, store.namespace, INTAKE.name)
         return store.write(BRONZE, ingest_metadata(clustered(files.rows(), "t")))

@@ -11,7 +11,7 @@ from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, summary_store
 from smeltwork.plans.tabular.records import LAYOUT, USUAL_HEIGHTS, HeightBounds
 from smeltwork.plans.tabular.statistics import STATS, summarize_layers
-from smeltwork.sources.csv_files import CsvFiles
+from smeltwork.sources.csv_files import CsvFiles, checksum
 from smeltwork.sources.store import Store, Table, clustered, partition_values
 
 LATEST_RECORDS = Table("silver_by_person", "Each person's latest record per dataset, live or not", "silver", ("t",))
@@ -39,33 +39,47 @@ def live_records(store: Store) -> DataFrame:
     return store.read(LATEST_RECORDS).where("is_live").select("t", "person_id", "record_id", *records.GOLD_COLUMNS)
 
 
+def _effective_uploads(store: Store, uploads: DataFrame) -> DataFrame:
+    """The latest upload of each dataset file, unless it leaves the file as it was loaded."""
+    loaded = store.read(INTAKE).select("file_path", "checksum")
+    return (
+        latest_per_key(uploads, ["file_path"], ["uploaded_at", "upload_id"])
+        .join(loaded, "file_path", "left")
+        .where(~checksum(F.col("csv_text")).eqNullSafe(F.col("checksum")))
+        .select("file_path", "csv_text", LAYOUT.dataset_number(F.col("file_path")).alias("t"))
+        .dropna(subset="t")
+    )
+
+
 def apply_uploads(store: Store, uploads: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> list[int]:
     """Apply each path's latest upload to the stored layers and statistics, and return the datasets redone.
 
-    An upload replaces or adds its file, or removes it if its `csv_text` is null. Other datasets are
-    neither read nor written. Applying the same uploads again, also after a failure, gives the same tables.
+    An upload replaces or adds its file, or removes it if its `csv_text` is null. The rows of other
+    datasets are neither read nor written, and applying the same uploads again writes nothing.
     """
-    latest = latest_per_key(uploads, ["file_path"], ["uploaded_at", "upload_id"])
-    latest = materialize(latest.withColumn("t", LAYOUT.dataset_number(F.col("file_path"))).dropna(subset="t"))
-    datasets = partition_values(latest, "t")
+    changes = materialize(_effective_uploads(store, uploads))
+    datasets = partition_values(changes, "t")
     if not datasets:
         return datasets
-    touched, delivered, summary = F.col("t").isin(datasets), CsvFiles.from_texts(latest, LAYOUT), summary_store(store)
+    touched, delivered, summary = F.col("t").isin(datasets), CsvFiles.from_texts(changes, LAYOUT), summary_store(store)
 
-    def redelivered(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return measured_join(stored, latest.select("file_path"), ["file_path"], "left_anti").unionByName(fresh)
+    def redelivered(layer: Table, fresh: DataFrame) -> DataFrame:
+        kept = measured_join(store.read(layer).where(touched), changes.select("file_path"), ["file_path"], "left_anti")
+        return materialize(clustered(kept.unionByName(fresh), "t"))
 
     def redo(target: Store, layer: Table, rows: DataFrame) -> DataFrame:
         target.replace_partitions(layer, rows, datasets)
         return target.read(layer).where(touched)
 
-    raw = redelivered(store.read(BRONZE).where(touched), ingest_metadata(delivered.rows()))
-    bronze = redo(store, BRONZE, materialize(clustered(raw, "t")))
+    intake = redelivered(INTAKE, delivered.intake())
+    bronze = redo(store, BRONZE, redelivered(BRONZE, ingest_metadata(delivered.rows())))
     silver = redo(store, SILVER, records.to_silver(bronze, heights))
     gold = redo(store, GOLD, records.to_gold(silver))
     if summary.exists(GOLD_MAIN):
         redo(summary, GOLD_MAIN, gold)
-    intake = store.write(INTAKE, materialize(clustered(redelivered(store.read(INTAKE), delivered.intake()))))
-    fresh_stats = summarize_layers(bronze, silver, gold, intake.where(touched))
-    summary.write(STATS, materialize(summary.read(STATS).where(~touched).unionByName(fresh_stats)))
+    if summary.exists(STATS):
+        stats = summary.read(STATS).where(~touched).unionByName(summarize_layers(bronze, silver, gold, intake))
+        summary.write(STATS, materialize(stats))
+    # The checksums change last, so that a run which fails before this point is simply done again.
+    redo(store, INTAKE, intake)
     return datasets

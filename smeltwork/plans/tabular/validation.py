@@ -13,7 +13,7 @@ from smeltwork.sources.store import Store, Table
 
 QUARANTINE = Table("quarantined_records", "Records with missing or nonsensical values, and their faults", "bronze")
 ACCEPTED = Table("accepted_records", "Records whose every field lies in its documented domain", "silver")
-UUID_PATTERN = r"\A[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z"
+UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
 
 def row_loss(bronze: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> DataFrame:

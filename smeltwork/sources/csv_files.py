@@ -78,8 +78,8 @@ class CsvLayout:
 class CsvFiles:
     """Non-empty dataset files, taken apart into their headers and blocks of the lines below.
 
-    `headers` has a row per file with `file_path` and the columns of `CsvLayout.bind`. `blocks` has the
-    same columns and an array of `lines`.
+    Both have `file_path` and the columns of `CsvLayout.bind`. `headers` has one row per file with its
+    `checksum`, which is empty for a file that was read in splits. `blocks` has arrays of `lines`.
     """
 
     layout: CsvLayout
@@ -96,7 +96,8 @@ class CsvFiles:
             .withColumn("first_line_no", F.explode(starts))
             .withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_BLOCK))
         )
-        return cls(layout, bound.drop("csv_text"), spread(blocks.drop("csv_text")))
+        headers = bound.withColumn("checksum", checksum(F.col("csv_text")))
+        return cls(layout, headers.drop("csv_text"), spread(blocks.drop("csv_text")))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, landing: Landing, layout: CsvLayout) -> CsvFiles:
@@ -112,7 +113,8 @@ class CsvFiles:
         headers = materialize(layout.bind(tops, F.col("top")).drop("top"))
         below = measured_join(lines, headers, ["file_uri"]).where(F.col("line_id") != F.col("top_id"))
         columns = ["file_path", "t", "header", "positions"]
-        return cls(layout, headers.select(*columns), below.select(*columns, F.array("value").alias("lines")))
+        blocks = below.select(*columns, F.array("value").alias("lines"))
+        return cls(layout, headers.select(*columns, F.lit("").alias("checksum")), blocks)
 
     @classmethod
     def from_landing(cls, landing: Landing, layout: CsvLayout) -> CsvFiles:
@@ -127,8 +129,8 @@ class CsvFiles:
         return cls(layout, small.headers.unionByName(large.headers), blocks)
 
     def intake(self) -> DataFrame:
-        """One row per file with its `header`, and whether that is `accepted`."""
-        return self.headers.select("file_path", "t", "header", F.col("positions").isNotNull().alias("accepted"))
+        """One row per file with its `checksum` and `header`, and whether that is `accepted`."""
+        return self.headers.withColumn("accepted", F.col("positions").isNotNull()).drop("positions")
 
     def lines(self) -> DataFrame:
         """Every non-empty `line` of the accepted files, with its block's columns and its `offset` in the block."""
@@ -155,6 +157,11 @@ class CsvFiles:
         return self.split_lines().withColumn("numbers", computed_once(numbers)).select("file_path", "t", *values)
 
 
+def checksum(text: Column) -> Column:
+    """What tells one content of a file from another; null for an empty or absent file."""
+    return F.when(text != "", F.sha2(text, 256))
+
+
 def field_text(index: int) -> Column:
     """In `CsvFiles.split_lines`, the text of the layout's field number `index`; null if the line is too short."""
     return F.expr(f"get(values, positions[{index}])")

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from smeltwork.session import preferring, shared_folder
+from smeltwork.session import is_local, preferring, shared_folder
 from smeltwork.sources import filesystem
 
 NOTE_FILE = "_table.json"
@@ -43,9 +43,11 @@ def clustered(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def _parallel_writers(table: Table, df: DataFrame) -> AbstractContextManager[None]:
-    """Opening a file costs more than a small partition's rows, so small partitions are not left to one task."""
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"} if table.partition_by else {}
-    return preferring(df.sparkSession, settings)
+    """Keep all cores writing: small partitions are not left to one task, nor, on one machine, is a large one."""
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+    if is_local(df.sparkSession):
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8MB"
+    return preferring(df.sparkSession, settings if table.partition_by else {})
 
 
 def _quoted(text: str) -> str:
@@ -91,11 +93,14 @@ class Store:
         writer = df.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
         with _parallel_writers(table, df):
             writer.save(self.folder(table.name), partitionBy=list(table.partition_by) or None)
-        note = {"schema": df.schema.jsonValue(), "run_id": self.run_id}
-        filesystem.write_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}", json.dumps(note))
-        self.register(table, df.schema)
+        self._finish(table, df.schema)
         return self.spark.table(self.full_name(table.name))
 
+    def create(self, table: Table, schema: StructType) -> None:
+        """Make the table, without rows, unless it is there."""
+        if not self.exists(table):
+            self._finish(table, schema)
+
     def overwrite_partitions(self, table: Table, df: DataFrame) -> None:
         """Replace the partitions for which `df` has rows, and leave all others alone. `df` may read the table."""
         if not self.exists(table):
@@ -173,6 +178,11 @@ class Store:
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.folder(''))}")
 
+    def _finish(self, table: Table, schema: StructType) -> None:
+        note = {"schema": schema.jsonValue(), "run_id": self.run_id}
+        filesystem.write_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}", json.dumps(note))
+        self.register(table, schema)
+
     def _note(self, table: Table) -> dict:
         return json.loads(filesystem.read_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}") or "{}")
 

@@ -16,6 +16,7 @@ from smeltwork.plans.tabular.statistics import count_fitted_rows, describe_fits
 from smeltwork.sources.csv_files import CsvFiles, scan_lines
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import Store, Table, clustered
+from smeltwork.streaming.deduplication import first_arrivals
 from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_INTAKE = by_batch(Table("live_intake", "Every dataset file that landed, and whether it was accepted", "bronze"))
@@ -43,8 +44,9 @@ def refine_without_resends(store: Store, arrivals: DataFrame, every: str | None
     """Append clean measurements to gold. Rows that differ only in their load number and arrival pass once."""
     # State compares bytes, in which -0.0 differs from 0.0 until zero is added.
     numbers = ((F.col(name) + 0.0).alias(name) for name in records.NUMBERS)
-    measurements = records.clean(arrivals).select("t", *records.TEXTS, *numbers).dropDuplicates()
-    gold = records.to_gold(records.encode_categories(measurements), keep=["t", "person_id", "rec_date"])
+    measurements = records.clean(arrivals).select("t", *records.TEXTS, *numbers)
+    distinct = first_arrivals(measurements, measurements.columns)
+    gold = records.to_gold(records.encode_categories(distinct), keep=["t", "person_id", "rec_date"])
     return Sink(store, LIVE_GOLD, every, growing_state=True).append(gold)
 
 
@@ -84,5 +86,4 @@ def monitor_days(store: Store, arrivals: DataFrame, every: str | None = None) ->
             F.count_if(F.date_diff(utc_date("arrived_at"), "rec_day") > LATE_AFTER_DAYS).alias("n_late"),
         )
     )
-    sink = Sink(store, DAILY_QUALITY, every)
-    return sink.for_each_batch(days, lambda all_days, _: store.write(DAILY_QUALITY, all_days), mode="complete")
+    return Sink(store, DAILY_QUALITY, every).replace(days)

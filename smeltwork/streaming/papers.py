@@ -17,6 +17,7 @@ from smeltwork.plans.retrieval.passages import HITS, best_within_document
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.pdf_files import Decoder, decode_plain_pdf, document_scan, page_extract
 from smeltwork.sources.store import Store, Table, clustered
+from smeltwork.streaming.deduplication import first_arrivals
 from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_EMBEDDINGS = by_batch(Table("live_embeddings", "The chunks of every landed paper, with their vectors", "gold"))
@@ -67,7 +68,7 @@ def answer_readers(store: Store, asks: DataFrame, chunks: DataFrame, every: str
         )
         append_batch(store, ANSWERS, answers, batch_id)
 
-    return Sink(store, ANSWERS, every, growing_state=True).for_each_batch(asks.dropDuplicates(["ask_id"]), answer)
+    return Sink(store, ANSWERS, every, growing_state=True).for_each_batch(first_arrivals(asks, ["ask_id"]), answer)
 
 
 def watch_questions(store: Store, questions: DataFrame, chunks: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from smeltwork.operators.partitioning import materialize
 from smeltwork.session import is_local, preferring
 from smeltwork.sources.landing import many_small_files
 from smeltwork.sources.store import Store, Table
@@ -44,7 +45,7 @@ class Sink:
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append the stream's rows through Spark's file sink, whose log makes each appear once."""
-        self.store.register(self.table, stream.schema)
+        self.store.create(self.table, stream.schema)
         writer = self._writer(stream).format(self.store.format).partitionBy(*self.table.partition_by)
         with self._settings():
             return writer.toTable(self.store.full_name(self.table.name))
@@ -56,6 +57,14 @@ class Sink:
         with self._settings():
             return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
+    def replace(self, aggregates: DataFrame) -> StreamingQuery:
+        """Store a streaming aggregation anew after each batch. The old table stays until the new rows are ready."""
+
+        def handle(rows: DataFrame, _: int) -> None:
+            self.store.write(self.table, materialize(rows))
+
+        return self.for_each_batch(aggregates, handle, mode="complete")
+
     def fold(
         self,
         stream: DataFrame,
@@ -99,7 +108,7 @@ def by_batch(table: Table) -> Table:
 
 def create_for_batches(store: Store, table: Table, schema: StructType) -> None:
     """Make a table from `by_batch` readable before its first batch arrives."""
-    store.register(table, StructType([*schema]).add(BATCH_COLUMN, "long"))
+    store.create(table, StructType([*schema]).add(BATCH_COLUMN, "long"))
 
 
 def append_batch(store: Store, table: Table, rows: DataFrame, batch_id: int) -> None:

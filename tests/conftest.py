@@ -14,6 +14,8 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Test jobs end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

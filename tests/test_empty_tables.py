@@ -10,6 +10,7 @@ from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import queries as tabular
 from smeltwork.sources.store import MissingTableError
 from smeltwork.streaming import queries as streaming
+from tests import samples
 
 QUERIES = [
     function
@@ -28,6 +29,16 @@ def test_query_runs_on_empty_tables(spark, empty_dir, query):
     assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query, 0)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [retrieval.approx_retrieve_top_k, retrieval.retrieve_within_document, retrieval.hybrid_retrieval],
+    ids=lambda query: query.__name__,
+)
+def test_a_library_without_questions_gives_no_hits(spark, tmp_path, query):
+    folder = samples.write_tables(tmp_path, chunk_vectors=samples.odd_chunk_vectors(), pdf_pages=samples.odd_pages())
+    assert query(spark, folder).collect() == []
+
+
 def test_uniting_gold_tables_refuses_to_run_without_any(spark, empty_dir):
     with pytest.raises(MissingTableError):
         tabular.gold_main(spark, empty_dir)

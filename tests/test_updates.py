@@ -25,7 +25,7 @@ def test_an_older_record_never_replaces_or_revives_a_newer_one(spark, store, ord
     assert rows(updates.live_records(store), "person_id", "record_id") == [("edited", 5), ("mended", 8), ("tied", 7)]
 
 
-def test_uploads_redo_only_the_datasets_they_touch(spark, store, tmp_path):
+def test_uploads_redo_only_the_datasets_they_touch_even_after_a_failure(spark, store, tmp_path, monkeypatch):
     kept = {"a/dataset1.csv": samples.csv_text(range(20)), "b/dataset2.csv": samples.csv_text(range(20, 35))}
     before = kept | {"a/dataset2.csv": samples.csv_text(range(5)), "a/dataset3.csv": samples.csv_text(range(12))}
     arriving = {"a/dataset2.csv": samples.csv_text(range(40, 60)), "a/dataset4.csv": samples.csv_text(range(15))}
@@ -43,8 +43,11 @@ def test_uploads_redo_only_the_datasets_they_touch(spark, store, tmp_path):
         return {path for table in tables(store) for path in table.inputFiles() if "/t=1/" in path}
 
     untouched = files_of_first_dataset()
-    for _ in range(2):
-        assert updates.apply_uploads(store, uploads) == [2, 3, 4]
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(updates, "summarize_layers", lambda *_: 1 / 0)
+        updates.apply_uploads(store, uploads)
+    for redone in ([2, 3, 4], []):
+        assert updates.apply_uploads(store, uploads) == redone
         assert files_of_first_dataset() == untouched != set()
         for refreshed, expected in zip(tables(store), tables(rebuilt)):
             assert_same_frames(refreshed.drop("ingestion_ts"), expected.drop("ingestion_ts"))

@@ -101,20 +101,33 @@ class CsvFiles:
 
     @classmethod
     def from_lines(cls, lines: DataFrame, landing: Landing, layout: CsvLayout) -> CsvFiles:
-        """From `scan_lines`, in which a large file is split between many tasks."""
-        # A file scan gives each task the same lines in the same order every time, so these numbers repeat.
-        lines = lines.select("file_uri", "split_start", "value", F.monotonically_increasing_id().alias("line_id"))
+        """From `scan_lines`, in which a large file is split between many tasks.
+
+        A line does not know its number. So one pass finds each file's top line and counts its copies,
+        the next drops them all, and the copies that were not the header are put back.
+        """
+        # Only lines that could be an accepted header are told apart, so few groups are shuffled.
+        header_like = F.col("value").contains(max((field.header for field in layout.fields), key=len))
         tops = (
-            lines.where(F.col("split_start") == 0)
+            lines.where((F.col("split_start") == 0) | header_like)
+            .withColumn("place", F.struct("split_start", F.monotonically_increasing_id(), "value"))
+            .groupBy("file_uri", F.when(header_like, F.col("value")))
+            .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
             .groupBy("file_uri")
-            .agg(F.min("line_id").alias("top_id"), F.min_by("value", "line_id").alias("top"))
+            .agg(F.min("place")["value"].alias("top"), F.min_by("copies", "place").alias("copies"))
             .withColumn("file_path", landing.relative_path(F.col("file_uri")))
         )
-        headers = materialize(layout.bind(tops, F.col("top")).drop("top"))
-        below = measured_join(lines, headers, ["file_uri"]).where(F.col("line_id") != F.col("top_id"))
+        headers = materialize(layout.bind(tops, F.col("top")))
         columns = ["file_path", "t", "header", "positions"]
-        blocks = below.select(*columns, F.array("value").alias("lines"))
-        return cls(layout, headers.select(*columns, F.lit("").alias("checksum")), blocks)
+        others = (
+            measured_join(lines.select("file_uri", "value"), headers, ["file_uri"])
+            .where(F.col("value") != F.col("top"))
+            .select(*columns, F.array("value").alias("lines"))
+        )
+        left = F.explode(F.sequence(F.col("copies") - 1, F.lit(0), F.lit(-LINES_PER_BLOCK)))
+        block = F.array_repeat("top", F.least("left", F.lit(LINES_PER_BLOCK)).cast("int"))
+        repeats = headers.withColumn("left", left).select(*columns, block.alias("lines"))
+        return cls(layout, headers.select(*columns, F.lit("").alias("checksum")), others.unionByName(repeats))
 
     @classmethod
     def from_landing(cls, landing: Landing, layout: CsvLayout) -> CsvFiles:

@@ -53,5 +53,5 @@ def assert_same_frames(actual, expected):
     assert_same_tables(actual.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(spark, query, sql, data_dir):
-    assert_same_tables(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+def assert_matches_sql(result, sql, data_dir):
+    assert_same_tables(result, run_sql(sql, data_dir))

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,31 @@ def empty_dir(spark, tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def result_on(request, spark, finished_cases):
+    """The result of the test's `query` on a data folder.
+
+    Small jobs leave most cores idle, so the first case of a test runs the queries of all its cases side by side.
+    """
+
+    def result(folder):
+        if request.function not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                finished_cases[request.function] = {
+                    case: pool.submit(lambda query: query(spark, folder).toArrow(), case.callspec.params["query"])
+                    for case in cases
+                }
+        return finished_cases[request.function][request.node].result()
+
+    return result
+
+
 @pytest.fixture
 def store(spark):
     return Store.scratch(spark)

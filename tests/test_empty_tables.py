@@ -24,15 +24,14 @@ QUERIES = [
 FIXED_ROWS = {regression.pooled_weighted_fit: 9, documents.chunk_size_sweep: 9}
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_runs_on_empty_tables(spark, empty_dir, query):
-    assert len(query(spark, empty_dir).collect()) == FIXED_ROWS.get(query, 0)
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_runs_on_empty_tables(result_on, empty_dir, query):
+    assert len(result_on(empty_dir)) == FIXED_ROWS.get(query, 0)
 
 
 @pytest.mark.parametrize(
     "query",
     [retrieval.approx_retrieve_top_k, retrieval.retrieve_within_document, retrieval.hybrid_retrieval],
-    ids=lambda query: query.__name__,
 )
 def test_a_library_without_questions_gives_no_hits(spark, tmp_path, query):
     folder = samples.write_tables(tmp_path, chunk_vectors=samples.odd_chunk_vectors(), pdf_pages=samples.odd_pages())

@@ -61,6 +61,15 @@ def test_a_large_file_is_read_by_many_tasks_and_loses_only_its_header(spark, tmp
     assert rows(found.groupBy("sex").count()) == [(samples.measurement(1)["sex"], 200), ("Sex", 199)]
 
 
+def test_headers_are_dropped_however_the_files_are_split_later(spark, tmp_path, configure):
+    configure(WHOLE_FILE_BYTES.key, 0)
+    files = {f"dataset{t}.csv": samples.csv_text(range(40 * t)) + f"{samples.HEADER}\n" * 1024 * t for t in (1, 2)}
+    found = CsvFiles.from_landing(samples.land(spark, tmp_path, files), LAYOUT).rows()
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    counts = found.groupBy("t").agg({"age": "count", "sex": "count"})
+    assert rows(counts, "t", "count(age)", "count(sex)") == [(1, 40, 1064), (2, 80, 2128)]
+
+
 def test_an_export_reads_back_without_loss_and_is_replaced_by_the_next(spark, tmp_path):
     texts = [" padded ", 'say "hi", \\', '"', "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "null", "żółw"]
     numbers = [1 / 3, 1e-300, 1e22, -0.0, 5e-324, 0.1 + 0.2, 123456789.123456789, 1e7, -1.0]

@@ -111,16 +111,16 @@ STEPS = {
 }
 
 
-@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_job_matches_sql(spark, data_dir, query):
-    assert_matches_sql(spark, query, JOBS[query], data_dir)
+@pytest.mark.parametrize("query", JOBS)
+def test_job_matches_sql(result_on, data_dir, query):
+    assert_matches_sql(result_on(data_dir), JOBS[query], data_dir)
 
 
-@pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_job_matches_sql_on_odd_rows_with_the_plans_for_large_data(spark, odd_dir, beyond_limits, query):
-    assert_matches_sql(spark, query, JOBS[query], odd_dir)
+@pytest.mark.parametrize("query", JOBS)
+def test_job_matches_sql_on_odd_rows_with_the_plans_for_large_data(result_on, odd_dir, beyond_limits, query):
+    assert_matches_sql(result_on(odd_dir), JOBS[query], odd_dir)
 
 
-@pytest.mark.parametrize("query", STEPS, ids=lambda query: query.__name__)
-def test_step_matches_sql(spark, data_dir, query):
-    assert_matches_sql(spark, query, STEPS[query], data_dir)
+@pytest.mark.parametrize("query", STEPS)
+def test_step_matches_sql(result_on, data_dir, query):
+    assert_matches_sql(result_on(data_dir), STEPS[query], data_dir)

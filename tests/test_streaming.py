@@ -24,8 +24,8 @@ BATCHED_STREAMS = {
 }
 
 
-@pytest.mark.parametrize("query", BATCHED_STREAMS, ids=lambda query: query.__name__)
-def test_a_replayed_batch_counts_once(spark, odd_dir, monkeypatch, query):
+@pytest.mark.parametrize("query", BATCHED_STREAMS)
+def test_a_replayed_batch_counts_once(result_on, odd_dir, monkeypatch, query):
     start = Sink.for_each_batch
 
     def start_after_a_crash(sink, stream, handle, **options):
@@ -38,7 +38,7 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, monkeypatch, query):
         return start(sink, stream, handle, **options)
 
     monkeypatch.setattr(Sink, "for_each_batch", start_after_a_crash)
-    assert_matches_sql(spark, query, BATCHED_STREAMS[query], odd_dir)
+    assert_matches_sql(result_on(odd_dir), BATCHED_STREAMS[query], odd_dir)
 
 
 def deliver(spark, inbox, name, records):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import textwrap
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -56,7 +57,8 @@ def ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the stored passages that answer some questions best."""
     questions = spark.createDataFrame(list(enumerate(args.questions, 1)), "question_id bigint, question_text string")
     hits = answer_questions(questions, _store(spark, args).read(GOLD_EMBEDDINGS), _encoder(args), args.hits)
-    hits.orderBy("question_id", "hit_rank").show(len(args.questions) * args.hits, truncate=False, vertical=True)
+    for question_id, rank, chunk_id, text, score in sorted(hits.collect()):
+        print(f"\n{args.questions[question_id - 1]} #{rank}: {chunk_id} ({score:.3f})\n{textwrap.fill(text, 100)}")
 
 
 def _parser() -> argparse.ArgumentParser:

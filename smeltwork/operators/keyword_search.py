@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.operators.batches import Batch, with_batch_columns
-from smeltwork.operators.search import Scorer, Search
+from smeltwork.operators.scoring import Scorer
+from smeltwork.operators.search import Search
 from smeltwork.operators.terms import postings, term_statistics
 
 # How quickly repeats of a term stop counting, and how much a chunk's length counts against it.

@@ -8,10 +8,9 @@ Otherwise both sides are cut into tiles of bounded size, however heavy a key is.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,86 +20,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from smeltwork.functions.vectors import EMBEDDING_DIM
 from smeltwork.operators.batches import Batch
 from smeltwork.operators.partitioning import every_slice, heavy_keys, materialize, own_slice, top_per_group
-from smeltwork.operators.vectors import SCORE_SCALE, directions, in_millionths
+from smeltwork.operators.scoring import COSINE, ROUGH_ERROR, Scorer, Shortlist, best, best_distinct, best_within
+from smeltwork.operators.vectors import SCORE_SCALE, in_millionths
 from smeltwork.session import BROADCAST_BYTES, TILE_ROWS
 
-# Given a matrix that orders a block's rows for each query, greatest first, marks those that may be in the result.
-Shortlist = Callable[[np.ndarray, pa.Table], np.ndarray]
-
 MAX_SCORES_HELD = 1 << 20
 # Small groups of a search within keys are scored together, in runs of about this many rows.
 ROWS_PER_RUN = 256
+# From this many rows on, rough scores rule most of them out before exact ones are computed.
+MIN_SCREENED_ROWS = 2048
 BUDGET_FAN_IN = 64
 MAX_TILE_TASKS = 20_000
 
 
-class Scorer(NamedTuple):
-    """A measure of how well rows match queries, and the columns that it reads on either side.
-
-    `prepare` takes a block of the corpus. What it returns gives the scores of some queries against
-    that block, with NaN where they do not match at all.
-    """
-
-    prepare: Callable[[pa.Table], Callable[[Batch], np.ndarray]]
-    query_columns: tuple[str, ...]
-    corpus_columns: tuple[str, ...]
-
-
-def cosine(dim: int | None = EMBEDDING_DIM) -> Scorer:
-    """Score by the cosine of the two `embedding` columns. Vectors that are not usable match nothing.
-
-    Without `dim`, the vectors are trusted to be equally long, as those of one encoder are.
-    """
-
-    def prepare(block: pa.Table) -> Callable[[Batch], np.ndarray]:
-        size = dim or len(block["embedding"][0])
-        corpus = directions(block["embedding"], size)
-        return lambda queries: directions(queries["embedding"], size) @ corpus.T
-
-    return Scorer(prepare, ("embedding",), ("embedding",))
-
-
-def _kth_greatest(order: np.ndarray, k: int) -> np.ndarray:
-    place = max(order.shape[1] - k, 0)
-    return np.partition(order, place, axis=1)[:, [place]]
-
-
-def best(k: int) -> Shortlist:
-    """Each query's `k` best rows."""
-    return lambda order, _: order >= _kth_greatest(order, k)
-
-
-def best_distinct(column: str, k: int) -> Shortlist:
-    """Each query's `k` best rows among those that are the best of their value of `column`."""
-
-    def mark(order: np.ndarray, block: pa.Table) -> np.ndarray:
-        codes = np.asarray(pc.index_in(block[column], block[column].unique()))
-        together = np.argsort(codes)
-        starts = np.flatnonzero(np.diff(codes[together], prepend=-1))
-        leaders = np.maximum.reduceat(order[:, together], starts, axis=1)
-        return (order == leaders[:, codes]) & (order >= _kth_greatest(leaders, k))
-
-    return mark
-
-
-def best_within(column: str, budget: int) -> Shortlist:
-    """Each query's best rows while their `column` sums to at most `budget`, and the first that does not fit."""
-
-    def mark(order: np.ndarray, block: pa.Table) -> np.ndarray:
-        costs = np.asarray(block[column], dtype=np.int64)
-        most = min(np.searchsorted(np.sort(costs).cumsum(), budget, side="right") + 1, len(costs))
-        leading = np.argpartition(-order, most - 1, axis=1)[:, :most]
-        leading = np.take_along_axis(leading, np.argsort(-np.take_along_axis(order, leading, 1), axis=1), 1)
-        marks = np.zeros(order.shape, dtype=bool)
-        np.put_along_axis(marks, leading, costs[leading].cumsum(axis=1) - costs[leading] <= budget, axis=1)
-        return marks
-
-    return mark
-
-
 @dataclass(frozen=True)
 class Search:
     """How queries meet a corpus. Hits are ordered by falling `score`, at six decimals, then by rising `item_key`.
@@ -114,7 +48,7 @@ class Search:
     item_key: str = "chunk_id"
     carry: tuple[str, ...] = ()
     within: str | None = None
-    scorer: Scorer = cosine()
+    scorer: Scorer = COSINE
     count_from: float | None = None
 
     def order(self) -> list[Column]:
@@ -230,22 +164,42 @@ class Search:
             yield queries[first:last], block[start:end]
 
     def _hits(self, queries: pa.Table, block: pa.Table, shortlist: Shortlist) -> Iterator[Batch]:
+        """Score a block for as many queries at a time as memory allows, and give their shortlists."""
         if not len(queries) or not len(block):
             return
         for asking, rows in self._runs(queries, block) if self.within else [(queries, block)]:
-            score = self.scorer.prepare(rows)
-            # Less than a millionth, so it decides between equal scores only.
-            handicap = np.asarray(pc.rank(rows[self.item_key], "ascending")) / (len(rows) + 1)
+            screened = self.scorer.prepare_rough is not None and len(rows) >= MIN_SCREENED_ROWS
+            score = self.scorer.prepare_rough(rows) if screened else self.scorer.prepare(rows)
             for some in asking.to_batches(max(MAX_SCORES_HELD // len(rows), 1)):
-                points = in_millionths(score(some))
-                if self.within:
-                    points[np.not_equal.outer(np.asarray(some["_code"]), np.asarray(rows["_code"]))] = np.nan
-                order = np.fmax(points - handicap, -np.inf)
-                askers, found = np.nonzero(shortlist(order, rows) & (order > -np.inf))
-                hits = rows.select([self.item_key, *self.carry]).take(found)
-                hits = hits.add_column(0, self.query_key, some[self.query_key].take(askers))
-                hits = hits.append_column("score", [points[askers, found] / SCORE_SCALE])
-                if self.count_from is not None:
-                    reaching = np.count_nonzero(points >= round(self.count_from * SCORE_SCALE), axis=1)
-                    hits = hits.append_column("n_reaching", [reaching[askers] * (np.diff(askers, prepend=-1) > 0)])
-                yield from hits.to_batches()
+                if not screened:
+                    yield from self._shortlisted(some, rows, score(some), shortlist)
+                elif contenders := self._contenders(some, rows, score(some), shortlist):
+                    yield from self._shortlisted(some, contenders, self.scorer.prepare(contenders)(some), shortlist)
+
+    def _matching(self, queries: Batch, rows: pa.Table, scores: np.ndarray) -> np.ndarray:
+        """The scores, with minus infinity for pairs that do not match or may not meet."""
+        if self.within:
+            scores[np.not_equal.outer(np.asarray(queries["_code"]), np.asarray(rows["_code"]))] = np.nan
+        return np.fmax(scores, -np.inf, out=scores)
+
+    def _contenders(self, queries: Batch, rows: pa.Table, rough: np.ndarray, shortlist: Shortlist) -> pa.Table:
+        """The rows whose exact score could matter: for some query they come close to its rough shortlist."""
+        rough = self._matching(queries, rows, rough)
+        counted_from = np.inf if self.count_from is None else self.count_from
+        lowest = rough.min(axis=1, keepdims=True, where=shortlist(rough, rows), initial=counted_from)
+        return rows.filter((rough > lowest - 2 * ROUGH_ERROR).any(axis=0))
+
+    def _shortlisted(self, queries: Batch, rows: pa.Table, scores: np.ndarray, shortlist: Shortlist) -> list[Batch]:
+        """The shortlists as rows of hits, from exact scores."""
+        points = in_millionths(self._matching(queries, rows, scores))
+        # A row's place by key costs it less than one point, so it decides between equal scores only.
+        order = points - np.asarray(pc.rank(rows[self.item_key], "ascending")) / (len(rows) + 1)
+        askers, found = np.nonzero(shortlist(order, rows) & (order > -np.inf))
+        hits = rows.select([self.item_key, *self.carry]).take(found)
+        hits = hits.add_column(0, self.query_key, queries[self.query_key].take(askers))
+        hits = hits.append_column("score", [points[askers, found] / SCORE_SCALE])
+        if self.count_from is not None:
+            reaching = np.count_nonzero(points >= round(self.count_from * SCORE_SCALE), axis=1)
+            is_first_of_query = np.diff(askers, prepend=-1) > 0
+            hits = hits.append_column("n_reaching", [reaching[askers] * is_first_of_query])
+        return hits.to_batches()

@@ -31,10 +31,10 @@ def unit_embeddings(batch: Batch | pa.Table) -> np.ndarray:
 
 def directions(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """Vectors at length 1, with NaN in the row of each that is not usable."""
-    has_dim = pc.equal(pc.list_value_length(vectors), dim).fill_null(False)
+    sizes, values = np.asarray(pc.list_value_length(vectors).fill_null(0)), np.asarray(pc.list_flatten(vectors))
+    has_dim = sizes == dim
     matrix = np.full((len(vectors), dim), np.nan)
-    if pc.any(has_dim).as_py():
-        matrix[np.asarray(has_dim)] = to_matrix(vectors.filter(has_dim))
+    matrix[has_dim] = (values if has_dim.all() else values[np.repeat(has_dim, sizes)]).reshape(-1, dim)
     with np.errstate(invalid="ignore"):
         matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     return matrix

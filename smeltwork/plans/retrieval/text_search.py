@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
 from smeltwork.operators.keyword_search import keyword_top_k
-from smeltwork.operators.search import Search, cosine
+from smeltwork.operators.scoring import cosine
+from smeltwork.operators.search import Search
 from smeltwork.plans.retrieval.passages import HITS
 
 FUSION_DEPTH = 50

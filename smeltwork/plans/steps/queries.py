@@ -15,7 +15,7 @@ from smeltwork.plans.tabular import layers, records, statistics, synthetic
 from smeltwork.plans.tabular.queries import dataset_sizes, land_datasets, read_records, store_gold_per_dataset
 from smeltwork.sources import csv_files, pdf_files
 from smeltwork.sources.landing import Landing
-from smeltwork.sources.store import Store, clustered
+from smeltwork.sources.store import Store, Table, clustered
 from smeltwork.sources.tables import read_table
 
 
@@ -48,24 +48,58 @@ def page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_files.page_extract(papers).dropna(subset="page_number").select(*PAGE_COLUMNS)
 
 
-def table_family_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the numbered gold tables in the catalog, and count the rows of those that have any."""
+def union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the numbered gold tables, with each row's table number, without storing the result."""
     store = Store.scratch(spark)
     store_gold_per_dataset(store, read_records(spark, data_dir))
-    return reports.layer_counts({"gold": reports.union_tagged(store.numbered_tables(layers.GOLD.name))})
+    return reports.union_tagged(store.numbered_tables(layers.GOLD.name))
 
 
-def tabular_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the measurements as three layers, and describe each dataset of each layer from the catalog."""
+def table_family_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the numbered gold tables in the catalog, and count the rows of those that have any."""
+    return reports.layer_counts({"gold": union_tagged(spark, data_dir)})
+
+
+def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each dataset's row counts in the summary namespace, replacing any earlier rows and columns."""
+    counts = Table("row_counts", "The rows of each dataset in each layer")
+    return layers.summary_store(Store.scratch(spark)).write(counts, layer_counts(spark, data_dir))
+
+
+def _store_with_bronze(spark: SparkSession, data_dir: str) -> Store:
     store = Store.scratch(spark)
     store.write(layers.BRONZE, cleaning.ingest_metadata(clustered(read_records(spark, data_dir), "t")))
+    return store
+
+
+def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the measurements with one folder per dataset, and count the rows in each folder."""
+    folder = F.regexp_extract(F.input_file_name(), "/(t=[^/]+)/[^/]+$", 1).alias("folder")
+    stored = _store_with_bronze(spark, data_dir).read(layers.BRONZE)
+    return stored.select(folder).groupBy("folder").agg(F.count("*").alias("n_rows"))
+
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stored bronze layer back by its name."""
+    return _store_with_bronze(spark, data_dir).read(layers.BRONZE).select("record_id", "t", *records.FIELDS)
+
+
+def _rows_by_quality(store: Store, *tables: Table) -> DataFrame:
+    tagged = [store.read(table).select(F.lit(store.quality(table)).alias("quality"), "t") for table in tables]
+    return reports.union_all(tagged).groupBy("quality", "t").agg(F.count("*").alias("n_rows"))
+
+
+def layer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the measurements as a tagged layer, and give each dataset's rows with the catalog's quality tag."""
+    return _rows_by_quality(_store_with_bronze(spark, data_dir), layers.BRONZE)
+
+
+def tabular_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all three layers from the measurements, and give each dataset's rows by quality tag."""
+    store = _store_with_bronze(spark, data_dir)
     layers.build_silver(store)
     layers.build_gold(store)
-    described = [
-        store.read(layer).select(F.lit(store.quality(layer)).alias("quality"), "t")
-        for layer in (layers.BRONZE, layers.SILVER, layers.GOLD)
-    ]
-    return reports.union_all(described).groupBy("quality", "t").agg(F.count("*").alias("n_rows"))
+    return _rows_by_quality(store, layers.BRONZE, layers.SILVER, layers.GOLD)
 
 
 def ingest_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +142,7 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those columns of silver as doubles, which makes them gold."""
+    """Silver without its metadata and in doubles, which makes it gold."""
     return cleaning.cast_double(drop_columns(spark, data_dir), exclude=["t"])
 
 
@@ -120,7 +154,7 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those counts with the percentage of rows that reach silver."""
+    """Each dataset's row counts with the percentage that reaches silver."""
     return reports.retention_pct(layer_counts(spark, data_dir))
 
 
@@ -166,6 +200,16 @@ def synth_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return planted.select("record_id", "t", *records.FIELDS)
 
 
+def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole measurements after the first step of spoiling them: 3% of their numbers are blank."""
+    return synthetic.blank_cells(read_records(spark, data_dir), Draws(["record_id"]))
+
+
+def inject_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements after both steps of spoiling them. An outlying height may replace a blanked one."""
+    return synthetic.spoil_heights(inject_nulls(spark, data_dir), Draws(["record_id"]))
+
+
 def page_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the pages, drop the blank ones and count characters."""
     return pages.page_clean(read_table(spark, data_dir, "pdf_pages"))
@@ -210,6 +254,6 @@ def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those vectors narrowed to 32 bits, with their dimension."""
+    """The unit vectors narrowed to 32 bits, with their dimension."""
     narrowed = l2_normalize(spark, data_dir).withColumn("narrowed", vectors.vector_cast(F.col("embedding")))
     return narrowed.select("chunk_id", "narrowed.*")

@@ -22,6 +22,12 @@ ROWS_BY_QUALITY = f"""
         FROM person_records)
     GROUP BY ALL"""
 
+BRONZE_ROWS_BY_QUALITY = f"SELECT * FROM ({ROWS_BY_QUALITY}) WHERE quality = 'bronze'"
+
+ROWS_BY_FOLDER = "SELECT 't=' || t AS folder, count(*) AS n_rows FROM person_records GROUP BY t"
+
+RAW_RECORDS = f"SELECT record_id, t, {tabular.FIELDS} FROM person_records"
+
 STAMP_COUNTS = "SELECT t, count(*) AS n_stamped, 1::BIGINT AS n_stamps FROM person_records GROUP BY t"
 
 COMPLETE_RECORDS = f"SELECT * EXCLUDE (arrived_at) FROM person_records WHERE {tabular.IS_COMPLETE}"

@@ -11,7 +11,8 @@ from smeltwork.operators.chunking import chunk_pages
 from smeltwork.operators.cleaning import ingest_metadata
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
 from smeltwork.operators.partitioning import cached, materialize
-from smeltwork.operators.search import Search, best
+from smeltwork.operators.scoring import best
+from smeltwork.operators.search import Search
 from smeltwork.plans.documents.layers import PAGE_COLUMNS, damaged_files
 from smeltwork.plans.retrieval.passages import HITS, best_within_document
 from smeltwork.sources.landing import Landing

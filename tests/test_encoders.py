@@ -11,6 +11,7 @@ from smeltwork.operators import encoders
 from smeltwork.operators.batches import unit_rows
 from smeltwork.operators.word_vectors import train_word_vectors
 from smeltwork.plans.documents import layers, queries
+from smeltwork.plans.retrieval.text_search import answer_questions
 from smeltwork.sources.tables import read_table
 from tests import samples
 from tests.compare import assert_same_frames, rows
@@ -40,6 +41,16 @@ def test_an_encoder_is_loaded_once_per_task_and_fed_at_most_64_texts(spark):
     assert loads.value == 1
 
 
+def test_questions_from_an_encoder_of_another_dimension_are_refused(spark):
+    chunks = spark.createDataFrame([("a", "cats purr"), ("b", "dogs bark")], "chunk_id string, chunk_text string")
+    questions = spark.createDataFrame([(1, "dogs")], "question_id long, question_text string")
+    small = encoders.hashing_encoder(dim=50)
+    stored = encoders.embed_text(chunks, small)
+    assert rows(answer_questions(questions, stored, small, k=1), "chunk_id") == [("b",)]
+    with pytest.raises(Exception, match="different dimensions"):
+        answer_questions(questions, stored).collect()
+
+
 def message(*fields):
     """A protocol buffer from pairs of a field number and a small integer, a text or bytes."""
 

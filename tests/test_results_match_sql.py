@@ -2,6 +2,7 @@
 
 import pytest
 
+from smeltwork.operators import search
 from smeltwork.plans.documents import queries as documents
 from smeltwork.plans.documents import sql as documents_sql
 from smeltwork.plans.regression import queries as regression
@@ -76,6 +77,15 @@ JOBS = {
     streaming.stream_standing_questions: streaming_sql.STANDING_HITS,
 }
 
+COSINE_SEARCHES = [
+    retrieval.retrieve_top_k,
+    retrieval.retrieve_top_documents,
+    retrieval.retrieve_within_document,
+    retrieval.context_within_budget,
+    retrieval.question_to_passages,
+    streaming.stream_standing_questions,
+]
+
 STEPS = {
     steps.file_manifest: steps_sql.DATASET_LISTING,
     steps.csv_scan: tabular_sql.BRONZE_FROM_FILES,
@@ -83,6 +93,11 @@ STEPS = {
     steps.document_scan: steps_sql.PAPER_CHECKSUMS,
     steps.page_extract: steps_sql.ALL_PAGES,
     steps.table_family_scan: steps_sql.GOLD_COUNTS,
+    steps.union_tagged: tabular_sql.GOLD_FROM_RECORDS,
+    steps.table_overwrite: steps_sql.LAYER_COUNTS,
+    steps.partitioned_sink: steps_sql.ROWS_BY_FOLDER,
+    steps.table_scan: steps_sql.RAW_RECORDS,
+    steps.layer_table: steps_sql.BRONZE_ROWS_BY_QUALITY,
     steps.tabular_layers: steps_sql.ROWS_BY_QUALITY,
     steps.ingest_metadata: steps_sql.STAMP_COUNTS,
     steps.drop_missing: steps_sql.COMPLETE_RECORDS,
@@ -121,6 +136,13 @@ def test_job_matches_sql_on_odd_rows_with_the_plans_for_large_data(result_on, od
     assert_matches_sql(result_on(odd_dir), JOBS[query], odd_dir)
 
 
+@pytest.mark.parametrize("query", COSINE_SEARCHES)
+def test_screening_by_rough_scores_changes_no_hit(result_on, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(search, "MIN_SCREENED_ROWS", 1)
+    monkeypatch.setattr(search, "MAX_SCORES_HELD", 1)
+    assert_matches_sql(result_on(odd_dir), JOBS[query], odd_dir)
+
+
 @pytest.mark.parametrize("query", STEPS)
 def test_step_matches_sql(result_on, data_dir, query):
     assert_matches_sql(result_on(data_dir), STEPS[query], data_dir)

@@ -12,7 +12,8 @@ from smeltwork.operators import folding, partitioning
 from smeltwork.operators.chunking import chunk_pages
 from smeltwork.operators.quantiles import exact_quantiles, ranked_values
 from smeltwork.operators.regression import design_matrix
-from smeltwork.operators.search import Scorer, Search, cosine
+from smeltwork.operators.scoring import COSINE
+from smeltwork.operators.search import Search
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import layers, statistics
 from smeltwork.plans.tabular.records import gold_rows
@@ -89,14 +90,14 @@ def test_no_task_gets_a_heavy_key_whole(spark, skewed, beyond_limits, configure)
 
 
 def test_no_tile_of_a_search_holds_a_heavy_document_whole(spark, odd_dir, beyond_limits):
-    limit, by_cosine = 2 * TILE_ROWS.of(spark), cosine()
+    limit = 2 * TILE_ROWS.of(spark)
 
     def prepare(block):
         if len(block) > limit:
             raise ValueError(f"a tile of {len(block)} rows")
-        return by_cosine.prepare(block)
+        return COSINE.prepare(block)
 
-    search = Search("ask_id", within="filename", scorer=Scorer(prepare, ("embedding",), ("embedding",)))
+    search = Search("ask_id", within="filename", scorer=COSINE._replace(prepare=prepare))
     asks, chunks = (read_table(spark, odd_dir, name) for name in ("document_questions", "chunk_vectors"))
     assert chunks.where("filename = 'long.pdf'").count() > 3 * limit
     assert search.top_k(asks.distinct().where("filename = 'long.pdf'"), chunks, 5).count() == 60 * 5

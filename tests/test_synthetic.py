@@ -90,6 +90,13 @@ def test_outliers_replace_only_the_picked_heights(spark, data_dir, records):
     pd.testing.assert_series_equal(found.height[~found.injected], records.height[~found.injected])
 
 
+def test_both_kinds_of_dirt_pick_the_same_cells_when_chained(spark, data_dir):
+    chained = steps.inject_outliers(spark, data_dir)
+    for alone, marks in ((queries.inject_missing_cells, "blanked"), (queries.inject_height_outliers, "injected")):
+        assert rows(chained, "record_id", marks) == rows(alone(spark, data_dir), "record_id", marks)
+    assert chained.where("injected AND height IS NULL").isEmpty()
+
+
 def test_exactly_one_in_a_hundred_of_a_heavy_dataset_is_picked(spark, either_plan):
     people = spark.range(300_000).selectExpr("id", "CASE WHEN id < 99 THEN 1 WHEN id < 2199 THEN 2 ELSE 3 END AS t")
     spoiled = synthetic.spoil_heights(people.withColumn("height", F.lit(None).cast("double")), Draws(["id"]))

@@ -106,15 +106,16 @@ class CsvFiles:
         A line does not know its number. So one pass finds each file's top line and counts its copies,
         the next drops them all, and the copies that were not the header are put back.
         """
-        # Only lines that could be an accepted header are told apart, so few groups are shuffled.
+        # Only lines that could be the header are told apart, so few groups are shuffled. Any other top line is null.
         header_like = F.col("value").contains(max((field.header for field in layout.fields), key=len))
         tops = (
-            lines.where((F.col("split_start") == 0) | header_like)
-            .withColumn("place", F.struct("split_start", F.monotonically_increasing_id(), "value"))
-            .groupBy("file_uri", F.when(header_like, F.col("value")))
-            .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+            lines.withColumn("position", F.monotonically_increasing_id())
+            .groupBy("file_uri", "split_start", F.when(header_like, F.col("value")).alias("top"))
+            .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+            .groupBy("file_uri", "top")
+            .agg(F.min(F.struct("split_start", "position")).alias("place"), F.sum("copies").alias("copies"))
             .groupBy("file_uri")
-            .agg(F.min("place")["value"].alias("top"), F.min_by("copies", "place").alias("copies"))
+            .agg(*(F.min_by(name, "place").alias(name) for name in ("top", "copies")))
             .withColumn("file_path", landing.relative_path(F.col("file_uri")))
         )
         headers = materialize(layout.bind(tops, F.col("top")))

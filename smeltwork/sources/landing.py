@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltwork.session import preferring
+from smeltwork.session import is_local, preferring
 from smeltwork.sources import filesystem
 
 FILE_SCHEMAS = {
@@ -22,16 +22,22 @@ FILE_SCHEMAS = {
     "text": "value string",
 }
 FILES_PER_BATCH = 50_000
+MAX_FILES_PER_TASK = 1024
 MIN_LISTING_TASKS = 16
 # Streams forget files older than this, and would skip a late one; a century keeps every file in play.
 MAX_FILE_AGE = "36500d"
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tasks list and read hundreds of tiny files each, instead of one and a few dozen."""
+    """Within the block, tasks list and read hundreds of tiny files each, instead of one and a few dozen.
+
+    A stream of files consults the session for every batch, so it gains only while it runs inside the block.
+    """
+    split_bytes = (16 if is_local(spark) else 128) << 20
     listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
     settings = {
-        "spark.sql.files.openCostInBytes": 128 << 10,
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes // MAX_FILES_PER_TASK,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return preferring(spark, settings)
@@ -95,7 +101,8 @@ def unpack(archive: DataFrame, name: str, content: str, folder: str) -> Landing:
     """
     spark = archive.sparkSession
     filesystem.make_folder(spark, folder)
-    uri = filesystem.full_uri(spark, folder)
+    # Tasks write through Arrow, which knows Hadoop's S3 scheme under another name.
+    uri = re.sub(r"\As3a:", "s3:", filesystem.full_uri(spark, folder))
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

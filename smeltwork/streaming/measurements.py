@@ -86,4 +86,4 @@ def monitor_days(store: Store, arrivals: DataFrame, every: str | None = None) ->
             F.count_if(F.date_diff(utc_date("arrived_at"), "rec_day") > LATE_AFTER_DAYS).alias("n_late"),
         )
     )
-    return Sink(store, DAILY_QUALITY, every).replace(days)
+    return Sink(store, DAILY_QUALITY, every).rewrite(days)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltwork.operators.partitioning import split_by_hash
-from smeltwork.sources.landing import Landing, unpack
+from smeltwork.sources.landing import Landing, many_small_files, unpack
 
 DELIVERIES = 2
 
@@ -35,5 +35,6 @@ def replay_files(
     deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver all files of an archive table to the folder `inbox`, which `job` watches."""
-    for delivery in split_by_hash(archive, name, deliveries):
-        job(unpack(delivery, name, content, inbox)).awaitTermination()
+    with many_small_files(archive.sparkSession):
+        for delivery in split_by_hash(archive, name, deliveries):
+            job(unpack(delivery, name, content, inbox)).awaitTermination()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from smeltwork.operators.partitioning import materialize
 from smeltwork.session import is_local, preferring
-from smeltwork.sources.landing import many_small_files
 from smeltwork.sources.store import Store, Table
 
 BATCH_COLUMN = "batch_id"
@@ -57,7 +56,7 @@ class Sink:
         with self._settings():
             return self._writer(stream).outputMode(mode).foreachBatch(handle).start()
 
-    def replace(self, aggregates: DataFrame) -> StreamingQuery:
+    def rewrite(self, aggregates: DataFrame) -> StreamingQuery:
         """Store a streaming aggregation anew after each batch. The old table stays until the new rows are ready."""
 
         def handle(rows: DataFrame, _: int) -> None:
@@ -85,16 +84,14 @@ class Sink:
 
         return self.for_each_batch(stream, handle)
 
-    @contextmanager
-    def _settings(self) -> Iterator[None]:
-        """A stream keeps the settings that hold when it starts."""
+    def _settings(self) -> AbstractContextManager[None]:
+        """A stream's state keeps the settings that hold when it first starts."""
         spark = self.store.spark
         settings = dict(STATE_ON_DISK) if self.growing_state else {}
         if is_local(spark):
             # Every partition of the state is a store of its own, and one machine has no use for Spark's 200.
             settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
-        with many_small_files(spark), preferring(spark, settings):
-            yield
+        return preferring(spark, settings)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

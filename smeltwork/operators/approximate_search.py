@@ -81,11 +81,11 @@ class Codebook:
         return cells
 
     def route(self, df: DataFrame, count: int) -> DataFrame:
-        """A copy of each row for each of its `count` nearest cells, numbered in `cell`."""
+        """A copy of each row for each of its `count` nearest cells, numbered in `cell`. The routes are stored."""
         routed = with_batch_columns(
             df, lambda batch: [from_matrix(self.nearest_cells(unit_embeddings(batch), count))], "cell array<bigint>"
         )
-        return routed.withColumn("cell", F.explode("cell"))
+        return materialize(routed).withColumn("cell", F.explode("cell"))
 
 
 def _cells_to_visit(
@@ -121,7 +121,7 @@ def approximate_top_k(
         return search.top_k(queries, corpus, k)
 
     codebook = Codebook.train(corpus, search.item_key, total)
-    index = materialize(codebook.route(corpus, 1))
+    index = codebook.route(corpus, 1)
     visits = _cells_to_visit(search, codebook, queries, index, k, recall)
     log.info("Each query visits %d of %d cells.", min(visits, codebook.size), codebook.size)
     hits = materialize(replace(search, within="cell").top_k(codebook.route(queries, visits), index, k))

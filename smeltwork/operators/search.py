@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltwork.operators.batches import Batch
-from smeltwork.operators.partitioning import every_slice, heavy_keys, materialize, own_slice, top_per_group
+from smeltwork.operators.partitioning import every_slice, heavy_keys, own_slice, top_per_group
 from smeltwork.operators.scoring import COSINE, ROUGH_ERROR, Scorer, Shortlist, best, best_distinct, best_within
 from smeltwork.operators.vectors import SCORE_SCALE, in_millionths
 from smeltwork.session import BROADCAST_BYTES, TILE_ROWS
@@ -87,13 +87,13 @@ class Search:
         )
 
     def shortlists(self, queries: DataFrame, corpus: DataFrame, shortlist: Shortlist) -> DataFrame:
-        """The hits that `shortlist` marks in each block of the corpus, unranked."""
+        """The hits that `shortlist` marks in each block of the corpus, unranked. Costly queries should be stored."""
         spark = corpus.sparkSession
         queries, corpus = self.pruned(queries, corpus)
         schema = self._hit_schema(queries, corpus)
         few = queries.limit(TILE_ROWS.of(spark) + 1).toArrow()
         if len(few) > TILE_ROWS.of(spark) or few.nbytes > BROADCAST_BYTES.of(spark):
-            return self._in_tiles(materialize(queries), corpus, shortlist, schema)
+            return self._in_tiles(queries, corpus, shortlist, schema)
         shared = spark.sparkContext.broadcast(few.combine_chunks())
         if self.within:
             asked = spark.createDataFrame(few.group_by(self.within).aggregate([]))

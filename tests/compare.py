@@ -14,9 +14,9 @@ def rows(df, *columns):
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(sql, data_dir):
+def run_sql(sql, data_dir, tables=SCHEMAS):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 

@@ -244,8 +244,8 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     A character that is only partly in a span goes whole, as does a document that is cut down to white space. Documents
     without a repeat, null and empty ones included, stay as they are.
     """
-    without_text = F.struct(*(docs[place] for place in range(len(docs.columns)))).withField("text", F.isnull("text"))
-    rows = _cut_rows(docs, without_text, length, BUCKET_BYTES, as_text=True)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    rows = _cut_rows(packed, F.col("row").withField("text", F.isnull("text")), length, BUCKET_BYTES, as_text=True)
     text = F.when(~F.col("row.text"), F.col("kept").cast("string"))
     left = rows.where((F.size("spans") == 0) | text.rlike(r"\S"))
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -1,14 +1,14 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, and the model learns which sentences do.
 
-A document is a bag of sentences. A sentence offends with a probability that grows with the weights of its words, and is
-0 without a weighted word. The document is toxic if any sentence offends, or for a reason that no word explains (the
-leak): a leaky noisy-or. Length alone therefore never makes a document toxic.
+A document is a bag of sentences. A sentence offends with a probability that grows with the weights of its *cues*, which
+are words and word stems, and is 0 without a cue. The document is toxic if any sentence offends, or for a reason that no
+cue explains (the leak): a leaky noisy-or. Length alone therefore never makes a document toxic.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,21 +19,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.llm.arrays import changes, lists, owners_of, structs
-from smeltwork.llm.frames import labelled_sample, text_function
+from smeltwork.llm.frames import labelled_sample, row_blocks, text_function
 from smeltwork.llm.words import ALPHANUMERIC, Words, byte_class
+from smeltwork.operators.batches import Batch
 
 MAX_EXAMPLES = 50_000
 MAX_CUES = 4096
 THRESHOLD = 0.5
 _SENTENCE_END = byte_class(rb"[.!?\n]")
-# The log-odds from which a sentence's word weights start, and the cost of a unit of weight in log-likelihood.
+# Inflected forms share the first bytes of a word.
+_STEM_BYTES = (4, 6, 8)
+# The log-odds from which a sentence's weights start.
 _BIAS = -4.0
-_PENALTY = 0.3
-# The G statistic that a word needs to be a candidate cue, which chance reaches once in a hundred times.
+# The G statistic that a cue needs to be tried, and the one from which it is believed even among a million others.
 _SIGNIFICANT = 6.63
+_CONVINCING = 20.0
+# How firmly a weight is held to what its cue's own counts suggest.
+_PRIOR_PRECISION = 0.1
 _STEPS = 300
 
 
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a word, and a number that names it or one of its stems."""
+    parts = [(np.arange(len(words.starts)), words.hashes()), *map(words.stems, _STEM_BYTES)]
+    word, feature = map(np.concatenate, zip(*parts))
+    return word, feature.view(np.int64)
+
+
 def _hazard(evidence: np.ndarray) -> np.ndarray:
     """Minus the log-probability that a sentence is harmless. Hazards add up where probabilities combine by noisy-or."""
     return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
@@ -52,10 +64,11 @@ class _Sentences:
     @classmethod
     def of(cls, texts: pa.Array, cues: np.ndarray) -> _Sentences:
         words = Words.of(texts, ALPHANUMERIC)
-        cue = pc.index_in(words.hashes().view(np.int64), pa.array(cues)).fill_null(-1).to_numpy()
+        word, feature = _features(words)
+        cue = pc.index_in(feature, pa.array(cues)).fill_null(-1).to_numpy()
+        word, cue, width = word[cue >= 0], cue[cue >= 0], len(cues) + 1
         stops = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_SENTENCE_END), bool))
-        width = len(cues) + 1
-        stop, cue = np.divmod(np.unique(np.searchsorted(stops, words.starts[cue >= 0]) * width + cue[cue >= 0]), width)
+        stop, cue = np.divmod(np.unique(np.searchsorted(stops, words.starts[word]) * width + cue), width)
         stop, sentence = np.unique(stop, return_inverse=True)
         start = words.starts[np.searchsorted(words.starts, stops[stop - 1])]
         row = np.searchsorted(words.text_starts, start, side="right") - 1
@@ -64,7 +77,7 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words that offend, their weights, and the hazard of the leak."""
+    """The numbers that name the cues, their weights, and the hazard of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -87,28 +100,45 @@ class ToxicityModel:
         return text_function(partial(self.judge, threshold=threshold), returns)
 
 
-def _different_words(texts: pa.Array) -> pa.Array:
-    words = Words.of(texts, ALPHANUMERIC)
-    coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
-    pairs = np.sort(owners_of(words.bounds) << 32 | coded.indices.to_numpy())
-    pairs = pairs[changes(pairs)]
-    return lists(coded.dictionary.take(pairs & 0xFFFFFFFF), pairs >> 32, len(texts))
-
-
-def _candidate_cues(examples: DataFrame, toxic: int, clean: int, max_cues: int) -> pa.Table:
-    """The words that are most clearly commoner in toxic examples, with the share of their examples that is `toxic`."""
-    words = examples.select("label", text_function(_different_words, "array<long>")("text").alias("words"))
-    counts = words.select("label", F.explode("words").alias("word")).groupBy("word")
-    counts = counts.agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
-    share, usual = F.col("hits") / F.col("n"), toxic / (toxic + clean)
-    surprise = sum(
-        F.when(part > 0, 2 * F.col("n") * part * F.log(part / expected)).otherwise(0)
-        for part, expected in ((share, usual), (1 - share, 1 - usual))
+def _families(words: Words) -> np.ndarray:
+    """One of 64 bits for each text, picked by its least hash of three words, so that near copies mostly share it."""
+    hashes, least = words.hashes(), np.full(len(words.counts), ~np.uint64(0))
+    np.minimum.at(least, owners_of(words.bounds)[2:], scramble(hashes[:-2] + hashes[1:-1] + hashes[2:]))
+    return (np.uint64(1) << least % 64).view(np.int64)
+
+
+def _count_features(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Per block of examples and `feature`: the `n` examples that have it, the toxic `hits`, and their `families`."""
+    for block, texts in row_blocks(batches, "text"):
+        words, toxic = Words.of(texts, ALPHANUMERIC), block["label"].to_numpy()
+        word, feature = _features(words)
+        coded = pa.array(feature).dictionary_encode()
+        pairs = np.sort(owners_of(words.bounds)[word] << 32 | coded.indices.to_numpy())
+        row, code = np.divmod(pairs[changes(pairs)], 1 << 32)
+        hits, families = np.bincount(code, toxic[row]).astype(np.int64), np.zeros(len(coded.dictionary), np.int64)
+        np.bitwise_or.at(families, code, (_families(words) * toxic)[row])
+        yield pa.record_batch({"feature": coded.dictionary, "hits": hits, "n": np.bincount(code), "families": families})
+
+
+def _candidate_cues(examples: DataFrame, usual: float, max_cues: int) -> pa.Table:
+    """The features that are most clearly toxic beyond the `usual` share, with the `prior` weight that they earn."""
+    counts = (
+        examples.select("text", "label")
+        .mapInArrow(_count_features, "feature long, hits long, n long, families long")
+        .groupBy("feature")
+        .agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"), F.bit_count(F.bit_or("families")).alias("families"))
     )
-    # A word that offends makes most of its documents toxic, however common toxic documents are.
-    likely = counts.where((F.col("hits") > 1) & (share > (1 + usual) / 2) & (surprise >= _SIGNIFICANT))
-    best = likely.orderBy(surprise.desc(), "word").limit(max_cues)
-    return best.select("word", (F.col("hits") / (F.col("n") + 2)).alias("toxic")).toArrow()
+    hits, n = F.col("hits"), F.col("n")
+    # Copies of one toxic document are a single piece of evidence, or each of its rare words would look like a cue.
+    surprise = (F.col("families") / F.greatest(hits, F.lit(1))) * sum(
+        F.when(found > 0, 2 * found * F.log(found / (n * share))).otherwise(0)
+        for found, share in ((hits, usual), (n - hits, 1 - usual))
+    )
+    # A cue that offends makes most of its documents toxic, however common toxic documents are.
+    likely = counts.where((F.col("families") > 1) & (hits > n * (1 + usual) / 2) & (surprise >= _SIGNIFICANT))
+    belief = 1 / (1 + F.exp((_CONVINCING - surprise) / 2))
+    prior = belief * (F.log((hits + 1) / (n - hits + 1)) - _BIAS)
+    return likely.orderBy(surprise.desc(), "feature").limit(max_cues).select("feature", prior.alias("prior")).toArrow()
 
 
 def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
@@ -121,23 +151,27 @@ def _bags(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     return pa.array([sorted(bag.items()) for bag in bags], pa.list_(instance))
 
 
-def _fit(bags: pa.Table, weights: np.ndarray, leak: float) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the bags' labels over non-negative weights with an L1 penalty, by resilient steps."""
+def _fit(bags: pa.Table, priors: np.ndarray, leak: float) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the leak that are likeliest given the bags' labels, found by resilient steps.
+
+    Without the priors, a few cues would explain all examples, and those that only occur beside them would be lost.
+    """
     toxic, copies = bags["label"].to_numpy() == 1, bags["count"].to_numpy()
     instances = bags["bag"].combine_chunks()
     bag, sentences = np.asarray(pc.list_parent_indices(instances)), instances.flatten().field("sentences").to_numpy()
     cues = instances.flatten().field("cues")
     instance, cue = np.asarray(pc.list_parent_indices(cues)), cues.flatten().to_numpy()
 
-    values = np.append(weights, np.log(leak))
+    values = np.append(priors, np.log(leak))
     steps, last = np.full_like(values, 0.1), np.zeros_like(values)
     for _ in range(_STEPS):
         evidence, leak = np.bincount(instance, values[cue], len(bag)), np.exp(values[-1])
         hazard = leak + np.bincount(bag, sentences * _hazard(evidence), len(toxic))
         by_bag = copies * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
         by_instance = by_bag[bag] * sentences / (1 + np.exp(-_BIAS - evidence))
+        by_cue = np.bincount(cue, by_instance[instance], len(priors)) + _PRIOR_PRECISION * (values[:-1] - priors)
         # Half an unexplained toxic example keeps the leak above 0.
-        slope = np.append(np.bincount(cue, by_instance[instance], len(weights)) + _PENALTY, by_bag.sum() * leak - 0.5)
+        slope = np.append(by_cue, by_bag.sum() * leak - 0.5)
         steps = (steps * np.select([slope * last > 0, slope * last < 0], [1.2, 0.5], 1)).clip(max=0.5)
         values, last = values - np.sign(slope) * steps, slope
         values[:-1] = values[:-1].clip(min=0)
@@ -149,9 +183,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn sentence scores from the `text` of documents and their 0/1 `label`, joined by `doc_id`.
 
-    At most `max_examples` labelled documents are used, whole. Spark counts all their words and keeps the `max_cues`
-    most telling ones; only the bags of those cues reach the optimiser. Null labels are ignored. Without examples of
-    both kinds, the model gives every text the smoothed share of toxic examples, or 0 if there is none.
+    At most `max_examples` labelled documents are used, whole. Spark counts all their words and stems and keeps the
+    `max_cues` most telling ones; only the bags of those reach the optimiser. Null labels are ignored. Without examples
+    of both kinds, the model gives every text the smoothed share of toxic examples, or 0 if there is none.
     """
     examples = labelled_sample(docs, labels, max_examples)
     counts = dict(examples.groupBy("label").count().collect())
@@ -159,11 +193,11 @@ def train_toxicity(
     leak = -np.log1p(-toxic / (toxic + clean + 0.5))
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), leak)
-    candidates = _candidate_cues(examples, toxic, clean, max_cues)
-    cues = candidates["word"].to_numpy()
+    candidates = _candidate_cues(examples, toxic / (toxic + clean), max_cues)
+    cues = candidates["feature"].to_numpy()
     bag = text_function(partial(_bags, cues=cues), "array<struct<cues: array<int>, sentences: int>>")("text")
     bags = examples.select("label", bag.alias("bag")).groupBy("label", "bag").count()
-    weights, leak = _fit(bags.orderBy("label", "bag").toArrow(), -_BIAS * candidates["toxic"].to_numpy(), leak / 2)
+    weights, leak = _fit(bags.orderBy("label", "bag").toArrow(), candidates["prior"].to_numpy(), leak / 2)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.llm.arrays import changes, lists, owners_of, structs
+from smeltwork.llm.arrays import changes, lists, owners_of, scramble, structs
 from smeltwork.llm.frames import labelled_sample, row_blocks, text_function
 from smeltwork.llm.words import ALPHANUMERIC, Words, byte_class
 from smeltwork.operators.batches import Batch

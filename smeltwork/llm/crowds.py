@@ -15,7 +15,7 @@ from smeltwork.llm.frames import settle
 
 
 def fronts(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per `shingle` at the front of a set: its `doc_id`, its size `n`, and the shingles `left` from there on."""
+    """One row per `shingle` at the front of a set: its `doc_id`, its size `n`, and the shingles `left` from it on."""
     named = sets.select("doc_id", F.hash("shingles").alias("version"), F.size("shingles").alias("n"), "shingles")
     held = named.select("doc_id", "version", F.col("n").cast("long"), F.explode("shingles").alias("shingle"))
     shared = settle(held.groupBy("shingle").count().where("count > 1"))

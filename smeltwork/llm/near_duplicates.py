@@ -51,7 +51,7 @@ class Forest:
                 yield common.append_column("label", binaries(labels, rows * (self.max_depth + 1)))
 
     def neighbours(self, batches: Iterable[Batch], percent: int) -> Iterator[Batch]:
-        """Of sorted leaves, the pairs that share a region and its `depth`. A `crowded` leaf is also paired with itself."""
+        """Of sorted leaves, the pairs in one region, and its `depth`. A `crowded` leaf also pairs with itself."""
         minima, unlike = self.trees * self.max_depth, (1 - percent / 100) / 2
         # Six standard deviations above the bits in which a pair at the threshold is expected to differ.
         most_unlike = minima * unlike + 6 * math.sqrt(minima * unlike * (1 - unlike))
@@ -111,8 +111,8 @@ def _link_classes(docs: DataFrame, classes: DataFrame, width: int, percent: int,
 def _grouped(docs: DataFrame, width: int, percent: int, forest: Forest) -> DataFrame:
     """Each row's `key`, `n_shingles` and `component_id`."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = docs.select(document_key().alias("key"), sketch("text", width, forest.trees * forest.max_depth).alias("s"))
-    sketches = settle(sketched.select("key", "s.*"))
+    sketched = sketch("text", width, forest.trees * forest.max_depth).alias("sketch")
+    sketches = settle(docs.select(document_key().alias("key"), sketched).select("key", "sketch.*"))
     linkable = (F.col("n_shingles") > 0) & F.col("key.doc_id").isNotNull()
     first = sketches.where(linkable).groupBy("fingerprint").agg(F.min(F.struct("key", "signature")).alias("first"))
     classes = settle(first.select("fingerprint", "first.*"))

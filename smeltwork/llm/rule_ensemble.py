@@ -52,7 +52,7 @@ class RuleEnsemble:
     def describe(self) -> list[str]:
         """The rules in words, weightiest first."""
         return [
-            f"{weight:+.2f} if " + " and ".join(f"{name} {'>' if above else '<='} {cut:.4g}" for name, above, cut in rule)
+            f"{weight:+.2f} if " + " and ".join(f"{name} {'>' if up else '<='} {cut:.4g}" for name, up, cut in rule)
             for rule, weight in sorted(self.rules, key=lambda weighted: -abs(weighted[1]))
         ]
 

@@ -43,7 +43,8 @@ names(label, phrase) AS (
     VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
         ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
 ), places AS (
-    SELECT doc_id, label, unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
+    SELECT doc_id, label,
+        unnest(list_filter(range(len(words)), lambda i: words[i + 1:i + len(phrase)] = phrase)) AS place
     FROM texts JOIN names ON list_contains(words, phrase[1])
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,

@@ -108,4 +108,4 @@ def exact_top_k(
         found = found.groupBy("query_id", F.floor(F.col("branch") / fan_in).alias("branch")).agg(merged)
         shards = math.ceil(shards / fan_in)
     ranked = found.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return ranked.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.cost")).alias("score"))
+    return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.cost AS score")

@@ -79,7 +79,7 @@ class TemplateTree:
         return settle(shapes.where(F.size("shape") <= depth).union(moved.select(shapes.columns)))
 
     def learn(self, pages: DataFrame) -> DataFrame:
-        """For each `host` and `shape` of pages with a nullable boolean `bad`: its `template` and that one's `purity`."""
+        """For each `host` and `shape` of pages with a nullable boolean `bad`: its `template` and `purity`."""
         counts = F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
         shapes = settle(pages.groupBy("host", "shape").agg(*counts))
         bad, labelled, depth = shapes.agg(F.sum("bad"), F.sum("labelled"), F.max(F.size("shape"))).first()
@@ -128,4 +128,5 @@ def judge_urls(
     judged = measured_join(shaped.drop("bad"), tree.learn(shaped), ["host", "shape"])
     rule = _longest_rule(rules)
     verdict = F.coalesce(rule[1], F.when(F.col("purity") >= tree.max_purity, BLOCK).otherwise(ALLOW))
-    return judged.select("page_id", "host", "path", rule[0].alias("rule"), verdict.alias("verdict"), "template", "purity")
+    decided = judged.withColumns({"rule": rule[0], "verdict": verdict})
+    return decided.select("page_id", "host", "path", "rule", "verdict", "template", "purity")

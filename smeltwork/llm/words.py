@@ -57,6 +57,11 @@ class Words:
         """All words as a binary column."""
         return binaries(self.data[self.in_word], bounds_of(self.sizes))
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than `size` bytes, which is 8 at most, and their first `size` bytes as numbers."""
+        longer = np.flatnonzero(self.sizes > size)
+        return longer, octets(self.data)[self.starts[longer]] & _LOW_BYTES[size]
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word, which is the same in every block."""
         view = octets(self.data)

@@ -13,8 +13,8 @@ def spans_in(spark, texts):
 
 
 def test_names_count_only_whole_and_unbroken(spark, either_plan):
-    texts = ["MIT-license mit\nLICENSE", "gnu general free public license", "GNU General Public", "ÉMIT license", None, ""]
-    assert spans_in(spark, [*texts, f"{prose(0, 50_000)} CC BY-NC"]) == [
+    texts = ["MIT-license mit\nLICENSE", "gnu general free public license", "GNU General Public", "ÉMIT license"]
+    assert spans_in(spark, [*texts, None, "", f"{prose(0, 50_000)} CC BY-NC"]) == [
         [("mit", 0, 2, 1.0), ("mit", 2, 4, 1.0)],
         *[[]] * 5,
         [("cc-by", 50_000, 50_002, 1.0), ("cc-by-nc", 50_000, 50_003, 1.0)],

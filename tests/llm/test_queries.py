@@ -59,7 +59,8 @@ def test_a_classifier_is_right_on_documents_that_it_never_saw(result_on, data_ro
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "folds", "fold"), [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)]
+    ("query", "label", "folds", "fold"),
+    [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
 def test_held_out_labels_change_no_score(spark, tiny_dir, tmp_path, query, label, folds, fold):
     labels = pq.read_table(f"{tiny_dir}/labels.parquet")

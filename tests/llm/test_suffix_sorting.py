@@ -4,9 +4,8 @@ from hypothesis import strategies as st
 
 from smeltwork.llm.suffix_sorting import COVER, PERIOD, sort_bucket, suffix_array
 
-repetitive = st.lists(st.tuples(st.lists(st.sampled_from([0, 1, 255]), max_size=5), st.integers(1, 60)), max_size=5).map(
-    lambda runs: bytes(byte for unit, times in runs for byte in unit * times)
-)
+run = st.tuples(st.lists(st.sampled_from([0, 1, 255]), max_size=5), st.integers(1, 60))
+repetitive = st.lists(run, max_size=5).map(lambda runs: bytes(byte for unit, times in runs for byte in unit * times))
 
 
 def test_the_cover_has_every_difference():

@@ -59,7 +59,8 @@ def test_arguments_are_checked_at_every_depth(spark):
         ('{"places": []}', []),
         ({}, ["missing $.places"]),
         ([1], ["wrong_type $"]),
-        ({"places": [{"city": 1}, {}, 2]}, ["missing $.places[].city", "wrong_type $.places[]", "wrong_type $.places[].city"]),
+        ({"places": [{}, 2]}, ["missing $.places[].city", "wrong_type $.places[]"]),
+        ({"places": [{"city": "Oslo"}, {"city": 1}]}, ["wrong_type $.places[].city"]),
         ({"places": None, "days": "3"}, ["wrong_type $.days", "wrong_type $.places"]),
         ({"places": [], "days": 8, "unit": "0"}, ["not_allowed $.unit", "too_large $.days"]),
         ({"places": [], "days": 0.5, "Days": 1}, ["too_small $.days", "unexpected $.Days", "wrong_type $.days"]),

@@ -39,7 +39,8 @@ def test_document_labels_teach_it_to_find_the_offending_sentence(spark, model):
 
 def test_sentences_combine_by_noisy_or_and_length_alone_is_harmless(spark, model):
     texts = [None, "", ". ".join(sentences("long", 20_000)), "nitwit", "dümmling", "nitwit. dümmling"]
-    null, empty, long, one, other, both = (row.score for row in sorted(score_toxicity(documents(spark, texts), model).collect()))
+    judged = sorted(score_toxicity(documents(spark, texts), model).collect())
+    null, empty, long, one, other, both = (row.score for row in judged)
     assert null == empty == pytest.approx(long)
     assert 0 < empty < 0.05
     assert (1 - both) * (1 - empty) == pytest.approx((1 - one) * (1 - other))

@@ -120,5 +120,5 @@ def lasso(factor: np.ndarray, penalty: float) -> np.ndarray:
             unpenalized = slopes[j] + products[j] - correlations[j] @ slopes
             slopes[j] = unpenalized - min(max(unpenalized, -threshold), threshold)
         if not np.abs(slopes - before).max() > LASSO_TOLERANCE * np.abs(products).max():
-            break
-    return _with_intercept(factor, slopes * scales)
+            return _with_intercept(factor, slopes * scales)
+    raise RuntimeError(f"A lasso fit had not converged after {MAX_LASSO_SWEEPS} sweeps.")

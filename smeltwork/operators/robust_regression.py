@@ -6,7 +6,6 @@ all its steps there. Larger groups take theirs together, one distributed pass pe
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -24,8 +23,6 @@ from smeltwork.operators.partitioning import cached, materialize, measured_join
 from smeltwork.operators.regression import design_matrix, factorize, with_factor_columns
 from smeltwork.session import ROWS_PER_TASK
 
-log = logging.getLogger(__name__)
-
 # The search stops when a step promises less than this share of the loss.
 RELATIVE_GAIN = 1e-12
 MAX_STEPS = 500
@@ -91,6 +88,8 @@ def _fit_each_in_a_task(rows: DataFrame, by: Sequence[str], features: Sequence[s
             search = _advance(search, _summarize(np.column_stack([design, residuals, thresholds])))
             if not search.gain > RELATIVE_GAIN * search.loss:
                 break
+        else:
+            raise RuntimeError(f"A Huber fit had not converged after {MAX_STEPS} steps.")
         key = group.select(list(by)).slice(0, 1)
         return key.append_column("model", pa.array([search.model])).append_column("loss", pa.array([search.loss]))
 
@@ -120,7 +119,8 @@ def _fit_in_passes(rows: DataFrame, by: Sequence[str], features: Sequence[str],
             advanced = with_batch_columns(summaries.join(active, list(by)), advance, SEARCH_SCHEMA, ["n", "summary"])
             searches = materialize(advanced.unionByName(searches.where(~unfinished)).hint("rebalance"))
         else:
-            log.warning("Some Huber fits had not converged after %d steps.", MAX_STEPS)
+            if not searches.where(unfinished).isEmpty():
+                raise RuntimeError(f"A Huber fit had not converged after {MAX_STEPS} steps.")
     return searches.select(*by, "model", "loss")
 
 

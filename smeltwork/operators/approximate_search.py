@@ -3,23 +3,31 @@
 The corpus is grouped into cells, and a query is compared exactly with the rows of its nearest
 cells only. The number of cells grows with the corpus, and the number that a query visits is tuned
 on the data: it is the least that finds nearly all true neighbours of a few exactly searched queries.
+Small cells share a shelf, and a query travels once to each shelf, with the list of its cells there.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.operators.batches import from_matrix, with_batch_columns
-from smeltwork.operators.clustering import nearest_centre, seed_centres
-from smeltwork.operators.partitioning import materialize, top_per_group
+from smeltwork.operators.batches import Batch, from_matrix, packed, row_groups, with_batch_columns
+from smeltwork.operators.clustering import cell_sums, nearest_centre, seed_centres
+from smeltwork.operators.folding import add_up, fold_table
+from smeltwork.operators.partitioning import materialize
+from smeltwork.operators.reports import union_all
+from smeltwork.operators.scoring import Scorer
 from smeltwork.operators.search import MAX_SCORES_HELD, Search
 from smeltwork.operators.vectors import pick_rows, unit_embeddings
+from smeltwork.session import TILE_ROWS
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +37,26 @@ MAX_MEAN_CELL_ROWS = 4096
 MAX_CENTRES_PER_LEVEL = 2048
 TRAINING_ROWS_PER_CENTRE = 32
 TRAINING_ITERATIONS = 8
+REFINING_PASSES = 2
+
+
+def _left_over(vectors: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    rest = vectors.astype(np.float32)
+    for centres in levels:
+        rest = rest - centres[nearest_centre(rest, centres)]
+    return rest
+
+
+def _refined(corpus: DataFrame, levels: list[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """Move each centre of the next level to the mean of all rows that are nearest to it. Unused centres go."""
+
+    def reduce(vectors: np.ndarray) -> np.ndarray:
+        rest = _left_over(vectors, levels)
+        return np.column_stack(cell_sums(rest.astype(np.float64), nearest_centre(rest, centres), len(centres))).ravel()
+
+    totals = fold_table(corpus.select("embedding"), unit_embeddings, reduce, add_up).reshape(len(centres), -1)
+    totals = totals[totals[:, -1] > 0]
+    return (totals[:, :-1] / totals[:, -1:]).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -42,15 +70,17 @@ class Codebook:
 
     @classmethod
     def train(cls, corpus: DataFrame, key: str, total: int) -> Codebook:
-        """Learn enough cells for `total` rows from a bounded sample of them."""
+        """Learn enough cells for `total` rows. A bounded sample gives the start, and passes over all rows follow."""
         cells = max(math.sqrt(total), total / MAX_MEAN_CELL_ROWS, 2)
         depth = math.ceil(math.log(cells, MAX_CENTRES_PER_LEVEL))
         width = math.ceil(cells ** (1 / depth))
         sample = pick_rows(corpus.select(key, "embedding"), key, width * TRAINING_ROWS_PER_CENTRE, total)
-        rest, levels = unit_embeddings(sample.toArrow()).astype(np.float32), []
+        sample, levels = unit_embeddings(sample.toArrow()), []
         for _ in range(depth):
-            levels.append(seed_centres(rest, width, TRAINING_ITERATIONS))
-            rest = rest - levels[-1][nearest_centre(rest, levels[-1])]
+            centres = seed_centres(_left_over(sample, levels), width, TRAINING_ITERATIONS)
+            for _ in range(REFINING_PASSES):
+                centres = _refined(corpus, levels, centres)
+            levels.append(centres)
         return cls(levels)
 
     @property
@@ -80,12 +110,43 @@ class Codebook:
                 rest = rest[own, choice] - centres[centre]
         return cells
 
-    def route(self, df: DataFrame, count: int) -> DataFrame:
-        """A copy of each row for each of its `count` nearest cells, numbered in `cell`. The routes are stored."""
-        routed = with_batch_columns(
-            df, lambda batch: [from_matrix(self.nearest_cells(unit_embeddings(batch), count))], "cell array<bigint>"
-        )
-        return materialize(routed).withColumn("cell", F.explode("cell"))
+    def index(self, corpus: DataFrame, key: str, k: int) -> DataFrame:
+        """The rows with their `cell`. Ties go to the lower key, so a batch keeps only the first `k` equal vectors."""
+
+        def place(batch: Batch) -> list[np.ndarray]:
+            vectors = unit_embeddings(batch)
+            kinds = np.asarray(packed(vectors).dictionary_encode().indices)
+            order = np.lexsort((np.asarray(pc.rank(batch[key], "ascending")), kinds))
+            copy = np.empty_like(order)
+            copy[order] = np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order])
+            return [self.nearest_cells(vectors, 1)[:, 0], copy < k]
+
+        return with_batch_columns(corpus, place, "cell bigint, _may_hit boolean").where("_may_hit").drop("_may_hit")
+
+    def route(self, queries: DataFrame, count: int, shelves: int) -> DataFrame:
+        """A copy of each query for each `shelf` that holds some of its `count` nearest cells, with those `cells`."""
+
+        def nearest(batch: Batch) -> list[pa.Array]:
+            return [from_matrix(self.nearest_cells(unit_embeddings(batch), count))]
+
+        routes = materialize(with_batch_columns(queries, nearest, "cells array<bigint>"))
+        copies = routes.withColumn("shelf", F.explode(F.array_distinct(F.transform("cells", lambda c: c % shelves))))
+        return copies.withColumn("cells", F.filter("cells", lambda cell: cell % shelves == F.col("shelf")))
+
+
+def _prepare_visits(block: pa.Table) -> Callable[[Batch], np.ndarray]:
+    """Cosines of each query with the rows of its own cells only."""
+    vectors, members = unit_embeddings(block), list(row_groups(block.combine_chunks().to_batches()[0], ["cell"]))
+
+    def score(queries: Batch) -> np.ndarray:
+        asked, scores = unit_embeddings(queries), np.full((len(queries), len(block)), np.nan)
+        askers, cells = np.asarray(pc.list_parent_indices(queries["cells"])), np.asarray(queries["cells"].flatten())
+        for (cell,), rows in members:
+            visitors = askers[cells == cell]
+            scores[np.ix_(visitors, rows)] = asked[visitors] @ vectors[rows].T
+        return scores
+
+    return score
 
 
 def _cells_to_visit(
@@ -109,25 +170,25 @@ def approximate_top_k(
 ) -> DataFrame:
     """Each query's `k` hits with their true cosines, of which about the share `recall` are among its true best.
 
-    Both sides must hold usable embeddings only. A query whose cells hold too few rows is searched exactly.
+    Both sides must hold usable embeddings only, and are read several times, so costly ones should be stored. A query
+    whose cells hold too few rows visits more and more of them until it has its hits.
     """
     queries, corpus = search.pruned(queries, corpus)
-    # Equal vectors tie, and ties go to the lower key, so no later copy than the k-th can be a hit.
-    copies = corpus.withColumn("_vector", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
-    corpus = top_per_group(copies, ["_vector"], [F.asc(search.item_key)], k, "_copy").select(*corpus.columns)
-    queries, corpus = materialize(queries), materialize(corpus)
     total = corpus.count()
     if total <= k:
         return search.top_k(queries, corpus, k)
 
     codebook = Codebook.train(corpus, search.item_key, total)
-    index = codebook.route(corpus, 1)
+    shelves = min(math.ceil(2 * total / TILE_ROWS.of(corpus.sparkSession)), codebook.size)
+    index = materialize(codebook.index(corpus, search.item_key, k)).withColumn("shelf", F.col("cell") % shelves)
     visits = _cells_to_visit(search, codebook, queries, index, k, recall)
     log.info("Each query visits %d of %d cells.", min(visits, codebook.size), codebook.size)
-    hits = materialize(replace(search, within="cell").top_k(codebook.route(queries, visits), index, k))
-
-    served = hits.where(F.col("hit_rank") == k).select(search.query_key)
-    if served.count() == queries.count():
-        return hits
-    exact = search.top_k(queries.join(served, search.query_key, "left_anti"), corpus, k)
-    return hits.join(served, search.query_key, "left_semi").unionByName(exact)
+    scorer = Scorer(_prepare_visits, ("embedding", "cells"), ("embedding", "cell"))
+    visiting, found = replace(search, within="shelf", scorer=scorer), []
+    while True:
+        hits = materialize(visiting.top_k(codebook.route(queries, visits, shelves), index, k))
+        served = hits.where(F.col("hit_rank") == k).select(search.query_key)
+        if visits >= codebook.size or served.count() == queries.count():
+            return union_all([hits, *found])
+        found.append(hits.join(served, search.query_key, "left_semi"))
+        queries, visits = materialize(queries.join(served, search.query_key, "left_anti")), 4 * visits

@@ -26,7 +26,8 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmax(vectors @ centres.T - np.square(centres).sum(axis=1) / 2, axis=1)
 
 
-def _cell_sums(vectors: np.ndarray, cells: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def cell_sums(vectors: np.ndarray, cells: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the number of the vectors in each of `k` cells."""
     counts = np.bincount(cells, minlength=k)
     members = np.split(vectors[np.argsort(cells, kind="stable")], counts.cumsum()[:-1])
     return np.array([cell.sum(axis=0) for cell in members]), counts
@@ -40,7 +41,7 @@ def seed_centres(sample: np.ndarray, k: int, iterations: int = SEED_ITERATIONS)
         before, cells = cells, nearest_centre(sample, centres)
         if np.array_equal(before, cells):
             break
-        sums, counts = _cell_sums(sample, cells, len(centres))
+        sums, counts = cell_sums(sample, cells, len(centres))
         means = (sums[counts > 0] / counts[counts > 0, None]).astype(sample.dtype)
         if len(means) < k:
             distances = np.square(sample - centres[cells]).sum(axis=1)
@@ -75,7 +76,7 @@ def _measure_cells(df: DataFrame, centres: np.ndarray, before: np.ndarray) -> li
 
     def reduce(vectors: np.ndarray) -> np.ndarray:
         cells = nearest_centre(vectors, centres)
-        sums, counts = _cell_sums(vectors, cells, k)
+        sums, counts = cell_sums(vectors, cells, k)
         moved = np.count_nonzero(cells != nearest_centre(vectors, before))
         distances = np.square(vectors - centres[cells]).sum(axis=1)
         return np.r_[sums.ravel(), counts, moved, distances.max(), vectors[distances.argmax()]]

@@ -66,6 +66,23 @@ def test_queries_whose_cells_are_too_small_get_a_full_list(spark, tiny_dir):
     assert rows(hits.groupBy("question_id").count()) == rows(asks.select("question_id", F.lit(12)))
 
 
+def test_unclustered_vectors_are_searched_well_too(spark):
+    asks, chunks = (pd.DataFrame(each) for each in np.split(np.random.default_rng(0).normal(size=(1900, 384)), [400]))
+    frames = [
+        spark.createDataFrame(list(enumerate(each.to_numpy().tolist())), f"{key} long, embedding array<double>")
+        for key, each in (("ask_id", asks), ("chunk_id", chunks))
+    ]
+    hits = approximate_search.approximate_top_k(Search("ask_id"), *frames, 5)
+    assert_nearly_best(hits, unit(asks) @ unit(chunks).T, 5)
+
+
+def test_a_row_outside_the_starting_sample_moves_the_centres(spark, monkeypatch):
+    monkeypatch.setattr(approximate_search, "pick_rows", lambda rows, *_: rows.where("id < 50"))
+    corpus = spark.range(100).selectExpr("id", "array(cos(id), sin(id), if(id = 99, 9D, 0D)) AS embedding")
+    (centres,) = approximate_search.Codebook.train(corpus, "id", 100).levels
+    assert np.count_nonzero(centres[:, 2]) == 1
+
+
 def test_related_documents_are_nearly_the_nearest(spark, folder):
     means = unit_vectors(folder, "chunk_vectors", "filename").groupby("filename").mean()
     centres = unit(means[means.any(axis=1)])

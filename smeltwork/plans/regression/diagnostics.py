@@ -32,6 +32,10 @@ INPUT_FEATURES = {**{name: (name,) for name in MEASURES}, "edu": EDU_FLAGS, "sex
 # Above this leverage a row alone decides its fitted value.
 MAX_LEVERAGE = 0.999999
 MIN_BOOTSTRAP_ROWS = 31
+MIN_NOISE_TEST_ROWS = 21
+MIN_NOISE_VARIANCE = 1e-6
+# Below this excess kurtosis all residuals have one size, and there is no spread to explain.
+EQUAL_SQUARES_KURTOSIS = -1.999999
 
 
 def influence(gold: DataFrame) -> DataFrame:
@@ -49,6 +53,33 @@ def influence(gold: DataFrame) -> DataFrame:
     )
 
 
+def check_noise(gold: DataFrame) -> DataFrame:
+    """Per dataset, the residuals' skewness and excess kurtosis, and the Jarque-Bera and Koenker statistics.
+
+    The first statistic grows if the noise is not normal, and the second if its spread depends on the features.
+    All four are null for a small dataset or an exact fit.
+    """
+    models = regression.grouped_ols(gold, ["t"], TARGET, FEATURES).select("t", "coefficients")
+    residual = F.col(TARGET) - regression.prediction(FEATURES)
+    rows = lookup_join(gold, models, ["t"]).withColumns({"residual": residual, "square": residual * residual})
+
+    def describe(factor: np.ndarray) -> tuple:
+        n, residuals, squares = round(factor[0, 0] ** 2), factor[:, -2], factor[:, -1]
+        variance = residuals @ residuals / n
+        if n < MIN_NOISE_TEST_ROWS or variance < MIN_NOISE_VARIANCE:
+            return (None,) * 4
+        skewness, excess = residuals @ squares / n / variance**1.5, squares @ squares / n / variance**2 - 3
+        spread = None
+        if excess >= EQUAL_SQUARES_KURTOSIS:
+            unexplained = factors.least_squares(factor, range(len(FEATURES) + 1)).sse
+            spread = n * (1 - unexplained / factors.centred_lengths(factor)[-1] ** 2)
+        return skewness, excess, n * (skewness**2 / 6 + excess**2 / 24), spread
+
+    schema = "skewness double, excess_kurtosis double, normality_stat double, spread_stat double"
+    factored = regression.factorize(rows, ["t"], [*FEATURES, "residual"], "square")
+    return regression.with_factor_columns(factored, describe, schema).withColumnRenamed("n", "n_gold")
+
+
 def ablate_inputs(gold: DataFrame) -> DataFrame:
     """Each dataset's error with all inputs, and refitted without each of them. All fits share one pass."""
     remaining = {

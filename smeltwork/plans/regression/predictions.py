@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +17,6 @@ from smeltwork.operators.regression import design_matrix, factorize, grouped_ols
 from smeltwork.plans.tabular.records import FEATURES, IDENTIFIED_FEATURES, TARGET, clean, encode_categories
 from smeltwork.sources.store import Store, Table
 
-log = logging.getLogger(__name__)
-
 MODELS = Table("dataset_models", "One linear model per dataset, with its coefficients by feature name", "gold")
 FOLDS = 5
 RIDGE_PENALTY_EXPONENTS = (-4, -3, -2, -1, 0)
@@ -117,7 +114,7 @@ def compare_with_quadratic(gold: DataFrame) -> DataFrame:
     models = linear.coefficients, factors.ridge(train, 1 / n_train)
     for test, n_test in tests:
         errors = (factors.squared_error(test, model) / n_test for model in models)
-        log.info("Held-out mean squared error: linear %.4f, nonlinear %.4f.", *errors)
+        print("Held-out mean squared error: linear {:.4f}, nonlinear {:.4f}.".format(*errors))
 
     predicted = with_batch_columns(
         held_out, lambda batch: np.array(models) @ expand(batch).T, "linear_y double, nonlinear_y double", features

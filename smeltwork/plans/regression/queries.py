@@ -84,6 +84,11 @@ def next_period_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.backtest(_gold(spark, data_dir))
 
 
+def noise_assumption_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test per dataset whether the noise is normal and equally spread, so that one variance describes it."""
+    return diagnostics.check_noise(_gold(spark, data_dir))
+
+
 def structural_break(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the linear relation changes between neighbouring periods."""
     return timeline.chow_tests(_gold(spark, data_dir))

@@ -61,3 +61,16 @@ CHOW_TESTS = f"""
         CASE WHEN df_between <> 0 AND df_within <> 0 AND sse_apart >= 1e-6
             THEN (sse - sse_apart) / df_between / (sse_apart / df_within) END AS f_stat
     FROM apart JOIN {fits("together", "later_t")} USING (later_t)"""
+
+_SQUARED = f"(SELECT t, {', '.join(FEATURES)}, residual ** 2 AS y FROM residuals)"
+
+NOISE_TESTS = f"""
+    WITH residuals AS MATERIALIZED (SELECT * FROM {fitted_rows(GOLD, "t")}),
+    moments AS (
+        SELECT t, count(*) AS n_gold, CASE WHEN n_gold > 20 AND avg(residual ** 2) >= 1e-6 THEN avg(residual ** 2) END
+            AS m2, avg(residual ** 3) / m2 ** 1.5 AS skewness, avg(residual ** 4) / m2 ** 2 - 3 AS excess_kurtosis
+        FROM residuals GROUP BY t)
+    SELECT t, n_gold, skewness, excess_kurtosis,
+        n_gold * (skewness ** 2 / 6 + excess_kurtosis ** 2 / 24) AS normality_stat,
+        CASE WHEN excess_kurtosis >= -1.999999 THEN n_gold - sse / variance END AS spread_stat
+    FROM moments JOIN {fits(_SQUARED, "t")} USING (t)"""

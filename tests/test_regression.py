@@ -247,14 +247,13 @@ def test_nonlinear_model_keeps_up_on_linear_data(spark, folder, gold):
     assert nonlinear <= linear + 0.2 * found.y.var(ddof=0)
 
 
-def test_nonlinear_model_finds_a_curve_without_seeing_held_out_targets(spark, caplog):
+def test_nonlinear_model_finds_a_curve_without_seeing_held_out_targets(spark, capsys):
     plain = gold_rows(samples.frame(spark, "person_records", [samples.measurement(i) for i in range(1500)]))
     curved = plain.withColumn("y", F.expr("y + pow(age - 40, 2) / 20 + sex_m * weight / 5"))
-    with caplog.at_level("INFO", "smeltwork"):
-        found = predictions.compare_with_quadratic(curved)
+    found = predictions.compare_with_quadratic(curved)
     linear, nonlinear = found.selectExpr("avg(pow(linear_y - y, 2))", "avg(pow(nonlinear_y - y, 2))").first()
     assert nonlinear < 1.5 < 50 < linear
-    assert f"linear {linear:.4f}, nonlinear {nonlinear:.4f}" in caplog.text
+    assert f"linear {linear:.4f}, nonlinear {nonlinear:.4f}" in capsys.readouterr().out
 
     scrambled = curved.withColumn("y", F.expr("if(record_id % 5 = 0, -y, y)"))
     assert_same_frames(predictions.compare_with_quadratic(scrambled).drop("y"), found.drop("y"))

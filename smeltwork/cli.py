@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from smeltwork.functions.draws import DEFAULT_SEED
 from smeltwork.functions.text import ChunkShape
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, pretrained_encoder
-from smeltwork.plans.documents.layers import GOLD_EMBEDDINGS, embed_papers
+from smeltwork.plans.documents.layers import embed_papers
 from smeltwork.plans.retrieval.passages import HITS
-from smeltwork.plans.retrieval.text_search import answer_questions
+from smeltwork.plans.retrieval.text_search import search_library
 from smeltwork.plans.tabular import synthetic
+from smeltwork.plans.tabular.inferred import refine_inferred
 from smeltwork.plans.tabular.records import EXPORTED_LAYOUT, LAYOUT, USUAL_HEIGHTS, HeightBounds
 from smeltwork.plans.tabular.workflow import refine_datasets
 from smeltwork.session import build_session
@@ -43,8 +44,11 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refine a folder of CSV datasets into bronze, silver and gold tables and their statistics."""
-    layout = EXPORTED_LAYOUT if args.exported else LAYOUT
-    refine_datasets(_store(spark, args), Landing(spark, args.folder), layout, HeightBounds(*args.heights))
+    store, landing, heights = _store(spark, args), Landing(spark, args.folder), HeightBounds(*args.heights)
+    if args.infer_columns:
+        refine_inferred(store, landing, heights, args.per_dataset, exports=True)
+    else:
+        refine_datasets(store, landing, EXPORTED_LAYOUT, heights, args.per_dataset)
 
 
 def embed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +60,7 @@ def embed(spark: SparkSession, args: argparse.Namespace) -> None:
 def ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the stored passages that answer some questions best."""
     questions = spark.createDataFrame(list(enumerate(args.questions, 1)), "question_id bigint, question_text string")
-    hits = answer_questions(questions, _store(spark, args).read(GOLD_EMBEDDINGS), _encoder(args), args.hits)
+    hits = search_library(_store(spark, args), questions, _encoder(args), args.hits)
     for question_id, rank, chunk_id, text, score in sorted(hits.collect()):
         print(f"\n{args.questions[question_id - 1]} #{rank}: {chunk_id} ({score:.3f})\n{textwrap.fill(text, 100)}")
 
@@ -81,7 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     option([generate], "--periods", type=int, default=synthetic.PERIODS, help="the number of datasets")
     option([generate], "--rows", type=int, nargs=2, default=synthetic.ROWS_PER_PERIOD, metavar=("MIN", "MAX"))
     option([generate], "--seed", type=int, default=DEFAULT_SEED)
-    option([refine], "--exported", action="store_true", help="read t=<number> folders, as `generate` writes them")
+    option([refine], "--infer-columns", action="store_true", help="load and fit whatever columns the files have")
+    option([refine], "--per-dataset", action="store_true", help="also offer tables such as bronze_7 and gold_7")
     option([refine], "--heights", type=int, nargs=2, default=USUAL_HEIGHTS, metavar=("MIN", "MAX"))
     option([embed], "--decoder", choices=DECODERS, default="plain")
     option([embed], "--chunk-size", type=int, default=ChunkShape.size)

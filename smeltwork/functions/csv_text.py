@@ -1,4 +1,4 @@
-"""Lines and fields of CSV text in which no field spans lines."""
+"""Lines and fields of CSV text."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def first_line(text: Column) -> Column:
     return F.regexp_replace(F.substring_index(text, "\n", 1), rf"\A{BYTE_ORDER_MARK}|\r\z", "")
 
 
+def split_records(text: Column) -> Column:
+    """The non-empty records of well-formed CSV text, in which a quoted field may hold line feeds."""
+    return F.regexp_extract_all(text, F.lit(r'(?:"[^"]*+"|[^"\n]++|")++'), 0)
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, unquoted. Empty fields are kept and nothing is trimmed."""
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched, chain
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,24 +21,49 @@ from smeltwork.operators.batches import from_matrix, unit_rows
 
 # Gives a matrix with one row per text.
 Encode = Callable[[Sequence[str]], np.ndarray]
-# Is called once in each task, and may load a model before it returns the function that encodes.
-Encoder = Callable[[], Encode]
 
 BATCH_SIZE = 64
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 CACHED_WORDS = 1 << 18
 
 
-def hashing_encoder(dim: int = EMBEDDING_DIM) -> Encoder:
+@dataclass(frozen=True)
+class Encoder:
+    """A way to encode texts. Vectors may be compared only if their encoders have the same `name`.
+
+    Each task calls the encoder once, which runs `load` and gives the function that encodes.
+    """
+
+    name: str
+    load: Callable[[], Encode] = field(repr=False)
+
+    def __call__(self) -> Encode:
+        return self.load()
+
+
+def _once_per_worker(name: str, load: Callable[[], Encode]) -> Encoder:
+    """An encoder whose model stays loaded between the tasks of a Python worker."""
+
+    def load_or_reuse() -> Encode:
+        # Tasks bring their own copy of this module's variables, so the models are kept in a module of the worker's.
+        loaded = vars(sys.modules.setdefault("smeltwork_models", ModuleType("smeltwork_models")))
+        if name not in loaded:
+            loaded[name] = load()
+        return loaded[name]
+
+    return Encoder(name, load_or_reuse)
+
+
+def hashing_encoder(dim: int = EMBEDDING_DIM, algorithm: str = "md5") -> Encoder:
     """An encoder that needs no model. It measures shared words, not shared meaning.
 
-    The first eight hex digits of a word's MD5 pick a position. An even ninth digit adds 1 there, an odd one -1.
+    The first eight hex digits of a word's digest pick a position. An even ninth digit adds 1 there, an odd one -1.
     """
 
     def load() -> Encode:
         @lru_cache(CACHED_WORDS)
         def signed_position(word: str) -> int:
-            digest = hashlib.md5(word.encode(), usedforsecurity=False).hexdigest()
+            digest = hashlib.new(algorithm, word.encode(), usedforsecurity=False).hexdigest()
             return int(digest[:8], 16) % dim * 2 + int(digest[8], 16) % 2
 
         def encode(texts: Sequence[str]) -> np.ndarray:
@@ -47,22 +75,40 @@ def hashing_encoder(dim: int = EMBEDDING_DIM) -> Encoder:
 
         return encode
 
-    return load
+    return Encoder(f"hashing:{algorithm}:{dim}", load)
 
 
 HASHING_ENCODER = hashing_encoder()
 
 
 def sentence_transformer_encoder(model: str = SENTENCE_MODEL) -> Encoder:
-    """A pretrained model by name or path. It needs the optional sentence-transformers package on the executors."""
+    """A pretrained model by name or path. It needs the optional sentence-transformers package on the executors.
+
+    The model would cut a long text short. Such a text is halved until its parts fit, and their vectors are pooled.
+    """
 
     def load() -> Encode:
         from sentence_transformers import SentenceTransformer
 
         transformer = SentenceTransformer(model)
-        return lambda texts: transformer.encode(list(texts), batch_size=len(texts), show_progress_bar=False)
 
-    return load
+        def windows(text: str) -> list[tuple[str, int]]:
+            tokens = len(transformer.tokenizer(text, truncation=False, verbose=False)["input_ids"])
+            if tokens <= transformer.max_seq_length or len(text) < 2:
+                return [(text, tokens)]
+            space = text.rfind(" ", len(text) // 4 + 1, len(text) // 2 + 1)
+            middle = space if space > 0 else len(text) // 2
+            return windows(text[:middle]) + windows(text[middle:])
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            split = list(map(windows, texts))
+            parts, tokens = zip(*chain.from_iterable(split))
+            vectors = transformer.encode(list(parts), batch_size=len(texts), show_progress_bar=False)
+            return np.add.reduceat(vectors * np.array(tokens)[:, None], np.cumsum([0, *map(len, split[:-1])]))
+
+        return encode
+
+    return _once_per_worker(f"sentence-transformers:{model}", load)
 
 
 def onnx_encoder(model: str, max_tokens: int = 256) -> Encoder:
@@ -98,7 +144,7 @@ def onnx_encoder(model: str, max_tokens: int = 256) -> Encoder:
 
         return encode
 
-    return load
+    return _once_per_worker(f"onnx:{model}:{max_tokens}", load)
 
 
 def pretrained_encoder(model: str) -> Encoder:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.numbers import round_half_even
 from smeltwork.operators import factors
-from smeltwork.operators.batches import Batch, to_matrix, with_batch_columns
+from smeltwork.operators.batches import Batch, packed, to_matrix, with_batch_columns
 from smeltwork.operators.cleaning import drop_missing
 from smeltwork.operators.folding import fold_rows, merge_summaries
 
@@ -38,6 +38,34 @@ def factorize(
     return fold_rows(rows, by, read, factors.compress, factors.merge)
 
 
+def count_and_factorize(
+    df: DataFrame, by: Sequence[str], features: Sequence[str], target: str, fitted: Column, **counted: Column
+) -> DataFrame:
+    """`factorize` the rows where `fitted` holds, and in the same pass count those where each of `counted` holds.
+
+    A group without a fitted row has an `n` of 0 and a factor of zeros.
+    """
+    tests = {**counted, "n": fitted}
+    flags = [F.coalesce(test, F.lit(False)).alias(f"_{name}") for name, test in tests.items()]
+    values = [F.when(fitted, F.col(name)).otherwise(0).alias(name) for name in [*features, target]]
+    rows = df.select(*by, *flags, *values)
+    columns, width = rows.columns[len(by) :], len(tests)
+
+    # The last flag doubles as the design's column of ones, so that the other rows are all zeros and change nothing.
+    def reduce(matrix: np.ndarray) -> np.ndarray:
+        return np.r_[matrix[:, :width].sum(axis=0), factors.compress(matrix[:, width - 1 :])]
+
+    def merge(summaries: np.ndarray) -> np.ndarray:
+        return np.r_[summaries[:, :width].sum(axis=0), factors.merge(summaries[:, width:])]
+
+    def unpack(batch: Batch) -> list:
+        summaries = to_matrix(batch["summary"])
+        return [*summaries[:, :width].astype(np.int64).T, packed(summaries[:, width:])]
+
+    folded = fold_rows(rows, by, lambda batch: design_matrix(batch, columns)[:, 1:], reduce, merge)
+    return with_batch_columns(folded, unpack, "".join(f"{name} bigint, " for name in tests) + "summary binary")
+
+
 def merge_factors(factored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The factors of coarser groups, without another look at the rows."""
     return merge_summaries(factored, by, factors.merge)

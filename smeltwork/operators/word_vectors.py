@@ -1,124 +1,125 @@
 """An encoder learnt from the corpus itself, by latent semantic analysis.
 
-Words that occur in similar passages get similar vectors. The vectors span the leading directions
-of the passage-by-word matrix, found by subspace iteration: each iteration is one pass in which
-every task multiplies its own passages, and only a vocabulary-sized sum is exchanged.
+Every term, however rare, is hashed to one of a fixed number of slots, so there is no vocabulary to fall out of. Slots
+that occur in similar passages get similar vectors. The vectors span the leading directions of the passage-by-slot
+matrix, found by subspace iteration: each iteration is one pass in which every task multiplies its own passages, and
+only a sum of bounded size is exchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import hashlib
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smeltwork.functions.draws import DEFAULT_SEED
-from smeltwork.operators.batches import from_matrix, to_matrix, unit_rows
-from smeltwork.operators.encoders import Encode, Encoder, hashing_encoder
+from smeltwork.operators.batches import Batch, from_matrix, to_matrix, unit_rows
+from smeltwork.operators.encoders import Encoder
 from smeltwork.operators.folding import add_up, fold_table
-from smeltwork.operators.terms import postings, term_statistics
+from smeltwork.operators.terms import postings
 
-# The model is this many words by this many dimensions at most, whatever the size of the corpus.
-VOCABULARY_SIZE = 50_000
+SLOTS = 1 << 16
 DIMENSIONS = 64
 ITERATIONS = 3
 # Iterating on some more directions than are kept makes the kept ones converge faster.
 SPARE_DIMENSIONS = 16
-# A word that stands in a single text links it to no other.
-MIN_TEXTS_PER_WORD = 2
-# So few texts share so few words that their part of the matrix is cheap to hold densely.
+# So few texts share so few slots that their part of the matrix is cheap to hold densely.
 TEXTS_PER_PART = 32
 
 
-def _weighted_parts(texts: Sequence[str], index: Mapping[str, int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a few texts at a time, the numbers of their known words and each word's damped count in each text."""
+def _weighted_parts(texts: Sequence[str], slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time: the places in `slots` of their terms, and each one's damped count in each text.
+
+    A text that has only punctuation is its own single term.
+    """
     found = postings(pa.array(texts, pa.string()))
-    words = np.fromiter(map(index.get, np.asarray(found.terms), repeat(-1)), dtype=np.int64)[found.codes]
-    known = np.flatnonzero(words >= 0)
-    known = known[np.argsort(found.rows[known])]
+    bare = [row for row in np.setdiff1d(np.arange(len(texts)), found.rows) if (texts[row] or "").strip()]
+    terms = [*found.terms.to_pylist(), *(texts[row].strip() for row in bare)]
+    place_of = np.full(SLOTS, -1)
+    place_of[slots] = np.arange(len(slots))
+    places = place_of[[zlib.crc32(term.encode()) % SLOTS for term in terms]]
+    places = np.r_[places[found.codes], places[len(found.terms) :]]
+    rows, counts = np.r_[found.rows, bare].astype(np.int64), np.r_[found.counts, np.ones(len(bare))]
+    known = np.flatnonzero(places >= 0)
+    known = known[np.argsort(rows[known])]
     firsts = np.arange(0, len(texts), TEXTS_PER_PART)
-    for first, part in zip(firsts, np.split(known, np.searchsorted(found.rows[known], firsts[1:]))):
-        present, columns = np.unique(words[part], return_inverse=True)
+    for first, part in zip(firsts, np.split(known, np.searchsorted(rows[known], firsts[1:]))):
+        present, columns = np.unique(places[part], return_inverse=True)
         weights = np.zeros((min(TEXTS_PER_PART, len(texts) - first), len(present)))
-        weights[found.rows[part] - first, columns] = np.sqrt(found.counts[part])
+        np.add.at(weights, (rows[part] - first, columns), np.sqrt(counts[part]))
         yield present, weights
 
 
-def _numbered(terms: Sequence[str]) -> dict[str, int]:
-    return {term: number for number, term in enumerate(terms)}
-
-
 @dataclass(frozen=True)
 class WordVectors:
-    """A vocabulary with one row of `vectors` per term."""
+    """The slots that the corpus uses, with one row of `vectors` each."""
 
-    terms: list[str]
+    slots: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> WordVectors:
         """The model that `to_frame` gave."""
-        table = frame.toArrow()
-        return cls(table["term"].to_pylist(), to_matrix(table["vector"]) if len(table) else np.zeros((0, DIMENSIONS)))
+        table = frame.toArrow().sort_by("slot")
+        return cls(table["slot"].to_numpy(), to_matrix(table["vector"]) if len(table) else np.zeros((0, DIMENSIONS)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row of `term` and `vector` per word."""
-        terms = pa.array(self.terms, pa.string())
-        return spark.createDataFrame(pa.table({"term": terms, "vector": from_matrix(self.vectors)}))
+        """One row of `slot` and `vector` each."""
+        return spark.createDataFrame(pa.table({"slot": self.slots, "vector": from_matrix(self.vectors)}))
 
     def encoder(self) -> Encoder:
-        """Encode a text as the weighted sum of its words' vectors; one without a known word is hashed instead."""
+        """Encode a text as the weighted sum of its terms' vectors. A slot that the corpus never used adds nothing."""
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            parts = _weighted_parts(texts, self.slots)
+            return np.vstack([weights @ self.vectors[present] for present, weights in parts])
+
+        return Encoder(f"learnt:{hashlib.sha256(self.vectors.tobytes()).hexdigest()[:16]}", lambda: encode)
 
-        def load() -> Encode:
-            index, hashed = _numbered(self.terms), hashing_encoder(self.vectors.shape[1])()
 
-            def encode(texts: Sequence[str]) -> np.ndarray:
-                parts = _weighted_parts(texts, index)
-                vectors = np.vstack([weights @ self.vectors[present] for present, weights in parts])
-                for row in np.flatnonzero(~vectors.any(axis=1)):
-                    vectors[row] = hashed(["".join(texts[row].split())])
-                return vectors
+def _texts(batch: Batch) -> np.ndarray:
+    return np.asarray(batch[0])
 
-            return encode
 
-        return load
+def _count_texts(texts: np.ndarray) -> np.ndarray:
+    """The number of texts that use each slot, and then of all texts."""
+    counts = np.zeros(SLOTS)
+    for present, weights in _weighted_parts(texts, np.arange(SLOTS)):
+        counts[present] += np.count_nonzero(weights, axis=0)
+    return np.append(counts, len(texts))
 
 
-def _multiply(texts: DataFrame, index: Mapping[str, int], rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """`A.T @ A @ basis`, where a row of A holds a text's weighted words at length 1."""
+def _multiply(texts: DataFrame, slots: np.ndarray, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """`A.T @ A @ basis`, where a row of A holds a text's weighted slots at length 1."""
 
     def reduce(some_texts: np.ndarray) -> np.ndarray:
         product = np.zeros_like(basis)
-        for present, weights in _weighted_parts(some_texts, index):
+        for present, weights in _weighted_parts(some_texts, slots):
             rows = unit_rows(weights * rarity[present])
             product[present] += rows.T @ (rows @ basis[present])
         return product.ravel()
 
-    return fold_table(texts, lambda batch: np.asarray(batch[0]), reduce, add_up).reshape(basis.shape)
+    return fold_table(texts, _texts, reduce, add_up).reshape(basis.shape)
 
 
 def train_word_vectors(
-    df: DataFrame,
-    column: str = "chunk_text",
-    dimensions: int = DIMENSIONS,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    seed: int = DEFAULT_SEED,
+    df: DataFrame, column: str = "chunk_text", dimensions: int = DIMENSIONS, seed: int = DEFAULT_SEED
 ) -> WordVectors:
-    """Learn vectors for the commonest words from every text of a column. Pass stored texts; they are read often."""
-    corpus = term_statistics(df, column)
-    shared = corpus.terms.where(F.col("n_texts") >= MIN_TEXTS_PER_WORD)
-    vocabulary = shared.orderBy(F.desc("n_texts"), "term").limit(vocabulary_size).toArrow()
-    terms = vocabulary["term"].to_pylist()
-    vectors = np.zeros((len(terms), dimensions))
-    if terms:
-        rarity = np.log((corpus.n_texts + 1) / vocabulary["n_texts"].to_numpy())
-        basis = np.random.default_rng(seed).standard_normal((len(terms), dimensions + SPARE_DIMENSIONS))
+    """Learn vectors from every term of every text of a column. Pass stored texts; they are read several times."""
+    texts = df.select(column)
+    counts = fold_table(texts, _texts, _count_texts, add_up)
+    slots = np.flatnonzero([] if counts is None else counts[:-1])
+    vectors = np.zeros((len(slots), dimensions))
+    if len(slots):
+        rarity = np.log((counts[-1] + 1) / counts[slots])
+        basis = np.random.default_rng(seed).standard_normal((len(slots), dimensions + SPARE_DIMENSIONS))
         for _ in range(ITERATIONS):
-            basis, triangle = np.linalg.qr(_multiply(df.select(column), _numbered(terms), rarity, basis))
+            basis, triangle = np.linalg.qr(_multiply(texts, slots, rarity, basis))
         leading = basis @ np.linalg.svd(triangle).U[:, :dimensions]
         vectors[:, : leading.shape[1]] = leading * rarity[:, None]
-    return WordVectors(terms, vectors)
+    return WordVectors(slots, vectors)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from smeltwork.operators.partitioning import cached, spread
 from smeltwork.operators.reports import preview
 from smeltwork.operators.word_vectors import WordVectors, train_word_vectors
 from smeltwork.plans.stages import Stage, resume
-from smeltwork.sources.landing import Landing, many_small_files
+from smeltwork.sources.landing import Landing
 from smeltwork.sources.pdf_files import Decoder, decode_plain_pdf, document_scan, page_extract
 from smeltwork.sources.store import Store, Table, clustered
 
@@ -26,7 +27,7 @@ DAMAGED_FILES = Table("damaged_files", "PDFs that could not be decoded, with the
 BRONZE_PAGES = Table("bronze_pages", "The text of every non-blank page", "bronze")
 SILVER_CHUNKS = Table("silver_chunks", "Overlapping windows of words, which never cross a page", "silver")
 GOLD_EMBEDDINGS = Table("gold_embeddings", "Every chunk with its unit-length vector", "gold")
-WORD_VECTORS = Table("word_vectors", "The vocabulary of the encoder that was learnt from the chunks", "gold")
+WORD_VECTORS = Table("word_vectors", "The vectors of the encoder that was learnt from the chunks", "gold")
 PAGE_COLUMNS = ("filename", "page_number", "total_pages", "raw_text")
 PREVIEW_COLUMNS = ("chunk_id", "filename", "page_number", "word_count")
 
@@ -40,7 +41,7 @@ def load_pages(
     store: Store, landing: Landing, decoder: Decoder = decode_plain_pdf, keep_bibliographies: bool = True
 ) -> DataFrame:
     """Store the non-blank pages of a folder's PDFs with one ingestion time. Damaged files are recorded, not fatal."""
-    with many_small_files(store.spark), cached(page_extract(document_scan(landing), decoder)) as extracted:
+    with cached(page_extract(document_scan(landing), decoder)) as extracted:
         damaged = store.write(DAMAGED_FILES, clustered(damaged_files(extracted))).count()
         if damaged:
             log.warning("%d files are damaged; see %s.%s.", damaged, store.namespace, DAMAGED_FILES.name)
@@ -62,15 +63,31 @@ def build_chunk_layers(
     return write_chunks(store, load_pages(store, landing, decoder), shape)
 
 
-def build_embeddings(store: Store, encoder: Encoder = HASHING_ENCODER) -> DataFrame:
-    """Store the stored chunks with their vectors, report the dimension and show a few rows."""
-    stored = store.write(GOLD_EMBEDDINGS, embed_text(store.read(SILVER_CHUNKS), encoder))
+def _write_embeddings(store: Store, chunks: DataFrame, encoder: Encoder) -> DataFrame:
+    stored = store.write(GOLD_EMBEDDINGS, embed_text(chunks, encoder), encoder=encoder.name)
     for (dimension,) in stored.select(F.size("embedding")).take(1):
-        log.info("The embeddings have %d dimensions.", dimension)
+        print(f"The embeddings have {dimension} dimensions and come from {encoder.name}.")
     preview(stored, PREVIEW_COLUMNS).show(truncate=False)
     return stored
 
 
+def build_embeddings(store: Store, encoder: Encoder = HASHING_ENCODER) -> DataFrame:
+    """Store the stored chunks with their vectors and the encoder's name, report the dimension and show a few rows."""
+    return _write_embeddings(store, store.read(SILVER_CHUNKS), encoder)
+
+
+def migrate_embeddings(store: Store, encoder: Encoder) -> DataFrame:
+    """Move the embedding table to another encoder. Until all new vectors are stored, it keeps the old ones."""
+    return _write_embeddings(store, store.read(GOLD_EMBEDDINGS), encoder)
+
+
+def require_encoder(store: Store, table: Table, encoder: Encoder) -> None:
+    """Refuse an encoder other than the one that made a table's vectors, even if their dimensions agree."""
+    recorded = store.note(table).get("encoder", encoder.name)
+    if recorded != encoder.name:
+        raise ValueError(f"The vectors of {store.namespace}.{table.name} come from {recorded}, not {encoder.name}.")
+
+
 def learn_encoder(store: Store) -> Encoder:
     """Learn word vectors from the stored chunks, and store them so that questions can be encoded alike."""
     model = train_word_vectors(store.read(SILVER_CHUNKS))
@@ -92,12 +109,12 @@ def embed_papers(
 ) -> list[str]:
     """Build pages without bibliographies, chunks and embeddings, and return the names of the tables built.
 
-    Called again with the same `store.run_id`, it continues after the last finished stage.
+    Called again with the same `store.run_id`, it continues after the last stage that was finished with these options.
     """
-    return resume(
-        [
-            Stage(store, BRONZE_PAGES, lambda: load_pages(store, landing, decoder, keep_bibliographies=False)),
-            Stage(store, SILVER_CHUNKS, lambda: write_chunks(store, store.read(BRONZE_PAGES), shape)),
-            Stage(store, GOLD_EMBEDDINGS, lambda: build_embeddings(store, encoder)),
-        ]
-    )
+    extract = partial(load_pages, landing=landing, decoder=decoder, keep_bibliographies=False)
+    stages = [
+        Stage(BRONZE_PAGES, extract, (landing.path, getattr(decoder, "__qualname__", decoder))),
+        Stage(SILVER_CHUNKS, lambda into: write_chunks(into, into.read(BRONZE_PAGES), shape), shape),
+        Stage(GOLD_EMBEDDINGS, partial(build_embeddings, encoder=encoder), encoder.name),
+    ]
+    return resume(store, stages)

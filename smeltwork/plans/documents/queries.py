@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from smeltwork.sources.landing import Landing, unpack
 from smeltwork.sources.store import Store
 from smeltwork.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SENTENCE_MODEL_SETTING = "spark.smeltwork.sentenceModel"
 
 
@@ -33,9 +29,9 @@ def land_papers(store: Store, data_dir: str) -> Landing:
     return unpack(read_table(store.spark, data_dir, "pdf_files"), "filename", "file_bytes", store.folder("papers"))
 
 
-def _store_with_chunks(spark: SparkSession, data_dir: str) -> Store:
-    store = Store.scratch(spark)
-    layers.write_chunks(store, read_table(spark, data_dir, "pdf_pages"))
+def with_chunks(store: Store, data_dir: str) -> Store:
+    """The store, after the chunks of the extracted pages have been written to it."""
+    layers.write_chunks(store, read_table(store.spark, data_dir, "pdf_pages"))
     return store
 
 
@@ -53,31 +49,29 @@ def pdf_to_silver_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut extracted pages into stored chunks of 150 words that overlap by 30."""
-    return _store_with_chunks(spark, data_dir).read(layers.SILVER_CHUNKS)
+    return with_chunks(Store.scratch(spark), data_dir).read(layers.SILVER_CHUNKS)
 
 
 def gold_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a unit vector from the hashing encoder to every stored chunk, and store the result."""
-    return layers.build_embeddings(_store_with_chunks(spark, data_dir))
+    return layers.build_embeddings(with_chunks(Store.scratch(spark), data_dir))
 
 
 def corpus_trained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word meanings from the pages themselves, and store every chunk with its unit vector."""
-    store = _store_with_chunks(spark, data_dir)
+    store = with_chunks(Store.scratch(spark), data_dir)
     return layers.build_embeddings(store, layers.learn_encoder(store))
 
 
 def sentence_model_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every chunk with its vector from the pretrained model that `spark.smeltwork.sentenceModel` names.
 
-    The library ships no weights. If the setting is empty, it warns and learns an encoder from the
-    chunks instead. The column `encoder` says which was used.
+    The library ships no weights, so it fails if the setting is empty.
     """
-    store, model = _store_with_chunks(spark, data_dir), spark.conf.get(SENTENCE_MODEL_SETTING, None)
+    model = spark.conf.get(SENTENCE_MODEL_SETTING, None)
     if not model:
-        log.warning("%s is not set, so the encoder is learnt from the chunks, not pretrained.", SENTENCE_MODEL_SETTING)
-    encoder = pretrained_encoder(model) if model else layers.learn_encoder(store)
-    return layers.build_embeddings(store, encoder).withColumn("encoder", F.lit(model or "learnt from the corpus"))
+        raise LookupError(f"Set {SENTENCE_MODEL_SETTING} to an ONNX file or a sentence-transformers model.")
+    return layers.build_embeddings(with_chunks(Store.scratch(spark), data_dir), pretrained_encoder(model))
 
 
 def pdf_to_embeddings_restartable(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,4 @@
-"""An embedding table that follows revised pages without encoding an unchanged chunk again.
-
-The table is partitioned by a hash of the filename, so a revision rewrites only its document's bucket.
-"""
+"""An embedding table that follows revised pages, without encoding or writing an unchanged chunk again."""
 
 from __future__ import annotations
 
@@ -14,49 +11,57 @@ from smeltwork.functions.text import ChunkShape
 from smeltwork.operators.chunking import PAGE_KEY, chunk_pages
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
 from smeltwork.operators.partitioning import latest_per_key, materialize, measured_join, spread
-from smeltwork.sources.store import Store, Table, clustered, partition_values
+from smeltwork.plans.documents.layers import require_encoder
+from smeltwork.sources.keyed import KeyedTable
+from smeltwork.sources.store import Store, Table
 
 REVISABLE_EMBEDDINGS = Table(
-    "revisable_embeddings", "Chunks with their vectors and their last change since the first load", "gold", ("bucket",)
+    "revisable_embeddings", "Chunks with their vectors and their last change since the first load", "gold"
 )
+_DELETED = "deleted"
 
 
 @dataclass(frozen=True)
 class RevisableEmbeddings:
-    """The table in one store. Choose `buckets` so that a bucket is cheap to rewrite; it may change between runs."""
+    """The table in one store."""
 
     store: Store
     encoder: Encoder = HASHING_ENCODER
     shape: ChunkShape = ChunkShape()
-    buckets: int = 16
+
+    @property
+    def stored(self) -> KeyedTable:
+        """The stored chunks, with a tombstone for each deleted one. Compact it now and then."""
+        return KeyedTable(self.store, REVISABLE_EMBEDDINGS, ("chunk_id",))
 
     def read(self) -> DataFrame:
-        """The stored chunks. `change_kind` is `kept`, `changed` or `new`."""
-        return self.store.read(REVISABLE_EMBEDDINGS)
+        """The current chunks. `change_kind` is `kept`, `changed` or `new`."""
+        return self.stored.read().where(F.col("change_kind") != _DELETED)
 
     def load(self, pages: DataFrame) -> None:
         """Replace the table by the chunks of these pages."""
-        rows = embed_text(clustered(self._chunks(spread(pages)), "bucket"), self.encoder)
-        self.store.write(REVISABLE_EMBEDDINGS, rows.withColumn("change_kind", F.lit("kept")))
+        rows = embed_text(chunk_pages(spread(pages), self.shape), self.encoder)
+        self.stored.write(rows.withColumn("change_kind", F.lit("kept")), encoder=self.encoder.name)
 
     def revise(self, revisions: DataFrame) -> None:
-        """Insert, update and delete chunks to match each page's latest revision. Doing it again changes nothing."""
+        """Insert, update and delete chunks to match each page's latest revision. Doing it again writes nothing."""
+        require_encoder(self.store, self.stored.table, self.encoder)
         latest = materialize(latest_per_key(revisions, PAGE_KEY, ["revised_at", "revision_id"]))
-        revised, fresh = latest.select(*PAGE_KEY, F.lit(True).alias("is_revised")), self._chunks(latest)
-        stored = measured_join(self.read(), revised, PAGE_KEY, "left")
-        buckets = partition_values(stored.where("is_revised").select("bucket").union(fresh.select("bucket")), "bucket")
-        stored = stored.where(F.col("bucket").isin(buckets))
+        fresh = chunk_pages(latest, self.shape)
+        versions = measured_join(self.stored.versions(), latest.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+        current = self.stored.latest(versions).where(F.col("change_kind") != _DELETED)
+        earlier = current.select("chunk_id", F.struct(*fresh.columns).alias("earlier"), "embedding", "change_kind")
+        differs = ~F.struct(*fresh.columns).eqNullSafe(F.col("earlier"))
+        changes = materialize(fresh.join(earlier, "chunk_id", "full").where(differs))
 
-        earlier = stored.where("is_revised").select(
-            "chunk_id", F.col("chunk_text").alias("earlier_text"), "embedding", "change_kind"
+        text, kind = F.col("chunk_text"), F.col("change_kind")
+        reworded = text.isNotNull() & ~text.eqNullSafe(F.col("earlier.chunk_text"))
+        encoded = embed_text(changes.where(reworded), self.encoder)
+        encoded = encoded.withColumn("change_kind", F.when(kind != "new", "changed").otherwise("new"))
+        others = changes.where(~reworded).withColumns(
+            {
+                "embedding": F.when(text.isNotNull(), F.col("embedding")),
+                "change_kind": F.when(text.isNotNull(), kind).otherwise(_DELETED),
+            }
         )
-        matched = materialize(fresh.join(earlier, "chunk_id", "left"))
-        is_same = F.col("chunk_text").eqNullSafe(F.col("earlier_text"))
-        change = F.when(F.col("change_kind") != "new", "changed").otherwise("new")
-        encoded = embed_text(matched.where(~is_same), self.encoder).withColumn("change_kind", change)
-        untouched = stored.where(F.col("is_revised").isNull()).drop("is_revised")
-        rows = untouched.unionByName(matched.where(is_same).unionByName(encoded).drop("earlier_text"))
-        self.store.replace_partitions(REVISABLE_EMBEDDINGS, materialize(clustered(rows, "bucket")), buckets)
-
-    def _chunks(self, pages: DataFrame) -> DataFrame:
-        return chunk_pages(pages, self.shape).withColumn("bucket", F.pmod(F.hash("filename"), self.buckets))
+        self.stored.upsert(encoded.unionByName(others).drop("earlier"))

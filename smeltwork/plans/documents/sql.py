@@ -31,12 +31,12 @@ def chunks_of(pages: str) -> str:
         FROM {_windows(f"(SELECT *, {words('raw_text')} AS words FROM {pages})")})"""
 
 
-def with_sums(rows: str, text: str) -> str:
+def with_sums(rows: str, text: str, digest: str = "md5") -> str:
     """The rows with `sums`, the hashing encoder's unscaled vector of a text."""
+    position, sign = f"('0x' || {digest}(word)[:8])::BIGINT % 384 + 1", f"1 - ('0x' || {digest}(word)[9])::INT % 2 * 2"
     return f"""(SELECT * EXCLUDE (counts), list_transform(range(1, 385),
             lambda i: coalesce(counts[i], 0)::DOUBLE - coalesce(counts[-i], 0)::DOUBLE) AS sums
-        FROM (SELECT *, list_histogram(list_transform({words(text)}, lambda word:
-                (('0x' || md5(word)[:8])::BIGINT % 384 + 1) * if(('0x' || md5(word)[9])::INT % 2 = 0, 1, -1))) AS counts
+        FROM (SELECT *, list_histogram(list_transform({words(text)}, lambda word: ({position}) * ({sign}))) AS counts
             FROM {rows}))"""
 
 

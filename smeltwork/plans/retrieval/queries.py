@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltwork.operators.chunking import chunk_pages
+from smeltwork.operators.encoders import hashing_encoder
 from smeltwork.operators.keyword_search import keyword_top_k
 from smeltwork.operators.partitioning import materialize
 from smeltwork.operators.vectors import normalize
-from smeltwork.plans.documents.queries import read_pages
+from smeltwork.plans.documents.layers import build_embeddings, migrate_embeddings
+from smeltwork.plans.documents.queries import read_pages, with_chunks
 from smeltwork.plans.retrieval import context, feedback, index, passages, text_search
 from smeltwork.sources.store import Store
 from smeltwork.sources.tables import read_table
@@ -27,7 +29,7 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _asks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "document_questions").dropDuplicates(["ask_id"])
+    return materialize(read_table(spark, data_dir, "document_questions").dropDuplicates(["ask_id"]))
 
 
 def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +95,19 @@ def question_to_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_search.answer_questions(_questions(spark, data_dir), _chunks(spark, data_dir))
 
 
+def embeddings_encoder_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the stored embedding table to another encoder, and tell how each question's hits change."""
+    store, questions = with_chunks(Store.scratch(spark), data_dir), _questions(spark, data_dir)
+    build_embeddings(store)
+    before = materialize(text_search.hit_lists(text_search.search_library(store, questions), "old_hits"))
+    successor = hashing_encoder(algorithm="sha256")
+    migrate_embeddings(store, successor)
+    after = text_search.hit_lists(text_search.search_library(store, questions, successor), "new_hits")
+    both = questions.select("question_id").join(before, "question_id", "left").join(after, "question_id", "left")
+    listed = both.withColumns({name: F.coalesce(name, F.array()) for name in ("old_hits", "new_hits")})
+    return listed.withColumn("n_shared", F.size(F.array_intersect("old_hits", "new_hits")))
+
+
 def keyword_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each question's five best chunks by its words."""
     return keyword_top_k(_questions(spark, data_dir), _stored_chunks(spark, data_dir), passages.HITS)

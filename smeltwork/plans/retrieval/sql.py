@@ -34,12 +34,20 @@ RANKED_WITHIN_DOCUMENT = _ranked(
     "ask_id",
 )
 
-_RANKED_BY_HASHING = _ranked(
-    f"""(SELECT question_id, chunk_id, chunk_text, {_score("q.sums", "c.sums")} AS score
-    FROM {with_sums("questions", "question_text")} q, {with_sums(CHUNKS, "chunk_text")} c
-    WHERE list_dot_product(q.sums, q.sums) > 0 AND list_dot_product(c.sums, c.sums) > 0)""",
-    "question_id",
-)
+
+def _ranked_by_hashing(digest: str) -> str:
+    scored = f"""(SELECT question_id, chunk_id, chunk_text, {_score("q.sums", "c.sums")} AS score
+        FROM {with_sums("questions", "question_text", digest)} q, {with_sums(CHUNKS, "chunk_text", digest)} c
+        WHERE list_dot_product(q.sums, q.sums) > 0 AND list_dot_product(c.sums, c.sums) > 0)"""
+    return _ranked(scored, "question_id")
+
+
+def _hit_lists(digest: str, name: str) -> str:
+    return f"""(SELECT question_id, coalesce(list(chunk_id ORDER BY hit_rank) FILTER (hit_rank <= 5), []) AS {name}
+        FROM questions LEFT JOIN {_ranked_by_hashing(digest)} USING (question_id) GROUP BY question_id)"""
+
+
+_RANKED_BY_HASHING = _ranked_by_hashing("md5")
 
 _TERM = r"'[\p{L}\p{Nd}]+'"
 _RANKED_BY_KEYWORDS = _ranked(
@@ -120,6 +128,10 @@ PASSAGES_WITHIN_BUDGET = f"""
 TEXT_ANSWERS = f"""
     SELECT question_id, hit_rank, chunk_id, chunk_text, score FROM {_RANKED_BY_HASHING} WHERE hit_rank <= 5"""
 
+HITS_AROUND_MIGRATION = f"""
+    SELECT *, len(list_intersect(old_hits, new_hits))::INT AS n_shared
+    FROM {_hit_lists("md5", "old_hits")} JOIN {_hit_lists("sha256", "new_hits")} USING (question_id)"""
+
 KEYWORD_HITS = f"SELECT question_id, hit_rank, chunk_id, score FROM {_RANKED_BY_KEYWORDS} WHERE hit_rank <= 5"
 
 FUSED_HITS = f"""

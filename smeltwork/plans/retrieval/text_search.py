@@ -9,7 +9,9 @@ from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
 from smeltwork.operators.keyword_search import keyword_top_k
 from smeltwork.operators.scoring import cosine
 from smeltwork.operators.search import Search
+from smeltwork.plans.documents.layers import GOLD_EMBEDDINGS, require_encoder
 from smeltwork.plans.retrieval.passages import HITS
+from smeltwork.sources.store import Store
 
 FUSION_DEPTH = 50
 # Added to each rank before taking its reciprocal, so that one first place does not outweigh agreement.
@@ -33,6 +35,18 @@ def answer_questions(
     return Search("question_id", carry=carry, scorer=cosine(dim=None)).top_k(asked, chunks, k)
 
 
+def search_library(store: Store, questions: DataFrame, encoder: Encoder = HASHING_ENCODER, k: int = HITS) -> DataFrame:
+    """`answer_questions` from the stored embedding table. It fails unless that table was made by this encoder."""
+    require_encoder(store, GOLD_EMBEDDINGS, encoder)
+    return answer_questions(questions, store.read(GOLD_EMBEDDINGS), encoder, k)
+
+
+def hit_lists(hits: DataFrame, name: str) -> DataFrame:
+    """One row per question, with its chunks in the order of their ranks as column `name`."""
+    ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_id")))
+    return hits.groupBy("question_id").agg(ranked["chunk_id"].alias(name))
+
+
 def hybrid_search(
     questions: DataFrame, chunks: DataFrame, encoder: Encoder = HASHING_ENCODER, k: int = HITS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from itertools import dropwhile
+from dataclasses import replace
 from typing import NamedTuple
 
 from smeltwork.sources.store import Store, Table
@@ -13,17 +13,24 @@ log = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """A step whose last act is to write `table`."""
-
-    store: Store
-    table: Table
-    run: Callable[[], object]
+    """A step whose last act is to write `table`, in the store that it is given or in the one that `home` makes of it.
 
+    `options` is everything but the earlier stages that its result depends on.
+    """
 
-def resume(stages: Sequence[Stage]) -> list[str]:
-    """Run the stages from the first that this run has not finished, and return the names of those run."""
-    remaining = list(dropwhile(lambda stage: stage.store.written_in_this_run(stage.table), stages))
-    for stage in remaining:
-        log.info("Building %s.%s", stage.store.namespace, stage.table.name)
-        stage.run()
-    return [stage.table.name for stage in remaining]
+    table: Table
+    run: Callable[[Store], object]
+    options: object = None
+    home: Callable[[Store], Store] = lambda store: store
+
+
+def resume(store: Store, stages: Sequence[Stage]) -> list[str]:
+    """Run the stages from the first that this run has not finished with these options, and name those run."""
+    built = []
+    for stage in stages:
+        store = replace(store, options=f"{store.options}{stage.options!r};")
+        if built or not stage.home(store).written_in_this_run(stage.table):
+            log.info("Building %s.%s", stage.home(store).namespace, stage.table.name)
+            stage.run(store)
+            built.append(stage.table.name)
+    return built

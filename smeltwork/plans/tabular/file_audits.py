@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from smeltwork.functions.csv_text import first_line, fitting_types, narrowest_type, split_fields, without_line_ending
 from smeltwork.functions.numbers import is_number
-from smeltwork.operators.regression import grouped_ols, training_mse
-from smeltwork.operators.reports import layer_counts
-from smeltwork.plans.tabular.records import FEATURES, LAYOUT, TARGET, gold_rows
+from smeltwork.operators import factors
+from smeltwork.operators.cleaning import any_missing
+from smeltwork.operators.regression import count_and_factorize, reported_mse, with_factor_columns
+from smeltwork.plans.tabular.records import FEATURES, LAYOUT, TARGET, USUAL_HEIGHTS, encode_categories
 from smeltwork.sources.csv_files import CsvFiles, CsvLayout, field_text
 
 
@@ -81,12 +82,13 @@ def malformed_lines(files: DataFrame, layout: CsvLayout = LAYOUT) -> DataFrame:
 
 def fit_sites(files: DataFrame) -> DataFrame:
     """One regression per landing folder over all its datasets, to find senders of noisy or incomplete data."""
-    parts = CsvFiles.from_texts(files, LAYOUT)
-    sized = {"files": _with_site(parts.intake().where("accepted")), "bronze": _with_site(parts.lines())}
-    gold = _with_site(gold_rows(parts.rows(), keep=["file_path"]))
-    models = training_mse(grouped_ols(gold, ["site"], TARGET, FEATURES))
-    return (
-        layer_counts(sized, ["site"])
-        .join(models, "site", "left")
-        .select("site", "n_files", "n_bronze", F.coalesce("n", F.lit(0)).alias("n_gold"), "mse")
-    )
+    # A line of empty fields is put below each header. It stands for its file, so that one pass counts files and rows.
+    marked = files.withColumn("csv_text", F.regexp_replace("csv_text", r"\A[^\n]+", "$0\n,"))
+    is_marker = (F.col("first_line_no") + F.col("offset") == 2).alias("is_file")
+    rows = _with_site(CsvFiles.from_texts(marked, LAYOUT).rows(is_marker))
+    judged = encode_categories(rows.withColumn("is_gold", ~any_missing(rows) & USUAL_HEIGHTS.admit()))
+    counted = {"n_files": F.col("is_file"), "n_bronze": ~F.col("is_file")}
+    factored = count_and_factorize(judged, ["site"], FEATURES, TARGET, F.col("is_gold"), **counted)
+    fits = with_factor_columns(factored, lambda factor: (factors.least_squares(factor).sse,), "sse double")
+    mse = F.when(F.col("n") > 0, reported_mse("sse")).alias("mse")
+    return fits.select("site", *counted, F.col("n").alias("n_gold"), mse)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltwork.functions.numbers import nan_to_null
 from smeltwork.operators.cleaning import ingest_metadata
-from smeltwork.operators.reports import union_tagged
-from smeltwork.plans.tabular.records import USUAL_HEIGHTS, HeightBounds, to_gold, to_silver
+from smeltwork.operators.reports import union_all, union_tagged
+from smeltwork.plans.tabular.records import DATASET, TARGET, USUAL_HEIGHTS, HeightBounds, to_gold, to_silver
 from smeltwork.sources.csv_files import CsvFiles
-from smeltwork.sources.landing import many_small_files
-from smeltwork.sources.store import Store, Table, clustered
+from smeltwork.sources.store import Store, Table, clustered, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -24,18 +25,40 @@ GOLD = Table("gold", "The numeric columns of silver, ready for regression", "gol
 GOLD_MAIN = Table("gold_main", "The gold rows of all datasets", "gold", ("t",))
 
 
+class NoDatasetError(LookupError):
+    """A folder holds no dataset file that can be loaded."""
+
+
 def summary_store(store: Store) -> Store:
     """The namespace for tables that span all datasets."""
     return store.beside("summary")
 
 
-def load_bronze(store: Store, files: CsvFiles) -> DataFrame:
-    """Store the files' rows with the run's ingestion time, and record which files were refused for their header."""
-    with many_small_files(store.spark):
-        refused = store.write(INTAKE, clustered(files.intake(), "t")).where(~F.col("accepted")).count()
-        if refused:
-            log.warning("%d files were refused for their header; see %s.%s.", refused, store.namespace, INTAKE.name)
-        return store.write(BRONZE, ingest_metadata(clustered(files.rows(), "t")))
+def stamp(rows: DataFrame) -> DataFrame:
+    """Append the ingestion time, and the dataset number as a column that stays in a partition's own files."""
+    return ingest_metadata(rows).withColumn(DATASET, F.col("t"))
+
+
+def record_intake(store: Store, files: CsvFiles, allow_none: bool = False) -> None:
+    """Store which files were accepted or refused for their header. If none is accepted, fail and store nothing."""
+    accepted = F.col("positions").isNotNull()
+    refused_path = F.when(~accepted, F.col("file_path"))
+    any_accepted, refused = files.parts.agg(F.bool_or(accepted), F.count_distinct(refused_path)).first()
+    if not any_accepted and not allow_none:
+        raise NoDatasetError(f"No dataset file was accepted; {refused} were refused. No table was changed.")
+    store.write(INTAKE, clustered(files.intake(), "t"))
+    if refused:
+        log.warning("%d files were refused for their header; see %s.%s.", refused, store.namespace, INTAKE.name)
+
+
+def load_bronze(store: Store, files: CsvFiles, allow_empty_start: bool = True) -> DataFrame:
+    """Store the files' rows with the run's ingestion time, and their intake.
+
+    Without an accepted file, it only ever starts an empty store. It never empties one that has tables.
+    """
+    with files.read_once() as fetched:
+        record_intake(store, fetched, allow_empty_start and not store.exists(BRONZE))
+        return store.write(BRONZE, stamp(clustered(fetched.rows(), "t")))
 
 
 def build_silver(store: Store, heights: HeightBounds = USUAL_HEIGHTS) -> DataFrame:
@@ -56,17 +79,43 @@ def build_layers(store: Store, files: CsvFiles, heights: HeightBounds = USUAL_HE
 
 
 def publish_per_dataset(store: Store, layer: Table, datasets: Collection[int]) -> None:
-    """Offer each dataset of a stored layer as its own table, such as `gold_7`, without copying a row."""
-    schema = store.read(layer).drop("t").schema
+    """Offer these datasets of a stored layer, and no others, as tables such as `gold_7`, without copying a row."""
+    schema, folder = store.read(layer).drop("t").schema, store.data_folder(layer)
+    for t, name in store.numbered_names(layer.name).items():
+        if t not in datasets:
+            store.unregister(name)
     for t in datasets:
-        folder = f"{store.folder(layer.name)}/t={t}"
-        store.register(Table(f"{layer.name}_{t}", f"Dataset {t}: {layer.comment}", layer.quality), schema, folder)
+        numbered = Table(f"{layer.name}_{t}", f"Dataset {t}: {layer.comment}", layer.quality)
+        store.register(numbered, schema, f"{folder}/t={t}")
+
+
+def publish_layers(store: Store) -> None:
+    """Offer every dataset with an accepted file as its own bronze, silver and gold table, even if it has no row."""
+    datasets = partition_values(store.read(INTAKE).where("accepted"), "t")
+    for layer in (BRONZE, SILVER, GOLD):
+        publish_per_dataset(store, layer, datasets)
+
+
+def describe_numbered_tables(store: Store) -> DataFrame:
+    """One row for each numbered table in the catalog: its name, tag, rows, mean target and columns."""
+    described, targets = [], []
+    for layer in (BRONZE, SILVER, GOLD):
+        for t, name in store.numbered_names(layer.name).items():
+            table = store.spark.table(store.full_name(name))
+            described.append((name, t, store.quality(replace(layer, name=name)), sorted(table.columns)))
+            targets.append(table.select(F.lit(name).alias("table_name"), TARGET))
+    totals = F.count("*").alias("n_rows"), F.avg(nan_to_null(TARGET)).alias("mean_y")
+    return (
+        store.spark.createDataFrame(described, "table_name string, t int, quality string, column_names array<string>")
+        .join(union_all(targets).groupBy("table_name").agg(*totals), "table_name", "left")
+        .select("table_name", "t", "quality", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "mean_y", "column_names")
+    )
 
 
 def write_gold_main(store: Store, gold: DataFrame) -> DataFrame:
     """Store the gold rows of all datasets in the summary namespace, and report how many there are."""
     stored = summary_store(store).write(GOLD_MAIN, gold)
-    log.info("%s holds %d rows.", GOLD_MAIN.name, stored.count())
+    print(f"{GOLD_MAIN.name} holds {stored.count()} rows.")
     return stored
 
 

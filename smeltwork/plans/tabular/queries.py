@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smeltwork.functions.draws import Draws
 from smeltwork.operators.partitioning import split_by_hash
 from smeltwork.plans.tabular import features, file_audits, layers, profiles, statistics, synthetic, updates, validation
+from smeltwork.plans.tabular.inferred import refine_inferred
 from smeltwork.plans.tabular.records import (
     EDU_FLAGS,
     FIELDS,
@@ -79,10 +80,23 @@ def gold_main(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_stats_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the resumable workflow from landed files to layers, statistics and the united gold table."""
     store = Store.scratch(spark)
-    refine_datasets(store, land_datasets(store, data_dir))
+    refine_datasets(store, land_datasets(store, data_dir), allow_empty_start=True)
     return layers.summary_store(store).read(statistics.STATS)
 
 
+def csv_to_numbered_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every landed dataset as bronze, silver and gold tables of its own, and describe them from the catalog."""
+    store = Store.scratch(spark)
+    refine_datasets(store, land_datasets(store, data_dir), per_dataset=True)
+    return layers.describe_numbered_tables(store)
+
+
+def csv_inferred_columns_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the workflow on whatever columns the landed files have, and fit each dataset and layout on its own."""
+    store = Store.scratch(spark)
+    return refine_inferred(store, land_datasets(store, data_dir))
+
+
 def dataset_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which delivered files are loadable datasets, and which claim the same number."""
     return file_audits.classify_files(read_table(spark, data_dir, "dataset_files"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.operators import cleaning
-from smeltwork.sources.csv_files import EXPORTED_PATHS, CsvField, CsvLayout
+from smeltwork.sources.csv_files import CsvField, CsvLayout
 
 LAYOUT = CsvLayout(
     (
@@ -26,11 +26,12 @@ LAYOUT = CsvLayout(
         CsvField("Y", "y", numeric=True),
     )
 )
-EXPORTED_LAYOUT = CsvLayout(LAYOUT.fields, EXPORTED_PATHS)
+EXPORTED_LAYOUT = CsvLayout(LAYOUT.fields, exports=True)
 FIELDS = tuple(field.column for field in LAYOUT.fields)
 TEXTS = tuple(field.column for field in LAYOUT.fields if not field.numeric)
 
 TARGET = "y"
+DATASET = "dataset"
 MEASURES = ("age", "height", "weight", "total_money", "avgbpm")
 NUMBERS = (*MEASURES, TARGET)
 EDU_LEVELS = ("MSc", "Ba", "PhD")
@@ -42,7 +43,10 @@ FEATURES = (*MEASURES, *FLAGS)
 IDENTIFIED_FEATURES = tuple(name for name in FEATURES if name != "edu_phd")
 GOLD_COLUMNS = (*NUMBERS, *FLAGS)
 # Columns that identify or date a row, and say nothing about the target.
-METADATA = ("record_id", "file_path", "person_id", "rec_month", "rec_year", "arrived_at", cleaning.INGESTION_TIME)
+METADATA = (
+    *("record_id", "file_path", DATASET, "person_id"),
+    *("rec_month", "rec_year", "arrived_at", cleaning.INGESTION_TIME),
+)
 
 UNKNOWN_PERSON = "00000000-0000-0000-0000-000000000000"
 # The valid whole-number measures, bounds included. Money lies from 0 to just under its limit.

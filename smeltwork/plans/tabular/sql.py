@@ -136,6 +136,18 @@ STATISTICS_FROM_RECORDS = _statistics("person_records", "person_records")
 
 STATISTICS_FROM_FILES = landed() + _statistics("bronze", "accepted")
 
+_STAMPS = "dataset, file_path, ingestion_ts"
+
+NUMBERED_TABLES = f"""{landed()},
+    layers(quality, names) AS (VALUES ('bronze', '{FIELDS}, {_STAMPS}'), ('gold', '{GOLD_COLUMNS}'),
+        ('silver', '{GOLD_COLUMNS}, person_id, rec_month, rec_year, {_STAMPS}')),
+    sizes AS (
+        SELECT t, quality, count(*) AS n, avg(y) FILTER (NOT isnan(y)) AS mean_y
+        FROM bronze, layers WHERE quality = 'bronze' OR {IS_GOLD} GROUP BY ALL)
+    SELECT quality || '_' || t AS table_name, t, quality, coalesce(n, 0) AS n_rows, mean_y,
+        list_sort(string_split(names, ', ')) AS column_names
+    FROM (SELECT DISTINCT t, quality, names FROM accepted, layers) LEFT JOIN sizes USING (t, quality)"""
+
 _FILES_AFTER_UPLOADS = """(
     SELECT file_path, csv_text FROM dataset_files ANTI JOIN dataset_uploads USING (file_path)
     UNION ALL

@@ -15,9 +15,9 @@ STATS = Table("stats", "Row counts, regression error and noise variance of each
 STATS_COLUMNS = ("t", "n_bronze", "n_silver", "n_gold", "pct_silver", "mse", "var_estimate", "true_variance")
 
 
-def describe_fits(fits: DataFrame) -> DataFrame:
+def describe_fits(fits: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
     """The statistics from rows that hold a dataset's layer counts and its model, null where it has none."""
-    described = residual_variance(training_mse(retention_pct(fits)), len(FEATURES))
+    described = residual_variance(training_mse(retention_pct(fits)), n_features)
     return described.withColumn("true_variance", F.col("t").cast("double")).select(*STATS_COLUMNS)
 
 
@@ -33,9 +33,13 @@ def summarize_records(bronze: DataFrame) -> DataFrame:
 
 
 def summarize_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame, intake: DataFrame) -> DataFrame:
-    """The statistics of three layers. A dataset whose accepted files have no rows is reported with zeros."""
+    """The statistics of three layers, with every gold column but the target as a feature.
+
+    A dataset whose accepted files have no rows is reported with zeros.
+    """
+    features = [name for name in gold.columns if name not in ("t", TARGET)]
     counts = layer_counts({"bronze": bronze, "silver": silver, "gold": gold}, keys=intake.where("accepted"))
-    return describe_fits(counts.join(grouped_ols(gold, ["t"], TARGET, FEATURES), "t", "left"))
+    return describe_fits(counts.join(grouped_ols(gold, ["t"], TARGET, features), "t", "left"), len(features))
 
 
 def write_stats(store: Store, stats: DataFrame) -> DataFrame:

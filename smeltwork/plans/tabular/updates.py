@@ -1,17 +1,18 @@
-"""Changing stored tables in place, by rewriting only the partitions that a change touches."""
+"""Changing stored tables in place, by writing only what a change touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltwork.operators.cleaning import any_missing, ingest_metadata
+from smeltwork.operators.cleaning import any_missing
 from smeltwork.operators.partitioning import latest_per_key, materialize, measured_join
 from smeltwork.plans.tabular import records
-from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, summary_store
+from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, stamp, summary_store
 from smeltwork.plans.tabular.records import LAYOUT, USUAL_HEIGHTS, HeightBounds
 from smeltwork.plans.tabular.statistics import STATS, summarize_layers
-from smeltwork.sources.csv_files import CsvFiles, checksum
+from smeltwork.sources.csv_files import CsvFiles, CsvLayout, checksum
+from smeltwork.sources.keyed import KeyedTable
 from smeltwork.sources.store import Store, Table, clustered, partition_values
 
 LATEST_RECORDS = Table("silver_by_person", "Each person's latest record per dataset, live or not", "silver", ("t",))
@@ -20,48 +21,62 @@ PERSON_KEY = ("person_id", "t")
 RECORD_VERSION = ("arrived_at", "record_id")
 
 
+def latest_records(store: Store) -> KeyedTable:
+    """The table that `merge_records` maintains. Compact it now and then."""
+    return KeyedTable(store, LATEST_RECORDS, PERSON_KEY)
+
+
 def merge_records(store: Store, batch: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> None:
     """Merge raw records into the table of each person's latest one. Batches may come in any order, or twice.
 
-    A latest record that fails cleaning removes the person from silver. It stays as a tombstone,
-    so that an older record arriving afterwards cannot bring the person back.
+    Only records that are newer than the stored ones are written. A latest record that fails cleaning removes the
+    person from silver. It stays as a tombstone, so that an older record arriving afterwards cannot bring them back.
     """
     checked = batch.where(records.is_known_person()).withColumn("is_live", ~any_missing(batch) & heights.admit())
     versions = records.encode_categories(checked).select(*PERSON_KEY, *RECORD_VERSION, "is_live", *records.GOLD_COLUMNS)
-    if store.exists(LATEST_RECORDS):
-        touched = F.col("t").isin(partition_values(versions, "t"))
-        versions = versions.unionByName(store.read(LATEST_RECORDS).where(touched))
-    store.overwrite_partitions(LATEST_RECORDS, clustered(latest_per_key(versions, PERSON_KEY, RECORD_VERSION), "t"))
+    arriving, target = latest_per_key(versions, PERSON_KEY, RECORD_VERSION), latest_records(store)
+    if not store.exists(target.table):
+        target.write(arriving)
+        return
+    arriving, version = materialize(arriving), F.struct(*RECORD_VERSION)
+    touched = F.col("t").isin(partition_values(arriving, "t"))
+    stored = target.versions().where(touched).select(*PERSON_KEY, *RECORD_VERSION)
+    rivals = measured_join(stored, arriving.select(*PERSON_KEY), PERSON_KEY, "left_semi")
+    known = rivals.groupBy(*PERSON_KEY).agg(F.max(version).alias("known"))
+    is_news = F.col("known").isNull() | (version > F.col("known"))
+    target.upsert(arriving.join(known, list(PERSON_KEY), "left").where(is_news).drop("known"))
 
 
 def live_records(store: Store) -> DataFrame:
     """The silver rows that `merge_records` maintains, without the tombstones."""
-    return store.read(LATEST_RECORDS).where("is_live").select("t", "person_id", "record_id", *records.GOLD_COLUMNS)
+    return latest_records(store).read().where("is_live").select("t", "person_id", "record_id", *records.GOLD_COLUMNS)
 
 
-def _effective_uploads(store: Store, uploads: DataFrame) -> DataFrame:
+def _effective_uploads(store: Store, uploads: DataFrame, layout: CsvLayout) -> DataFrame:
     """The latest upload of each dataset file, unless it leaves the file as it was loaded."""
     loaded = store.read(INTAKE).select("file_path", "checksum")
     return (
         latest_per_key(uploads, ["file_path"], ["uploaded_at", "upload_id"])
         .join(loaded, "file_path", "left")
         .where(~checksum(F.col("csv_text")).eqNullSafe(F.col("checksum")))
-        .select("file_path", "csv_text", LAYOUT.dataset_number(F.col("file_path")).alias("t"))
+        .select("file_path", "csv_text", layout.dataset_number(F.col("file_path")).alias("t"))
         .dropna(subset="t")
     )
 
 
-def apply_uploads(store: Store, uploads: DataFrame, heights: HeightBounds = USUAL_HEIGHTS) -> list[int]:
+def apply_uploads(
+    store: Store, uploads: DataFrame, heights: HeightBounds = USUAL_HEIGHTS, layout: CsvLayout = LAYOUT
+) -> list[int]:
     """Apply each path's latest upload to the stored layers and statistics, and return the datasets redone.
 
     An upload replaces or adds its file, or removes it if its `csv_text` is null. The rows of other
     datasets are neither read nor written, and applying the same uploads again writes nothing.
     """
-    changes = materialize(_effective_uploads(store, uploads))
+    changes = materialize(_effective_uploads(store, uploads, layout))
     datasets = partition_values(changes, "t")
     if not datasets:
         return datasets
-    touched, delivered, summary = F.col("t").isin(datasets), CsvFiles.from_texts(changes, LAYOUT), summary_store(store)
+    touched, delivered, summary = F.col("t").isin(datasets), CsvFiles.from_texts(changes, layout), summary_store(store)
 
     def redelivered(layer: Table, fresh: DataFrame) -> DataFrame:
         kept = measured_join(store.read(layer).where(touched), changes.select("file_path"), ["file_path"], "left_anti")
@@ -72,14 +87,14 @@ def apply_uploads(store: Store, uploads: DataFrame, heights: HeightBounds = USUA
         return target.read(layer).where(touched)
 
     intake = redelivered(INTAKE, delivered.intake())
-    bronze = redo(store, BRONZE, redelivered(BRONZE, ingest_metadata(delivered.rows())))
+    bronze = redo(store, BRONZE, redelivered(BRONZE, stamp(delivered.rows())))
     silver = redo(store, SILVER, records.to_silver(bronze, heights))
     gold = redo(store, GOLD, records.to_gold(silver))
     if summary.exists(GOLD_MAIN):
         redo(summary, GOLD_MAIN, gold)
     if summary.exists(STATS):
         stats = summary.read(STATS).where(~touched).unionByName(summarize_layers(bronze, silver, gold, intake))
-        summary.write(STATS, materialize(stats))
+        summary.write(STATS, stats)
     # The checksums change last, so that a run which fails before this point is simply done again.
     redo(store, INTAKE, intake)
     return datasets

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from smeltwork.plans.stages import Stage, resume
 from smeltwork.plans.tabular import layers, statistics
 from smeltwork.plans.tabular.records import LAYOUT, USUAL_HEIGHTS, HeightBounds
@@ -11,19 +13,34 @@ from smeltwork.sources.store import Store
 
 
 def refine_datasets(
-    store: Store, landing: Landing, layout: CsvLayout = LAYOUT, heights: HeightBounds = USUAL_HEIGHTS
+    store: Store,
+    landing: Landing,
+    layout: CsvLayout = LAYOUT,
+    heights: HeightBounds = USUAL_HEIGHTS,
+    per_dataset: bool = False,
+    allow_empty_start: bool = False,
 ) -> list[str]:
     """Build the layers, the statistics and `gold_main`, and return the names of the tables built.
 
-    Called again with the same `store.run_id`, it continues after the last finished stage.
+    With `per_dataset`, or if an earlier run did so, every dataset also gets numbered tables of its own. If no file is
+    accepted, it fails before changing any table; `allow_empty_start` lets a new store begin without rows instead.
+    Called again with the same `store.run_id`, it continues after the last stage that was finished with these options.
     """
-    summary = layers.summary_store(store)
-    return resume(
-        [
-            Stage(store, layers.BRONZE, lambda: layers.load_bronze(store, CsvFiles.from_landing(landing, layout))),
-            Stage(store, layers.SILVER, lambda: layers.build_silver(store, heights)),
-            Stage(store, layers.GOLD, lambda: layers.build_gold(store)),
-            Stage(summary, statistics.STATS, lambda: statistics.build_stats(store)),
-            Stage(summary, layers.GOLD_MAIN, lambda: layers.write_gold_main(store, store.read(layers.GOLD))),
-        ]
-    )
+
+    def load(into: Store) -> None:
+        layers.load_bronze(into, CsvFiles.from_landing(landing, layout), allow_empty_start)
+
+    def unite(into: Store) -> None:
+        layers.write_gold_main(into, into.read(layers.GOLD))
+
+    stages = [
+        Stage(layers.BRONZE, load, (landing.path, layout)),
+        Stage(layers.SILVER, partial(layers.build_silver, heights=heights), heights),
+        Stage(layers.GOLD, layers.build_gold),
+        Stage(statistics.STATS, statistics.build_stats, home=layers.summary_store),
+        Stage(layers.GOLD_MAIN, unite, home=layers.summary_store),
+    ]
+    built = resume(store, stages)
+    if per_dataset or store.numbered_names(layers.BRONZE.name):
+        layers.publish_layers(store)
+    return built

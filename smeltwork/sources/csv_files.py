@@ -6,24 +6,33 @@ swaps values silently. Here every line is parsed against the header of its own f
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltwork.functions.csv_text import first_line, has_exactly, split_fields, without_line_ending
+from smeltwork.functions.csv_text import first_line, has_exactly, split_fields, split_records, without_line_ending
 from smeltwork.functions.numbers import nan_to_null, parse_number
 from smeltwork.operators.cleaning import computed_once
-from smeltwork.operators.partitioning import materialize, measured_join, spread
+from smeltwork.operators.partitioning import cached, spread
 from smeltwork.session import WHOLE_FILE_BYTES
 from smeltwork.sources import filesystem
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import clustered
 
 # The paths of dataset files, with the dataset number as the group: `site/dataset3.csv` and `t=3/part-0.csv`.
+# What lies in a hidden folder of an export was never committed.
 LANDED_PATHS = r"(?:\A|/)dataset([0-9]{1,9})\.csv\z"
-EXPORTED_PATHS = r"(?:\A|/)t=([0-9]{1,9})/[^/]*\.csv\z"
+EXPORTED_PATHS = r"\A(?:[^._/][^/]*/)*t=([0-9]{1,9})/part-[^/]*\.csv\z"
 LINES_PER_BLOCK = 1024
+# A file's checksum is made of the digests of its pages of this size, wherever the file is split.
+PAGE_BYTES = 1 << 20
+_LEAST_SPLIT_BYTES = 64
+_LOOKAHEAD_BYTES = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -42,10 +51,10 @@ class CsvField:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The fields that a dataset file must have, in any order, and the pattern of its path."""
+    """The fields that a dataset file must have, in any order. With `exports`, files of `export_datasets` count too."""
 
     fields: tuple[CsvField, ...]
-    paths: str = LANDED_PATHS
+    exports: bool = False
 
     @property
     def schema(self) -> str:
@@ -54,7 +63,8 @@ class CsvLayout:
 
     def dataset_number(self, path: Column) -> Column:
         """The number of the dataset that a file belongs to; null for any other file."""
-        return F.regexp_extract(path, self.paths, 1).try_cast("int")
+        patterns = [LANDED_PATHS, EXPORTED_PATHS] if self.exports else [LANDED_PATHS]
+        return F.coalesce(*(F.regexp_extract(path, pattern, 1).try_cast("int") for pattern in patterns))
 
     def accepts(self, header: Column) -> Column:
         """Whether a header's fields are exactly the expected ones."""
@@ -74,73 +84,104 @@ class CsvLayout:
         )
 
 
+def _line_end(file: pa.NativeFile, position: int) -> int:
+    """Where the line that holds a byte ends: at its line feed, or with the file."""
+    while position < file.size():
+        ahead = file.read_at(_LOOKAHEAD_BYTES, position)
+        if b"\n" in ahead:
+            return position + ahead.index(b"\n")
+        position += _LOOKAHEAD_BYTES
+    return file.size()
+
+
+def _read_split(file: pa.NativeFile, split: dict) -> dict:
+    """The file's top line with the lines that follow a line feed of the split, and the pages that start in it."""
+    start, end = split["start"], min(split["start"] + split["bytes"], file.size())
+    first, last = _line_end(file, start) if start else 0, _line_end(file, end)
+    pages = range(-(-start // PAGE_BYTES) * PAGE_BYTES, end, PAGE_BYTES)
+    data = file.read_at(min(max(last, pages[-1] + PAGE_BYTES if pages else 0), file.size()) - start, start)
+    top = file.read_at(_line_end(file, 0), 0) if start else b""
+    digests = [(page, hashlib.sha256(memoryview(data)[page - start :][:PAGE_BYTES]).hexdigest()) for page in pages]
+    return {"content": top + data[first - start : last - start], "pages": digests}
+
+
+def _fold_pages(pages: Column) -> Column:
+    return F.aggregate(pages, F.lit(0).cast("long"), lambda total, page: total.bitwiseXOR(F.xxhash64(page)))
+
+
+def checksum(text: Column) -> Column:
+    """What tells one content of a file from another; null for an empty or absent file."""
+    starts = F.sequence(F.lit(0).cast("long"), F.octet_length(text) - 1, F.lit(PAGE_BYTES))
+
+    def of_bytes(data: Column) -> Column:
+        def page(start: Column) -> Column:
+            return F.struct(start, F.sha2(F.substr(data, start.cast("int") + 1, F.lit(PAGE_BYTES)), 256))
+
+        return _fold_pages(F.transform(starts, page))
+
+    # The one-element array makes Spark encode the text once, and not once per page.
+    return F.when(text != "", F.transform(F.array(text.cast("binary")), of_bytes)[0])
+
+
 @dataclass(frozen=True)
 class CsvFiles:
-    """Non-empty dataset files, taken apart into their headers and blocks of the lines below.
+    """Non-empty dataset files, in parts of bounded size.
 
-    Both have `file_path` and the columns of `CsvLayout.bind`. `headers` has one row per file with its
-    `checksum`, which is empty for a file that was read in splits. `blocks` has arrays of `lines`.
+    A part has `file_path`, the columns of `CsvLayout.bind`, its share of the file's `checksum`, and a
+    `csv_text` that is the file's top line followed by some of its other lines.
     """
 
     layout: CsvLayout
-    headers: DataFrame
-    blocks: DataFrame
+    parts: DataFrame
+    in_table: bool = False
 
     @classmethod
     def from_texts(cls, files: DataFrame, layout: CsvLayout) -> CsvFiles:
-        """From rows of `file_path` and the whole `csv_text`. These blocks also know their `first_line_no`."""
-        bound = layout.bind(files.select("file_path", "csv_text").where(F.col("csv_text") != ""), F.col("csv_text"))
+        """From rows of `file_path` and the whole `csv_text`."""
+        text = F.col("csv_text")
+        parts = files.where(text != "").select("file_path", text, checksum(text).alias("checksum"))
+        return cls(layout, layout.bind(parts, text), in_table=True)
+
+    @classmethod
+    def from_landing(cls, landing: Landing, layout: CsvLayout, listing: DataFrame | None = None) -> CsvFiles:
+        """From a folder tree, or from some listed files of it. A large file is read in parallel splits."""
+        path, size = F.col("file_path"), F.col("file_size")
+        files = (landing.files() if listing is None else listing).where(layout.dataset_number(path).isNotNull())
+        # An exported record may span lines, so such a file cannot be split. Exported files are evenly sized anyway.
+        step = F.when(path.rlike(EXPORTED_PATHS), size)
+        step = step.otherwise(max(WHOLE_FILE_BYTES.of(landing.spark), _LEAST_SPLIT_BYTES))
+        splits = files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), size - 1, step)))
+        columns = "content binary, pages array<struct<start: bigint, digest: string>>"
+        read = landing.read(splits, F.least(step, size - F.col("start")), _read_split, columns)
+        parts = read.select(path, F.col("content").cast("string"), _fold_pages(F.col("pages")))
+        return cls(layout, layout.bind(parts.toDF("file_path", "csv_text", "checksum"), F.col("csv_text")))
+
+    @contextmanager
+    def read_once(self) -> Iterator[CsvFiles]:
+        """The same files, of which every byte is fetched only once within the block."""
+        with cached(self.parts) as parts:
+            yield replace(self, parts=parts)
+
+    @property
+    def headers(self) -> DataFrame:
+        """One row per file, with the columns of `CsvLayout.bind` and its `checksum`."""
+        return self.parts.groupBy("file_path", "t", "header", "positions").agg(F.bit_xor("checksum").alias("checksum"))
+
+    @property
+    def blocks(self) -> DataFrame:
+        """Arrays of the `lines` below the headers, each with the `first_line_no` that it has in its part."""
+        lines = F.split("csv_text", "\n")
+        if self.layout.exports:
+            lines = F.when(F.col("file_path").rlike(EXPORTED_PATHS), split_records(F.col("csv_text"))).otherwise(lines)
         starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
         blocks = (
-            bound.withColumn("lines", F.split("csv_text", "\n"))
+            self.parts.withColumn("lines", lines)
             .withColumn("first_line_no", F.explode(starts))
             .withColumn("lines", F.slice("lines", F.col("first_line_no"), LINES_PER_BLOCK))
+            .drop("csv_text", "checksum")
         )
-        headers = bound.withColumn("checksum", checksum(F.col("csv_text")))
-        return cls(layout, headers.drop("csv_text"), spread(blocks.drop("csv_text")))
-
-    @classmethod
-    def from_lines(cls, lines: DataFrame, landing: Landing, layout: CsvLayout) -> CsvFiles:
-        """From `scan_lines`, in which a large file is split between many tasks.
-
-        A line does not know its number. So one pass finds each file's top line and counts its copies,
-        the next drops them all, and the copies that were not the header are put back.
-        """
-        # Only lines that could be the header are told apart, so few groups are shuffled. Any other top line is null.
-        header_like = F.col("value").contains(max((field.header for field in layout.fields), key=len))
-        tops = (
-            lines.withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_uri", "split_start", F.when(header_like, F.col("value")).alias("top"))
-            .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
-            .groupBy("file_uri", "top")
-            .agg(F.min(F.struct("split_start", "position")).alias("place"), F.sum("copies").alias("copies"))
-            .groupBy("file_uri")
-            .agg(*(F.min_by(name, "place").alias(name) for name in ("top", "copies")))
-            .withColumn("file_path", landing.relative_path(F.col("file_uri")))
-        )
-        headers = materialize(layout.bind(tops, F.col("top")))
-        columns = ["file_path", "t", "header", "positions"]
-        others = (
-            measured_join(lines.select("file_uri", "value"), headers, ["file_uri"])
-            .where(F.col("value") != F.col("top"))
-            .select(*columns, F.array("value").alias("lines"))
-        )
-        left = F.explode(F.sequence(F.col("copies") - 1, F.lit(0), F.lit(-LINES_PER_BLOCK)))
-        block = F.array_repeat("top", F.least("left", F.lit(LINES_PER_BLOCK)).cast("int"))
-        repeats = headers.withColumn("left", left).select(*columns, block.alias("lines"))
-        return cls(layout, headers.select(*columns, F.lit("").alias("checksum")), others.unionByName(repeats))
-
-    @classmethod
-    def from_landing(cls, landing: Landing, layout: CsvLayout) -> CsvFiles:
-        """From a folder tree. Small files are read whole, and large ones in parallel splits."""
-        is_small = F.col("file_size") <= WHOLE_FILE_BYTES.of(landing.spark)
-        files = landing.scan("binaryFile", pathGlobFilter="*.csv")
-        small = cls.from_texts(files.where(is_small).withColumn("csv_text", F.col("content").cast("string")), layout)
-        if files.where(~is_small).isEmpty():
-            return small
-        large = cls.from_lines(scan_lines(landing).where(~is_small), landing, layout)
-        blocks = small.blocks.drop("first_line_no").unionByName(large.blocks)
-        return cls(layout, small.headers.unionByName(large.headers), blocks)
+        # Parts from a landing folder were dealt out when they were read.
+        return spread(blocks) if self.in_table else blocks
 
     def intake(self) -> DataFrame:
         """One row per file with its `checksum` and `header`, and whether that is `accepted`."""
@@ -160,20 +201,16 @@ class CsvFiles:
         """The `lines` with their fields as `values`."""
         return self.lines().withColumn("values", computed_once(split_fields(F.col("line"))))
 
-    def rows(self) -> DataFrame:
-        """The lines as typed rows. Absent, empty and unparsable values are null; surplus fields are ignored."""
+    def rows(self, *more: Column) -> DataFrame:
+        """The lines as typed rows, with `more`. Absent, empty and unparsable values are null; surplus ones go."""
         texts = {field: field_text(index) for index, field in enumerate(self.layout.fields)}
         numbers = F.struct(*(parse_number(text).alias(field.column) for field, text in texts.items() if field.numeric))
         values = (
             (F.col("numbers")[field.column] if field.numeric else F.when(text != "", text)).alias(field.column)
             for field, text in texts.items()
         )
-        return self.split_lines().withColumn("numbers", computed_once(numbers)).select("file_path", "t", *values)
-
-
-def checksum(text: Column) -> Column:
-    """What tells one content of a file from another; null for an empty or absent file."""
-    return F.when(text != "", F.sha2(text, 256))
+        parsed = self.split_lines().withColumn("numbers", computed_once(numbers))
+        return parsed.select("file_path", "t", *values, *more)
 
 
 def field_text(index: int) -> Column:
@@ -181,19 +218,10 @@ def field_text(index: int) -> Column:
     return F.expr(f"get(values, positions[{index}])")
 
 
-def scan_lines(landing: Landing, streaming: bool = False) -> DataFrame:
-    """The lines of all CSV files of a landing folder, cut at line feeds only."""
-    return landing.scan("text", streaming, lineSep="\n", pathGlobFilter="*.csv")
-
-
 def file_manifest(landing: Landing, layout: CsvLayout) -> DataFrame:
     """The `t`, `file_path` and `size_bytes` of every dataset file, from the listing alone."""
-    files = landing.scan("binaryFile").select("file_path", F.col("file_size").alias("size_bytes"))
-    return (
-        files.unionByName(landing.empty_files(files).withColumn("size_bytes", F.lit(0)))
-        .select(layout.dataset_number(F.col("file_path")).alias("t"), "*")
-        .where(F.col("t").isNotNull())
-    )
+    number, size = layout.dataset_number(F.col("file_path")).alias("t"), F.col("file_size").alias("size_bytes")
+    return landing.files().select(number, "file_path", size).where(F.col("t").isNotNull())
 
 
 # Quotes are doubled rather than escaped, and outer spaces belong to the value.

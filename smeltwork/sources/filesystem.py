@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Data files, partition folders, and the markers and staging folders of a write, with their checksums.
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
@@ -38,11 +39,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def require_only_spark_output(spark: SparkSession, folder: str) -> None:
-    """Refuse a folder that is about to be overwritten if it holds anything that Spark did not write."""
+def require_only_spark_output(spark: SparkSession, folder: str, also: Collection[str] = ()) -> None:
+    """Refuse a folder that is about to be overwritten if it holds anything but Spark's files and the names `also`."""
     file_system, location = _resolve(spark, folder)
     for status in file_system.listStatus(location) if file_system.exists(location) else []:
-        if not _SPARK_OUTPUT.match(name := status.getPath().getName()):
+        name = status.getPath().getName()
+        if not _SPARK_OUTPUT.match(name) and name.removeprefix(".").removesuffix(".crc") not in also:
             raise FileExistsError(f"{folder} is not the output of an earlier run: it holds {name}.")
 
 
@@ -66,11 +68,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark listed for a scan, including the empty ones that give no row."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")

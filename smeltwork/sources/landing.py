@@ -1,51 +1,63 @@
-"""Folders in which raw files arrive, and archives that hold such files as table rows."""
+"""Folders in which raw files arrive, and archives that hold such files as table rows.
+
+Spark's file sources list on the driver, and pass over empty files and names that start with `.` or `_`. Here the
+executors list and read the files themselves, through Arrow's file systems, and every file counts.
+"""
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from smeltwork.session import is_local, preferring
+from smeltwork.operators.partitioning import materialize
+from smeltwork.session import preferring
 from smeltwork.sources import filesystem
 
-FILE_SCHEMAS = {
-    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
-    "text": "value string",
-}
 FILES_PER_BATCH = 50_000
 MAX_FILES_PER_TASK = 1024
 MIN_LISTING_TASKS = 16
+# A task hands over what it has read once that is this much.
+HELD_BYTES = 16 << 20
 # Streams forget files older than this, and would skip a late one; a century keeps every file in play.
 MAX_FILE_AGE = "36500d"
+_LISTING = "name_on_disk string, file_size bigint"
 
 
-def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tasks list and read hundreds of tiny files each, instead of one and a few dozen.
+def _task_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
-    A stream of files consults the session for every batch, so it gains only while it runs inside the block.
-    """
-    split_bytes = (16 if is_local(spark) else 128) << 20
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, the tasks of a stream take hundreds of tiny files each, instead of one or a few dozen."""
     listing_tasks = max(spark.sparkContext.defaultParallelism, MIN_LISTING_TASKS)
     settings = {
-        "spark.sql.files.maxPartitionBytes": split_bytes,
-        "spark.sql.files.openCostInBytes": split_bytes // MAX_FILES_PER_TASK,
+        "spark.sql.files.openCostInBytes": max(_task_bytes(spark) // MAX_FILES_PER_TASK, 1),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return preferring(spark, settings)
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Arrow knows Hadoop's S3 scheme under another name."""
+    return re.sub(r"\As3a:", "s3:", filesystem.full_uri(spark, folder))
+
+
 @dataclass(frozen=True)
 class Landing:
-    """A folder tree of raw files. As always in Spark, names that start with `.` or `_` are not data.
+    """A folder tree of raw files. Its listings have `file_path` below the folder, `file_size` and `name_on_disk`.
 
     With `escaped_names`, names on disk are percent-encoded, which `unpack` needs to land any name safely.
     """
@@ -54,35 +66,81 @@ class Landing:
     path: str
     escaped_names: bool = False
 
-    def scan(self, source: str, streaming: bool = False, **options: str) -> DataFrame:
-        """The tree through Spark's `binaryFile` or `text` source, with four columns about each row's file.
+    def files(self, subfolders: bool = True) -> DataFrame:
+        """The listing of all files. One task lists the folder itself, and its subfolders are dealt out to many."""
+        found = self._open_folders(self.spark.range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)"), recursive=False)
+        if subfolders:
+            dealt = found.repartition(self.spark.sparkContext.defaultParallelism, "name_on_disk")
+            found = self._open_folders(dealt, recursive=True)
+        return self._named(found.where(F.col("file_size").isNotNull()))
+
+    def arrivals(self) -> DataFrame:
+        """The listing as a stream, in which each file comes once, except those that are `overlooked`."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        rows = reader.load(self.path, "binaryFile", schema, recursiveFileLookup="true")
+        below = len(filesystem.absolute_path(self.spark, self.path).rstrip("/")) + 2
+        path = _percent_decode(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""))
+        return self._named(rows.select(F.substr(path, F.lit(below)), "length").toDF("name_on_disk", "file_size"))
+
+    def overlooked(self, subfolders: bool = True) -> DataFrame:
+        """The listing of the files for which Spark's stream of files gives no row."""
+        return self.files(subfolders).where((F.col("file_size") == 0) | is_hidden())
 
-        They are `file_uri`, `file_path` relative to the folder, `file_size`, and `split_start`, the byte
-        at which the task's part of the file begins. Filters on the first three skip files unopened.
+    def read(
+        self, pieces: DataFrame, size: Column, read: Callable[[pa.NativeFile, dict], dict], columns: str
+    ) -> DataFrame:
+        """For each row of a listing, its `file_path` and the `columns` that `read` makes of the open file and the row.
+
+        `size` is the number of bytes that a row reads, by which the rows are dealt out to tasks.
         """
-        reader = self.spark.read
-        if streaming:
-            reader = self.spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
-        with many_small_files(self.spark):
-            rows = reader.load(self.path, source, FILE_SCHEMAS[source], recursiveFileLookup="true", **options)
-        return rows.select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            self.relative_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            rows.columns[-1],
-        )
-
-    def empty_files(self, files: DataFrame) -> DataFrame:
-        """The `file_path` of the files without a byte, which the `binaryFile` scan `files` leaves out."""
-        listed = filesystem.listed_files(files).select(self.relative_path(F.col("uri")).alias("file_path"))
-        return listed.join(files.select("file_path"), "file_path", "left_anti")
-
-    def relative_path(self, uri: Column) -> Column:
-        """A file's path below the folder, from its URI."""
-        below = len(filesystem.absolute_path(self.spark, self.path).rstrip("/")) + 2
-        on_disk = F.substr(_percent_decode(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")), F.lit(below))
-        return _percent_decode(on_disk) if self.escaped_names else on_disk
+        uri, schema = _arrow_uri(self.spark, self.path), StructType.fromDDL(f"file_path string, {columns}")
+        arrow_schema = to_arrow_schema(schema)
+
+        def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            rows, held = [], 0
+            for piece in (piece for batch in batches for piece in batch.to_pylist()):
+                with file_system.open_input_file(f"{root}/{piece['name_on_disk']}") as file:
+                    rows.append(piece | read(file, piece))
+                if (held := held + piece["bytes"]) > HELD_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+        pieces = materialize(pieces.withColumn("bytes", size))
+        count, total = pieces.agg(F.count("*"), F.sum("bytes")).first()
+        needed = math.ceil(count / MAX_FILES_PER_TASK + (total or 0) / _task_bytes(self.spark))
+        tasks = max(min(max(needed, self.spark.sparkContext.defaultParallelism), count), 1)
+        return pieces.repartition(tasks).mapInArrow(read_pieces, schema)
+
+    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
+        """Replace each folder, which is an entry without a size, by what it holds."""
+        uri, schema = _arrow_uri(self.spark, self.path), to_arrow_schema(StructType.fromDDL(_LISTING))
+
+        def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int | None]]:
+            file_system, root = FileSystem.from_uri(uri)
+            for name, size in (row.values() for batch in batches for row in batch.to_pylist()):
+                if size is not None:
+                    yield name, size
+                    continue
+                for entry in file_system.get_file_info(FileSelector(posixpath.join(root, name), recursive=recursive)):
+                    yield entry.path[len(root) :].lstrip("/"), entry.size if entry.type == FileType.File else None
+
+        def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batched(contents(batches), FILES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+        return entries.toDF(*schema.names).mapInArrow(list_folders, _LISTING)
+
+    def _named(self, listing: DataFrame) -> DataFrame:
+        on_disk = F.col("name_on_disk")
+        return listing.withColumn("file_path", _percent_decode(on_disk) if self.escaped_names else on_disk)
+
+
+def is_hidden() -> Column:
+    """Whether a listed file, or one of its folders, has a name that starts with `.` or `_`."""
+    return F.col("name_on_disk").rlike(r"(\A|/)[._]")
 
 
 def _percent_decode(text: Column) -> Column:
@@ -101,8 +159,7 @@ def unpack(archive: DataFrame, name: str, content: str, folder: str) -> Landing:
     """
     spark = archive.sparkSession
     filesystem.make_folder(spark, folder)
-    # Tasks write through Arrow, which knows Hadoop's S3 scheme under another name.
-    uri = re.sub(r"\As3a:", "s3:", filesystem.full_uri(spark, folder))
+    uri = _arrow_uri(spark, folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

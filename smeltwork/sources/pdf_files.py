@@ -58,12 +58,16 @@ def is_paper(filename: Column) -> Column:
     return filename.endswith(".pdf") & ~filename.contains("/")
 
 
-def document_scan(landing: Landing, streaming: bool = False) -> DataFrame:
-    """The `filename` and `file_bytes` of a folder's papers. Only a batch scan sees files without a byte."""
-    files = landing.scan("binaryFile", streaming, pathGlobFilter="*.pdf").select("file_path", "content")
-    if not streaming:
-        files = files.unionByName(landing.empty_files(files).withColumn("content", F.lit(b"")))
-    return files.toDF("filename", "file_bytes").where(is_paper(F.col("filename")))
+def read_papers(landing: Landing, listing: DataFrame) -> DataFrame:
+    """The `filename` and `file_bytes` of the papers among some listed files."""
+    papers = listing.where(is_paper(F.col("file_path")))
+    files = landing.read(papers, F.col("file_size"), lambda file, _: {"file_bytes": file.read()}, "file_bytes binary")
+    return files.withColumnRenamed("file_path", "filename")
+
+
+def document_scan(landing: Landing) -> DataFrame:
+    """The `filename` and `file_bytes` of all a folder's papers, whatever their size or name."""
+    return read_papers(landing, landing.files(subfolders=False))
 
 
 def page_extract(files: DataFrame, decoder: Decoder = decode_plain_pdf) -> DataFrame:

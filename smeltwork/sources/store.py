@@ -1,8 +1,9 @@
 """Named tables in the session catalog, with their files under one root folder.
 
-Each finished table has a note beside its files with its schema and the run that wrote it. The
-note is written last, so a half-written table never counts as present, and a new application can
-pick the tables up even where the catalog forgets them.
+A table has two folders and is written to them in turns, so the last good rows stay readable until
+the new ones are complete. A finished folder has a note beside its files with their schema and the
+run that wrote them. The note is written last, so a half-written folder never counts, and a new
+application can pick the tables up even where the catalog forgets them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from smeltwork.session import is_local, preferring, shared_folder
 from smeltwork.sources import filesystem
 
 NOTE_FILE = "_table.json"
+_TURNS = ("even", "odd")
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ def _quoted(text: str) -> str:
 class Store:
     """A namespace of the catalog whose tables lie in `root/<namespace>/<table>`.
 
-    `run_id` names the run that writes through this store, so that the same run can be resumed.
+    `run_id` names the run that writes through this store, so that the same run can be resumed. `options`
+    describes what the run was asked to do; with other options it is not the same run.
     """
 
     spark: SparkSession
@@ -66,6 +69,7 @@ class Store:
     namespace: str
     format: str = "parquet"
     run_id: str | None = None
+    options: str = ""
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -85,21 +89,40 @@ class Store:
         """A table's name as SQL needs it."""
         return f"`{self.namespace}`.`{name}`"
 
-    def write(self, table: Table, df: DataFrame) -> DataFrame:
-        """Create the table or replace its rows, columns and partitions, and return what is stored."""
-        if not self._note(table):
-            filesystem.require_only_spark_output(self.spark, self.folder(table.name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table.name)}")
+    def data_folder(self, table: Table) -> str:
+        """The folder that holds the table's current files."""
+        return self._turn_folder(table, self.note(table).get("turn", 0))
+
+    def write(self, table: Table, df: DataFrame, /, **facts: object) -> DataFrame:
+        """Create the table or replace its rows, columns and partitions, and return what is stored.
+
+        `facts` go into the table's `note`, together with the rows. `df` may read the table, and a
+        failure leaves the table as it was.
+        """
+        before = self.note(table)
+        if not before:
+            filesystem.require_only_spark_output(self.spark, self.folder(table.name), also=_TURNS)
+        turn = before.get("turn", -1) + 1
+        folder = self._turn_folder(table, turn)
+        filesystem.require_only_spark_output(self.spark, folder, also=[NOTE_FILE])
         writer = df.write.format(self.format).mode("overwrite").option("partitionOverwriteMode", "static")
         with _parallel_writers(table, df):
-            writer.save(self.folder(table.name), partitionBy=list(table.partition_by) or None)
-        self._finish(table, df.schema)
-        return self.spark.table(self.full_name(table.name))
-
-    def create(self, table: Table, schema: StructType) -> None:
+            writer.save(folder, partitionBy=list(table.partition_by) or None)
+        self._write_note(table, df.schema, turn, facts)
+        name = self.full_name(table.name)
+        same_shape = (before.get("schema"), before.get("table")) == (df.schema.jsonValue(), repr(table))
+        if same_shape and not table.partition_by and self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(filesystem.qualified_path(self.spark, folder))}")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.register(table, df.schema, folder)
+        return self.spark.table(name)
+
+    def create(self, table: Table, schema: StructType, /, **facts: object) -> None:
         """Make the table, without rows, unless it is there."""
         if not self.exists(table):
-            self._finish(table, schema)
+            self._write_note(table, schema, 0, facts)
+            self.register(table, schema, self._turn_folder(table, 0))
 
     def overwrite_partitions(self, table: Table, df: DataFrame) -> None:
         """Replace the partitions for which `df` has rows, and leave all others alone. `df` may read the table."""
@@ -131,36 +154,58 @@ class Store:
         """Whether the table is there. One that only the catalog has lost is registered again."""
         if self.spark.catalog.tableExists(self.full_name(table.name)):
             return True
-        note = self._note(table)
+        note = self.note(table)
         if note:
-            self.register(table, StructType.fromJson(note["schema"]))
+            self.register(table, StructType.fromJson(note["schema"]), self._turn_folder(table, note["turn"]))
         return bool(note)
 
     def quality(self, table: Table) -> str:
         """The quality tag that the catalog holds for a table."""
         return self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table.name)} (quality)").first().value
 
+    def note(self, table: Table) -> dict:
+        """What was noted when the table's current rows were written; empty if there are none."""
+        notes = [{}]
+        for turn in range(len(_TURNS)):
+            # A note that was cut short belongs to a write that never finished.
+            with suppress(json.JSONDecodeError):
+                text = filesystem.read_text(self.spark, f"{self._turn_folder(table, turn)}/{NOTE_FILE}")
+                notes.append(json.loads(text or "{}"))
+        return max(notes, key=lambda note: note.get("turn", -1))
+
     def written_in_this_run(self, table: Table) -> bool:
-        """Whether the run `run_id` has already finished writing the table."""
-        return self.run_id is not None and self._note(table).get("run_id") == self.run_id
+        """Whether the run `run_id` has already finished writing the table, with the same `options`."""
+        note = self.note(table)
+        return self.run_id is not None and (note.get("run_id"), note.get("options")) == (self.run_id, self.options)
 
-    def numbered_tables(self, prefix: str) -> dict[int, DataFrame]:
-        """The catalog's tables named `<prefix>_<digits>`, in the order of their numbers."""
+    def numbered_names(self, prefix: str) -> dict[int, str]:
+        """The names of the catalog's tables that are called `<prefix>_<digits>`, in the order of their numbers."""
         self._create_namespace()
         found: dict[int, str] = {}
-        for row in self.spark.sql(f"SHOW TABLES IN `{self.namespace}`").where("NOT isTemporary").collect():
-            if match := re.fullmatch(rf"{re.escape(prefix)}_([0-9]+)", row.tableName):
-                if found.setdefault(int(match[1]), row.tableName) != row.tableName:
-                    raise ValueError(f"{found[int(match[1])]} and {row.tableName} claim the same number.")
+        for row in self.spark.sql(f"SHOW TABLES IN `{self.namespace}`").collect():
+            match = re.fullmatch(rf"{re.escape(prefix)}_([0-9]+)", row.tableName)
+            if match and not row.isTemporary and found.setdefault(int(match[1]), row.tableName) != row.tableName:
+                raise ValueError(f"{found[int(match[1])]} and {row.tableName} claim the same number.")
+        return dict(sorted(found.items()))
+
+    def numbered_tables(self, prefix: str) -> dict[int, DataFrame]:
+        """The tables that `numbered_names` finds. It fails if there are none."""
+        found = self.numbered_names(prefix)
         if not found:
             raise MissingTableError(f"There is no table named {prefix}_<number> in {self.namespace}.")
-        return {number: self.spark.table(self.full_name(found[number])) for number in sorted(found)}
+        return {number: self.spark.table(self.full_name(name)) for number, name in found.items()}
+
+    def unregister(self, name: str) -> None:
+        """Take a table out of the catalog. The files of a table that this store registered stay where they are."""
+        if self.spark.catalog.tableExists(self.full_name(name)):
+            self.spark.sql(f"DROP TABLE {self.full_name(name)}")
 
-    def register(self, table: Table, schema: StructType, folder: str | None = None) -> None:
-        """Enter a table in the catalog for the files in `folder`, by default its own. The files stay unmanaged."""
+    def register(self, table: Table, schema: StructType, folder: str) -> None:
+        """Enter a table in the catalog for the files in `folder`, in place of any entry of that name."""
         self._create_namespace()
+        self.unregister(table.name)
         name = self.full_name(table.name)
-        location = filesystem.qualified_path(self.spark, folder or self.folder(table.name))
+        location = filesystem.qualified_path(self.spark, folder)
         filesystem.make_folder(self.spark, location)
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING {self.format}",
@@ -178,13 +223,13 @@ class Store:
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.folder(''))}")
 
-    def _finish(self, table: Table, schema: StructType) -> None:
-        note = {"schema": schema.jsonValue(), "run_id": self.run_id}
-        filesystem.write_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}", json.dumps(note))
-        self.register(table, schema)
+    def _turn_folder(self, table: Table, turn: int) -> str:
+        return f"{self.folder(table.name)}/{_TURNS[turn % len(_TURNS)]}"
 
-    def _note(self, table: Table) -> dict:
-        return json.loads(filesystem.read_text(self.spark, f"{self.folder(table.name)}/{NOTE_FILE}") or "{}")
+    def _write_note(self, table: Table, schema: StructType, turn: int, facts: dict) -> None:
+        origin = {"turn": turn, "run_id": self.run_id, "options": self.options}
+        note = facts | origin | {"table": repr(table), "schema": schema.jsonValue()}
+        filesystem.write_text(self.spark, f"{self._turn_folder(table, turn)}/{NOTE_FILE}", json.dumps(note))
 
 
 def partition_values(df: DataFrame, column: str) -> list[int]:

@@ -13,10 +13,11 @@ from smeltwork.operators.regression import factorize, fit_models, merge_factors
 from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.records import FEATURES, LAYOUT, TARGET, USUAL_HEIGHTS
 from smeltwork.plans.tabular.statistics import count_fitted_rows, describe_fits
-from smeltwork.sources.csv_files import CsvFiles, scan_lines
+from smeltwork.sources.csv_files import CsvFiles
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import Store, Table, clustered
 from smeltwork.streaming.deduplication import first_arrivals
+from smeltwork.streaming.files import with_overlooked
 from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_INTAKE = by_batch(Table("live_intake", "Every dataset file that landed, and whether it was accepted", "bronze"))
@@ -30,14 +31,16 @@ LATE_AFTER_DAYS = 7
 def ingest_datasets(store: Store, landing: Landing, every: str | None = None) -> StreamingQuery:
     """Append the rows of each dataset file to bronze as it lands, and record whether its header was accepted."""
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        files = CsvFiles.from_lines(lines, landing, LAYOUT)
-        append_batch(store, LIVE_INTAKE, files.intake(), batch_id)
-        append_batch(store, LIVE_BRONZE, ingest_metadata(clustered(files.rows(), "t")), batch_id)
+    def ingest(arrived: DataFrame, batch_id: int) -> None:
+        overlooked = landing.overlooked().where(LAYOUT.dataset_number(F.col("file_path")).isNotNull())
+        listing = with_overlooked(store, LIVE_BRONZE, arrived, overlooked, batch_id)
+        with CsvFiles.from_landing(landing, LAYOUT, listing).read_once() as files:
+            append_batch(store, LIVE_INTAKE, files.intake(), batch_id)
+            append_batch(store, LIVE_BRONZE, ingest_metadata(clustered(files.rows(), "t")), batch_id)
 
     schema = f"file_path string, t int, {LAYOUT.schema}, {INGESTION_TIME} timestamp"
     create_for_batches(store, LIVE_BRONZE, StructType.fromDDL(schema))
-    return Sink(store, LIVE_BRONZE, every).for_each_batch(scan_lines(landing, streaming=True), ingest)
+    return Sink(store, LIVE_BRONZE, every).for_each_batch(landing.arrivals(), ingest)
 
 
 def refine_without_resends(store: Store, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:

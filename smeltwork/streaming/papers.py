@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,18 +15,22 @@ from smeltwork.operators.encoders import HASHING_ENCODER, Encoder, embed_text
 from smeltwork.operators.partitioning import cached, materialize
 from smeltwork.operators.scoring import best
 from smeltwork.operators.search import Search
-from smeltwork.plans.documents.layers import PAGE_COLUMNS, damaged_files
+from smeltwork.plans.documents.layers import PAGE_COLUMNS, damaged_files, require_encoder
 from smeltwork.plans.retrieval.passages import HITS, best_within_document
+from smeltwork.session import ROWS_PER_TASK
 from smeltwork.sources.landing import Landing
-from smeltwork.sources.pdf_files import Decoder, decode_plain_pdf, document_scan, page_extract
-from smeltwork.sources.store import Store, Table, clustered
+from smeltwork.sources.pdf_files import PAGE_SCHEMA, Decoder, decode_plain_pdf, is_paper, page_extract, read_papers
+from smeltwork.sources.store import Store, Table, clustered, partition_values
 from smeltwork.streaming.deduplication import first_arrivals
+from smeltwork.streaming.files import with_overlooked
 from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
 LIVE_EMBEDDINGS = by_batch(Table("live_embeddings", "The chunks of every landed paper, with their vectors", "gold"))
 LIVE_DAMAGED_FILES = by_batch(Table("live_damaged_files", "Landed PDFs that could not be decoded", "bronze"))
 ANSWERS = by_batch(Table("answers", "The best passage for each question about one document", "gold"))
 STANDING_HITS = Table("standing_hits", "The best passages so far for each standing question", "gold")
+SHELVED_VECTORS = Table("shelved_vectors", "Chunk vectors, stored by a hash of their document", "gold", ("shelf",))
+MIN_SHELVES = 16
 STRONG_SCORE = 0.7
 
 
@@ -42,14 +48,31 @@ def index_papers(
         pages = extracted.select(*PAGE_COLUMNS).repartition("filename", "page_number")
         return embed_text(chunk_pages(ingest_metadata(pages, as_text=True)), encoder)
 
-    def index(files: DataFrame, batch_id: int) -> None:
+    def index(arrived: DataFrame, batch_id: int) -> None:
+        overlooked = landing.overlooked(subfolders=False).where(is_paper(F.col("file_path")))
+        files = read_papers(landing, with_overlooked(store, LIVE_EMBEDDINGS, arrived, overlooked, batch_id))
         with cached(page_extract(files, decoder)) as extracted:
             append_batch(store, LIVE_DAMAGED_FILES, clustered(damaged_files(extracted)), batch_id)
             append_batch(store, LIVE_EMBEDDINGS, embeddings(extracted), batch_id)
 
-    landed = document_scan(landing, streaming=True)
-    create_for_batches(store, LIVE_EMBEDDINGS, embeddings(page_extract(landed, decoder)).schema)
-    return Sink(store, LIVE_EMBEDDINGS, every).for_each_batch(landed, index)
+    require_encoder(store, LIVE_EMBEDDINGS, encoder)
+    schema = embeddings(store.spark.createDataFrame([], PAGE_SCHEMA)).schema
+    create_for_batches(store, LIVE_EMBEDDINGS, schema, encoder=encoder.name)
+    return Sink(store, LIVE_EMBEDDINGS, every).for_each_batch(landing.arrivals(), index)
+
+
+def shelve_vectors(store: Store, chunks: DataFrame) -> None:
+    """Store the chunks on shelves by a hash of their document, unless this run has done so."""
+    if not store.written_in_this_run(SHELVED_VECTORS):
+        shelves = max(math.ceil(chunks.count() / ROWS_PER_TASK.of(store.spark)), MIN_SHELVES)
+        shelved = chunks.withColumn("shelf", F.pmod(F.hash("filename"), shelves))
+        store.write(SHELVED_VECTORS, clustered(shelved, "shelf"), shelves=shelves)
+
+
+def vectors_for(store: Store, asks: DataFrame) -> DataFrame:
+    """The stored chunks of only those shelves that hold a document which is asked about."""
+    shelf = F.pmod(F.hash("filename"), store.note(SHELVED_VECTORS)["shelves"]).alias("shelf")
+    return store.read(SHELVED_VECTORS).where(F.col("shelf").isin(partition_values(asks.select(shelf), "shelf")))
 
 
 def answer_readers(store: Store, asks: DataFrame, chunks: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -64,11 +87,12 @@ def answer_readers(store: Store, asks: DataFrame, chunks: DataFrame, every: str
         )
         answers = (
             batch.select("ask_id", "asked_at", is_usable_vector(F.col("embedding")).alias("is_usable"))
-            .join(best_within_document(batch, chunks, k=1), "ask_id", "left")
+            .join(best_within_document(batch, vectors_for(store, batch), k=1), "ask_id", "left")
             .select("ask_id", "asked_at", status.alias("status"), "chunk_id", "score")
         )
         append_batch(store, ANSWERS, answers, batch_id)
 
+    shelve_vectors(store, chunks)
     return Sink(store, ANSWERS, every, growing_state=True).for_each_batch(first_arrivals(asks, ["ask_id"]), answer)
 
 

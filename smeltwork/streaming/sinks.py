@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from smeltwork.operators.partitioning import materialize
 from smeltwork.session import is_local, preferring
 from smeltwork.sources.store import Store, Table
 
@@ -60,7 +59,7 @@ class Sink:
         """Store a streaming aggregation anew after each batch. The old table stays until the new rows are ready."""
 
         def handle(rows: DataFrame, _: int) -> None:
-            self.store.write(self.table, materialize(rows))
+            self.store.write(self.table, rows)
 
         return self.for_each_batch(aggregates, handle, mode="complete")
 
@@ -103,9 +102,9 @@ def by_batch(table: Table) -> Table:
     return replace(table, partition_by=(*table.partition_by, BATCH_COLUMN))
 
 
-def create_for_batches(store: Store, table: Table, schema: StructType) -> None:
+def create_for_batches(store: Store, table: Table, schema: StructType, **facts: object) -> None:
     """Make a table from `by_batch` readable before its first batch arrives."""
-    store.create(table, StructType([*schema]).add(BATCH_COLUMN, "long"))
+    store.create(table, StructType([*schema]).add(BATCH_COLUMN, "long"), **facts)
 
 
 def append_batch(store: Store, table: Table, rows: DataFrame, batch_id: int) -> None:

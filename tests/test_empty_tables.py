@@ -8,10 +8,18 @@ from smeltwork.plans.documents import queries as documents
 from smeltwork.plans.regression import queries as regression
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import queries as tabular
+from smeltwork.plans.tabular.layers import NoDatasetError
 from smeltwork.sources.store import MissingTableError
 from smeltwork.streaming import queries as streaming
 from tests import samples
 
+# These have nothing to work with, and say so.
+REFUSALS = {
+    tabular.gold_main: MissingTableError,
+    tabular.csv_to_numbered_tables: NoDatasetError,
+    tabular.csv_inferred_columns_to_stats: NoDatasetError,
+    documents.sentence_model_embeddings: LookupError,
+}
 QUERIES = [
     function
     for module in (tabular, regression, documents, retrieval, streaming)
@@ -19,7 +27,7 @@ QUERIES = [
     if function.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    and function is not tabular.gold_main
+    and function not in REFUSALS
 ]
 FIXED_ROWS = {regression.pooled_weighted_fit: 9, documents.chunk_size_sweep: 9}
 
@@ -38,6 +46,7 @@ def test_a_library_without_questions_gives_no_hits(spark, tmp_path, query):
     assert query(spark, folder).collect() == []
 
 
-def test_uniting_gold_tables_refuses_to_run_without_any(spark, empty_dir):
-    with pytest.raises(MissingTableError):
-        tabular.gold_main(spark, empty_dir)
+@pytest.mark.parametrize("query", REFUSALS)
+def test_a_job_refuses_to_run_without_its_datasets_or_model(spark, empty_dir, query):
+    with pytest.raises(REFUSALS[query]):
+        query(spark, empty_dir)

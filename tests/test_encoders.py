@@ -5,13 +5,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from smeltwork.operators import encoders
 from smeltwork.operators.batches import unit_rows
 from smeltwork.operators.word_vectors import train_word_vectors
 from smeltwork.plans.documents import layers, queries
-from smeltwork.plans.retrieval.text_search import answer_questions
+from smeltwork.plans.retrieval.text_search import answer_questions, search_library
 from smeltwork.sources.tables import read_table
 from tests import samples
 from tests.compare import assert_same_frames, rows
@@ -36,7 +37,8 @@ def test_an_encoder_is_loaded_once_per_task_and_fed_at_most_64_texts(spark):
         loads.add(1)
         return lambda texts: np.array([[len(texts), 1]] * len(texts))
 
-    vectors = rows(encoders.embed_text(texts_frame(spark, ["x"] * 150).coalesce(1), load), "embedding")
+    encoder = encoders.Encoder("counting", load)
+    vectors = rows(encoders.embed_text(texts_frame(spark, ["x"] * 150).coalesce(1), encoder), "embedding")
     assert [round(size / one) for ((size, one),) in vectors] == [22] * 22 + [64] * 128
     assert loads.value == 1
 
@@ -94,21 +96,58 @@ def test_the_configured_sentence_model_encodes_the_chunks(spark, tmp_path, confi
     configure(queries.SENTENCE_MODEL_SETTING, onnx_model)
     folder = samples.write_tables(tmp_path, pdf_pages=[samples.page("a.pdf", 1, "cat cat cat dog dog dog dog")])
     (chunk,) = queries.sentence_model_embeddings(spark, folder).collect()
-    assert chunk.embedding == pytest.approx([0, 0.6, 0.8]) and chunk.encoder == onnx_model
+    assert chunk.embedding == pytest.approx([0, 0.6, 0.8])
 
 
-def test_without_a_sentence_model_the_result_says_what_was_used(spark, odd_dir, caplog):
-    found = queries.sentence_model_embeddings(spark, odd_dir).toPandas()
-    assert set(found.encoder) == {"learnt from the corpus"} and "not pretrained" in caplog.text
-    np.testing.assert_allclose(np.linalg.norm(np.stack(found.embedding), axis=1), 1, atol=1e-6)
+def test_without_a_sentence_model_nothing_stands_in(spark, odd_dir):
+    with pytest.raises(LookupError, match=queries.SENTENCE_MODEL_SETTING):
+        queries.sentence_model_embeddings(spark, odd_dir)
+
 
+def test_a_sentence_transformer_is_loaded_once_and_reads_long_texts_whole(monkeypatch):
+    loaded = []
+
+    def encode(texts, **_):
+        return np.array([np.mean([[word == "cat", word == "dog"] for word in text.split()[:4]], 0) for text in texts])
 
-def test_other_model_names_go_to_sentence_transformers(monkeypatch):
     def transformer(name):
-        return SimpleNamespace(encode=lambda texts, **_: [f"{name}: {text}" for text in texts])
+        loaded.append(name)
+        return SimpleNamespace(encode=encode, max_seq_length=4, tokenizer=lambda text, **_: {"input_ids": text.split()})
 
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=transformer))
-    assert encoders.pretrained_encoder("some-model")()(("hello",)) == ["some-model: hello"]
+    for _ in range(2):
+        in_a_task = cloudpickle.loads(cloudpickle.dumps(encoders.pretrained_encoder("some-model")))
+        np.testing.assert_allclose(in_a_task()(["cat " * 9 + "dog", "dog"]), [[9, 1], [0, 1]])
+    assert loaded == ["some-model"]
+
+
+def test_a_table_answers_only_to_its_own_encoder_and_survives_a_failed_move(spark, store):
+    layers.write_chunks(store, samples.frame(spark, "pdf_pages", [samples.page("a.pdf", 1, "dogs bark")]))
+    layers.build_embeddings(store)
+    questions = spark.createDataFrame([(1, "dogs")], "question_id long, question_text string")
+    old, new = encoders.HASHING_ENCODER, encoders.hashing_encoder(algorithm="sha256")
+    with pytest.raises(Exception, match="division by zero"):
+        layers.migrate_embeddings(store, encoders.Encoder(new.name, lambda: 1 / 0))
+    for own, other in ((old, new), (new, old)):
+        assert rows(search_library(store, questions, own), "chunk_id", "score") == [("a.pdf_1_0", 0.707107)]
+        with pytest.raises(ValueError, match=f"come from {own.name}"):
+            search_library(store, questions, other)
+        layers.migrate_embeddings(store, new)
+
+
+def test_the_rarest_of_very_many_terms_still_changes_a_vector(spark):
+    corpus = [" ".join(f"term{(100 * text + n) % 60_000}" for n in range(200)) for text in range(600)]
+    texts = texts_frame(spark, [*corpus, "term7 hapax", "?!"]).coalesce(2)
+    encode = train_word_vectors(texts, dimensions=4).encoder()()
+    rarest = [f"term{n}" for n in range(9990, 10_000)] + ["hapax"]
+    plain, *extended = unit_rows(encode(["term1", *(f"term1 {term}" for term in rarest)]))
+    assert all(np.abs(vector - plain).max() > 1e-6 for vector in extended)
+    assert encode(["?!"]).any()
+
+
+def test_every_odd_chunk_gets_a_learnt_unit_vector(spark, odd_dir):
+    found = queries.corpus_trained_encoder(spark, odd_dir).toPandas()
+    np.testing.assert_allclose(np.linalg.norm(np.stack(found.embedding), axis=1), 1, atol=1e-6)
 
 
 def test_learnt_vectors_tell_the_topic_of_unseen_texts_without_a_shared_word(spark):

@@ -8,22 +8,25 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from smeltwork.plans.tabular.records import FIELDS, LAYOUT
+from smeltwork.plans.tabular.records import EXPORTED_LAYOUT, FIELDS, LAYOUT
 from smeltwork.session import WHOLE_FILE_BYTES
-from smeltwork.sources import pdf_files
+from smeltwork.sources import csv_files, pdf_files
 from smeltwork.sources.csv_files import CsvFiles, export_datasets, file_manifest, read_export
-from smeltwork.sources.landing import unpack
+from smeltwork.sources.landing import Landing, unpack
 from tests import samples
 from tests.compare import rows
 
 
 def test_only_exact_dataset_names_are_listed(spark, tmp_path):
     names = ["dataset10.csv", "a/dataset02.csv", "datasetX.csv", "Dataset1.csv", "mydataset1.csv", "dataset1.csv.bak"]
-    landing = samples.land(spark, tmp_path, dict.fromkeys(names, "x") | {"100% a+b/dataset3.csv": ""})
+    odd = {"100% a+b/dataset3.csv": "", "_north/.old/dataset4.csv": "xy"}
+    landing = samples.land(spark, tmp_path, dict.fromkeys(names, "x") | odd)
     assert rows(file_manifest(landing, LAYOUT)) == [
         (2, "a/dataset02.csv", 1),
         (3, "100% a+b/dataset3.csv", 0),
+        (4, "_north/.old/dataset4.csv", 2),
         (10, "dataset10.csv", 1),
     ]
 
@@ -32,7 +35,8 @@ def test_unpacked_files_keep_any_name_and_stay_in_their_folder(spark, tmp_path):
     names = ["_hidden", ".dot/x", "../out", "/root", "a//b", "c:d [1]*", "50%25", "żółw", "x._COPYING_", "t.gz"]
     archive = spark.createDataFrame([(name, name.upper()) for name in names], "name string, text string")
     landing = unpack(archive, "name", "text", str(tmp_path / "in box"))
-    assert rows(landing.scan("binaryFile").selectExpr("file_path", "string(content)")) == rows(archive)
+    read = landing.read(landing.files(), F.col("file_size"), lambda file, _: {"text": file.read()}, "text string")
+    assert rows(read) == rows(archive)
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
 
 
@@ -70,6 +74,18 @@ def test_headers_are_dropped_however_the_files_are_split_later(spark, tmp_path,
     assert rows(counts, "t", "count(age)", "count(sex)") == [(1, 40, 1064), (2, 80, 2128)]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 700, 1 << 20])
+def test_the_intake_does_not_depend_on_how_files_are_split(spark, tmp_path, configure, monkeypatch, whole_file_bytes):
+    configure(WHOLE_FILE_BYTES.key, whole_file_bytes)
+    monkeypatch.setattr(csv_files, "PAGE_BYTES", 500)
+    texts = [samples.csv_text(range(30)), samples.csv_text(range(29, -1, -1)), "żółw;" * 400 + "\n1;2", "\n" * 200]
+    files = {f"dataset{t}.csv": text for t, text in enumerate(texts)}
+    intake = CsvFiles.from_landing(samples.land(spark, tmp_path, files), LAYOUT).intake()
+    whole = CsvFiles.from_texts(spark.createDataFrame(list(files.items()), ["file_path", "csv_text"]), LAYOUT).intake()
+    assert rows(intake) == rows(whole)
+    assert len(set(rows(whole, "checksum"))) == len(files)
+
+
 def test_an_export_reads_back_without_loss_and_is_replaced_by_the_next(spark, tmp_path):
     texts = [" padded ", 'say "hi", \\', '"', "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", "null", "żółw"]
     numbers = [1 / 3, 1e-300, 1e22, -0.0, 5e-324, 0.1 + 0.2, 123456789.123456789, 1e7, -1.0]
@@ -80,6 +96,8 @@ def test_an_export_reads_back_without_loss_and_is_replaced_by_the_next(spark, tm
         export_datasets(samples.frame(spark, "person_records", delivery), LAYOUT, folder)
     expected = samples.frame(spark, "person_records", [*records, blank])
     assert rows(read_export(spark, LAYOUT, folder)) == rows(expected, "t", *FIELDS)
+    landed = CsvFiles.from_landing(Landing(spark, folder), EXPORTED_LAYOUT).rows()
+    assert rows(landed, "t", *FIELDS) == rows(expected, "t", *FIELDS)
     assert {path.read_text().split("\n")[0] for path in tmp_path.glob("new/export/t=1/*.csv")} == {samples.HEADER}
 
 

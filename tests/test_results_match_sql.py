@@ -24,6 +24,7 @@ JOBS = {
     tabular.stats_summary: tabular_sql.STATISTICS_FROM_RECORDS,
     tabular.gold_main: tabular_sql.GOLD_FROM_RECORDS,
     tabular.csv_to_stats_restartable: tabular_sql.STATISTICS_FROM_FILES,
+    tabular.csv_to_numbered_tables: tabular_sql.NUMBERED_TABLES,
     tabular.dataset_file_manifest: tabular_sql.FILE_STATUSES,
     tabular.csv_schema_inference: tabular_sql.FILE_SCHEMAS,
     tabular.csv_malformed_lines: tabular_sql.MALFORMED_LINES,
@@ -45,6 +46,7 @@ JOBS = {
     regression.height_bounds_sweep: regression_sql.HEIGHT_SWEEP,
     regression.variance_trend: regression_sql.VARIANCE_TREND,
     regression.rolling_window_fit: regression_sql.ROLLING_FITS,
+    regression.noise_assumption_tests: regression_sql.NOISE_TESTS,
     regression.structural_break: regression_sql.CHOW_TESTS,
     documents.pdf_to_bronze_pages: documents_sql.PAGES_FROM_FILES,
     documents.pdf_to_silver_chunks: documents_sql.CHUNKS_FROM_FILES,
@@ -65,6 +67,7 @@ JOBS = {
     retrieval.context_spans: retrieval_sql.MERGED_SPANS,
     retrieval.context_within_budget: retrieval_sql.PASSAGES_WITHIN_BUDGET,
     retrieval.question_to_passages: retrieval_sql.TEXT_ANSWERS,
+    retrieval.embeddings_encoder_migration: retrieval_sql.HITS_AROUND_MIGRATION,
     retrieval.keyword_retrieval: retrieval_sql.KEYWORD_HITS,
     retrieval.hybrid_retrieval: retrieval_sql.FUSED_HITS,
     retrieval.retrieval_quality: retrieval_sql.RANKING_QUALITY,

@@ -16,9 +16,14 @@ from smeltwork.operators.scoring import COSINE
 from smeltwork.operators.search import Search
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import layers, statistics
-from smeltwork.plans.tabular.records import gold_rows
+from smeltwork.plans.tabular.file_audits import fit_sites
+from smeltwork.plans.tabular.records import LAYOUT, gold_rows
 from smeltwork.session import ROWS_PER_TASK, TILE_ROWS
+from smeltwork.sources import csv_files
+from smeltwork.sources.pdf_files import document_scan
 from smeltwork.sources.tables import read_table
+from smeltwork.streaming import papers
+from tests import samples
 from tests.compare import assert_same_frames, rows
 
 
@@ -65,6 +70,30 @@ def test_few_questions_shuffle_only_their_shortlists(spark, data_dir, plan_of):
     assert "ReadSchema: struct<chunk_id:string,embedding:array<float>>" in plan and "Join" not in plan
 
 
+def test_files_are_listed_on_the_executors(spark, tmp_path, plan_of):
+    landing = samples.land(spark, tmp_path, {"a.pdf": b"", "b/c.pdf": b"x"})
+    assert "LocalTableScan" not in plan_of(document_scan(landing)) + plan_of(landing.files())
+
+
+def test_bronze_and_its_intake_come_from_one_read_of_each_file(spark, store, tmp_path, monkeypatch):
+    reads, read_split = spark.sparkContext.accumulator(0), csv_files._read_split
+    monkeypatch.setattr(csv_files, "_read_split", lambda *split: reads.add(1) or read_split(*split))
+    landing = samples.land(spark, tmp_path, {f"dataset{t}.csv": samples.csv_text(range(3)) for t in range(5)})
+    assert layers.load_bronze(store, csv_files.CsvFiles.from_landing(landing, LAYOUT)).count() == 15
+    assert reads.value == 5
+
+
+def test_site_fits_scan_the_files_once(spark, data_dir, plan_of):
+    assert plan_of(fit_sites(read_table(spark, data_dir, "dataset_files"))).count("FileScan") == 1
+
+
+def test_a_batch_of_questions_reads_only_the_vectors_near_its_documents(spark, data_dir, store, plan_of):
+    chunks = read_table(spark, data_dir, "chunk_vectors")
+    papers.shelve_vectors(store, chunks)
+    read = papers.vectors_for(store, chunks.select(F.min("filename").alias("filename")))
+    assert re.search(r"PartitionFilters: \[[^]]*shelf", plan_of(read)) and 0 < read.count() < chunks.count() / 3
+
+
 def test_a_lookup_is_broadcast_only_when_it_measures_small(spark, skewed, configure):
     configure("spark.smeltwork.broadcastBytes", 100_000)
     keys = skewed.select("key").distinct()

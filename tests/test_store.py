@@ -27,7 +27,7 @@ def test_a_rewrite_replaces_rows_columns_and_partitions(spark, store, configure)
     store.write(READINGS, readings(spark, (1, 0.5), (2, 1.5)))
     store.write(READINGS, readings(spark, (2, 2.5)).withColumnRenamed("x", "z"))
     assert store.read(READINGS).columns == ["z", "t"]
-    assert rows(store.read(READINGS)) == rows(spark.read.parquet(store.folder("readings"))) == [(2.5, 2)]
+    assert rows(store.read(READINGS)) == rows(spark.read.parquet(store.data_folder(READINGS))) == [(2.5, 2)]
 
 
 def test_replacing_partitions_empties_some_and_leaves_others_unwritten(spark, store):
@@ -45,14 +45,22 @@ def test_a_table_that_the_catalog_forgot_is_found_again(spark, store, pairs):
     assert store.quality(READINGS) == "silver"
 
 
-def test_a_failed_write_leaves_no_table_that_looks_finished(spark, store):
-    store.write(READINGS, readings(spark, (1, 0.5)))
-    assert store.written_in_this_run(READINGS) and not replace(store, run_id="other").written_in_this_run(READINGS)
-    with pytest.raises(Exception, match="no luck"):
-        store.write(READINGS, spark.range(2).selectExpr("int(id) AS t", "if(id = 1, raise_error('no luck'), 0) AS x"))
-    assert not store.written_in_this_run(READINGS)
+@pytest.mark.parametrize("table", [READINGS, replace(READINGS, partition_by=())])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, store, table):
+    def fail(run):
+        with pytest.raises(Exception, match="no luck"):
+            run.write(table, spark.range(2).selectExpr("int(id) AS t", "if(id = 1, raise_error('no luck'), 0D) AS x"))
+        assert not run.written_in_this_run(table)
+
+    fail(store)
     with pytest.raises(MissingTableError):
-        store.read(READINGS)
+        store.read(table)
+    store.write(table, readings(spark, (1, 0.5)))
+    for x in (0.5, 1.5, 2.5):
+        fail(replace(store, run_id="other"))
+        assert store.written_in_this_run(table)
+        assert rows(spark.table(store.full_name(table.name)), "t", "x") == [(1, x)]
+        store.write(table, store.read(table).selectExpr("t", "x + 1 AS x"))
 
 
 def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
@@ -66,16 +74,15 @@ def write_gold(store, name, columns, *values):
     store.write(Table(name, "Gold rows"), store.spark.createDataFrame(list(values), columns))
 
 
-def test_numbered_gold_tables_are_united_by_column_name(store, caplog):
+def test_numbered_gold_tables_are_united_by_column_name(store, capsys):
     write_gold(store, "gold_10", "y double, age double", (1.0, 30.0), (1.0, 30.0))
     write_gold(store, "gold_2", "age double, y double", (40.0, 2.0))
     write_gold(store, "gold_3", "age double, y double")
     for look_alike in ("gold_main", "gold_4_old", "old_gold_5"):
         write_gold(store, look_alike, "other int", (1,))
     assert list(store.numbered_tables("gold")) == [2, 3, 10]
-    with caplog.at_level("INFO", "smeltwork"):
-        assert rows(layers.unite_gold_tables(store)) == [(30.0, 1.0, 10), (30.0, 1.0, 10), (40.0, 2.0, 2)]
-    assert "gold_main holds 3 rows" in caplog.text
+    assert rows(layers.unite_gold_tables(store)) == [(30.0, 1.0, 10), (30.0, 1.0, 10), (40.0, 2.0, 2)]
+    assert "gold_main holds 3 rows" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name, columns, reason", [("gold_2", "z int", "differ"), ("gold_01", "y int", "same number")])

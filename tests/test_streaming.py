@@ -80,9 +80,10 @@ def test_a_file_with_an_old_date_is_still_ingested_once(spark, store, tmp_path):
     assert rows(store.read(measurements.LIVE_INTAKE).where("NOT accepted"), "file_path") == [("b/dataset2.csv",)]
 
 
-def test_a_damaged_paper_is_reported_and_passed(spark, store, tmp_path):
+def test_damaged_empty_and_hidden_papers_are_each_handled_once(spark, store, tmp_path):
     # The first file is cut short on purpose.
-    landing = samples.land(spark, tmp_path, {"cut.pdf": b"%PDF-", "a.pdf": samples.pdf_bytes("some words")})
-    papers.index_papers(store, landing).awaitTermination()
-    assert rows(store.read(papers.LIVE_DAMAGED_FILES), "filename") == [("cut.pdf",)]
-    assert rows(store.read(papers.LIVE_EMBEDDINGS), "chunk_id") == [("a.pdf_1_0",)]
+    first = {"cut.pdf": b"%PDF-", "empty.pdf": b"", "a.pdf": samples.pdf_bytes("some words")}
+    for delivery in (first, {"_draft.pdf": samples.pdf_bytes("more words"), "void.pdf": b""}):
+        papers.index_papers(store, samples.land(spark, tmp_path, delivery)).awaitTermination()
+    assert rows(store.read(papers.LIVE_DAMAGED_FILES), "filename") == [("cut.pdf",), ("empty.pdf",), ("void.pdf",)]
+    assert rows(store.read(papers.LIVE_EMBEDDINGS), "chunk_id") == [("_draft.pdf_1_0",), ("a.pdf_1_0",)]

@@ -1,15 +1,19 @@
 """Changes to stored tables touch no more than they must, and may be applied twice."""
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from smeltwork.operators.encoders import HASHING_ENCODER
+from smeltwork.operators.encoders import HASHING_ENCODER, Encoder
 from smeltwork.plans.documents.revisions import RevisableEmbeddings
 from smeltwork.plans.tabular import layers, statistics, updates
 from smeltwork.plans.tabular.workflow import refine_datasets
+from smeltwork.sources.tables import read_table
 from tests import samples
-from tests.compare import assert_same_frames, rows
+from tests.compare import assert_same_frames, assert_same_tables, rows
 
 
 def version(record_id, person, day, **changes):
@@ -46,6 +50,10 @@ def test_uploads_redo_only_the_datasets_they_touch_even_after_a_failure(spark, s
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
         patched.setattr(updates, "summarize_layers", lambda *_: 1 / 0)
         updates.apply_uploads(store, uploads)
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        summarize, failing = statistics.summarize_layers, F.raise_error("disk full").cast("double")
+        patched.setattr(updates, "summarize_layers", lambda *stored: summarize(*stored).withColumn("mse", failing))
+        updates.apply_uploads(store, uploads)
     for redone in ([2, 3, 4], []):
         assert updates.apply_uploads(store, uploads) == redone
         assert files_of_first_dataset() == untouched != set()
@@ -69,8 +77,8 @@ def test_only_new_and_changed_chunks_are_encoded(spark, store):
         samples.revision(2, 0, "a.pdf", 2, "a new page"),
         samples.revision(3, 0, "gone.pdf", 1, None),
     ]
-    RevisableEmbeddings(store, buckets=64).load(samples.frame(spark, "pdf_pages", pages))
-    table = RevisableEmbeddings(store, counting_encoder, buckets=3)
+    RevisableEmbeddings(store).load(samples.frame(spark, "pdf_pages", pages))
+    table = RevisableEmbeddings(store, Encoder(HASHING_ENCODER.name, counting_encoder))
     for _ in range(2):
         table.revise(samples.frame(spark, "page_revisions", revisions))
         assert encoded.value == 2
@@ -80,3 +88,36 @@ def test_only_new_and_changed_chunks_are_encoded(spark, store):
             ("a.pdf_2_0", "new"),
             *((f"other.pdf_1_{index}", "kept") for index in range(4)),
         ]
+
+
+def assert_cheap_and_repeatable(keyed, change):
+    def stored_files():
+        return {uri: Path(urlparse(uri).path).stat().st_size for uri in keyed.versions().inputFiles()}
+
+    before = stored_files()
+    change()
+    after = stored_files()
+    assert before.items() < after.items() and sum(before.values()) > 0.9 * sum(after.values())
+    change()
+    assert stored_files() == after
+    current = keyed.read().toArrow()
+    keyed.compact()
+    assert_same_tables(keyed.read().toArrow(), current)
+    assert keyed.versions().count() == len(current)
+
+
+def test_a_small_batch_of_records_writes_little(spark, data_root, store):
+    records = read_table(spark, str(data_root / "sf0.1"), "person_records")
+    updates.merge_records(store, records.where("record_id % 200 != 0"))
+    batch = records.where("record_id % 200 = 0")
+    assert_cheap_and_repeatable(updates.latest_records(store), lambda: updates.merge_records(store, batch))
+
+
+def test_a_few_revised_pages_write_little(spark, data_dir, store):
+    pages, table = read_table(spark, data_dir, "pdf_pages"), RevisableEmbeddings(store)
+    table.load(pages)
+    revised = {"raw_text": F.concat(F.lit("Revised. "), "raw_text"), "revised_at": F.lit(1), "revision_id": F.lit(1)}
+    revisions = pages.where("pmod(hash(filename, page_number), 50) = 0").withColumns(revised)
+    assert_cheap_and_repeatable(table.stored, lambda: table.revise(revisions))
+    with pytest.raises(ValueError, match="come from hashing"):
+        RevisableEmbeddings(store, Encoder("another", HASHING_ENCODER.load)).revise(revisions)

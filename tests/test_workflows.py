@@ -1,14 +1,19 @@
 """Whole workflows on real folders: reports, reruns and restarts. All files are made up, some broken on purpose."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from smeltwork import cli
+from smeltwork.functions.text import ChunkShape
 from smeltwork.operators.cleaning import INGESTION_TIME
 from smeltwork.plans.documents import layers as documents
 from smeltwork.plans.tabular import layers, statistics
+from smeltwork.plans.tabular.inferred import refine_inferred
+from smeltwork.plans.tabular.records import LAYOUT
 from smeltwork.plans.tabular.workflow import refine_datasets
+from smeltwork.sources.csv_files import CsvField, CsvFiles, CsvLayout
 from smeltwork.sources.store import MissingTableError, Store
 from tests import samples
 from tests.compare import assert_same_frames, rows
@@ -87,8 +92,45 @@ def test_a_stopped_tabular_run_resumes_and_a_new_run_adds_no_rows(store, dataset
     assert_same_content(*map(layers.summary_store, (store, unbroken)), statistics.STATS, layers.GOLD_MAIN)
 
 
+def test_a_folder_without_datasets_changes_no_table(spark, store, datasets, tmp_path_factory):
+    wrong = samples.land(spark, tmp_path_factory.mktemp("wrong"), {"notes.txt": "x", "dataset1.csv": "a,b\n1,2"})
+    with pytest.raises(layers.NoDatasetError, match="1 were refused"):
+        refine_datasets(store, wrong)
+    assert not store.exists(layers.INTAKE)
+    layers.load_bronze(store, CsvFiles.from_landing(datasets, LAYOUT))
+    for refine in (partial(refine_datasets, allow_empty_start=True), refine_inferred):
+        with pytest.raises(layers.NoDatasetError):
+            refine(store, wrong)
+    assert (store.read(layers.BRONZE).count(), store.read(layers.INTAKE).count()) == (45, 5)
+
+
+def test_numbered_tables_follow_every_rerun(spark, store, datasets, tmp_path_factory):
+    refine_datasets(store, datasets, per_dataset=True)
+    assert [list(store.numbered_tables(layer)) for layer in ("bronze", "silver", "gold")] == [[1, 2, 10]] * 3
+    assert spark.catalog.getTable(store.full_name("silver_10")).description.startswith("Dataset 10:")
+    assert rows(spark.table(store.full_name("silver_10")), "dataset") == [(10,)] * 5
+    smaller = samples.land(spark, tmp_path_factory.mktemp("next"), {"dataset2.csv": samples.csv_text([1])})
+    refine_datasets(store, smaller)
+    described = rows(layers.describe_numbered_tables(store), "table_name", "quality", "n_rows")
+    assert described == [(f"{layer}_2", layer, 1) for layer in ("bronze", "gold", "silver")]
+
+
+def test_an_extra_column_becomes_a_feature_whether_declared_or_inferred(spark, store, tmp_path):
+    lines = [line.rsplit(",", 1)[0] for line in samples.csv_text(range(40)).splitlines()]
+    text = "\n".join([f"{lines[0]},Y,Steps", *(f"{line},{3 * n * n},{n * n}" for n, line in enumerate(lines[1:]))])
+    landing = samples.land(spark, tmp_path, {"dataset1.csv": text})
+    refine_datasets(store, landing, CsvLayout((*LAYOUT.fields, CsvField("Steps", "steps", numeric=True))))
+    assert rows(layers.summary_store(store).read(statistics.STATS), "n_gold", "mse") == [(40, 0.0)]
+    assert rows(refine_inferred(store, landing), "n_features", "n_fitted", "mse") == [(10, 40, 0.0)]
+
+
+def test_papers_with_hidden_names_are_read(spark, store, tmp_path):
+    landing = samples.land(spark, tmp_path, {"_draft.pdf": samples.pdf_bytes("early words"), ".x.pdf": b"not one"})
+    assert rows(documents.load_pages(store, landing), "filename") == [("_draft.pdf",)]
+    assert rows(store.read(documents.DAMAGED_FILES), "filename") == [(".x.pdf",)]
+
+
 def test_a_stopped_document_run_resumes(store, papers, monkeypatch, caplog, capsys):
-    caplog.set_level("INFO", "smeltwork")
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(documents, "write_chunks", stop)
         documents.embed_papers(store, papers)
@@ -100,8 +142,12 @@ def test_a_stopped_document_run_resumes(store, papers, monkeypatch, caplog, caps
     assert rows(embeddings, "chunk_id", "total_pages", "chunk_text") == expected
     assert rows(embeddings, INGESTION_TIME) == rows(store.read(documents.BRONZE_PAGES), INGESTION_TIME)
     assert rows(store.read(documents.DAMAGED_FILES), "filename", "size_bytes") == [("cut.pdf", 8), ("empty.pdf", 0)]
-    assert "2 files are damaged" in caplog.text and "384 dimensions" in caplog.text
-    assert "a.pdf_3_0" in capsys.readouterr().out
+    assert "2 files are damaged" in caplog.text
+    shown = capsys.readouterr().out
+    assert "384 dimensions" in shown and "a.pdf_3_0" in shown
+    assert documents.embed_papers(store, papers) == []
+    assert documents.embed_papers(store, papers, shape=ChunkShape(2, 0)) == ["silver_chunks", "gold_embeddings"]
+    assert store.read(documents.GOLD_EMBEDDINGS).count() == 3
 
 
 def test_another_decoder_can_be_supplied(store, papers):
@@ -112,9 +158,10 @@ def test_another_decoder_can_be_supplied(store, papers):
 def test_the_command_line_generates_and_refines(spark, tmp_path):
     raw, root = str(tmp_path / "raw"), str(tmp_path / "tables")
     cli.main(["generate", raw, "--periods", "3", "--rows", "200", "200"])
-    cli.main(["refine", raw, "--exported", "--root", root, "--namespace", "people", "--heights", "50", "209"])
+    cli.main(["refine", raw, "--per-dataset", "--root", root, "--namespace", "people", "--heights", "50", "209"])
     stats = Store(spark, root, "people_summary").read(statistics.STATS)
     assert rows(stats.selectExpr("t", "n_bronze", "pct_silver > 70")) == [(t, 200, True) for t in (1, 2, 3)]
+    assert spark.table("people.bronze_2").count() == 200
 
 
 def test_the_command_line_embeds_and_answers(tmp_path, papers, capsys):

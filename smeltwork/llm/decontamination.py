@@ -130,12 +130,12 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes
     """Each whole `row` of the documents with its `n_words` and `matches`."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
     size = items.select(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    first, *others = split_by_hash(items, "item_id", math.ceil(size / pass_bytes))
+    first, *others = split_by_hash(items.withColumn("lot", F.xxhash64("*")), "lot", math.ceil(size / pass_bytes))
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), _searched(first, window).alias("found"))
     if not others:
         return rows.select("row", "found.*")
     passes = [docs.select(document_key().alias("key"), _searched(part, window).alias("found")) for part in others]
-    hits = [settle(rows.select("key", F.explode("found.matches").alias("match"))) for rows in passes]
+    hits = [settle(each.select("key", F.explode("found.matches").alias("match"))) for each in passes]
     more = reduce(DataFrame.union, hits).groupBy("key").agg(F.collect_set("match").alias("more"))
     matches = F.concat("found.matches", F.coalesce("more", F.array().cast(_MATCHES)))
     return rows.join(more, "key", "left").select("row", "found.n_words", matches.alias("matches"))

@@ -130,7 +130,6 @@ def refine_inferred(
     kept = (field for field in fields if field.header not in NOT_FEATURES or field.column == TARGET)
     numbers = silver.select(*_GROUP, *(_as_number(field).alias(field.column) for field in kept), *records.FLAGS)
     gold = store.write(layers.GOLD, cleaning.cast_double(numbers, exclude=_GROUP))
-    if per_dataset or store.numbered_names(layers.BRONZE.name):
-        layers.publish_layers(store)
+    layers.publish_layers(store, per_dataset)
     groups = store.read(layers.INTAKE).where("accepted").select("t", *_layout_columns(fields))
     return write_stats(store, _statistics(bronze, gold, groups))

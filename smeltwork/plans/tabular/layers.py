@@ -89,11 +89,15 @@ def publish_per_dataset(store: Store, layer: Table, datasets: Collection[int]) -
         store.register(numbered, schema, f"{folder}/t={t}")
 
 
-def publish_layers(store: Store) -> None:
-    """Offer every dataset with an accepted file as its own bronze, silver and gold table, even if it has no row."""
-    datasets = partition_values(store.read(INTAKE).where("accepted"), "t")
-    for layer in (BRONZE, SILVER, GOLD):
-        publish_per_dataset(store, layer, datasets)
+def publish_layers(store: Store, wanted: bool = True) -> None:
+    """Offer every dataset with an accepted file as its own bronze, silver and gold table, even if it has no row.
+
+    Unless they are `wanted`, it only brings the tables of an earlier call up to date.
+    """
+    if wanted or store.numbered_names(BRONZE.name):
+        datasets = partition_values(store.read(INTAKE).where("accepted"), "t")
+        for layer in (BRONZE, SILVER, GOLD):
+            publish_per_dataset(store, layer, datasets)
 
 
 def describe_numbered_tables(store: Store) -> DataFrame:

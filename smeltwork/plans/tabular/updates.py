@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltwork.operators.cleaning import any_missing
 from smeltwork.operators.partitioning import latest_per_key, materialize, measured_join
 from smeltwork.plans.tabular import records
-from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, stamp, summary_store
+from smeltwork.plans.tabular.layers import BRONZE, GOLD, GOLD_MAIN, INTAKE, SILVER, publish_layers, stamp, summary_store
 from smeltwork.plans.tabular.records import LAYOUT, USUAL_HEIGHTS, HeightBounds
 from smeltwork.plans.tabular.statistics import STATS, summarize_layers
 from smeltwork.sources.csv_files import CsvFiles, CsvLayout, checksum
@@ -97,4 +97,5 @@ def apply_uploads(
         summary.write(STATS, stats)
     # The checksums change last, so that a run which fails before this point is simply done again.
     redo(store, INTAKE, intake)
+    publish_layers(store, wanted=False)
     return datasets

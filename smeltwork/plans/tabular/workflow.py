@@ -41,6 +41,5 @@ def refine_datasets(
         Stage(layers.GOLD_MAIN, unite, home=layers.summary_store),
     ]
     built = resume(store, stages)
-    if per_dataset or store.numbered_names(layers.BRONZE.name):
-        layers.publish_layers(store)
+    layers.publish_layers(store, per_dataset)
     return built

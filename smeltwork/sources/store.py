@@ -196,9 +196,12 @@ class Store:
         return {number: self.spark.table(self.full_name(name)) for number, name in found.items()}
 
     def unregister(self, name: str) -> None:
-        """Take a table out of the catalog. The files of a table that this store registered stay where they are."""
-        if self.spark.catalog.tableExists(self.full_name(name)):
-            self.spark.sql(f"DROP TABLE {self.full_name(name)}")
+        """Take a table out of the catalog, and leave its files. A managed table would lose them, and is refused."""
+        full_name = self.full_name(name)
+        if self.spark.catalog.tableExists(full_name):
+            if self.spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+                raise FileExistsError(f"{self.namespace}.{name} was not written through this store.")
+            self.spark.sql(f"DROP TABLE {full_name}")
 
     def register(self, table: Table, schema: StructType, folder: str) -> None:
         """Enter a table in the catalog for the files in `folder`, in place of any entry of that name."""

@@ -70,6 +70,14 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "home/readings/thesis.txt").read_text() == "mine"
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, store):
+    store.create(Table("other", "Makes the namespace"), readings(spark).schema)
+    readings(spark, (1, 0.5)).write.saveAsTable(store.full_name("gold_1"))
+    with pytest.raises(FileExistsError, match="gold_1"):
+        store.unregister("gold_1")
+    assert rows(spark.table(store.full_name("gold_1"))) == [(1, 0.5)]
+
+
 def write_gold(store, name, columns, *values):
     store.write(Table(name, "Gold rows"), store.spark.createDataFrame(list(values), columns))
 

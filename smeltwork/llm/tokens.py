@@ -3,34 +3,38 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from smeltwork.llm.arrays import binaries, bounds_of, bytes_of, ranges
-from smeltwork.llm.frames import row_blocks
+from smeltwork.llm.frames import row_blocks, text_blocks
 from smeltwork.llm.words import NOT_SPACE, Words
 from smeltwork.operators.batches import Batch
 
 SEQUENCE_TOKENS = 2048
 ID = np.dtype("<u4")
-# A task forgets the words that it has encoded once they are this many.
-_REMEMBERED_WORDS = 500_000
-_BLOCK_BYTES = 2 << 20
+# Words are encoded once per block of this much text.
+_BLOCK_BYTES = 40 << 20
+_STRINGS_AT_ONCE = 512
+# A word's leading run of Latin letters, unless some other letter or a combining mark might continue it, and the rest.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_RUN_AND_REST = rf"(?s)^(?P<run>[{_LETTERS}]+)(?P<rest>$|[!-@].*)"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A `tokenizers` file, and the id that ends every document.
 
-    `by_word` says that the tokenizer drops white space and never looks across it. Each different word is then encoded
-    once per task, which gives the same ids several times faster.
+    `by_word` says that the tokenizer lower-cases, drops white space and encodes every run of letters on its own. Each
+    different word of a block is then encoded only once, which gives the same ids many times faster.
     """
 
     path: str
@@ -43,32 +47,62 @@ class Vocabulary:
         return cls(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), by_word=True)
 
 
-class _Encoder:
-    """Gives the ids of a block of texts end to end, with each text's bounds in them."""
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.concatenate([np.array(each, ID) for each in ids]), bounds_of([len(each) for each in ids])
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts, NOT_SPACE, lower=False)
-        coded = words.spellings().dictionary_encode()
-        different = np.asarray(coded.dictionary.cast(pa.string())).tolist()
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        for new in batched([word for word in different if word not in self.known], 256):
-            encoding = self.tokenizer.encode(list(new), is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID.itemsize
-            self.known.update(zip(new, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
-        data, bounds = bytes_of(pa.array([self.known[word] for word in different], pa.binary()).take(coded.indices))
-        return data.view(ID), bounds[words.bounds] // ID.itemsize
+def _each_once(values: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+    """The ids of some strings as a binary column. Equal strings share one call of `encode`."""
+    coded = values.dictionary_encode()
+    parts = []
+    for first in range(0, len(coded.dictionary) + 1, _STRINGS_AT_ONCE):
+        some = np.asarray(coded.dictionary.slice(first, _STRINGS_AT_ONCE))
+        ids = pa.array(list(map(encode, some)), pa.list_(pa.uint32()))
+        parts.append(binaries(ids.values.to_numpy(), ids.offsets.to_numpy()))
+    return pa.concat_arrays(parts).take(coded.indices)
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, their ids end to end and each text's bounds in them."""
+    for some in text_blocks(texts):
+        ids = [tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in some.to_pylist()]
+        yield np.concatenate([np.array(each, ID) for each in ids]), bounds_of([len(each) for each in ids])
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same as `_encode_whole`. Plain runs of letters skip the costly steps before the tokenizer's model."""
+    split = (Words.of(some, NOT_SPACE, lower=False) for some in text_blocks(texts))
+    spellings, word_bounds = zip(*((words.spellings(), words.bounds) for words in split))
+    spellings = pa.chunked_array(spellings).dictionary_encode().combine_chunks()
+    different = spellings.dictionary.cast(pa.string())
+    run, rest = pc.extract_regex(different, _RUN_AND_REST).flatten()
+
+    normalize, prepare = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters = re.findall(f"[{_LETTERS}]", bytes(range(256)).decode("latin-1"))
+    prepared, tokenize = {ord(letter): prepare(normalize(letter))[0][0] for letter in letters}, tokenizer.model.tokenize
+
+    def encode_run(text: str) -> list[int]:
+        return [token.id for token in tokenize(text if text.isascii() else text.translate(prepared))]
+
+    run_ids = _each_once(pc.utf8_lower(run.fill_null("")), encode_run)
+    rest_ids = _each_once(rest.fill_null(different), lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+    word_ids, codes = pc.binary_join_element_wise(run_ids, rest_ids, b""), spellings.indices
+    for bounds in word_bounds:
+        data, offsets = bytes_of(word_ids.take(codes[: bounds[-1]]))
+        codes = codes[bounds[-1] :]
+        yield data.view(ID), offsets[bounds] // ID.itemsize
+
+
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, capacity: int) -> Batch:
+    sizes = np.diff(bounds) + 1
+    pieces = -(-sizes // capacity)
+    row, piece = np.repeat(np.arange(len(sizes)), pieces), ranges(0, pieces)
+    lengths = np.minimum(sizes[row] - piece * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(row),
+            "piece": piece.astype(np.int32),
+            "start": piece * capacity,
+            "length": lengths,
+            "ids": binaries(np.insert(ids, bounds[1:], end_id), bounds_of(lengths)),
+        }
+    )
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -79,25 +113,17 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUEN
     rows with a null id are encoded like any other, and other columns are ignored.
     """
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
+    encode = _encode_by_word if vocabulary.by_word else _encode_whole
 
     def cut(batches: Iterable[Batch]) -> Iterator[Batch]:
-        encoder = None
+        tokenizer = None
         for block, texts in row_blocks(batches, "text", _BLOCK_BYTES):
-            encoder = encoder or _Encoder(definition)
-            ids, bounds = encoder.by_word(texts) if vocabulary.by_word else encoder.whole(texts)
-            sizes = np.diff(bounds) + 1
-            pieces = -(-sizes // capacity)
-            row, piece = np.repeat(np.arange(len(texts)), pieces), ranges(0, pieces)
-            lengths = np.minimum(sizes[row] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": lengths,
-                    "ids": binaries(np.insert(ids, bounds[1:], vocabulary.end_id), bounds_of(lengths)),
-                }
-            )
+            tokenizer, doc_ids = tokenizer or Tokenizer.from_str(definition), block["doc_id"]
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+            for ids, bounds in encode(tokenizer, texts):
+                yield _pieces(doc_ids, ids, bounds, vocabulary.end_id, capacity)
+                doc_ids = doc_ids[len(bounds) - 1 :]
 
     doc_id = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     return docs.select("doc_id", "text").mapInArrow(cut, f"{doc_id}, piece int, start long, length long, ids binary")

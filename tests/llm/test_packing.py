@@ -62,7 +62,9 @@ def test_the_search_finds_perfect_triples_that_best_fit_misses():
 def test_documents_come_back_whole_from_their_sequences(spark, file):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], file), by_word=file.startswith("word"))
     tricky = "It's  ΣΑΣ\u00a0İ e\u0301 \u0301x <|endoftext|>a <|ENDOFTEXT|> 12,5\x1f\x0b😀 \u2003 's\0"
-    texts = [None, "", " \n", "\u00a0", tricky, "a " * 63, "a " * 64, prose(1, 5000), "same", "same"]
+    signs = [*map(chr, range(256)), *"aest '\u0301\u0338İẞ" * 9, "<|endoftext|>"]
+    noise = "".join(random.Random(0).choices(signs, k=20_000))
+    texts = [None, "", " \n", "\u00a0", tricky, noise, "a " * 63, "a " * 64, prose(1, 5000), "same", "same"]
     placed = pack_sequences(token_pieces(with_clashing_columns(documents(spark, texts)), vocabulary, 64), 64)
     assert_gapless(placed, 64)
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID).tolist() for row in assemble_sequences(placed).collect()}

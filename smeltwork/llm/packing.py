@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from smeltwork.llm.arrays import bounds_of, owners_of
 from smeltwork.llm.bin_completion import complete_bins
@@ -21,11 +20,11 @@ STEPS_PER_PIECE = 40
 _LEAST_STEPS = 20_000
 
 
-def _pack_shards(rows: DataFrame, shards: range, capacity: int, steps_per_piece: int) -> DataFrame:
-    """Deal stored rows out to the shards and pack each. `loose` marks the rows of a shard's emptiest sequence."""
+def _pack_shards(pieces: DataFrame, shards: range, capacity: int, steps_per_piece: int) -> DataFrame:
+    """Deal pieces (`serial`, `length`) out to the shards and pack each. `loose` marks a shard's emptiest sequence."""
 
     def pack(shard: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.sort_by("serial")
+        table = table.sort_by([("length", "ascending"), ("serial", "ascending")])
         lengths = table["length"].to_numpy()
         bins = complete_bins(lengths.tolist(), capacity, max(_LEAST_STEPS, steps_per_piece * len(lengths)))
         slots, bounds = np.fromiter(chain.from_iterable(bins), np.int64), bounds_of([len(each) for each in bins])
@@ -34,16 +33,16 @@ def _pack_shards(rows: DataFrame, shards: range, capacity: int, steps_per_piece:
         by_length = np.argsort(slots, kind="stable")
         return pa.table(
             {
-                "row": table["row"].take(np.argsort(lengths, kind="stable")),
+                "serial": table["serial"],
+                "length": lengths,
                 "sequence_id": (shard[0].as_py() << 32) + number[by_length],
                 "offset": (filled[:-1] - filled[bounds[number]])[by_length],
                 "loose": number[by_length] == np.diff(filled[bounds]).argmin(),
             }
         )
 
-    numbered = rows.select("row", "row.length", F.monotonically_increasing_id().alias("serial"))
-    dealt = numbered.withColumn("shard", shards.start + F.pmod(F.xxhash64("serial"), len(shards)))
-    schema = StructType([rows.schema["row"], *StructType.fromDDL("sequence_id long, offset long, loose boolean")])
+    dealt = pieces.select("serial", "length", (shards.start + F.pmod(F.xxhash64("serial"), len(shards))).alias("shard"))
+    schema = "serial long, length long, sequence_id long, offset long, loose boolean"
     return dealt.groupBy("shard").applyInArrow(pack, schema)
 
 
@@ -58,20 +57,22 @@ def pack_sequences(
     Pieces are dealt at random into shards of about `shard_pieces`, so each shard has the corpus's mix of lengths and is
     packed on its own by bin completion. The emptiest sequences of all shards are then packed together once more.
 
-    Only `length` is read; other columns are carried along, and earlier `sequence_id` and `offset` columns are replaced.
+    Only `length` is packed; other columns are joined back, and earlier `sequence_id` and `offset` columns are replaced.
     Repeated rows each get a place, and ties are settled by the order of the input. A piece whose length is null, below
     1 or above `capacity` stays unplaced, with nulls. No rows give no rows.
     """
-    rows = settle(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
-    fits = F.coalesce(F.col("row.length").between(1, capacity), F.lit(False))
-    shards = range(max(1, math.ceil(rows.where(fits).count() / shard_pieces)))
-    placed = _pack_shards(rows.where(fits), shards, capacity, steps_per_piece)
+    numbered = F.monotonically_increasing_id().alias("serial"), F.struct("*").alias("row")
+    rows = settle(pieces.drop("sequence_id", "offset").select(*numbered))
+    sizes = rows.select("serial", F.col("row.length").cast("long").alias("length"))
+    sizes = settle(sizes.where(F.col("length").between(1, capacity)))
+    shards = range(max(1, math.ceil(sizes.count() / shard_pieces)))
+    placed = _pack_shards(sizes, shards, capacity, steps_per_piece)
     if len(shards) > 1:
         placed = settle(placed)
         loose = placed.where("loose")
         more = range(len(shards), len(shards) + math.ceil(loose.count() / shard_pieces))
         placed = placed.where("NOT loose").union(_pack_shards(loose, more, capacity, steps_per_piece))
-    return placed.unionByName(rows.where(~fits), allowMissingColumns=True).select("row.*", "sequence_id", "offset")
+    return rows.join(placed.hint("shuffle_hash"), "serial", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from smeltwork.llm.bin_completion import best_fit, complete_bins, fewest_bins
@@ -93,3 +94,14 @@ def test_pieces_that_cannot_fit_stay_unplaced(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_sequences(token_pieces(documents(spark, []), Vocabulary.word_bpe())).collect() == []
+
+
+def test_tasks_that_are_lost_halfway_lose_and_repeat_no_piece(spark):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor is gone")
+
+    pieces = spark.range(0, 300, 1, 3).selectExpr("id", "id % 60 + 1 AS length")
+    placed = pack_sequences(pieces.mapInArrow(fail_the_first_attempt, pieces.schema), 64)
+    assert rows(placed) == rows(pack_sequences(pieces, 64))

@@ -1,6 +1,6 @@
 """Folders in which raw files arrive, and archives that hold such files as table rows.
 
-Spark's file sources list on the driver, and pass over empty files and names that start with `.` or `_`. Here the
+Spark's file sources list in one process, and pass over empty files and names that start with `.` or `_`. Here the
 executors list and read the files themselves, through Arrow's file systems, and every file counts.
 """
 

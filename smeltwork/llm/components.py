@@ -46,14 +46,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of non-null ids: every `node` that reaches a smaller one, and the least, `root`.
 
     In each round tasks contract their own links to stars, and every link then jumps to its root's root. Both steps
-    shorten paths by a factor, so the rounds are few even for long chains. The links of one root are never gathered.
+    shorten paths by a factor, so the rounds are few even for long chains. The links of one node are never gathered.
     """
     limit = ROWS_PER_TASK.of(links.sparkSession)
     links = settle(links.toDF("node", "root").select(F.col("node").cast("long"), F.col("root").cast("long")))
     while True:
         tasks = max(1, math.ceil(links.count() / limit))
-        together = links.repartition(tasks, "node").sortWithinPartitions("node")
-        stars = settle(together.mapInArrow(partial(_contract, limit=limit), "node long, root long"))
+        stars = settle(links.coalesce(tasks).mapInArrow(partial(_contract, limit=limit), "node long, root long"))
         least = stars.groupBy("node").agg(F.min("root").alias("own"), F.count("*").alias("roots"))
         above = least.select(F.col("node").alias("root"), F.col("own").alias("above"))
         jumped = settle(stars.join(least, "node").join(above, "root", "left"))

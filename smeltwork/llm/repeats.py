@@ -77,8 +77,9 @@ def _stretches(batches: Iterable[Batch], length: int) -> Iterator[Batch]:
         data, bounds = bytes_of(texts)
         changed, anchors = _anchor_changes(data, length)
         cuts = np.unique(np.concatenate([changed, bounds]))
-        parts = -(-np.diff(cuts) // _CHUNK)
-        cuts = np.append(np.repeat(cuts[:-1], parts) + _CHUNK * ranges(0, parts), len(data))
+        # Only periodic text keeps an anchor for longer than this. Cut up, it gives identical stretches.
+        parts = -(-np.diff(cuts) // length)
+        cuts = np.append(np.repeat(cuts[:-1], parts) + length * ranges(0, parts), len(data))
         row = np.searchsorted(bounds, cuts[:-1], side="right") - 1
         suffixes = np.minimum(cuts[1:], bounds[row + 1] - length + 1) - cuts[:-1]
         starts, row, suffixes = cuts[:-1][suffixes > 0], row[suffixes > 0], suffixes[suffixes > 0]

@@ -73,29 +73,39 @@ def schema_problems(value: Column, schema: Mapping[str, Any], path: str = "$") -
     return F.array_distinct(F.flatten(F.array_compact(F.array(*found).cast("array<array<string>>"))))
 
 
-def _parsed(turns: DataFrame) -> DataFrame:
-    """The different messages with their `prose`, and the JSON texts of their `calls` and `results`."""
+def _field(value: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(value, f"$.{name}", kind).alias(name)
+
+
+def _read_call(call: Column) -> Column:
+    given = _field(call, "arguments", "variant")
+    # Some producers wrap the arguments in a JSON string.
+    unwrapped = F.when(F.schema_of_variant(given) == "STRING", F.try_parse_json(given.cast("string")))
+    arguments = F.coalesce(F.to_json(F.coalesce(unwrapped, given)), F.lit("{}")).alias("arguments")
+    named = (_field(call, name, "string") for name in ("id", "name"))
+    return F.struct(*named, arguments, _field(call, "after", "array<string>"))
+
+
+def _read_result(result: Column) -> Column:
+    return F.struct(_field(result, "id", "string"), F.to_json(_field(result, "content", "variant")).alias("content"))
+
+
+def _messages(turns: DataFrame) -> DataFrame:
+    """The turns taken apart into `prose`, `calls` and `results`. `version` tells turns with one number apart."""
     text, role = F.coalesce("text", F.lit("")), F.lower(F.trim("role"))
     tags = F.when(role == "assistant", _tagged("tool_call")).when(role == "tool", _tagged("tool_result"))
-    return (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
-        .distinct()
-        .select(
-            "conv_id",
-            "turn",
-            F.xxhash64("role", "text").alias("version"),
-            "role",
-            F.coalesce(F.btrim(F.regexp_replace("text", tags, F.lit("")), F.lit(" \n")), "text").alias("prose"),
-            F.when(role == "assistant", F.regexp_extract_all("text", _tagged("tool_call"))).alias("calls"),
-            F.when(role == "tool", F.regexp_extract_all("text", _tagged("tool_result"))).alias("results"),
-        )
+    values = F.transform(F.regexp_extract_all(text, tags), lambda json: F.try_parse_json(json))
+    return turns.select(
+        "conv_id",
+        "turn",
+        F.xxhash64(role.isNull(), role, text).alias("version"),
+        role.alias("role"),
+        F.coalesce(F.btrim(F.regexp_replace(text, tags, F.lit("")), F.lit(" \n")), text).alias("prose"),
+        F.when(role == "assistant", F.transform(values, _read_call)).alias("calls"),
+        F.when(role == "tool", F.transform(values, _read_result)).alias("results"),
     )
 
 
-def _field(value: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(value, f"$.{name}", kind).alias(name)
-
-
 def _link(call_id: Column) -> Column:
     """The join key of a call. It is a struct so that turns without a conversation id still find each other."""
     return F.struct("conv_id", call_id.alias("id")).alias("link")
@@ -112,49 +122,77 @@ def _topological_order(calls: Column) -> Column:
     return F.aggregate(calls, F.array().cast("array<string>"), place_ready)
 
 
-def _calls(messages: DataFrame, tools: Tools) -> DataFrame:
-    """One row per call, with its `step` in its turn and the `problems` that show without its result."""
-
-    def read(call: Column) -> Column:
-        given = _field(call, "arguments", "variant")
-        # Some producers wrap the arguments in a JSON string.
-        unwrapped = F.when(F.schema_of_variant(given) == "STRING", F.try_parse_json(given.cast("string")))
-        arguments = F.coalesce(F.to_json(F.coalesce(unwrapped, given)), F.lit("{}")).alias("arguments")
-        named = (_field(call, name, "string") for name in ("id", "name"))
-        return F.struct(*named, arguments, _field(call, "after", "array<string>"))
-
-    parsed = F.transform(F.transform("calls", lambda text: F.try_parse_json(text)), read)
-    turns = messages.where(F.size("calls") > 0).select(*_MESSAGE, parsed.alias("calls"))
-    ordered = turns.withColumn("order", _topological_order(F.col("calls")))
-    calls = ordered.select(*_MESSAGE, "order", F.posexplode("calls").alias("written", "call")).select("*", "call.*")
-    step = F.nullif(F.array_position("order", F.col("id")), F.lit(0))
-    by_tool = [F.when(F.col("name") == name, schema_problems(F.col("values"), tools[name])) for name in tools]
-    problems = F.when(F.col("id").isNull() | F.col("name").isNull(), F.array(F.lit("malformed_call"))).otherwise(
-        F.concat(F.coalesce(*by_tool, F.array(F.lit("unknown_tool"))), _problem(step.isNull(), "cyclic_dependency"))
-    )
-    return calls.withColumn("values", F.try_parse_json("arguments")).select(
-        *_MESSAGE, step.alias("step"), "written", "id", "name", "arguments", "after", problems.alias("problems")
+def _ordered_and_checked(messages: DataFrame, tools: Tools) -> DataFrame:
+    """Each message's `own` content, with its calls in order, and the `problems` that show without other messages."""
+
+    def with_step(call: Column, written: Column) -> Column:
+        step = F.nullif(F.array_position("order", call["id"]), F.lit(0))
+        return F.struct(step.isNull().alias("cyclic"), step.alias("step"), written, call.alias("call"))
+
+    def problems(call: Column, arguments: Column) -> Column:
+        by_tool = [F.when(call["name"] == name, schema_problems(arguments, tools[name])) for name in tools]
+        malformed = F.when(call["id"].isNull() | call["name"].isNull(), F.array(F.lit("malformed_call")))
+        return F.coalesce(malformed, *by_tool, F.array(F.lit("unknown_tool")))
+
+    ordered = messages.withColumn("order", _topological_order(F.col("calls")))
+    stepped = ordered.withColumn("steps", F.sort_array(F.transform("calls", with_step)))
+    arguments = F.transform("calls.arguments", lambda json: F.try_parse_json(json))
+    found = F.concat(
+        F.coalesce(F.flatten(F.zip_with("calls", arguments, problems)), F.array()),
+        _problem(F.exists("steps", lambda step: step["cyclic"] & step["call"]["id"].isNotNull()), "cyclic_dependency"),
+        _problem(F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("role").isNull(), "missing_field"),
     )
+    own = F.struct("role", "prose", F.col("steps.call").alias("calls"))
+    return stepped.select(*_MESSAGE, own.alias("own"), found.alias("problems"))
 
 
-def _answered_calls(calls: DataFrame, issued: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each `call` with its result, and with its `problems`."""
-    named = calls.where("id IS NOT NULL").withColumn("link", _link(F.col("id")))
-    linked = named.join(issued.hint("shuffle_hash"), "link").join(answers.hint("shuffle_hash"), "link", "left")
-    joined = linked.unionByName(calls.where("id IS NULL"), allowMissingColumns=True)
-    problems = F.concat(
-        "problems",
+def _linked(messages: DataFrame) -> DataFrame:
+    """What joins add to a message: each call's `result`, the calls that it `answers`, and broken links as `problems`.
+
+    Only ids and results go through the joins. Prose and arguments do not.
+    """
+
+    def listed(column: str, *fields: str) -> DataFrame:
+        each = messages.select(*_MESSAGE, F.posexplode_outer(column).alias("written", "item")).dropna(subset="written")
+        different = each.select(*_MESSAGE, "written", *(f"item.{name}" for name in ("id", *fields))).distinct()
+        return settle(different).withColumn("link", _link(F.col("id")))
+
+    def by_link(rows: DataFrame, *totals: Column) -> DataFrame:
+        return settle(rows.where("id IS NOT NULL").groupBy("link").agg(*totals)).hint("shuffle_hash")
+
+    calls, results = listed("calls", "after"), listed("results", "content")
+    issued = by_link(calls, F.count("*").alias("n_calls"), F.min("turn").alias("issued_in"))
+    answers = by_link(results, F.count("*").alias("n_results"), F.min(F.struct("turn", "content")).alias("answer"))
+    unanswered = F.concat(
         _problem(F.col("n_calls") > 1, "repeated_id"),
-        _problem(F.col("id").isNotNull() & F.col("n_results").isNull(), "no_result"),
+        _problem(F.col("n_results").isNull(), "no_result"),
         _problem(F.col("n_results") > 1, "several_results"),
         _problem(F.col("answer.turn") <= F.col("turn"), "early_result"),
     )
-    unordered = F.col("step").isNull().alias("unordered")
-    call = F.struct(unordered, "step", "written", "after", "arguments", "id", "name", "answer.content")
-    return joined.select(*_MESSAGE, call.alias("call"), problems.alias("problems"))
+    answered = (
+        calls.join(issued, "link")
+        .join(answers, "link", "left")
+        .select(*_MESSAGE, F.struct("id", "answer.content").alias("result"), unanswered.alias("problems"))
+    )
+
+    # Results and dependencies both refer to calls, so one join looks for the calls of both.
+    needs = calls.select(*_MESSAGE, F.explode("after").alias("id"), F.lit(False).alias("is_result"))
+    references = results.select(*_MESSAGE, "id", F.lit(True).alias("is_result")).union(needs)
+    unknown, is_result = F.col("n_calls").isNull(), F.col("is_result")
+    fault = (
+        F.when(is_result & F.col("id").isNull(), "malformed_result")
+        .when(unknown, F.when(is_result, "orphan_result").otherwise("unknown_dependency"))
+        .when(~is_result & (F.col("issued_in") > F.col("turn")), "later_dependency")
+    )
+    referring = (
+        references.withColumn("link", _link(F.col("id")))
+        .join(issued, "link", "left")
+        .select(*_MESSAGE, F.when(is_result, F.col("id")).alias("answers"), F.array(fault).alias("problems"))
+    )
+    return answered.unionByName(referring, allowMissingColumns=True)
 
 
-def _canonical(role: Column, prose: Column, calls: Column, answered: Column) -> Column:
+def _canonical(role: Column, prose: Column, calls: Column, results: Column, answered: Column) -> Column:
     """A message as JSON without spaces or null fields, and with its keys in order at every depth."""
 
     def entry(call: Column) -> Column:
@@ -163,7 +201,7 @@ def _canonical(role: Column, prose: Column, calls: Column, answered: Column) ->
             F.try_parse_json(call["arguments"]).alias("arguments"),
             call["id"].alias("id"),
             call["name"].alias("name"),
-            F.try_parse_json(call["content"]).alias("result"),
+            F.try_parse_json(F.try_element_at(results, call["id"])).alias("result"),
         )
 
     message = F.struct(
@@ -189,51 +227,20 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
     No message is dropped, except that repeated rows count once; different messages with one turn number both stay. A
     null text is empty, roles are trimmed and lower-cased, and other columns are ignored. No rows give no rows.
     """
-    messages = settle(_parsed(turns))
-    calls = settle(_calls(messages, tools))
-    exploded = messages.select(*_MESSAGE, F.explode("results").alias("json"))
-    result = F.try_parse_json("json")
-    content = F.to_json(_field(result, "content", "variant")).alias("content")
-    results = exploded.select(*_MESSAGE, _field(result, "id", "string"), content)
-
-    def by_link(rows: DataFrame, *totals: Column) -> DataFrame:
-        return settle(rows.where("id IS NOT NULL").groupBy(_link(F.col("id"))).agg(*totals))
-
-    issued = by_link(calls, F.count("*").alias("n_calls"), F.min("turn").alias("issued_in"))
-    answers = by_link(results, F.count("*").alias("n_results"), F.min(F.struct("turn", "content")).alias("answer"))
-
-    # Results and dependencies both refer to calls, so one join looks for the calls of both.
-    needs = calls.select(*_MESSAGE, F.explode("after").alias("id"), F.lit(False).alias("is_result"))
-    references = results.select(*_MESSAGE, "id", F.lit(True).alias("is_result")).union(needs)
-    unknown, is_result = F.col("n_calls").isNull(), F.col("is_result")
-    fault = (
-        F.when(is_result & F.col("id").isNull(), "malformed_result")
-        .when(unknown, F.when(is_result, "orphan_result").otherwise("unknown_dependency"))
-        .when(~is_result & (F.col("issued_in") > F.col("turn")), "later_dependency")
-    )
-    checked = (
-        references.withColumn("link", _link(F.col("id")))
-        .join(issued.hint("shuffle_hash"), "link", "left")
-        .select(*_MESSAGE, F.when(is_result, F.col("id")).alias("answers"), F.array(fault).alias("problems"))
-    )
-
-    incomplete = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("role").isNull()
-    parts = messages.select(*_MESSAGE, "role", "prose", _problem(incomplete, "missing_field").alias("problems"))
-    for more in (_answered_calls(calls, issued, answers), checked):
-        parts = parts.unionByName(more, allowMissingColumns=True)
+    messages = _messages(turns)
+    parts = _ordered_and_checked(messages, tools).unionByName(_linked(messages), allowMissingColumns=True)
     gathered = parts.groupBy(_MESSAGE).agg(
-        F.max("role").alias("role"),
-        F.max("prose").alias("prose"),
-        F.sort_array(F.collect_list("call")).alias("calls"),
+        F.any_value("own", ignoreNulls=True).alias("own"),
+        F.map_from_entries(F.collect_set("result")).alias("results"),
         F.sort_array(F.collect_set("answers")).alias("answers"),
         F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set("problems"))))).alias("problems"),
     )
     return gathered.select(
         "conv_id",
         "turn",
-        "role",
-        F.col("calls.id").alias("call_ids"),
+        "own.role",
+        F.coalesce("own.calls.id", F.array()).alias("call_ids"),
         "problems",
         (F.size("problems") == 0).alias("valid"),
-        _canonical(*map(F.col, ("role", "prose", "calls", "answers"))).alias("message"),
+        _canonical(*map(F.col, ("own.role", "own.prose", "own.calls", "results", "answers"))).alias("message"),
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from smeltwork.session import BROADCAST_BYTES, ROWS_PER_TASK, shared_folder
 
-# Only this many of the heaviest keys are split. Any other key holds under 1/100,000 of the rows.
-MAX_SPLIT_KEYS = 100_000
+# The most heavy keys that are broadcast. Any other key holds under 1/100,000 of the rows.
+MAX_LISTED_KEYS = 100_000
 MAX_BANDS = 100_000
 _WORD_BYTES = "8L"
 
@@ -64,30 +64,39 @@ def fits_broadcast(df: DataFrame) -> bool:
     return total <= BROADCAST_BYTES.of(df.sparkSession)
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int, name: str) -> DataFrame:
-    """The keys with too many rows for one slice, and in column `name` the slices that each needs.
+def slices_by_key(
+    rows: DataFrame, keys: Sequence[str], rows_per_slice: int, name: str
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that appends to any frame with these keys, as column `name`, enough slices for each key's `rows`.
 
-    There are at most `MAX_SPLIT_KEYS` of them, so the result is marked for broadcast.
+    The heaviest keys, null included, are broadcast with their own numbers. If that list is full, all other keys get as
+    many slices as its lightest, so that none is left overfull.
     """
     slices = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias(name))
-    return F.broadcast(materialize(slices.where(F.col(name) > 1).orderBy(F.desc(name)).limit(MAX_SPLIT_KEYS)))
+    heavy = materialize(slices.where(F.col(name) > 1).orderBy(F.desc(name)).limit(MAX_LISTED_KEYS))
+    n_listed, lightest = heavy.agg(F.count("*"), F.min(name)).first()
+    unlisted = lightest if n_listed == MAX_LISTED_KEYS else 1
+    renamed = {key: f"_listed_{key}" for key in keys}
+    listed = F.broadcast(heavy.withColumnsRenamed(renamed))
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return lambda df: df.join(listed, same_key, "left").drop(*renamed.values()).fillna({name: unlisted})
 
 
 def own_slice(slices: str, identity: Sequence[str]) -> Column:
-    """The one slice that a row goes to. A null number of slices stands for one."""
-    return F.pmod(F.hash(*identity), F.coalesce(slices, F.lit(1)))
+    """The one slice that a row goes to."""
+    return F.pmod(F.hash(*identity), F.col(slices))
 
 
 def every_slice(slices: str) -> Column:
     """A generator that sends a copy of the row to each slice."""
-    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))
+    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti shuffle join that deals the rows of a heavy key out to many tasks."""
-    heavy = heavy_keys(rows, keys, ROWS_PER_TASK.of(rows.sparkSession), "_slices")
-    dealt = rows.join(heavy, list(keys), "left").withColumn("_salt", own_slice("_slices", rows.columns))
-    copied = lookup.join(heavy, list(keys), "left").withColumn("_salt", every_slice("_slices"))
+    with_slices = slices_by_key(rows, keys, ROWS_PER_TASK.of(rows.sparkSession), "_slices")
+    dealt = with_slices(rows).withColumn("_salt", own_slice("_slices", rows.columns))
+    copied = with_slices(lookup).withColumn("_salt", every_slice("_slices"))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_slices", "_salt")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from smeltwork.operators.batches import Batch
-from smeltwork.operators.partitioning import every_slice, heavy_keys, own_slice, top_per_group
+from smeltwork.operators.partitioning import every_slice, own_slice, slices_by_key, top_per_group
 from smeltwork.operators.scoring import COSINE, ROUGH_ERROR, Scorer, Shortlist, best, best_distinct, best_within
 from smeltwork.operators.vectors import SCORE_SCALE, in_millionths
 from smeltwork.session import BROADCAST_BYTES, TILE_ROWS
@@ -126,13 +126,12 @@ class Search:
         # A tile's work grows with the square of its size, so Spark must not merge these tasks by their bytes.
         tile, tasks = ["_bin", "_query", "_corpus"], min(half_tiles, MAX_TILE_TASKS)
         queries, corpus = queries.withColumn("_bin", key_bin), corpus.withColumn("_bin", key_bin)
-        heavy_queries = heavy_keys(queries, ["_bin"], tile_rows, "_query_slices")
-        heavy_corpus = heavy_keys(corpus, ["_bin"], tile_rows, "_corpus_slices")
+        with_query_slices = slices_by_key(queries, ["_bin"], tile_rows, "_query_slices")
+        with_corpus_slices = slices_by_key(corpus, ["_bin"], tile_rows, "_corpus_slices")
 
         def tiled(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
             return (
-                side.join(heavy_queries, "_bin", "left")
-                .join(heavy_corpus, "_bin", "left")
+                with_corpus_slices(with_query_slices(side))
                 .withColumn(own, own_slice(f"{own}_slices", [key]))
                 .withColumn(other, every_slice(f"{other}_slices"))
                 .drop("_query_slices", "_corpus_slices")

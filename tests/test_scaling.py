@@ -118,6 +118,18 @@ def test_no_task_gets_a_heavy_key_whole(spark, skewed, beyond_limits, configure)
         assert most_rows_in_one_task(result) < 5 * ROWS_PER_TASK.of(spark)
 
 
+@pytest.mark.parametrize(("key", "listed"), [("id % 3", 1), ("nullif(id % 2, 0)", 10)])
+def test_unlisted_and_null_heavy_keys_are_split_too(spark, beyond_limits, configure, monkeypatch, key, listed):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 64)
+    monkeypatch.setattr(partitioning, "MAX_LISTED_KEYS", listed)
+    keyed = spark.range(6000).selectExpr("id", f"{key} AS key")
+    lookup = spark.range(2).selectExpr("id AS key", "7 AS value")
+    joined = partitioning.lookup_join(keyed, lookup, ["key"], "left")
+    assert rows(joined) == rows(keyed.join(lookup, "key", "left"))
+    assert most_rows_in_one_task(joined) < 5 * ROWS_PER_TASK.of(spark)
+
+
 def test_no_tile_of_a_search_holds_a_heavy_document_whole(spark, odd_dir, beyond_limits):
     limit = 2 * TILE_ROWS.of(spark)
 

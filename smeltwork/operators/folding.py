@@ -33,25 +33,35 @@ def add_up(matrix: np.ndarray) -> np.ndarray:
 
 
 def fold_rows(
-    rows: DataFrame, keys: Sequence[str], read: Callable[[Batch], np.ndarray], reduce: Reducer, merge: Reducer
+    rows: DataFrame,
+    keys: Sequence[str],
+    read: Callable[[Batch], np.ndarray],
+    reduce: Reducer,
+    merge: Reducer,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key with its number of rows, `n`, and their packed `summary`.
 
     `read` makes a matrix of a batch, `reduce` summarises rows of such a matrix, and `merge`
     combines stacked summaries. Without keys the whole table is one group, merged as a tree.
+    An `earlier` result for other rows is merged in.
     """
 
     def counted(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
         return np.ones(batch.num_rows, dtype=np.int64), read(batch)
 
+    def merged(partial: DataFrame) -> DataFrame:
+        parts = partial if earlier is None else partial.unionByName(earlier, allowMissingColumns=True)
+        return merge_summaries(parts, keys, merge)
+
     rows = rows.coalesce(MAX_FOLD_TASKS)
     if keys:
-        return merge_summaries(_fold_partitions(rows, keys, counted, reduce, merge), keys, merge)
+        return merged(_fold_partitions(rows, keys, counted, reduce, merge))
     branched = rows.withColumn("_branch", F.spark_partition_id() % MERGE_FAN_IN)
     partial = _fold_partitions(branched, ["_branch"], counted, reduce, merge)
     if rows.rdd.getNumPartitions() > MERGE_FAN_IN:
         partial = merge_summaries(partial, ["_branch"], merge)
-    return merge_summaries(partial, [], merge)
+    return merged(partial)
 
 
 def fold_table(

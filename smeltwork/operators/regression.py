@@ -39,17 +39,23 @@ def factorize(
 
 
 def count_and_factorize(
-    df: DataFrame, by: Sequence[str], features: Sequence[str], target: str, fitted: Column, **counted: Column
+    df: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    fitted: Column,
+    earlier: DataFrame | None = None,
+    **counted: Column,
 ) -> DataFrame:
     """`factorize` the rows where `fitted` holds, and in the same pass count those where each of `counted` holds.
 
-    A group without a fitted row has an `n` of 0 and a factor of zeros.
+    A group without a fitted row has an `n` of 0 and a factor of zeros. An `earlier` result is merged in.
     """
     tests = {**counted, "n": fitted}
     flags = [F.coalesce(test, F.lit(False)).alias(f"_{name}") for name, test in tests.items()]
     values = [F.when(fitted, F.col(name)).otherwise(0).alias(name) for name in [*features, target]]
     rows = df.select(*by, *flags, *values)
-    columns, width = rows.columns[len(by) :], len(tests)
+    columns, counts, width = rows.columns[len(by) :], list(tests), len(tests)
 
     # The last flag doubles as the design's column of ones, so that the other rows are all zeros and change nothing.
     def reduce(matrix: np.ndarray) -> np.ndarray:
@@ -62,7 +68,11 @@ def count_and_factorize(
         summaries = to_matrix(batch["summary"])
         return [*summaries[:, :width].astype(np.int64).T, packed(summaries[:, width:])]
 
-    folded = fold_rows(rows, by, lambda batch: design_matrix(batch, columns)[:, 1:], reduce, merge)
+    def repack(batch: Batch) -> list:
+        return [packed(np.column_stack([*(batch[name] for name in counts), to_matrix(batch["summary"])]))]
+
+    before = None if earlier is None else with_batch_columns(earlier, repack, "summary binary")
+    folded = fold_rows(rows, by, lambda batch: design_matrix(batch, columns)[:, 1:], reduce, merge, before)
     return with_batch_columns(folded, unpack, "".join(f"{name} bigint, " for name in tests) + "summary binary")
 
 

@@ -7,9 +7,17 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltwork.operators.batches import Batch
 
+DIGEST_BYTES = 16
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key, however far apart its copies arrive. Every key is remembered.
@@ -24,3 +32,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts.combine_chunks())
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Each different row once. Only a digest of it is remembered, so the state does not grow with its width."""
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_TIMES), 256)), 1, DIGEST_BYTES)
+    return first_arrivals(stream.withColumn("_digest", digest), ["_digest"]).drop("_digest")

@@ -9,14 +9,14 @@ from pyspark.sql.types import StructType
 
 from smeltwork.functions.dates import parse_iso_date, utc_date
 from smeltwork.operators.cleaning import INGESTION_TIME, any_missing, ingest_metadata
-from smeltwork.operators.regression import factorize, fit_models, merge_factors
+from smeltwork.operators.regression import count_and_factorize, fit_models
 from smeltwork.plans.tabular import records
 from smeltwork.plans.tabular.records import FEATURES, LAYOUT, TARGET, USUAL_HEIGHTS
 from smeltwork.plans.tabular.statistics import count_fitted_rows, describe_fits
 from smeltwork.sources.csv_files import CsvFiles
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import Store, Table, clustered
-from smeltwork.streaming.deduplication import first_arrivals
+from smeltwork.streaming.deduplication import first_copies
 from smeltwork.streaming.files import with_overlooked
 from smeltwork.streaming.sinks import Sink, append_batch, by_batch, create_for_batches
 
@@ -48,24 +48,19 @@ def refine_without_resends(store: Store, arrivals: DataFrame, every: str | None
     # State compares bytes, in which -0.0 differs from 0.0 until zero is added.
     numbers = ((F.col(name) + 0.0).alias(name) for name in records.NUMBERS)
     measurements = records.clean(arrivals).select("t", *records.TEXTS, *numbers)
-    distinct = first_arrivals(measurements, measurements.columns)
-    gold = records.to_gold(records.encode_categories(distinct), keep=["t", "person_id", "rec_date"])
+    gold = records.to_gold(records.encode_categories(first_copies(measurements)), keep=["t", "person_id", "rec_date"])
     return Sink(store, LIVE_GOLD, every, growing_state=True).append(gold)
 
 
 def _update_totals(totals: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Per dataset, the rows seen and the triangular factor of the gold ones: a fixed size however many arrive."""
-    counts = batch.select("t", F.lit(1).alias("n_bronze"))
-    factored = factorize(records.gold_rows(batch), ["t"], FEATURES, TARGET)
-    if totals is not None:
-        counts = counts.unionByName(totals.select(*counts.columns))
-        factored = merge_factors(factored.unionByName(totals.select(*factored.columns).dropna(subset="n")), ["t"])
-    return counts.groupBy("t").agg(F.sum("n_bronze").alias("n_bronze")).join(factored, "t", "left")
+    judged = records.encode_categories(batch.withColumn("is_gold", ~any_missing(batch) & USUAL_HEIGHTS.admit()))
+    return count_and_factorize(judged, ["t"], FEATURES, TARGET, F.col("is_gold"), totals, n_bronze=F.lit(True))
 
 
 def _describe_totals(totals: DataFrame) -> DataFrame:
-    has_gold = F.col("n").isNotNull()
-    fits = fit_models(totals.where(has_gold), FEATURES).unionByName(totals.where(~has_gold), allowMissingColumns=True)
+    unfitted = totals.where("n = 0").select("t", "n_bronze")
+    fits = fit_models(totals.where("n > 0"), FEATURES).unionByName(unfitted, allowMissingColumns=True)
     return describe_fits(count_fitted_rows(fits))
 
 

@@ -1,5 +1,6 @@
 """Streams that stop after writing a batch, but before noting it as done, end as if they had not stopped."""
 
+import math
 import os
 from datetime import timedelta
 
@@ -55,6 +56,23 @@ def test_a_resend_is_known_years_later_and_after_a_restart(spark, store, tmp_pat
     assert rows(store.read(measurements.LIVE_GOLD), "t", "y") == [(1, 0.0), (1, 1.0)]
 
 
+def test_measurements_that_barely_differ_are_no_resends(spark, store, tmp_path):
+    changes = [{}, {"y": math.nextafter(1.0, 2.0)}, {"edu": "B", "sex": "aM"}, {"edu": "ba"}, {"edu": "Ba "}]
+    first = samples.measurement(1, y=1.0) | {"edu": "Ba", "sex": "M"}
+    arrivals = deliver(spark, tmp_path, "person_records", [first | change for change in changes * 2])
+    measurements.refine_without_resends(store, arrivals).awaitTermination()
+    assert store.read(measurements.LIVE_GOLD).count() == len(changes)
+
+
+def test_live_statistics_read_each_arrival_once(spark, store, tmp_path):
+    for delivery in (range(12), range(12, 20)):
+        arrivals = deliver(spark, tmp_path, "person_records", [samples.measurement(n) for n in delivery])
+        stream = measurements.track_statistics(store, arrivals)
+        stream.awaitTermination()
+        assert sum(progress.numInputRows for progress in stream.recentProgress) == len(delivery)
+    assert rows(store.read(measurements.LIVE_STATS), "n_bronze") == [(20,)]
+
+
 def test_a_running_stream_answers_a_repeated_question_once(spark, store, tmp_path):
     chunks = samples.frame(spark, "chunk_vectors", samples.odd_chunk_vectors())
     first, second = samples.odd_asks()[:2]

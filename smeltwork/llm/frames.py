@@ -40,6 +40,11 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.
         yield texts.slice(first, size)
 
 
+def _release_memory() -> None:
+    """Give back what Arrow has freed. Python workers are reused, and would keep their peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def row_blocks(
     batches: Iterable[Batch], column: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[Batch, pa.Array]]:
@@ -49,6 +54,7 @@ def row_blocks(
         for texts in text_blocks(batch[column], block_bytes):
             yield batch.slice(first, len(texts)), texts
             first += len(texts)
+        _release_memory()
 
 
 def text_function(
@@ -60,6 +66,7 @@ def text_function(
 
     def by_block(texts: pa.Array) -> pa.Array:
         parts = [compute(block).cast(arrow_type) for block in text_blocks(texts, block_bytes)]
+        _release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     # Marked so that Catalyst never copies the call into a filter, which would read every text twice.

@@ -19,7 +19,7 @@ from smeltwork.functions.csv_text import first_line, has_exactly, split_fields,
 from smeltwork.functions.numbers import nan_to_null, parse_number
 from smeltwork.operators.cleaning import computed_once
 from smeltwork.operators.partitioning import cached, spread
-from smeltwork.session import WHOLE_FILE_BYTES
+from smeltwork.session import ROWS_PER_FILE, WHOLE_FILE_BYTES
 from smeltwork.sources import filesystem
 from smeltwork.sources.landing import Landing
 from smeltwork.sources.store import clustered
@@ -147,7 +147,7 @@ class CsvFiles:
         """From a folder tree, or from some listed files of it. A large file is read in parallel splits."""
         path, size = F.col("file_path"), F.col("file_size")
         files = (landing.files() if listing is None else listing).where(layout.dataset_number(path).isNotNull())
-        # An exported record may span lines, so such a file cannot be split. Exported files are evenly sized anyway.
+        # An exported record may span lines, so such a file cannot be split. `export_datasets` keeps them small.
         step = F.when(path.rlike(EXPORTED_PATHS), size)
         step = step.otherwise(max(WHOLE_FILE_BYTES.of(landing.spark), _LEAST_SPLIT_BYTES))
         splits = files.where(size > 0).withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), size - 1, step)))
@@ -231,7 +231,8 @@ _EXPORT_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": Fal
 def export_datasets(df: DataFrame, layout: CsvLayout, folder: str) -> None:
     """Write CSV files with headers into one folder `t=<number>` per dataset, replacing an earlier export.
 
-    Null, NaN and empty text become empty fields. A folder that holds anything else is refused.
+    Null, NaN and empty text become empty fields. A folder that holds anything else is refused. A record may span
+    lines, so readers cannot split a file; a long dataset is therefore written as many files of bounded length.
     """
     filesystem.require_only_spark_output(df.sparkSession, folder)
 
@@ -240,13 +241,14 @@ def export_datasets(df: DataFrame, layout: CsvLayout, folder: str) -> None:
         return value.alias(field.header)
 
     writer = clustered(df.select("t", *map(cell, layout.fields)), "t").write.partitionBy("t")
-    writer.option("partitionOverwriteMode", "static").csv(folder, mode="overwrite", **_EXPORT_DIALECT)
+    writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=ROWS_PER_FILE.of(df.sparkSession))
+    writer.csv(folder, mode="overwrite", **_EXPORT_DIALECT)
 
 
 def read_export(spark: SparkSession, layout: CsvLayout, folder: str) -> DataFrame:
     """The rows that `export_datasets` wrote. A file with another header or a broken line is an error."""
     schema = ", ".join([*(f"`{field.header}` {field.type}" for field in layout.fields), "t int"])
-    # Exported files are evenly sized, so reading each whole to allow line breaks in text costs no parallelism.
+    # Exported files are small, so reading each whole to allow line breaks in text costs no parallelism.
     rows = spark.read.csv(
         folder, schema, enforceSchema=False, mode="FAILFAST", multiLine=True, lineSep="\n", **_EXPORT_DIALECT
     )

@@ -31,6 +31,8 @@ MAX_FILES_PER_TASK = 1024
 MIN_LISTING_TASKS = 16
 # A task hands over what it has read once that is this much.
 HELD_BYTES = 16 << 20
+# Files are held as whole values, at about three times their size, so this many tasks share the bytes of one scan task.
+READERS_PER_SCAN_TASK = 4
 # Streams forget files older than this, and would skip a late one; a century keeps every file in play.
 MAX_FILE_AGE = "36500d"
 _LISTING = "name_on_disk string, file_size bigint"
@@ -110,7 +112,7 @@ class Landing:
 
         pieces = materialize(pieces.withColumn("bytes", size))
         count, total = pieces.agg(F.count("*"), F.sum("bytes")).first()
-        needed = math.ceil(count / MAX_FILES_PER_TASK + (total or 0) / _task_bytes(self.spark))
+        needed = math.ceil(count / MAX_FILES_PER_TASK + READERS_PER_SCAN_TASK * (total or 0) / _task_bytes(self.spark))
         tasks = max(min(max(needed, self.spark.sparkContext.defaultParallelism), count), 1)
         return pieces.repartition(tasks).mapInArrow(read_pieces, schema)
 

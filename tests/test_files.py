@@ -131,3 +131,22 @@ def test_a_missing_decoder_package_fails_the_job_instead_of_damaging_every_file(
     files = spark.createDataFrame([("a.pdf", b"x")], "filename string, file_bytes binary")
     with pytest.raises(Exception, match="no_such_decoder"):
         pdf_files.page_extract(files, lambda data: __import__("no_such_decoder")).collect()
+
+
+def test_a_long_dataset_is_exported_in_files_of_bounded_length(spark, tmp_path, configure):
+    configure("spark.smeltwork.rowsPerFile", 100)
+    layout = csv_files.CsvLayout((csv_files.CsvField("Note", "note", numeric=False),), exports=True)
+    notes = spark.range(950).select(F.lit(1).alias("t"), F.concat(F.lit("two\nlines "), "id").alias("note"))
+    folder = str(tmp_path / "export")
+    export_datasets(notes, layout, folder)
+    files = CsvFiles.from_landing(Landing(spark, folder), layout)
+    assert max(count for _, count in files.rows().groupBy("file_path").count().collect()) <= 100
+    assert rows(files.rows(), "t", "note") == rows(read_export(spark, layout, folder)) == rows(notes)
+
+
+def test_a_task_holds_fewer_bytes_of_whole_files_than_a_scan_would_read(spark, tmp_path, configure):
+    text, n_files = samples.csv_text(range(3)), 8 * spark.sparkContext.defaultParallelism
+    landing = samples.land(spark, tmp_path, {f"site/dataset{t}.csv": text for t in range(n_files)})
+    configure("spark.sql.files.maxPartitionBytes", 8 * len(text))
+    files_by_task = CsvFiles.from_landing(landing, LAYOUT).parts.rdd.glom().map(len).collect()
+    assert sum(files_by_task) == n_files and max(files_by_task) <= 2

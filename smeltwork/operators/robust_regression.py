@@ -1,13 +1,14 @@
 """Huber regression per group, by damped Newton steps.
 
 A step needs only a fixed-size summary of the current residuals. A group that fits one task takes
-all its steps there. Larger groups take theirs together, one distributed pass per step.
+all its steps there, batch by batch over a single copy of its rows. Larger groups take theirs
+together, one distributed pass per step.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -79,19 +80,24 @@ def _advance(search: Search, summary: np.ndarray) -> Search:
 
 
 def _fit_each_in_a_task(rows: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        design = design_matrix(group, features)
-        targets, thresholds = group[target].to_numpy(), group["_threshold"].to_numpy()
-        search = _start(factors.triangular(np.column_stack([design, targets])))
+    def summarize(block: np.ndarray, thresholds: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        design = block[:, :-1]
+        return _summarize(np.column_stack([design, block[:, -1] - design @ trial, thresholds]))
+
+    def fit(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = []
+        for batch in filter(len, group):
+            key = batch.select(list(by)).slice(0, 1)
+            # A view of the thresholds would keep their whole batch in memory.
+            blocks.append((design_matrix(batch, [*features, target]), np.array(batch["_threshold"])))
+        search = _start(factors.triangular(np.vstack([factors.triangular(block) for block, _ in blocks])))
         for _ in range(MAX_STEPS):
-            residuals = targets - design @ search.trial
-            search = _advance(search, _summarize(np.column_stack([design, residuals, thresholds])))
+            search = _advance(search, _merge(np.array([summarize(*block, search.trial) for block in blocks])))
             if not search.gain > RELATIVE_GAIN * search.loss:
                 break
         else:
             raise RuntimeError(f"A Huber fit had not converged after {MAX_STEPS} steps.")
-        key = group.select(list(by)).slice(0, 1)
-        return key.append_column("model", pa.array([search.model])).append_column("loss", pa.array([search.loss]))
+        yield key.append_column("model", pa.array([search.model])).append_column("loss", pa.array([search.loss]))
 
     schema = StructType([rows.schema[key] for key in by] + StructType.fromDDL(RESULT_SCHEMA).fields)
     return rows.groupBy(*by).applyInArrow(fit, schema)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from smeltwork.functions.dates import parse_iso_date
@@ -92,39 +94,41 @@ def estimate_persons(bronze: DataFrame) -> DataFrame:
 def cohort_rollup(bronze: DataFrame) -> DataFrame:
     """Clean rows by month or year, education and sex, with every subtotal and exact counts of persons.
 
-    Rows are reduced to one per person and finest cohort before they are copied into the twelve
-    cohorts they belong to. Each person's copies stay in one task, so the copies are never shuffled.
+    No person is copied into cohorts. A *cell* is one education with one sex, and a person's cells in a
+    period are the bits of one number. Persons with the same bits are counted together, and only those
+    counts and the cells' totals, which grow with the calendar alone, are copied into their cohorts.
     """
     cohort = ["period_label", "edu_group", "sex_group"]
-    totals = [F.sum(name).alias(name) for name in ("n_rows", "y", "total_money")]
-    everyone = F.lit("all")
-    finest = (
-        clean(bronze)
-        .withColumn("n_rows", F.lit(1))
-        .groupBy(
-            "person_id",
-            F.when(parse_iso_date(F.col("rec_date")).isNotNull(), F.substring("rec_date", 1, 7)).alias("month"),
-            F.when(F.col("edu").isin(*EDU_LEVELS), F.col("edu")).otherwise("other").alias("edu"),
-            F.when(F.col("sex") == "M", "M").otherwise("not_M").alias("sex"),
-        )
-        .agg(*totals)
+    cells = list(product([*EDU_LEVELS, "other"], ["M", "not_M"]))
+    edu = F.when(F.col("edu").isin(*EDU_LEVELS), F.col("edu")).otherwise("other")
+    sex = F.when(F.col("sex") == "M", "M").otherwise("not_M")
+    bit = F.coalesce(*(F.when((edu == cell[0]) & (sex == cell[1]), 1 << place) for place, cell in enumerate(cells)))
+    members = Counter()
+    for place, (edu_group, sex_group) in enumerate(cells):
+        members.update(dict.fromkeys(product([edu_group, "all"], [sex_group, "all"]), 1 << place))
+    groups = F.array(*(F.struct(*map(F.lit, group), F.lit(bits)) for group, bits in members.items()))
+
+    def by_cohort(by_cells: DataFrame) -> GroupedData:
+        copies = by_cells.select("*", F.inline(groups).alias("edu_group", "sex_group", "members"))
+        return copies.where(F.col("cells").bitwiseAND(F.col("members")) != 0).groupBy(*cohort)
+
+    dated = F.array(F.substring("rec_date", 1, 7), F.substring("rec_date", 1, 4), F.lit("all"))
+    periods = F.when(parse_iso_date(F.col("rec_date")).isNotNull(), dated).otherwise(F.lit(["unknown", "all"]))
+    rows = clean(bronze).withColumn("cells", bit).withColumn("period_label", F.explode(periods))
+    totals = rows.groupBy("period_label", "cells").agg(
+        F.count("*").alias("n_rows"), F.sum("y").alias("y"), F.sum("total_money").alias("total_money")
     )
-    dated = F.array("month", F.substring("month", 1, 4), everyone)
-    periods = F.when(F.col("month").isNotNull(), dated).otherwise(F.lit(["unknown", "all"]))
-    return (
-        finest.repartition("person_id")
-        .withColumn("period_label", F.explode(periods))
-        .withColumn("edu_group", F.explode(F.array("edu", everyone)))
-        .withColumn("sex_group", F.explode(F.array("sex", everyone)))
-        .groupBy("person_id", *cohort)
-        .agg(*totals)
-        .groupBy(*cohort)
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_persons"),
-            (F.sum("y") / F.sum("n_rows")).alias("mean_y"),
-            (F.sum("total_money") / F.sum("n_rows")).alias("mean_money"),
-        )
+    persons = (
+        rows.groupBy("person_id", "period_label")
+        .agg(F.bit_or("cells").alias("cells"))
+        .groupBy("period_label", "cells")
+        .agg(F.count("*").alias("n_persons"))
+    )
+    return by_cohort(totals.unionByName(persons, allowMissingColumns=True)).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_persons").alias("n_persons"),
+        (F.sum("y") / F.sum("n_rows")).alias("mean_y"),
+        (F.sum("total_money") / F.sum("n_rows")).alias("mean_money"),
     )
 
 

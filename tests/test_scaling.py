@@ -17,6 +17,7 @@ from smeltwork.operators.search import Search
 from smeltwork.plans.retrieval import queries as retrieval
 from smeltwork.plans.tabular import layers, statistics
 from smeltwork.plans.tabular.file_audits import fit_sites
+from smeltwork.plans.tabular.profiles import cohort_rollup
 from smeltwork.plans.tabular.records import LAYOUT, gold_rows
 from smeltwork.session import ROWS_PER_TASK, TILE_ROWS
 from smeltwork.sources import csv_files
@@ -87,6 +88,20 @@ def test_site_fits_scan_the_files_once(spark, data_dir, plan_of):
     assert plan_of(fit_sites(read_table(spark, data_dir, "dataset_files"))).count("FileScan") == 1
 
 
+def test_cohorts_count_each_person_once_without_a_copy_per_cohort(spark, plan_of):
+    # Made-up persons, of whom the first changes education and sex.
+    visits = [("a", "MSc", "M", "2023-01-05"), ("a", "Dr", "F", "2023-02-05"), ("b", "MSc", "F", "2023-02-30")]
+    records = spark.createDataFrame(visits * 2, "person_id string, edu string, sex string, rec_date string")
+    numbers = {field.column: F.lit(50.0) for field in LAYOUT.fields if field.numeric}
+    cohorts = cohort_rollup(records.withColumns(numbers))
+    assert not re.search(r"Keys \[\d+\]: \[person_id.*(edu|sex)_group", plan_of(cohorts, "formatted"))
+    counts = {row[:3]: (row.n_rows, row.n_persons) for row in cohorts.collect()}
+    assert counts["all", "all", "all"] == (6, 2) and counts["2023", "all", "all"] == (4, 1)
+    assert counts["all", "MSc", "all"] == counts["all", "all", "not_M"] == (4, 2)
+    assert counts["unknown", "MSc", "not_M"] == counts["2023-02", "other", "all"] == (2, 1)
+    assert len(counts) == 3 * 4 + 7 + 8
+
+
 def test_a_batch_of_questions_reads_only_the_vectors_near_its_documents(spark, data_dir, store, plan_of):
     chunks = read_table(spark, data_dir, "chunk_vectors")
     papers.shelve_vectors(store, chunks)

@@ -23,6 +23,8 @@ from smeltwork.operators.batches import from_matrix, unit_rows
 Encode = Callable[[Sequence[str]], np.ndarray]
 
 BATCH_SIZE = 64
+# A task hands its vectors over once it holds about this many.
+HELD_VECTORS = 512
 SENTENCE_MODEL = "all-MiniLM-L6-v2"
 CACHED_WORDS = 1 << 18
 
@@ -160,13 +162,15 @@ def embed_text(
     element_type: str = "float",
 ) -> DataFrame:
     """Append `embedding`, the encoder's vector of a text column at length 1. Zero stays zero; null is empty text."""
+    held = batch_size * max(HELD_VECTORS // batch_size, 1)
 
     @F.arrow_udf(f"array<{element_type}>")
     def embed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder()
         for texts in columns:
-            vectors = [encode(some) for some in batched(texts.fill_null("").to_pylist(), batch_size)]
-            unit = unit_rows(np.vstack(vectors, dtype=np.float64))
-            yield from_matrix(unit.astype(np.float32) if element_type == "float" else unit)
+            for first in range(0, len(texts), held):
+                block = texts.slice(first, held).fill_null("").to_pylist()
+                unit = unit_rows(np.vstack([encode(some) for some in batched(block, batch_size)], dtype=np.float64))
+                yield from_matrix(unit.astype(np.float32) if element_type == "float" else unit)
 
     return df.withColumn("embedding", embed(column))

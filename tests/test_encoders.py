@@ -1,6 +1,7 @@
 """Encoders. The texts are made up, and the pretrained model is a tiny stand-in built here."""
 
 import sys
+import weakref
 from types import SimpleNamespace
 
 import numpy as np
@@ -43,6 +44,23 @@ def test_an_encoder_is_loaded_once_per_task_and_fed_at_most_64_texts(spark):
     assert loads.value == 1
 
 
+def test_vectors_are_handed_over_long_before_a_batch_of_rows_ends(spark):
+    def load():
+        made = []
+
+        def encode(texts):
+            still_held = sum(len(earlier()) for earlier in made if earlier() is not None)
+            vectors = np.array([[still_held, 1]] * len(texts))
+            made.append(weakref.ref(vectors))
+            return vectors
+
+        return encode
+
+    embedded = encoders.embed_text(texts_frame(spark, ["x"] * 3000).coalesce(1), encoders.Encoder("watching", load))
+    held = [round(count / one) for ((count, one),) in rows(embedded, "embedding")]
+    assert len(held) == 3000 and max(held) <= 512
+
+
 def test_questions_from_an_encoder_of_another_dimension_are_refused(spark):
     chunks = spark.createDataFrame([("a", "cats purr"), ("b", "dogs bark")], "chunk_id string, chunk_text string")
     questions = spark.createDataFrame([(1, "dogs")], "question_id long, question_text string")

@@ -15,6 +15,8 @@ from smeltwork.operators.batches import Batch
 from smeltwork.operators.partitioning import materialize
 
 BETWEEN_TERMS = r"[^\p{L}\p{Nd}]+"
+# Splitting texts into words takes many times their size in memory, so only this many are split at once.
+TEXTS_PER_SPLIT = 1024
 
 
 class Postings(NamedTuple):
@@ -34,8 +36,8 @@ class TermStatistics(NamedTuple):
     terms: DataFrame
 
 
-def postings(texts: pa.Array) -> Postings:
-    """Count the terms of a batch of texts. Words repeat, so only the different ones are split and lower-cased."""
+def _split_and_count(texts: pa.Array) -> Postings:
+    """Count the terms of a few texts. Words repeat, so only the different ones are split and lower-cased."""
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     spellings = words.flatten().dictionary_encode()
     pieces = pc.split_pattern_regex(spellings.dictionary, BETWEEN_TERMS)
@@ -46,7 +48,22 @@ def postings(texts: pa.Array) -> Postings:
     codes = np.asarray(by_word.flatten(), dtype=np.int64)
     rows = np.asarray(words.value_parent_indices().take(by_word.value_parent_indices()))
     pairs, counts = np.unique((codes * len(texts) + rows)[codes >= 0], return_counts=True)
-    return Postings(terms.dictionary, *np.divmod(pairs, len(texts)), counts)
+    return Postings(terms.dictionary, *np.array([*np.divmod(pairs, len(texts)), counts], dtype=np.int32))
+
+
+def postings(texts: pa.Array) -> Postings:
+    """Count the terms of a batch of texts."""
+    firsts = range(0, max(len(texts), 1), TEXTS_PER_SPLIT)
+    parts = [_split_and_count(texts.slice(first, TEXTS_PER_SPLIT)) for first in firsts]
+    # Python workers are reused, and would keep the memory of the split words through all later stages.
+    pa.default_memory_pool().release_unused()
+    terms = pa.concat_arrays([part.terms for part in parts]).dictionary_encode()
+    shared_codes = np.split(np.asarray(terms.indices), np.cumsum([len(part.terms) for part in parts]))
+    codes = np.concatenate([shared[part.codes] for shared, part in zip(shared_codes, parts)])
+    by_code = np.argsort(codes, kind="stable")
+    rows = np.concatenate([first + part.rows for first, part in zip(firsts, parts)])[by_code]
+    counts = np.concatenate([part.counts for part in parts])[by_code]
+    return Postings(terms.dictionary, codes[by_code], rows, counts)
 
 
 def term_statistics(df: DataFrame, column: str) -> TermStatistics:

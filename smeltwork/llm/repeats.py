@@ -1,16 +1,18 @@
 """Removing repeated passages with a suffix array that is built one bucket at a time.
 
-No machine holds the corpus, so a bucket must be sent the bytes of its suffixes. Three steps keep that affordable:
+No machine holds the corpus, so a bucket must be sent the bytes of its suffixes. Four steps keep that affordable:
 
 1. Every suffix gets an *anchor*: the least hash among the half-length strings in its first `length` bytes. Suffixes
    that agree on those bytes have one anchor. So do most neighbours in a text, which travel together as a *stretch*.
 2. Stretches are ordered by anchor without their bytes. One that is alone with its anchor repeats nothing and stays
    behind. Of identical stretches, one goes on and stands for the others.
 3. The remaining stretches fetch their bytes and are cut into buckets of bounded size, whose suffixes are sorted with a
-   difference cover. Neighbours in that order that agree on `length` bytes are repeats. An anchor may fill many
-   buckets; its suffixes are then also compared across buckets, by a digest of each different prefix.
+   difference cover. Neighbours in that order that agree on `length` bytes are repeats.
+4. An anchor may fill many buckets. Its different prefixes then travel on in runs with one *long anchor*, which covers
+   95% of each prefix. That tells apart most of those that hold a common passage amid other words. Only runs that still
+   have company are compared suffix by suffix, by a digest of each prefix.
 
-Both shuffles are by range, so that a passage found in every document spreads over many tasks.
+All shuffles by anchor are by range, so that a passage found in every document spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ from smeltwork.operators.batches import Batch
 MIN_BYTES = 200
 BUCKET_BYTES = 1 << 19
 _CHUNK = 1 << 15
+_DIGEST_BYTES = 16
 
 
 def _sliding(values: np.ndarray, unit: int, width: int, combine: Callable) -> np.ndarray:
@@ -56,9 +59,8 @@ def _sliding(values: np.ndarray, unit: int, width: int, combine: Callable) -> np
     return values
 
 
-def _anchor_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes whose anchor is not that of the suffix before them, and their anchors."""
-    gram = max(8, length // 2)
+def _anchor_changes(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes whose anchor of `gram` bytes is not that of the suffix before them, and their anchors."""
     positions, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for first in range(0, len(data) - length + 1, _CHUNK):
         before = min(first, 1)
@@ -75,7 +77,7 @@ def _stretches(batches: Iterable[Batch], length: int) -> Iterator[Batch]:
     """Cut texts into runs of `suffixes` with one anchor. `periodic` is true wherever a run might repeat itself."""
     for block, texts in row_blocks(batches, "text"):
         data, bounds = bytes_of(texts)
-        changed, anchors = _anchor_changes(data, length)
+        changed, anchors = _anchor_changes(data, length, max(8, length // 2))
         cuts = np.unique(np.concatenate([changed, bounds]))
         # Only periodic text keeps an anchor for longer than this. Cut up, it gives identical stretches.
         parts = -(-np.diff(cuts) // length)
@@ -99,13 +101,20 @@ def _stretches(batches: Iterable[Batch], length: int) -> Iterator[Batch]:
         )
 
 
+def _alone(anchors: np.ndarray) -> np.ndarray:
+    """Which of a batch's ordered anchors surely occur once. The ends of a batch may have company outside it."""
+    new_anchor = changes(anchors)
+    alone = new_anchor & np.append(new_anchor[1:], True)
+    alone[[0, -1]] = False
+    return alone
+
+
 def _with_company(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """Of ordered stretches, those that may hold a repeat. The ends of a batch may have company outside it."""
+    """Of ordered stretches, those that may hold a repeat."""
     for batch in filter(len, batches):
         anchors, contents = batch["anchor"].to_numpy(), batch["content"].to_numpy()
-        new_anchor, new_content = changes(anchors), changes(anchors, contents)
-        alone = new_anchor & np.append(new_anchor[1:], True) & ~np.asarray(batch["periodic"])
-        alone[[0, -1]] = False
+        new_content = changes(anchors, contents)
+        alone = _alone(anchors) & ~np.asarray(batch["periodic"])
         copied = ~(new_content & np.append(new_content[1:], True))
         flagged = batch.drop_columns(["content", "periodic"]).append_column("copied", pa.array(copied))
         yield flagged.append_column("leads", pa.array(new_content)).filter(~alone)
@@ -121,8 +130,19 @@ def _with_bytes(batches: Iterable[Batch], length: int) -> Iterator[Batch]:
         yield wanted.append_column("key", block["key"].take(row)).append_column("bytes", content)
 
 
+def _long_anchor_runs(data: np.ndarray, suffixes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Ascending suffixes as runs of neighbours with one long anchor: the runs' starts, sizes and anchors."""
+    changed, anchors = _anchor_changes(data, length, length - length // 20)
+    anchors = anchors[np.searchsorted(changed, suffixes, side="right") - 1]
+    firsts = np.flatnonzero(changes(anchors, suffixes - np.arange(len(suffixes))))
+    return suffixes[firsts], np.diff(firsts, append=len(suffixes)), anchors[firsts]
+
+
 def _bucket_repeats(bucket: Batch, length: int) -> Batch:
-    """A bucket's runs of repeated suffixes, then one suffix with a `digest` per prefix that other buckets may have."""
+    """A bucket's runs of repeated suffixes, then runs that hold once each prefix that other buckets may have.
+
+    Only the latter have a long `anchor`, and the `digests` of their prefixes.
+    """
     data, bounds = bytes_of(bucket["bytes"])
     suffixes = sort_bucket(data, ranges(bounds[:-1], bucket["suffixes"].to_numpy()))
     prefixes = np.lib.stride_tricks.sliding_window_view(data, length)
@@ -137,17 +157,20 @@ def _bucket_repeats(bucket: Batch, length: int) -> Batch:
     repeated[suffixes] = like_previous[:-1] | like_previous[1:] | np.asarray(bucket["copied"])[stretch]
     run_starts, run_ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     at_border = (anchors == anchors[0]) | (anchors == anchors[-1])
-    open_ended = suffixes[at_border[stretch] & ~like_previous[:-1]]
-    digests = [xxhash.xxh3_128_digest(prefixes[suffix]) for suffix in open_ended]
+    open_ended = np.sort(suffixes[at_border[stretch] & ~like_previous[:-1]])
+    open_starts, sizes, long_anchors = _long_anchor_runs(data, open_ended, length)
+    hashed = b"".join(xxhash.xxh3_128_digest(prefixes[suffix]) for suffix in open_ended)
+    digests = binaries(np.frombuffer(hashed, np.uint8), bounds_of(sizes) * _DIGEST_BYTES)
 
-    starts = np.concatenate([run_starts, open_ended])
+    starts = np.concatenate([run_starts, open_starts])
     row = stretch_at[starts]
     return pa.record_batch(
         {
             "key": bucket["key"].take(row),
             "start": pa.array(bucket["start"].to_numpy()[row] + starts - bounds[row], pa.int32()),
-            "suffixes": pa.array(np.concatenate([run_ends - run_starts, np.ones_like(open_ended)]), pa.int32()),
-            "digest": pa.array([None] * len(run_starts) + digests, pa.binary()),
+            "suffixes": pa.array(np.concatenate([run_ends - run_starts, sizes]), pa.int32()),
+            "anchor": pa.concat_arrays([pa.nulls(len(run_starts), pa.int64()), pa.array(long_anchors)]),
+            "digests": pa.concat_arrays([pa.nulls(len(run_starts), pa.binary()), digests]),
         }
     )
 
@@ -156,6 +179,22 @@ def _sort_buckets(batches: Iterable[Batch], length: int, bucket_bytes: int) -> I
     return (_bucket_repeats(bucket, length) for bucket, _ in row_blocks(batches, "bytes", bucket_bytes))
 
 
+def _contested_suffixes(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Of runs ordered by long anchor, those that may have company, as single suffixes with their `digest`."""
+    for batch in filter(len, batches):
+        runs = batch.filter(~_alone(batch["anchor"].to_numpy()))
+        sizes, (digests, _) = runs["suffixes"].to_numpy(), bytes_of(runs["digests"])
+        row = owners_of(bounds_of(sizes))
+        yield pa.record_batch(
+            {
+                "key": runs["key"].take(row),
+                "start": pa.array(ranges(runs["start"].to_numpy(), sizes), pa.int32()),
+                "suffixes": np.ones(len(row), np.int32),
+                "digest": binaries(digests, np.arange(len(row) + 1) * _DIGEST_BYTES),
+            }
+        )
+
+
 def _repeated_suffixes(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Runs of `suffixes` from `start` in document `key`, whose first `length` bytes also start somewhere else."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
@@ -167,16 +206,22 @@ def _repeated_suffixes(texts: DataFrame, length: int, bucket_bytes: int) -> Data
         .mapInArrow(_with_company, f"{key}, {run}, anchor long, copied boolean, leads boolean")
     )
     wanted = F.collect_list(F.struct("start", "suffixes", "anchor", "copied")).alias("wanted")
+    sort = partial(_sort_buckets, length=length, bucket_bytes=bucket_bytes)
     found = settle(
         texts.join(suspects.where("leads").groupBy("key").agg(wanted).hint("shuffle_hash"), "key")
         .mapInArrow(partial(_with_bytes, length=length), f"{run}, anchor long, copied boolean, {key}, bytes binary")
         .repartitionByRange("anchor", "key", "start")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_sort_buckets, length=length, bucket_bytes=bucket_bytes), f"{key}, {run}, digest binary")
+        .mapInArrow(sort, f"{key}, {run}, anchor long, digests binary")
+    )
+    contested = settle(
+        found.where("anchor IS NOT NULL")
+        .repartitionByRange("anchor", "key", "start")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(_contested_suffixes, f"{key}, {run}, digest binary")
     )
-    open_ended = found.where("digest IS NOT NULL")
-    across = open_ended.join(open_ended.groupBy("digest").count().where("count > 1"), "digest", "semi")
-    within, copies = found.where("digest IS NULL"), suspects.where("NOT leads")
+    across = contested.join(contested.groupBy("digest").count().where("count > 1"), "digest", "semi")
+    within, copies = found.where("anchor IS NULL"), suspects.where("NOT leads")
     columns = ["key", "start", "suffixes"]
     return within.select(columns).union(across.select(columns)).union(copies.select(columns))
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from smeltwork.llm import repeats
 from smeltwork.llm.repeats import find_repeats, remove_repeats
 from tests.compare import rows
 from tests.llm.corpora import documents, prose, repeated_spans, with_clashing_columns
@@ -34,6 +35,16 @@ def test_a_passage_in_most_documents_is_found_across_small_buckets(spark, beyond
     assert_exact(spark, texts + noise, length, bucket_bytes=8 * length)
 
 
+def test_a_common_passage_amid_other_words_makes_no_row_per_suffix(spark, monkeypatch):
+    stored, settle = [], repeats.settle
+    monkeypatch.setattr(repeats, "settle", lambda df: stored.append(settle(df)) or stored[-1])
+    # Made-up texts: random letters on either side of one passage.
+    chance = random.Random(2)
+    texts = [PASSAGE.join("".join(chance.choices("abcdefgh", k=150)) for _ in range(2)) for _ in range(300)]
+    assert_exact(spark, texts, 200, bucket_bytes=4000)
+    assert max(df.count() for df in stored) < 30 * len(texts)
+
+
 def test_repeated_rows_and_odd_ids_are_judged_by_their_own_text(spark):
     one, two, three = (prose(seed, 60) for seed in range(3))
     found = find_repeats(documents(spark, [(1, one), (1, one), (1, two), (None, three), (None, one)]))

license_mentions: split each text into words once

Symptom: The license scan took 325 CPU seconds per GB of documents, nearly all of it in the JVM.
Evidence: Two stages each read, lower-cased and split every text. On 0.51 GB the one that only counted words took 70 JVM CPU seconds, and the one that matched templates 88.
Fix: The matching pass also gives one row per document with its word count. These rows and the votes, but no text, are checkpointed for both readers.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 579 -> 189 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5027 -> 803 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 61 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 272 -> 148 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,9 +30,12 @@ def _words(text: str) -> Column:
 
 
 def _grams(rows: DataFrame, size: Column, largest: int) -> DataFrame:
-    """Replace `words` by a row for every run of `size` of them: its place `at`, its `hash` and the `gram` itself."""
+    """Replace `words` by a row for every run of `size` of them: its place `at`, its `hash` and the `gram` itself.
+
+    Every text, even an empty one, has exactly one run of size 0.
+    """
     sized = rows.withColumn("size", size)
-    last = F.size("words") - F.col("size")
+    last = F.when(F.col("size") > 0, F.size("words") - F.col("size")).otherwise(0)
     placed = sized.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
     gram = [F.when(F.col("size") > k, F.get("words", F.col("at") + k)) for k in range(largest)]
     return placed.withColumns({"hash": F.xxhash64(*gram), "gram": F.concat_ws(" ", *gram)}).drop("words")
@@ -59,8 +62,8 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(literals)).toDF("label", "text", "exact")
 
 
-def _spans(texts: DataFrame, templates: DataFrame, gram_words: int, slack: int, min_coverage: float) -> DataFrame:
-    """One row per verified `span` in the document `key`."""
+def _hits(texts: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
+    """Each text's runs that hash like a run of a `template`, with their `vote`, and its run of `size` 0."""
     worded = templates.select("label", F.coalesce("exact", F.lit(False)).alias("exact"), _words("text").alias("words"))
     template = F.struct("label", "exact", F.size("words").alias("words"), F.xxhash64("words").alias("id"))
     named = worded.where("label IS NOT NULL AND size(words) > 0").select(template.alias("template"), "words").distinct()
@@ -68,12 +71,19 @@ def _spans(texts: DataFrame, templates: DataFrame, gram_words: int, slack: int,
     sizes = sorted(row.size for row in places.select("size").distinct().collect())
     lookup = places.select("hash", "template", F.col("at").alias("place"), F.col("gram").alias("expected"))
 
-    grams = _grams(texts, F.explode(F.lit(sizes).cast("array<int>")), gram_words)
-    hits = measured_join(grams, lookup, ["hash"])
+    counted = texts.withColumn("n_words", F.size("words").cast("long"))
+    grams = _grams(counted, F.explode(F.lit([0, *sizes])), gram_words)
+    hits = measured_join(grams, lookup, ["hash"], "left").where("size = 0 OR place IS NOT NULL")
     # Words are compared only here, so that they are put together for the hits alone.
     vote = F.when(F.col("gram") == F.col("expected"), F.struct("at", "place", "size"))
-    diagonals = hits.groupBy("key", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-    voted = diagonals.agg(F.collect_set(vote).alias("votes")).where(F.size("votes") > 0)
+    return hits.select("key", "n_words", "size", "template", vote.alias("vote"))
+
+
+def _spans(hits: DataFrame, slack: int, min_coverage: float) -> DataFrame:
+    """One row per verified `span` in the document `key`."""
+    diagonal = (F.col("vote.at") - F.col("vote.place")).alias("diagonal")
+    diagonals = hits.where("vote IS NOT NULL").groupBy("key", "template", diagonal)
+    voted = diagonals.agg(F.collect_set("vote").alias("votes"))
 
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(in_order)
@@ -107,7 +117,9 @@ def scan_licenses(
     false. Repeated rows and rows with a null or shared id each get their own result. Other columns are ignored.
     """
     texts = docs.select(document_key().alias("key"), _words("text").alias("words"))
-    spans = _spans(texts, templates, gram_words, slack, min_coverage)
+    # Splitting texts is most of the work, so the word counts and the votes come from the same pass.
+    hits = settle(_hits(texts, templates, gram_words))
+    spans = _spans(hits, slack, min_coverage)
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    counted = texts.select("key", F.size("words").cast("long").alias("n_words")).join(found, "key", "left")
+    counted = hits.where("size = 0").select("key", "n_words").join(found, "key", "left")
     return counted.select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))

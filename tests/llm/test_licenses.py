@@ -44,3 +44,24 @@ def test_odd_rows_and_templates(spark):
     assert rows(counted) == [(None, 1), (1, 0), (1, 2), (1, 2)]
     assert rows(scan_licenses(docs, templates.limit(0)), "spans") == [([],)] * 4
     assert scan_licenses(documents(spark, []), templates).collect() == []
+
+
+def test_word_counts_and_spans_come_from_one_read_of_each_text(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, ["under the MIT license", "no license here", None])
+    scanned = scan_licenses(docs.mapInArrow(counting, docs.schema), standard_templates(spark))
+    assert rows(scanned.selectExpr("n_words", "size(spans)")) == [(0, 0), (3, 0), (4, 1)]
+    assert read.value == 3
+
+
+def test_repeated_and_wordless_rows_each_keep_their_own_count(spark, either_plan):
+    given = [(1, "MIT license"), (1, "one"), (2, None), (2, ""), (None, " ... "), (None, "CC BY, CC BY")]
+    scanned = scan_licenses(documents(spark, given * 2), standard_templates(spark))
+    expected = [(None, 0, 0), (None, 4, 2), (1, 1, 0), (1, 2, 1), (2, 0, 0), (2, 0, 0)]
+    assert rows(scanned.selectExpr("doc_id", "n_words", "size(spans)")) == [row for row in expected for _ in range(2)]

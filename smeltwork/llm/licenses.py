license_mentions: make splitting a text into words cheaper

Symptom: With one pass over the texts, the license scan still took 196 CPU seconds per GB.
Evidence: The stage that splits the texts took 92 JVM CPU seconds on 0.51 GB. Most went to translate, which looks up every character in a map, and to a word pattern of three negated ranges.
Fix: Texts are lowered with the built-in lower, and words matched by an equivalent, simpler class. translate stays wherever the case of other letters could change a match: for templates beyond ASCII, and for texts with a Kelvin sign.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 579 -> 189 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5027 -> 803 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 61 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 272 -> 148 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -21,12 +21,18 @@ GRAM_WORDS = 3
 # Diagonals at most this far apart are neighbours, which lets an edit add or drop so many words.
 SLACK_WORDS = 6
 MIN_COVERAGE = 0.7
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
+# The only character beyond ASCII whose lower case is all ASCII.
+_KELVIN_SIGN = "\u212a"
 
 
-def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+def _words(text: str, only_a_to_z: Column) -> Column:
+    """The words in lower case. Where `only_a_to_z` holds, other letters keep their case, which is much slower."""
+    a_to_z = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Without a collation, `lower` follows the machine's locale, and a Turkish one does not turn I into i.
+    all_letters = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    lowered = F.when(only_a_to_z, a_to_z).otherwise(all_letters)
+    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
 
 
 def _grams(rows: DataFrame, size: Column, largest: int) -> DataFrame:
@@ -62,15 +68,20 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(literals)).toDF("label", "text", "exact")
 
 
-def _hits(texts: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
-    """Each text's runs that hash like a run of a `template`, with their `vote`, and its run of `size` 0."""
-    worded = templates.select("label", F.coalesce("exact", F.lit(False)).alias("exact"), _words("text").alias("words"))
+def _hits(docs: DataFrame, templates: DataFrame, gram_words: int) -> DataFrame:
+    """Each document's runs that hash like a run of a `template`, with their `vote`, and its run of `size` 0."""
+    exact = F.coalesce("exact", F.lit(False))
+    worded = templates.select("label", exact.alias("exact"), _words("text", F.lit(True)).alias("words"))
     template = F.struct("label", "exact", F.size("words").alias("words"), F.xxhash64("words").alias("id"))
     named = worded.where("label IS NOT NULL AND size(words) > 0").select(template.alias("template"), "words").distinct()
     places = settle(_grams(named, F.least(F.size("words"), F.lit(gram_words)), gram_words))
-    sizes = sorted(row.size for row in places.select("size").distinct().collect())
+    kinds = places.select("size", F.col("gram").rlike(r"\P{ASCII}").alias("beyond_ascii")).distinct().collect()
+    sizes = sorted({kind.size for kind in kinds})
     lookup = places.select("hash", "template", F.col("at").alias("place"), F.col("gram").alias("expected"))
 
+    # ASCII templates match no word with other letters, whatever their case.
+    only_a_to_z = F.lit(any(kind.beyond_ascii for kind in kinds)) | F.col("text").contains(_KELVIN_SIGN)
+    texts = docs.select(document_key().alias("key"), _words("text", only_a_to_z).alias("words"))
     counted = texts.withColumn("n_words", F.size("words").cast("long"))
     grams = _grams(counted, F.explode(F.lit([0, *sizes])), gram_words)
     hits = measured_join(grams, lookup, ["hash"], "left").where("size = 0 OR place IS NOT NULL")
@@ -116,9 +127,8 @@ def scan_licenses(
     A null text is empty. Templates without label or words are ignored, repeated ones count once, and a null `exact` is
     false. Repeated rows and rows with a null or shared id each get their own result. Other columns are ignored.
     """
-    texts = docs.select(document_key().alias("key"), _words("text").alias("words"))
     # Splitting texts is most of the work, so the word counts and the votes come from the same pass.
-    hits = settle(_hits(texts, templates, gram_words))
+    hits = settle(_hits(docs, templates, gram_words))
     spans = _spans(hits, slack, min_coverage)
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     counted = hits.where("size = 0").select("key", "n_words").join(found, "key", "left")

@@ -1,3 +1,8 @@
+import sys
+
+from pyspark.sql import functions as F
+
+from smeltwork.llm import licenses
 from smeltwork.llm.license_texts import NOTICES
 from smeltwork.llm.licenses import scan_licenses, standard_templates
 from tests.compare import rows
@@ -65,3 +70,30 @@ def test_repeated_and_wordless_rows_each_keep_their_own_count(spark, either_plan
     scanned = scan_licenses(documents(spark, given * 2), standard_templates(spark))
     expected = [(None, 0, 0), (None, 4, 2), (1, 1, 0), (1, 2, 1), (2, 0, 0), (2, 0, 0)]
     assert rows(scanned.selectExpr("doc_id", "n_words", "size(spans)")) == [row for row in expected for _ in range(2)]
+
+
+def test_only_a_to_z_match_in_either_case(spark):
+    kelvin, dotted = "\u212aOPIMI", "KOP\u0130MI"
+    docs = documents(spark, ["Éloge: KOPIMI", kelvin, dotted, "LIBRE Québec", "LIBRE QUÉBEC", "LIBRE québec"])
+
+    def matching(*texts):
+        templates = spark.createDataFrame([("x", text, True) for text in texts], ["label", "text", "exact"])
+        return rows(scan_licenses(docs, templates).where("size(spans) > 0"), "doc_id")
+
+    assert matching("Kopimi") == [(0,)]
+    assert matching("Kopimi", "Libre Québec") == [(0,), (3,), (5,)]
+    assert matching(kelvin, "libre quÉbec") == [(1,), (4,)]
+
+
+def test_both_ways_of_lowering_give_the_same_ascii_words_for_every_character_but_the_kelvin_sign(spark):
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF and code != 0x212A]
+    texts = [" ".join(characters[start : start + 10_000]) for start in range(0, len(characters), 10_000)]
+    expected = [word if word.isascii() else None for text in texts for word in words_of(text)]
+    for only_a_to_z in (True, False):
+        found = documents(spark, texts).select(F.explode(licenses._words("text", F.lit(only_a_to_z)))).toArrow()
+        assert [word if word.isascii() else None for word in found[0].to_pylist()] == expected
+
+
+def test_texts_are_lowered_the_cheap_way_for_ascii_templates(spark, capsys):
+    licenses._hits(documents(spark, ["MIT License"]), standard_templates(spark), licenses.GRAM_WORDS).explain()
+    assert "ELSE collate(lower(" in capsys.readouterr().out

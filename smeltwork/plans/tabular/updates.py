@@ -44,7 +44,10 @@ def merge_records(store: Store, batch: DataFrame, heights: HeightBounds = USUAL_
     rivals = measured_join(stored, arriving.select(*PERSON_KEY), PERSON_KEY, "left_semi")
     known = rivals.groupBy(*PERSON_KEY).agg(F.max(version).alias("known"))
     is_news = F.col("known").isNull() | (version > F.col("known"))
-    target.upsert(arriving.join(known, list(PERSON_KEY), "left").where(is_news).drop("known"))
+    news = arriving.join(known, list(PERSON_KEY), "left").where(is_news)
+    # A key without a dataset finds no rival even if it is stored.
+    is_new = F.col("known").isNull() & F.col("t").isNotNull()
+    target.upsert(news.withColumn("is_new", is_new).drop("known"), is_new="is_new")
 
 
 def live_records(store: Store) -> DataFrame:

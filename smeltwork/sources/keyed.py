@@ -1,14 +1,16 @@
 """Tables whose rows are changed by key, at a cost that follows the change and not the table.
 
-The rows of the last full write are one partition, and every change is appended as a small partition of its own. Readers
-see each key's latest row. `compact` folds the changes in, and is the only step that rewrites the table.
+The rows of the last full write are partition 0. Change n appends the rows that may replace others as partition n, and
+those whose keys are known to be new as partition -n. The partitions up to 0 thus hold only first rows of their keys,
+and just the others have to be ranked. Readers see each key's latest row. `compact` folds the changes in, and is the
+only step that rewrites the table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltwork.operators.partitioning import latest_per_key, measured_join
@@ -34,28 +36,36 @@ class KeyedTable:
         """All stored rows, current or not. Filter these before `latest` where only some keys are wanted."""
         return self.store.read(self.table)
 
+    def last_change(self) -> int:
+        """The number of the latest change, or 0 if there was none since the last full write."""
+        return max(map(abs, self.store.partition_numbers(self.table)), default=0)
+
     def latest(self, versions: DataFrame) -> DataFrame:
         """Each key's current row among some `versions`."""
         return latest_per_key(versions, self.keys, [CHANGE]).drop(CHANGE)
 
     def read(self) -> DataFrame:
-        """All current rows. While the changes measure small, the unchanged rows are not shuffled."""
+        """All current rows. While the replacing rows measure small, the others are not shuffled."""
         versions = self.versions()
-        base, changes = versions.where(F.col(CHANGE) == 0).drop(CHANGE), versions.where(F.col(CHANGE) > 0)
+        base, changes = versions.where(F.col(CHANGE) <= 0).drop(CHANGE), versions.where(F.col(CHANGE) > 0)
         return measured_join(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(self.latest(changes))
 
     def write(self, rows: DataFrame, **facts: object) -> None:
         """Replace the table by rows whose keys differ."""
-        self.store.write(self.table, self._numbered(rows, 0), **facts)
+        self.store.write(self.table, self._numbered(rows, F.lit(0)), **facts)
+
+    def upsert(self, rows: DataFrame, is_new: str | None = None) -> None:
+        """Insert or replace rows whose keys differ. No stored file is read or touched.
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows whose keys differ. No stored file is touched."""
-        last = self.versions().agg(F.max(CHANGE)).first()[0] or 0
-        self.store.overwrite_partitions(self.table, self._numbered(rows, last + 1))
+        `is_new` names a column, not stored itself, that is true only where the table has no row with that key yet.
+        """
+        number = self.last_change() + 1
+        signed = F.when(F.col(is_new), -number).otherwise(number) if is_new else F.lit(number)
+        self.store.overwrite_partitions(self.table, self._numbered(rows, signed))
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
         self.write(self.read(), **self.store.note(self.table))
 
-    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
-        return clustered(rows, *self.description.partition_by).withColumn(CHANGE, F.lit(number))
+    def _numbered(self, rows: DataFrame, number: Column) -> DataFrame:
+        return clustered(rows, *self.description.partition_by).withColumn(CHANGE, number)

@@ -145,11 +145,16 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        if not self.exists(table):
-            raise MissingTableError(f"The table {self.namespace}.{table.name} is absent. Run the job that writes it.")
+        self._require(table)
         self.spark.catalog.refreshTable(self.full_name(table.name))
         return self.spark.table(self.full_name(table.name))
 
+    def partition_numbers(self, table: Table) -> set[int]:
+        """The whole numbers in the table's first partition column. They come from the catalog, so no file is read."""
+        self._require(table)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table.name)}").collect()
+        return {int(row.partition.split("/")[0].split("=")[1]) for row in listed}
+
     def exists(self, table: Table) -> bool:
         """Whether the table is there. One that only the catalog has lost is registered again."""
         if self.spark.catalog.tableExists(self.full_name(table.name)):
@@ -223,6 +228,10 @@ class Store:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def _require(self, table: Table) -> None:
+        if not self.exists(table):
+            raise MissingTableError(f"The table {self.namespace}.{table.name} is absent. Run the job that writes it.")
+
     def _create_namespace(self) -> None:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.folder(''))}")
 

@@ -11,6 +11,8 @@ from smeltwork.operators.encoders import HASHING_ENCODER, Encoder
 from smeltwork.plans.documents.revisions import RevisableEmbeddings
 from smeltwork.plans.tabular import layers, statistics, updates
 from smeltwork.plans.tabular.workflow import refine_datasets
+from smeltwork.sources.keyed import KeyedTable
+from smeltwork.sources.store import MissingTableError, Table
 from smeltwork.sources.tables import read_table
 from tests import samples
 from tests.compare import assert_same_frames, assert_same_tables, rows
@@ -29,6 +31,53 @@ def test_an_older_record_never_replaces_or_revives_a_newer_one(spark, store, ord
     assert rows(updates.live_records(store), "person_id", "record_id") == [("edited", 5), ("mended", 8), ("tied", 7)]
 
 
+def test_only_replacing_records_are_ranked_by_readers(spark, store, either_plan, monkeypatch):
+    batches = [
+        [version(1, "early", 0), version(2, "still", 0)],
+        [version(3, "early", 1), version(4, "late", 0), version(5, "gone", 0), version(6, "once", 1)],
+        [version(7, "alone", 0)],
+        [version(8, "late", 1), version(9, "gone", 1, y=None), version(10, "once", 0), version(11, "last", 0)],
+    ]
+    for batch in [*batches, batches[1]]:
+        updates.merge_records(store, samples.frame(spark, "person_records", batch))
+    ranked, latest = [], KeyedTable.latest
+
+    def recording(table, versions):
+        ranked.extend(rows(versions, "record_id"))
+        return latest(table, versions)
+
+    monkeypatch.setattr(KeyedTable, "latest", recording)
+    live = dict(rows(updates.live_records(store), "person_id", "record_id"))
+    assert live == {"alone": 7, "early": 3, "last": 11, "late": 8, "once": 6, "still": 2}
+    assert ranked == [(3,), (8,), (9,)]
+
+
+def test_empty_batches_repeated_records_and_null_keys(spark, store):
+    twice = samples.frame(spark, "person_records", [version(1, "twice", 0), version(2, None, 0)] * 2)
+    no_dataset = twice.withColumn("t", F.lit(None).cast("int"))
+    for batch in (twice.limit(0), twice, no_dataset, twice.limit(0), no_dataset, twice):
+        updates.merge_records(store, batch)
+    current = updates.latest_records(store).read()
+    assert rows(current, "t", "person_id", "is_live") == [(None, "twice", False), (1, "twice", True)]
+
+
+def test_an_upsert_opens_no_stored_file(spark, store):
+    keyed = KeyedTable(store, Table("numbers", "Numbers by their id"), ("id",))
+    with pytest.raises(MissingTableError):
+        keyed.upsert(spark.range(1))
+    keyed.write(spark.range(3))
+    paths = [Path(urlparse(uri).path) for uri in keyed.versions().inputFiles()]
+    contents = [path.read_bytes() for path in paths]
+    for path in paths:
+        # The damage is made up for the test, so that any read fails.
+        path.write_bytes(b"unreadable")
+    store.unregister("numbers")
+    keyed.upsert(spark.range(2, 4))
+    for path, content in zip(paths, contents):
+        path.write_bytes(content)
+    assert rows(keyed.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_uploads_redo_only_the_datasets_they_touch_even_after_a_failure(spark, store, tmp_path, monkeypatch):
     kept = {"a/dataset1.csv": samples.csv_text(range(20)), "b/dataset2.csv": samples.csv_text(range(20, 35))}
     before = kept | {"a/dataset2.csv": samples.csv_text(range(5)), "a/dataset3.csv": samples.csv_text(range(12))}

@@ -41,7 +41,7 @@ def merge_records(store: Store, batch: DataFrame, heights: HeightBounds = USUAL_
     arriving, version = materialize(arriving), F.struct(*RECORD_VERSION)
     touched = F.col("t").isin(partition_values(arriving, "t"))
     stored = target.versions().where(touched).select(*PERSON_KEY, *RECORD_VERSION)
-    rivals = measured_join(stored, arriving.select(*PERSON_KEY), PERSON_KEY, "left_semi")
+    rivals = measured_join(stored, arriving.select(*PERSON_KEY), PERSON_KEY, "left_semi", target.most_versions())
     known = rivals.groupBy(*PERSON_KEY).agg(F.max(version).alias("known"))
     is_news = F.col("known").isNull() | (version > F.col("known"))
     news = arriving.join(known, list(PERSON_KEY), "left").where(is_news)

@@ -40,6 +40,10 @@ class KeyedTable:
         """The number of the latest change, or 0 if there was none since the last full write."""
         return max(map(abs, self.store.partition_numbers(self.table)), default=0)
 
+    def most_versions(self) -> int:
+        """The most `versions` that a key can have: one from the last full write, and one from each change."""
+        return 1 + self.last_change()
+
     def latest(self, versions: DataFrame) -> DataFrame:
         """Each key's current row among some `versions`."""
         return latest_per_key(versions, self.keys, [CHANGE]).drop(CHANGE)
@@ -48,7 +52,8 @@ class KeyedTable:
         """All current rows. While the replacing rows measure small, the others are not shuffled."""
         versions = self.versions()
         base, changes = versions.where(F.col(CHANGE) <= 0).drop(CHANGE), versions.where(F.col(CHANGE) > 0)
-        return measured_join(base, changes.select(*self.keys), self.keys, "left_anti").unionByName(self.latest(changes))
+        unchanged = measured_join(base, changes.select(*self.keys), self.keys, "left_anti", most_per_key=1)
+        return unchanged.unionByName(self.latest(changes))
 
     def write(self, rows: DataFrame, **facts: object) -> None:
         """Replace the table by rows whose keys differ."""

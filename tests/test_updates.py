@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from smeltwork.operators import partitioning
 from smeltwork.operators.encoders import HASHING_ENCODER, Encoder
 from smeltwork.plans.documents.revisions import RevisableEmbeddings
 from smeltwork.plans.tabular import layers, statistics, updates
@@ -52,6 +53,20 @@ def test_only_replacing_records_are_ranked_by_readers(spark, store, either_plan,
     assert ranked == [(3,), (8,), (9,)]
 
 
+def test_large_merges_do_not_scan_the_table_for_heavy_keys(spark, store, beyond_limits, monkeypatch):
+    scanned, materialize = [], partitioning.materialize
+
+    def recording(df):
+        scanned.extend(df.inputFiles())
+        return materialize(df)
+
+    monkeypatch.setattr(partitioning, "materialize", recording)
+    for day in range(2):
+        updates.merge_records(store, samples.frame(spark, "person_records", [version(day, "edited", day)]))
+    assert rows(updates.live_records(store), "record_id") == [(1,)]
+    assert scanned == []
+
+
 def test_empty_batches_repeated_records_and_null_keys(spark, store):
     twice = samples.frame(spark, "person_records", [version(1, "twice", 0), version(2, None, 0)] * 2)
     no_dataset = twice.withColumn("t", F.lit(None).cast("int"))
